@@ -1,0 +1,15 @@
+"""Control over where an expensive expression is evaluated."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are computed once per row, whatever filters follow.
+
+    The optimizer pushes a filter below a projection by copying the projected expressions into
+    it, which would parse a line again for every mention of one of its fields. It cannot push a
+    filter below the generator that produces the column.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(computed)))

@@ -1,0 +1,2 @@
+-- uses: current_readings
+SELECT local_date, count(*) AS n_rows FROM current_readings GROUP BY ALL
