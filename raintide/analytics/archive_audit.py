@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintide import schemas
-from raintide.analytics.readings import current_readings
+from raintide.analytics.readings import current_values
 from raintide.functions.nulls import differ, known
 from raintide.functions.rain import exact, exact_sum
 from raintide.operators.days import distinct_days, on_days
@@ -26,10 +26,10 @@ def misfiled(archived: DataFrame) -> DataFrame:
     ).withColumn("value", F.struct("valor"))
     strays = lines.where(~F.col("filed")).drop("filed")
     filed_values = lines.where("filed").select(*key, "value").distinct()
-    filed_keys = filed_values.select(*key).distinct()
+    twins = filed_values.withColumn("twin", F.lit(True))
+    rivals = filed_values.select(*key).distinct().withColumn("rival", F.lit(True))
 
-    with_twin = lookup(strays, filed_values.withColumn("twin", F.lit(True)), [*key, "value"], "left")
-    with_rival = lookup(with_twin, filed_keys.withColumn("rival", F.lit(True)), key, "left")
+    with_rival = lookup(lookup(strays, twins, [*key, "value"], "left"), rivals, key, "left")
     status = F.when(F.col("twin"), "duplicate").when(F.col("rival"), "differs").otherwise("lost")
     return with_rival.select(
         "file_name", "line_no", "codestacao", "datahora", "valor", status.alias("status")
@@ -46,7 +46,7 @@ def reconcile(archived: DataFrame, deliveries: DataFrame) -> DataFrame:
         )
     )
     days = distinct_days(archive, F.to_date("datahora"))
-    log = current_readings(deliveries.where(on_days(F.col("datahora"), days))).select(
+    log = current_values(deliveries.where(on_days(F.col("datahora"), days))).select(
         *key, F.struct("valor").alias("log")
     )
     return (

@@ -9,6 +9,7 @@ from raintide import schemas
 from raintide.functions import labels
 from raintide.functions.nulls import known
 from raintide.operators.dominance import dominating_totals
+from raintide.operators.workload import before_fan_out
 from raintide.storage import materialize
 
 # The axes: rain reaches at least 110 and a fifth beyond the day's peak, tide reaches 5 metres.
@@ -74,8 +75,8 @@ def latest_day(history: DataFrame) -> DataFrame:
 def surface(risk: DataFrame) -> DataFrame:
     """The background grid of each station-day's diagram: the score at every rain and tide level.
 
-    A diagram has eleven thousand cells or more. They are generated from strips that are dealt out
-    first, since Spark would otherwise size the tasks by the few rows that go in.
+    A diagram has eleven thousand cells or more. They are generated in strips, so that a spike
+    that stretches one axis does not all fall to one task.
     """
     x, strip = F.col("x"), F.col("strip")
     last_x = (F.ceil("lim_x") - 1).cast("int")
@@ -84,7 +85,7 @@ def surface(risk: DataFrame) -> DataFrame:
     )
     strip_end = F.least(strip + (_COLUMNS_PER_STRIP - 1), last_x)
     return (
-        strips.repartition(risk.sparkSession.sparkContext.defaultParallelism, *DIAGRAM_KEY, strip)
+        before_fan_out(strips, *DIAGRAM_KEY, "strip")
         .select(*DIAGRAM_KEY, F.explode(F.sequence(strip, strip_end)).alias("x"))
         .withColumn("y_step", F.explode(F.sequence(F.lit(0), F.lit(TIDE_LEVELS - 1))))
         .withColumn("y", F.col("y_step") * TIDE_AXIS / (TIDE_LEVELS - 1))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from raintide.analytics.scoring import hourly_tide
 from raintide.functions import clock
+from raintide.functions.nulls import known
 from raintide.functions.rain import exact, exact_sum, exact_total
 from raintide.operators.runs import number_streaks
 from raintide.storage import materialize
@@ -53,9 +54,9 @@ def event_totals() -> list[Column]:
 
 
 def _wet_readings(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("valor") > 0).select(
-        "codestacao", "datahora", "valor", clock.hour_number(F.col("datahora")).alias("hour_no")
-    )
+    hourly = readings.withColumn("hour_no", clock.hour_number(F.col("datahora")))
+    wet = hourly.where((F.col("valor") > 0) & known("hour_no"))
+    return wet.select("codestacao", "datahora", "valor", "hour_no")
 
 
 def _wet_hours(wet: DataFrame) -> DataFrame:

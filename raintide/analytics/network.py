@@ -15,6 +15,7 @@ from raintide.functions.nulls import known
 from raintide.operators import spatial
 from raintide.operators.joins import lookup
 from raintide.operators.keyed import union_batches
+from raintide.operators.workload import before_fan_out
 from raintide.storage import materialize, scratch_tables
 
 STAND_IN_KM = 25
@@ -62,7 +63,7 @@ def neighbour_check(
     The values around a site are ranked once, its own gauges included. Leaving one gauge out
     shifts a middle value by at most one place, so a few of them give every gauge's median.
     """
-    located = gauge_sites(gauges)
+    located = spatial.merge_crowds(gauge_sites(gauges), radius_km)
     days = materialize(daily_rain(readings).drop("n_readings").join(located, "codestacao"))
     tallies = days.groupBy("local_date", F.col("site").alias("near"), "mm").count()
     mm, n_neighbours = F.col("mm"), F.col("n_neighbours")
@@ -76,8 +77,8 @@ def neighbour_check(
         return F.when(pair[0] < mm, pair[0]).otherwise(pair[1])
 
     middles = (
-        spatial.sites_within(located, located, radius_km)
-        .join(tallies, "near")
+        before_fan_out(spatial.sites_within(located, located, radius_km), "near")
+        .join(tallies.hint("merge"), "near")
         .withColumn("through", F.sum("count").over(around))
         .withColumn("n_neighbours", F.sum("count").over(everything) - 1)
         .where(n_neighbours >= FEWEST_NEIGHBOURS)
@@ -114,22 +115,23 @@ def pair_correlations(
     """Pearson's correlation of hourly rain for each pair of nearby gauges.
 
     A gauge's day travels to its partners as one array and is unpacked only after the last join,
-    so the pair-hours are never shuffled.
+    so the pair-hours are never shuffled. Merge joins keep the multiplying rows spread over tasks.
     """
-    located = gauge_sites(gauges)
-    pairs = (
+    days = materialize(day_profiles(hourly_rain(readings), "codestacao"))
+    located = gauge_sites(gauges).join(days.select("codestacao").distinct(), "codestacao")
+    pairs = materialize(
         spatial.sites_within(located, located, radius_km)
         .join(located.toDF("gauge_a", "site"), "site")
         .join(located.toDF("gauge_b", "near"), "near")
         .where(F.col("gauge_a") < F.col("gauge_b"))
         .select("gauge_a", "gauge_b", "distance_km")
     )
-    days = materialize(day_profiles(hourly_rain(readings), "codestacao"))
     a, b = F.col("a"), F.col("b")
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        pairs.join(days.toDF("gauge_a", "local_date", "a"), "gauge_a")
+        before_fan_out(pairs, "gauge_a")
+        .join(days.toDF("gauge_a", "local_date", "a").hint("merge"), "gauge_a")
         .join(days.toDF("gauge_b", "local_date", "b").hint("merge"), ["gauge_b", "local_date"])
         .select(*pairs.columns, F.inline(F.arrays_zip(a, b)))
         .where(known("a", "b"))
@@ -211,12 +213,13 @@ def fill_daily_gaps(
     ``fill_round`` is 0 for a measured day, else the number of steps to the nearest measurement.
     Days out of reach of any stay null.
     """
-    located = gauge_sites(gauges)
+    located = spatial.merge_crowds(gauge_sites(gauges), radius_km)
     measured = materialize(
         daily_rain(readings).select("codestacao", "local_date", F.col("mm").cast("double"))
     )
+    calendar = measured.agg(F.collect_set("local_date")).scalar()
     gauge_days = (
-        gauges.select("codestacao", measured.agg(F.collect_set("local_date")).scalar().alias("days"))
+        gauges.select("codestacao", calendar.alias("days"))
         .select("codestacao", F.explode("days").alias("local_date"))
         .join(measured, ["codestacao", "local_date"], "left")
         .join(located, "codestacao", "left")

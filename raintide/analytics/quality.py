@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raintide import schemas
-from raintide.analytics.readings import current_readings, with_local_date
+from raintide.analytics.readings import current_values
 from raintide.functions import clock
 from raintide.functions.names import folded_name
 from raintide.functions.nulls import known
@@ -98,7 +98,7 @@ def outages(deliveries: DataFrame, longest_silence: timedelta = LONGEST_SILENCE)
     until = F.coalesce("back_at", deliveries.agg(F.max(time)).scalar())
     in_order = Window.partitionBy("codestacao").orderBy("last_seen")
     return (
-        current_readings(deliveries)
+        current_values(deliveries)
         .where(known("valor"))
         .groupBy("codestacao", clock.slot_number(time, longest_silence))
         .agg(F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
@@ -117,7 +117,7 @@ def weekly_availability(deliveries: DataFrame, gauges: DataFrame) -> DataFrame:
     covered_hours = F.bit_or(F.when(known("valor"), hour_bit).otherwise(0))
     counts = ["n_readings", "n_missing", "hours_covered"]
     coverage = (
-        current_readings(deliveries)
+        current_values(deliveries)
         .groupBy("codestacao", day.alias("local_date"))
         .agg(
             F.count("*").alias("n_readings"),
@@ -139,30 +139,39 @@ def weekly_availability(deliveries: DataFrame, gauges: DataFrame) -> DataFrame:
     )
 
 
-def flag_readings(readings: DataFrame) -> DataFrame:
-    """Add ``local_date`` and a ``flag`` of missing, negative, spike or stuck; null if sound."""
-    valor = F.col("valor")
+def _stuck_readings(readings: DataFrame) -> DataFrame:
+    """The keys of the readings in a long run of one heavy value."""
+    run = ["codestacao", "run_no"]
+
+    def repeats_value(previous: Column, current: Column) -> Column:
+        return previous["valor"].eqNullSafe(current["valor"])
+
+    watched = ["datahora", "valor"]
     numbered = number_runs(
-        with_local_date(readings), ["codestacao"], "datahora", F.col("local_date"), ["valor"]
+        readings, ["codestacao"], "datahora", F.to_date("datahora"), watched, repeats_value
+    )
+    repeats = materialize(
+        numbered.where((F.col("valor") >= STUCK_MM) & (F.col("valor") == F.col("previous.valor")))
+        .withColumn("both_times", F.array("previous.datahora", "datahora"))
+        .select(*run, "both_times")
     )
-    # A run is joined back day by day, so that a gauge stuck for months stays spread out.
-    piece = ["codestacao", "local_date", "run_no"]
-    run_length = F.sum("count").over(Window.partitionBy("codestacao", "run_no"))
-    stuck_pieces = (
-        numbered.where(valor >= STUCK_MM)
-        .groupBy(*piece)
-        .count()
-        .select(*piece, (run_length >= STUCK_RUN).alias("is_stuck"))
-        .where("is_stuck")
+    long_runs = repeats.groupBy(*run).count().where(F.col("count") + 1 >= STUCK_RUN)
+    return (
+        lookup(repeats, long_runs, run, "left_semi")
+        .select("codestacao", F.explode("both_times").alias("datahora"))
+        .distinct()
     )
+
+
+def flag_readings(readings: DataFrame) -> DataFrame:
+    """Add a ``flag`` of missing, negative, spike or stuck; null for a sound reading."""
+    valor = F.col("valor")
+    stuck = _stuck_readings(readings).withColumn("is_stuck", F.lit(True))
     flag = (
         F.when(valor.isNull(), "missing")
         .when(valor < 0, "negative")
         .when(valor > SPIKE_MM, "spike")
         .when(F.col("is_stuck"), "stuck")
     )
-    return (
-        numbered.join(stuck_pieces, piece, "left")
-        .withColumn("flag", flag)
-        .drop("run_no", "previous", "is_stuck")
-    )
+    marked = readings.join(stuck, schemas.READING_KEY, "left")
+    return marked.withColumn("flag", flag).drop("is_stuck")

@@ -91,18 +91,29 @@ def accumulations(readings: DataFrame, spans: Sequence[int] = ACCUMULATION_HOURS
 def peak_intensities(
     readings: DataFrame, durations: Sequence[int] = DURATIONS_MINUTES
 ) -> DataFrame:
-    """Each gauge's heaviest rain for each duration in minutes, and when it first ended."""
+    """Each gauge's heaviest rain for each duration in minutes, and when it first ended.
+
+    A peak ends on a wet reading, or on a gauge's first reading if it never rained. The other dry
+    readings, which are most of the record, stay out of the windows.
+    """
+    rain = measured_rain(readings)
+    first_dry = (
+        rain.where(F.col("mm") == 0)
+        .groupBy("codestacao", "mm")
+        .agg(F.min("datahora").alias("datahora"))
+    )
+    ends = rain.where(F.col("mm") > 0).unionByName(first_dry)
     spans = {minutes: clock.span_micros(timedelta(minutes=minutes)) for minutes in durations}
     reach = max(spans.values())
     summed = over_neighbours(
-        measured_rain(readings).withColumn("instant", clock.micros(F.col("datahora"))),
+        ends.withColumn("instant", clock.micros(F.col("datahora"))),
         ["codestacao"],
         "instant",
         lambda window: {
             f"mm_{minutes}": trailing_total(F.col("mm"), window, span)
             for minutes, span in spans.items()
         },
-        block_size=max(3 * reach, clock.MICROS_PER_DAY),
+        block_size=max(2 * reach, clock.MICROS_PER_DAY),
         back=reach,
     )
 

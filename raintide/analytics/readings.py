@@ -11,9 +11,31 @@ from raintide.functions.rain import exact, exact_sum
 from raintide.operators.keyed import keep_last
 
 
-def current_readings(deliveries: DataFrame, count_as: str | None = None) -> DataFrame:
+def _keyed(deliveries: DataFrame) -> DataFrame:
+    # Later joins imply this filter for one side only. Stating it here makes both sides alike, so
+    # that they share one scan and one shuffle.
+    return deliveries.where(known(*schemas.READING_KEY))
+
+
+def current_readings(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each gauge and time, so that a correction replaces a value."""
-    return keep_last(deliveries, schemas.READING_KEY, ["seq"], count_as)
+    return keep_last(_keyed(deliveries), schemas.READING_KEY_BY_TIME, ["seq"])
+
+
+def current_values(deliveries: DataFrame) -> DataFrame:
+    """Only the key and ``valor`` of the current readings, which needs no sort."""
+    latest = F.max_by("valor", "seq").alias("valor")
+    return _keyed(deliveries).groupBy(*schemas.READING_KEY_BY_TIME).agg(latest)
+
+
+def counted_readings(deliveries: DataFrame) -> DataFrame:
+    """The current readings, each with ``n_deliveries``, the number of times it was delivered."""
+    delivery = F.struct("seq", "stored_at", *schemas.READING_DETAILS.names)
+    return (
+        deliveries.groupBy(*schemas.READING_KEY_BY_TIME)
+        .agg(F.max_by(delivery, "seq").alias("latest"), F.count("*").alias("n_deliveries"))
+        .select(*schemas.READING_KEY, "latest.*", "n_deliveries")
+    )
 
 
 def with_local_date(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ row per instant of a day, however many gauges, files or deliveries a station has
 ``by`` names extra columns that keep groups of readings apart, such as the file they came from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from raintide.config import DEFAULT_RULE, ScoringRule
 from raintide.functions import clock, risk
 from raintide.functions.nulls import known
 from raintide.functions.rain import exact, exact_sum, rain_index
-from raintide.operators.joins import lookup
+from raintide.operators.joins import fits_broadcast, lookup
 from raintide.operators.keyed import keep_last
 from raintide.operators.windows import fill_gaps, over_neighbours, trailing_sum
 
@@ -99,14 +99,23 @@ def hourly_index(
     return fill_gaps(last_in_hour(with_daily_sums(pooled, rule, by), keys, rule), keys, "hour_no")
 
 
-def scored_stations(rows: DataFrame, gauges: DataFrame) -> DataFrame:
-    """The rows whose ``nomeestacao`` is exactly the name of a scored gauge.
+def scored_names(gauges: DataFrame) -> DataFrame:
+    """The names on the scoring list. One scored gauge is enough to list its name."""
+    return gauges.where("scored").select("nome")
 
-    Apply this to hourly rows, where no name is hot. If the list is small enough to broadcast, the
-    optimizer moves the join down to the readings by itself.
+
+def _for_scored_stations(
+    readings: DataFrame, gauges: DataFrame, to_hours: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``to_hours`` to the readings whose name is exactly on the scoring list.
+
+    A short list is broadcast and thins out the readings at once. A join to a long one would
+    gather each name's readings in one task, so it waits until they are reduced to hours.
     """
-    names = gauges.where("scored").select(F.col("nome").alias("nomeestacao"))
-    return rows.join(names, "nomeestacao", "left_semi")
+    names = scored_names(gauges)
+    if fits_broadcast(names):
+        return to_hours(readings.join(F.broadcast(names), "nome", "left_semi"))
+    return to_hours(readings).join(names.toDF("nomeestacao"), "nomeestacao", "left_semi")
 
 
 def station_index(
@@ -117,21 +126,28 @@ def station_index(
     station_days: DataFrame | None = None,
 ) -> DataFrame:
     """The hourly index of the scored stations, optionally only for the given ``station_days``."""
-    pooled = pool_readings(readings, by)
-    if station_days is not None:
-        pooled = pooled.join(station_days, STATION_DAY, "left_semi")
-    return scored_stations(hourly_index(pooled, rule, by), gauges)
+
+    def to_hours(chosen: DataFrame) -> DataFrame:
+        pooled = pool_readings(chosen, by)
+        if station_days is not None:
+            pooled = pooled.join(station_days, STATION_DAY, "left_semi")
+        return hourly_index(pooled, rule, by)
+
+    return _for_scored_stations(readings, gauges, to_hours)
 
 
 def continuous_index(
     readings: DataFrame, gauges: DataFrame, rule: ScoringRule = DEFAULT_RULE
 ) -> DataFrame:
     """The hourly index without the restart at midnight, over each station's whole record."""
-    keys = ["nomeestacao"]
-    summed = with_continuous_sums(pool_readings(readings), "nomeestacao", rule)
-    hours = fill_gaps(scored_stations(last_in_hour(summed, keys, rule), gauges), keys, "hour_no")
+
+    def to_hours(chosen: DataFrame) -> DataFrame:
+        summed = with_continuous_sums(pool_readings(chosen), "nomeestacao", rule)
+        return last_in_hour(summed, ["nomeestacao"], rule)
+
+    hours = fill_gaps(_for_scored_stations(readings, gauges, to_hours), ["nomeestacao"], "hour_no")
     hour_start = clock.hour_start(F.col("hour_no")).alias("hour_start")
-    return hours.select(*keys, hour_start, *RAIN_SUMS, "vp")
+    return hours.select("nomeestacao", hour_start, *RAIN_SUMS, "vp")
 
 
 def _tide_hours(tide: DataFrame) -> DataFrame:

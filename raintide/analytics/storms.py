@@ -17,6 +17,9 @@ from raintide.storage import materialize
 HEAVY_HOUR_MM = 5
 STORM_LINK_KM = 10
 
+# Two cells count as one body if their relation has this share of all that either has.
+_SAME_BODY_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -156,11 +159,16 @@ def _lineage(relations: DataFrame) -> DataFrame:
     def strongest(name: str) -> Column:
         return F.max(F.struct("strength", name))[name]
 
+    main_share = F.max("strength") / F.sum("strength")
     parents = relations.groupBy(F.col("parent").alias("parent_cell")).agg(
-        F.count("*").alias("n_children"), strongest("child").alias("heir")
+        F.count("*").alias("n_children"),
+        strongest("child").alias("heir"),
+        main_share.alias("share_passed_on"),
     )
     children = relations.groupBy(F.col("child").alias("cluster")).agg(
-        F.count("*").alias("n_parents"), strongest("parent").alias("parent_cell")
+        F.count("*").alias("n_parents"),
+        strongest("parent").alias("parent_cell"),
+        main_share.alias("share_inherited"),
     )
     origin = F.when(F.col("n_parents") > 1, "merged").when(F.col("n_children") > 1, "split")
     return children.join(parents, "parent_cell").select(
@@ -168,15 +176,16 @@ def _lineage(relations: DataFrame) -> DataFrame:
         "parent_cell",
         origin.otherwise("continued").alias("origin"),
         (F.col("heir") == F.col("cluster")).alias("keeps_track"),
+        F.least("share_passed_on", "share_inherited").alias("sameness"),
     )
 
 
 def _with_motion(cells: DataFrame, tracking: Tracking) -> DataFrame:
-    """Add the velocity. Splits and merges make the centre jump, so those steps are left out."""
+    """Add the velocity. A major split or merge makes the centre jump, so that step is left out."""
     track = Window.partitionBy("track_id").orderBy("frame")
     recent = track.rowsBetween(1 - tracking.smoothing_frames, Window.currentRow)
     frames_per_hour = timedelta(hours=1) / tracking.frame
-    before = F.when(F.col("origin") == "continued", F.lag("centre").over(track))
+    before = F.when(F.col("sameness") >= _SAME_BODY_SHARE, F.lag("centre").over(track))
     steps = zip(("east_kmh", "north_kmh"), geo.offset_km(F.col("before"), F.col("centre")))
     return (
         cells.withColumn("before", before)

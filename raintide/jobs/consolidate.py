@@ -60,7 +60,8 @@ def consolidate(
     """Score every day of the store but ``today`` into the history. An empty tide raises."""
     require_tide(tide)
     closed_days = [day for day in store.days() if day != today]
-    history.upsert(scoring.flood_risk(store.read(closed_days), gauges, tide, rule), days=closed_days)
+    scored = scoring.flood_risk(store.read(closed_days), gauges, tide, rule)
+    history.upsert(scored, days=closed_days)
 
 
 def run_cycle(

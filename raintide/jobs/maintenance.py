@@ -7,24 +7,19 @@ from pyspark.sql import functions as F
 
 from raintide import schemas, storage
 from raintide.analytics import estimates, quality, tides
-from raintide.analytics.readings import current_readings, with_local_date
+from raintide.analytics.readings import counted_readings, with_local_date
 from raintide.functions.nulls import known
 from raintide.functions.rain import exact, exact_sum
 from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
 from raintide.sources import archive, tide
 from raintide.sources.exports import read_daily_export
+from raintide.sources.tables import read_table
 from raintide.sources.text_files import read_text_files
 
 logger = logging.getLogger(__name__)
 
 
-def _write_by_day(readings: DataFrame, path: str) -> DayTable:
-    table = DayTable(readings.sparkSession, path, readings.schema, "local_date", schemas.READING_KEY)
-    table.overwrite(readings)
-    return table
-
-
 def repair_tide_files(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Write the tide files without conflict markers to a new location; return the kept lines."""
     if not storage.exists(spark, source):
@@ -61,21 +56,23 @@ def migrate_archive(files: DataFrame, path: str, refusals: str) -> DayTable:
 
 def compact_deliveries(deliveries: DataFrame, path: str) -> DayTable:
     """Write the current readings by local date, each gauge's in time order, counting repeats."""
-    current = current_readings(deliveries, count_as="n_deliveries").select(
-        *schemas.READING_KEY, "seq", "stored_at", *schemas.READING_DETAILS.names, "n_deliveries"
-    )
-    return _write_by_day(with_local_date(current), path)
+    dated = with_local_date(counted_readings(deliveries))
+    table = DayTable(dated.sparkSession, path, dated.schema, "local_date", schemas.READING_KEY)
+    table.overwrite(dated)
+    return table
 
 
-def screen_readings(readings: DataFrame, clean: str, quarantine: str) -> DataFrame:
-    """Split readings into a clean table and a quarantine; return the quarantined ones.
+def screen_readings(readings: DataFrame, path: str) -> DataFrame:
+    """Split readings into the tables ``screen=clean`` and ``screen=quarantine`` at a new path.
 
-    Both tables are replaced whole, so a corrected reading cannot linger in the quarantine.
+    Returns the quarantine. One write makes both, so they always belong together.
     """
-    with storage.cached(quality.flag_readings(readings)) as flagged:
-        exports.write_snapshot(flagged.where(~known("flag")).drop("flag"), clean)
-        exports.write_snapshot(flagged.where(known("flag")), quarantine)
-    return readings.sparkSession.read.schema(flagged.schema).parquet(quarantine)
+    flagged = quality.flag_readings(readings).withColumn(
+        "screen", F.when(known("flag"), "quarantine").otherwise("clean")
+    )
+    flagged.write.partitionBy("screen").parquet(path)
+    written = read_table(readings.sparkSession, path, flagged.schema)
+    return written.where(F.col("screen") == "quarantine").drop("screen")
 
 
 def publish_daily_files(readings: DataFrame, path: str) -> DataFrame:

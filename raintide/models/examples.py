@@ -79,9 +79,7 @@ def reading_doubted(readings: DataFrame) -> DataFrame:
             "pause": instant - earlier(instant, 1),
         }
 
-    timed = readings.select(
-        *schemas.READING_KEY, valor, "qualificacao", clock.micros(F.col("datahora")).alias("instant")
-    )
+    timed = readings.withColumn("instant", clock.micros(F.col("datahora")))
     in_context = over_neighbours(
         timed, ["codestacao"], "instant", recent, block_size=clock.MICROS_PER_DAY, back=memory
     )

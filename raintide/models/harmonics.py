@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from raintide.analytics.tides import hourly_heights
 from raintide.functions import clock
 from raintide.functions.nulls import known
+from raintide.operators.workload import before_fan_out
 from raintide.storage import materialize
 
 # Periods in hours of the main tidal constituents: M2, S2, N2, K1 and O1.
@@ -72,10 +73,11 @@ def fitted_tide(
     end, stretch = F.col("last") + forecast_hours, F.col("stretch")
     stretch_end = F.least(stretch + (_HOURS_PER_STRETCH - 1), end)
     modelled = sum(F.col("weights")[place] * term for place, term in enumerate(_terms(periods)))
+    stretches = fit_constituents(observed, periods).withColumn(
+        "stretch", F.explode(F.sequence("first", end, F.lit(_HOURS_PER_STRETCH)))
+    )
     return (
-        fit_constituents(observed, periods)
-        .withColumn("stretch", F.explode(F.sequence("first", end, F.lit(_HOURS_PER_STRETCH))))
-        .repartition("file_name", stretch)
+        before_fan_out(stretches, "file_name", "stretch")
         .withColumn("hour_no", F.explode(F.sequence(stretch, stretch_end)))
         .select("file_name", "hour_no", modelled.alias("fitted_am"))
         .join(observed, ["hour_no", "file_name"], "left")

@@ -114,7 +114,7 @@ def krige(places: DataFrame, profiles: DataFrame, variogram: Variogram) -> DataF
             result = batch.iloc[day].assign(hour=hour, n_sites=seen.sum(axis=1))
             result = result.assign(rain_mm=0.0, sd_mm=0.0)
 
-            # Dry hours need no solving. A silent site is left uncorrelated, which gives it no weight.
+            # Dry hours need no solving. A silent site is left uncorrelated, so it has no weight.
             wet = rain.any(axis=1)
             day, seen, rain = day[wet], seen[wet], rain[wet]
             matrices = between[day] * seen[:, :, None] * seen[:, None, :]
@@ -159,7 +159,8 @@ def kriged_map(
     """Learn the variogram and map every hour on a lattice over the land that the gauges cover."""
     profiles = materialize(site_profiles(readings, gauges))
     variogram = fit_variogram(empirical_variogram(profiles).collect())
-    lattice = spatial.lattice_within(profiles.select("site").distinct(), steps_per_degree, NEIGHBOUR_KM)
+    sites = profiles.select("site").distinct()
+    lattice = spatial.lattice_within(sites, steps_per_degree, NEIGHBOUR_KM)
     return krige(lattice.select(F.col("near").alias("site")), profiles, variogram).select(
         "hour_start",
         F.round(F.col("site.latitude") * steps_per_degree).cast("int").alias("lat_step"),

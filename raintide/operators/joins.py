@@ -9,6 +9,15 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 SALTS = 64
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table``, measured as text, is small enough to send to every executor.
+
+    Spark's own estimate goes by compressed file sizes, and ignores filters.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,20 +30,13 @@ def lookup(
     return rows.join(table.hint("rebalance"), on, how)
 
 
-def stream_lookup(
-    stream: DataFrame,
-    table: DataFrame,
-    on: str,
-    spread_by: Column,
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def stream_lookup(stream: DataFrame, table: DataFrame, on: str, spread_by: Column) -> DataFrame:
     """Left-join a stateful stream, which runs without adaptive execution, to a static table.
 
-    The table is measured once. Up to ``limit_bytes`` it is broadcast; beyond that the join is
-    salted, and the rows of one key are dealt out by ``spread_by``.
+    A table too large to broadcast is salted, and the rows of one key are dealt out by
+    ``spread_by``.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit_bytes:
+    if fits_broadcast(table):
         return stream.join(F.broadcast(table), on, "left")
     salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -3,24 +3,20 @@
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_last(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """Each key's last row by ``order``, taken whole, nulls included.
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by ``order``, taken whole. Rows that tie on both must be copies.
 
-    Rows that tie on key and order must be copies. ``count_as`` names an extra column that counts
-    the key's rows. Being an aggregation, this shrinks a much-repeated key before the shuffle, and
-    columns that the caller does not use are never read.
+    Spark plans this as a group limit that also runs before the shuffle, so a key repeated in a
+    third of all rows arrives as one row per input task. On wide rows it takes half the time of
+    ``max_by``.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    latest = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in key]
-    if count_as:
-        latest.append(F.count("*").alias(count_as))
-    return rows.groupBy(*key).agg(*latest)
+    last_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(last_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +35,9 @@ def merge(
 ) -> DataFrame:
     """Upsert ``new`` into ``stored``: the last row by ``order`` wins, and on a tie the new one.
 
-    A null in ``order`` ranks below every value.
+    A null in ``order`` ranks below every value. Without an order, ``new`` must have unique keys and
+    is read twice, and the stored rows need no shuffle if it is small.
     """
+    if not order:
+        return stored.join(new, list(key), "left_anti").select(*stored.columns).unionByName(new)
     return keep_last(stack(stored, new), key, [*order, "is_new"]).select(*stored.columns)

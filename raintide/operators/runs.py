@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from raintide.functions.nulls import known
 from raintide.operators.windows import over_neighbours
 
 _RUNS_PER_BLOCK = 10_000
@@ -37,8 +38,8 @@ def number_runs(
 
     ``previous`` is a struct of the ``watched`` columns, null for a key's first row. A row stays
     in the run if ``continues`` holds for the previous struct and its own: by default if they are
-    equal, null equalling null. ``order`` must be unique within a key, and ``block`` must never
-    fall as ``order`` rises.
+    equal, null equalling null. Keys and ``order`` are never null, ``order`` is unique within a key,
+    and ``block`` must never fall as ``order`` rises.
     """
     scope = [*keys, "_block"]
     within = Window.partitionBy(*scope).orderBy(order)
@@ -48,7 +49,8 @@ def number_runs(
         return F.col(previous).isNotNull() & ~continues(F.col(previous), F.col(current))
 
     local = (
-        rows.withColumns({"_block": block, "_state": F.struct(*watched)})
+        rows.where(known(*keys, order))
+        .withColumns({"_block": block, "_state": F.struct(*watched)})
         .withColumn("_before", F.lag("_state").over(within))
         .withColumn("_breaks", F.count_if(breaks("_before", "_state")).over(_so_far(within)))
     )
@@ -64,7 +66,7 @@ def number_runs(
         .withColumn("_earlier", breaks_through_block.over(_so_far(across)) - F.col("_inner"))
         .select(*scope, "_carried", "_earlier")
     )
-    return local.join(blocks, scope).select(
+    return local.join(blocks, scope, "left").select(
         *rows.columns,
         (F.col("_earlier") + F.col("_breaks") + 1).alias("run_no"),
         F.coalesce("_before", "_carried").alias("previous"),

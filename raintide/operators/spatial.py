@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from raintide.functions import geo
 from raintide.operators.graph import connected_components
+from raintide.operators.joins import lookup
+from raintide.operators.workload import before_fan_out
+from raintide.storage import materialize
+
+CROWD = 50
 
 # Searches reach this much further than asked, so that rounding cannot hide a cell.
 _MARGIN = 1 + 1e-6
@@ -69,14 +74,58 @@ def _apart_km() -> Column:
 
 def sites_within(origins: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
     """``(site, near, distance_km)`` for each origin site and target site within the radius."""
-    grid = _Grid(F.lit(float(radius_km)))
-    probes = grid.probe(origins.select("site").distinct(), F.lit(float(radius_km)))
+    radius = F.lit(float(radius_km))
+    grid = _Grid(radius)
+    probes = grid.probe(before_fan_out(origins.select("site").distinct(), "site"), radius)
     placed = grid.place(targets.select("site").distinct()).withColumnRenamed("site", "near")
     return (
         probes.join(placed, "cell")
         .select("site", "near", _apart_km().alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
+        .where(F.col("distance_km") <= radius)
+    )
+
+
+def merge_crowds(rows: DataFrame, radius_km: float, crowd: int = CROWD) -> DataFrame:
+    """Move sites that have exactly the same sites within the radius onto one of them.
+
+    Who is within the radius of whom does not change, but a tight crowd becomes a few sites, and
+    ``sites_within`` no longer pairs up its members. Nothing is done unless some cell has more
+    than ``crowd`` sites.
+
+    Neighbourhoods are compared by a 128-bit sum of their sites' hashes. A cell that lies wholly
+    inside a circle adds its sum at once; only the cells that the rim cuts are opened.
+    """
+    radius = F.lit(float(radius_km))
+    grid = _Grid(radius / 3)
+    placed = grid.place(rows.select("site").distinct())
+    if placed.groupBy("cell").count().where(F.col("count") > crowd).isEmpty():
+        return rows
+
+    marks = ["mark_1", "mark_2"]
+    sums = [F.sum(mark).alias(mark) for mark in marks]
+    sites = materialize(
+        placed.withColumns({m: F.xxhash64(F.lit(m), "site").cast("decimal(20)") for m in marks})
+    )
+    anchors = sites.groupBy("cell").agg(F.min("site").alias("near"))
+    cells = materialize(
+        lookup(sites, anchors, "cell")
+        .groupBy("cell", "near")
+        .agg((F.max(_apart_km()) + _METRE_KM).alias("spread"), *sums)
+    )
+    origins = before_fan_out(sites.select("site"), "site")
+    approaches = grid.probe(origins, radius).join(cells, "cell")
+    is_inside = _apart_km() + F.col("spread") <= radius
+    on_rim = (
+        approaches.where(~is_inside & (_apart_km() - F.col("spread") <= radius))
+        .select("site", "cell")
+        .join(sites.withColumnRenamed("site", "near"), "cell")
+        .where(_apart_km() <= radius)
     )
+    parts = approaches.where(is_inside).select("site", *marks).union(on_rim.select("site", *marks))
+    neighbourhoods = materialize(parts.groupBy("site").agg(*sums))
+    hubs = neighbourhoods.groupBy(*marks).agg(F.min("site").alias("hub"))
+    moved = lookup(rows, lookup(neighbourhoods, hubs, marks), "site")
+    return materialize(moved.withColumn("site", F.col("hub")).select(*rows.columns))
 
 
 def nearest(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raintide.analytics.readings import current_readings
+from raintide.analytics.readings import current_readings, current_values
 from raintide.models import escalation, examples, extremes, kriging, regimes
 from raintide.models.classifier import backtest
 from raintide.plans import defaults
@@ -45,16 +45,16 @@ def risk_escalation_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gauges in four groups, by the time of day at which their rain falls."""
-    return regimes.regime_clusters(current_readings(Tables(spark, data_dir)["rain_readings"]))
+    return regimes.regime_clusters(current_values(Tables(spark, data_dir)["rain_readings"]))
 
 
 def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city, the daily rain that a gauge sees about once a year."""
     tables = Tables(spark, data_dir)
-    return extremes.return_levels(current_readings(tables["rain_readings"]), tables["gauges"])
+    return extremes.return_levels(current_values(tables["rain_readings"]), tables["gauges"])
 
 
 def rain_kriged_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rain and its standard error on a map lattice, from a learned variogram."""
     tables = Tables(spark, data_dir)
-    return kriging.kriged_map(current_readings(tables["rain_readings"]), tables["gauges"])
+    return kriging.kriged_map(current_values(tables["rain_readings"]), tables["gauges"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from raintide.analytics import network, storms
-from raintide.analytics.readings import current_readings
+from raintide.analytics.readings import current_values
 from raintide.sources.tables import Tables
 
 
@@ -20,34 +20,34 @@ def gauge_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_rain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain against the neighbours' median, to find clogged and spiking gauges."""
     tables = Tables(spark, data_dir)
-    return network.neighbour_check(current_readings(tables["rain_readings"]), tables["gauges"])
+    return network.neighbour_check(current_values(tables["rain_readings"]), tables["gauges"])
 
 
 def gauge_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely nearby gauges agree hour by hour, to judge redundancy in the network."""
     tables = Tables(spark, data_dir)
-    return network.pair_correlations(current_readings(tables["rain_readings"]), tables["gauges"])
+    return network.pair_correlations(current_values(tables["rain_readings"]), tables["gauges"])
 
 
 def rain_grid_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain between the gauges, on a regular map lattice."""
     tables = Tables(spark, data_dir)
-    return network.daily_grid(current_readings(tables["rain_readings"]), tables["gauges"])
+    return network.daily_grid(current_values(tables["rain_readings"]), tables["gauges"])
 
 
 def rain_gap_infill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain at every gauge, with missing days estimated outward from neighbours."""
     tables = Tables(spark, data_dir)
-    return network.fill_daily_gaps(current_readings(tables["rain_readings"]), tables["gauges"])
+    return network.fill_daily_gaps(current_values(tables["rain_readings"]), tables["gauges"])
 
 
 def storm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storms made of heavy rain at nearby gauges and adjacent hours, with extent and length."""
     tables = Tables(spark, data_dir)
-    return storms.storm_clusters(current_readings(tables["rain_readings"]), tables["gauges"])
+    return storms.storm_clusters(current_values(tables["rain_readings"]), tables["gauges"])
 
 
 def storm_motion_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain cells followed through splits and merges, with speed, heading and the gauges ahead."""
     tables = Tables(spark, data_dir)
-    return storms.storm_tracks(current_readings(tables["rain_readings"]), tables["gauges"])
+    return storms.storm_tracks(current_values(tables["rain_readings"]), tables["gauges"])

@@ -24,8 +24,7 @@ def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, negative, spiking and stuck readings, after splitting them from the rest."""
     readings = current_readings(Tables(spark, data_dir)["rain_readings"])
-    folder = new_folder(spark, "screened")
-    flagged = maintenance.screen_readings(readings, f"{folder}/clean", f"{folder}/quarantine")
+    flagged = maintenance.screen_readings(readings, new_folder(spark, "screened"))
     return flagged.select("codestacao", "datahora", "valor", "qualificacao", "flag")
 
 

@@ -3,43 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from raintide.analytics import events, rainfall
-from raintide.analytics.readings import current_readings
+from raintide.analytics.readings import current_values
 from raintide.sources.tables import Tables
 
 
 def rain_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's rain per day, with its coverage and its wettest hour."""
-    return rainfall.daily_totals(current_readings(Tables(spark, data_dir)["rain_readings"]))
+    return rainfall.daily_totals(current_values(Tables(spark, data_dir)["rain_readings"]))
 
 
 def rain_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rain by city, by state and for the whole network."""
     tables = Tables(spark, data_dir)
-    return rainfall.monthly_rollup(current_readings(tables["rain_readings"]), tables["gauges"])
+    return rainfall.monthly_rollup(current_values(tables["rain_readings"]), tables["gauges"])
 
 
 def rain_accumulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain over the last 1, 6, 24 and 72 hours at every full hour, as bulletins quote it."""
-    return rainfall.accumulations(current_readings(Tables(spark, data_dir)["rain_readings"]))
+    return rainfall.accumulations(current_values(Tables(spark, data_dir)["rain_readings"]))
 
 
 def rain_peak_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's heaviest rain for the standard durations of intensity curves."""
-    return rainfall.peak_intensities(current_readings(Tables(spark, data_dir)["rain_readings"]))
+    return rainfall.peak_intensities(current_values(Tables(spark, data_dir)["rain_readings"]))
 
 
 def antecedent_rain_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wet the ground is at each gauge, as a daily index in which earlier rain fades."""
-    return rainfall.antecedent_index(current_readings(Tables(spark, data_dir)["rain_readings"]))
+    return rainfall.antecedent_index(current_values(Tables(spark, data_dir)["rain_readings"]))
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's separate rain events, with their depth, peak and timing."""
-    return events.rain_events(current_readings(Tables(spark, data_dir)["rain_readings"]))
+    return events.rain_events(current_values(Tables(spark, data_dir)["rain_readings"]))
 
 
 def rain_events_at_high_tide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain events with the spells of high tide they overlap, when drains cannot empty."""
     tables = Tables(spark, data_dir)
-    readings = current_readings(tables["rain_readings"])
+    readings = current_values(tables["rain_readings"])
     return events.events_at_high_tide(readings, tables["tide_hours"])

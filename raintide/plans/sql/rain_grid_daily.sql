@@ -1,7 +1,8 @@
 -- uses: daily_rain
 -- Looks ten steps east and west, which is enough below 75 degrees of latitude.
 WITH nearby AS (
-  SELECT *, CAST(round(longitude * 20) + unnest(range(-10, 11)) AS INT) AS lon_step
+  SELECT *,
+    (CAST(round(longitude * 20) + unnest(range(-10, 11)) AS INT) + 10800) % 7200 - 3600 AS lon_step
   FROM (SELECT *, CAST(round(latitude * 20) + unnest(range(-3, 4)) AS INT) AS lat_step FROM gauges)
 ), measured AS (
   SELECT *, 2 * 6371 * asin(sqrt(pow(sin(radians(lat_step / 20 - latitude) / 2), 2)

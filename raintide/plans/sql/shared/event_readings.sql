@@ -1,5 +1,6 @@
 -- uses: current_readings
-SELECT *, max(if(opens, datahora, NULL)) OVER (PARTITION BY codestacao ORDER BY datahora) AS start_at
+SELECT *,
+  max(if(opens, datahora, NULL)) OVER (PARTITION BY codestacao ORDER BY datahora) AS start_at
 FROM (
   SELECT codestacao, datahora, valor, mm,
     coalesce(datahora > lag(datahora) OVER gauge + INTERVAL 6 HOUR, true) AS opens

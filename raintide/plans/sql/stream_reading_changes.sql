@@ -1,5 +1,6 @@
 -- uses: feed_readings
-SELECT codestacao, datahora, seq, if(lag(seq) OVER reading IS NULL, 'new', 'corrected') AS change_kind,
+SELECT codestacao, datahora, seq,
+  if(lag(seq) OVER reading IS NULL, 'new', 'corrected') AS change_kind,
   lag(valor) OVER reading AS old_valor, valor
 FROM (
   SELECT codestacao, datahora, seq, arg_max_null(valor, item_no) AS valor

@@ -173,8 +173,8 @@ def station_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_station_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements whose station name is exactly on the scoring list."""
-    gauges = Tables(spark, data_dir)["gauges"]
-    return scoring.scored_stations(station_measurements(spark, data_dir), gauges)
+    names = scoring.scored_names(Tables(spark, data_dir)["gauges"]).toDF("nomeestacao")
+    return station_measurements(spark, data_dir).join(names, "nomeestacao", "left_semi")
 
 
 def reading_hour_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,8 @@ def rain_index_for_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_index_with_tide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rain index beside every tide row of its hour."""
     heights = Tables(spark, data_dir)["tide_hours"]
-    return _by_label(scoring.join_every_tide(_index(spark, data_dir), heights), "tide_no", "vp", "am")
+    joined = scoring.join_every_tide(_index(spark, data_dir), heights)
+    return _by_label(joined, "tide_no", "vp", "am")
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:

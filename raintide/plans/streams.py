@@ -1,4 +1,7 @@
-"""Queries that run a streaming job over all that has landed and return its result."""
+"""Queries that run a streaming job over all that has landed and return its result.
+
+Given the ``home`` folder of an earlier run, a query resumes from there and reads only what is new.
+"""
 
 from datetime import date
 
@@ -18,78 +21,91 @@ from raintide.streaming.rain import (
 )
 from raintide.streaming.risk import ArchiveToHistory, LiveRisk, RiskAlerts
 
+Home = str | None
+
 
-def stream_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_upsert(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """A readings store built from the stream of overlapping responses."""
     tables = Tables(spark, data_dir)
-    job = IngestStream(spark, new_folder(spark, "ingest"), tables["gauges"])
+    home = home or new_folder(spark, "ingest")
+    job = IngestStream(spark, home, tables["gauges"])
     return job.catch_up(tables.stream("feed_payloads"))
 
 
-def stream_reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reading_changes(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """A change feed holding only the new and the corrected readings of the responses."""
-    job = ReadingChanges(spark, new_folder(spark, "reading-changes"))
+    home = home or new_folder(spark, "reading-changes")
+    job = ReadingChanges(spark, home)
     return job.catch_up(Tables(spark, data_dir).stream("feed_payloads"))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """The gauge service's failure rate per state, over sliding three-hour spans."""
     tables = Tables(spark, data_dir)
-    job = FeedHealth(spark, new_folder(spark, "feed-health"), tables["gauges"])
+    home = home or new_folder(spark, "feed-health")
+    job = FeedHealth(spark, home, tables["gauges"])
     return job.catch_up(tables.stream("feed_payloads"))
 
 
-def stream_late_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_horizon(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """The deliveries that were dated today or yesterday when they arrived."""
-    job = TimelyDeliveries(spark, new_folder(spark, "timely"))
+    home = home or new_folder(spark, "timely")
+    job = TimelyDeliveries(spark, home)
     return job.catch_up(Tables(spark, data_dir).stream("rain_readings"))
 
 
-def stream_hourly_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_rain(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Hourly rain per gauge, from the deliveries dated today or yesterday on arrival."""
-    job = HourlyRain(spark, new_folder(spark, "hourly-rain"))
+    home = home or new_folder(spark, "hourly-rain")
+    job = HourlyRain(spark, home)
     return job.catch_up(Tables(spark, data_dir).stream("rain_readings"))
 
 
-def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rain_events(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each gauge's rain events, and whether they may still go on."""
-    job = RainEvents(spark, new_folder(spark, "rain-events"))
+    home = home or new_folder(spark, "rain-events")
+    job = RainEvents(spark, home)
     return job.catch_up(Tables(spark, data_dir).stream("rain_readings"))
 
 
-def stream_gauge_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gauge_status(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Every gauge's latest reading, and whether it is reporting, silent or was never heard."""
     tables = Tables(spark, data_dir)
-    job = GaugeStatus(spark, new_folder(spark, "gauge-status"), tables["gauges"])
+    home = home or new_folder(spark, "gauge-status")
+    job = GaugeStatus(spark, home, tables["gauges"])
     return job.catch_up(tables.stream("rain_readings"))
 
 
-def stream_report_rain_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_rain_match(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each flood report with the rain of the two hours before it."""
     tables = Tables(spark, data_dir)
-    job = ReportRain(spark, new_folder(spark, "report-rain"))
+    home = home or new_folder(spark, "report-rain")
+    job = ReportRain(spark, home)
     return job.catch_up(job.both(tables.stream("flood_reports"), tables.stream("rain_readings")))
 
 
-def stream_live_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_risk(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """The live risk of the day that the stream of deliveries has reached."""
     tables = Tables(spark, data_dir)
-    job = LiveRisk(spark, new_folder(spark, "live-risk"), tables["gauges"], tables["tide_hours"])
+    home = home or new_folder(spark, "live-risk")
+    job = LiveRisk(spark, home, tables["gauges"], tables["tide_hours"])
     return job.catch_up(tables.stream("rain_readings"))
 
 
-def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_alerts(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """The alerts for climbs into a high class that still stand after all corrections."""
     tables = Tables(spark, data_dir)
-    job = RiskAlerts(spark, new_folder(spark, "alerts"), tables["gauges"], tables["tide_hours"])
+    home = home or new_folder(spark, "alerts")
+    job = RiskAlerts(spark, home, tables["gauges"], tables["tide_hours"])
     return job.catch_up(tables.stream("rain_readings"))
 
 
 def stream_archive_to_history(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+    spark: SparkSession, data_dir: str, home: Home = None, today: date = defaults.TODAY
 ) -> DataFrame:
     """A history built file by file from the closed days of the archive."""
     tables = Tables(spark, data_dir)
     tide = read_text_files(spark, tables.path("tide_files"), defaults.PUBLISHED_TIDE)
-    job = ArchiveToHistory(spark, new_folder(spark, "history"), tables["gauges"], tide, today)
+    home = home or new_folder(spark, "history")
+    job = ArchiveToHistory(spark, home, tables["gauges"], tide, today)
     return job.catch_up(stream_text_files(spark, tables.path("rain_files")))

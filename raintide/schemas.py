@@ -40,6 +40,10 @@ GAUGES = schema(
 )
 
 READING_KEY = ["codestacao", "datahora"]
+
+# The same key for shuffles. Codes share their first characters, so times sort much faster.
+READING_KEY_BY_TIME = READING_KEY[::-1]
+
 READING_DETAILS = schema(
     cidade=TEXT,
     id_sensor=INT,

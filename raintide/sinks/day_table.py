@@ -38,7 +38,7 @@ class DayTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. A missing day or table has no rows."""
-        present = self.days() if days is None else self._stored(days)
+        present = self._stored(days)
         if not present:
             return schemas.empty_table(self.spark, self.schema)
         folders = [self.path] if days is None else [self._folder(day) for day in present]
@@ -66,14 +66,15 @@ class DayTable:
         A caller that already knows the days of ``rows`` saves a pass by naming them.
         """
         self.recover()
+        if days is not None and not days:
+            return
         new = rows.select(*self.schema.names)
-        if days is None and self.days():
-            with storage.cached(new):
-                self.upsert(new, order, distinct_days(new, self.day))
-        elif days and self._stored(days):
-            self._rewrite(merge(self.read(days), new, self.key, order))
-        elif days is None or days:
+        if not self._stored(days):
             self.overwrite(new)
+            return
+        with storage.cached(new):
+            stored = self.read(distinct_days(new, self.day) if days is None else days)
+            self._rewrite(merge(stored, new, self.key, order))
 
     def replace(self, scope: DataFrame, rows: DataFrame, days: Sequence[date]) -> None:
         """Within ``days``, swap the stored rows that match a row of ``scope`` for ``rows``.
@@ -105,8 +106,8 @@ class DayTable:
     def _staging(self) -> Staging:
         return Staging(self.spark, f"{self.path}/_staging", self.schema, self._publish)
 
-    def _stored(self, days: Iterable[date]) -> list[date]:
-        return sorted(set(days).intersection(self.days()))
+    def _stored(self, days: Iterable[date] | None) -> list[date]:
+        return self.days() if days is None else sorted(set(days).intersection(self.days()))
 
     def _rewrite(self, content: DataFrame) -> None:
         self._staging().write(self._by_day(content))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raintide import schemas
 from raintide.functions import parsing
 from raintide.functions.nulls import known
-from raintide.operators.projection import with_columns_once
+from raintide.operators.workload import with_columns_once
 from raintide.sources.text_files import CHUNK_KEY, split_chunks, split_lines, without_faulty_files
 
 # Without these columns a file cannot be scored.
@@ -86,25 +86,26 @@ def parse_lines(files: DataFrame, separator: str = ",") -> DataFrame:
     )
     texts = lines.withColumns(
         {
-            name: parsing.field_at(F.col("fields"), F.col("places")[name])
+            f"{name}_text": parsing.field_at(F.col("fields"), F.col(f"places.{name}"))
             for name in schemas.READING.names
         }
     )
-    typed = {field.name: _PARSERS[field.dataType](F.col(field.name)) for field in schemas.READING}
+    values = {
+        field.name: _PARSERS[field.dataType](F.col(f"{field.name}_text"))
+        for field in schemas.READING
+    }
+    typed = with_columns_once(texts, datahora=values.pop("datahora")).withColumns(values)
 
     def unreadable(name: str) -> Column:
-        return F.col(name).isNotNull() & typed[name].isNull()
+        return known(f"{name}_text") & ~known(name)
 
-    return texts.select(
+    return typed.select(
         *CHUNK_KEY,
-        "file_date",
-        "line_no",
-        "line_text",
-        "is_row",
+        *("file_date", "line_no", "line_text", "is_row"),
         known(*(f"places.{name}" for name in REQUIRED_COLUMNS)).alias("has_columns"),
         (F.col("is_row") & (F.size("fields") > F.col("width"))).alias("overlong"),
         (unreadable("datahora") | unreadable("valor")).alias("bad_cell"),
-        *(column.alias(name) for name, column in typed.items()),
+        *schemas.READING.names,
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType, DataType
 from raintide import schemas
 from raintide.config import LOCAL_ZONE
 from raintide.functions import clock, parsing
-from raintide.operators.projection import with_columns_once
+from raintide.functions.nulls import known
+from raintide.operators.workload import on_all_cores, with_columns_once
 
 # What the service answers for a gauge that has nothing to report.
 NO_RESULT_TEXT = "Nenhum resultado foi encontrado"
@@ -51,7 +52,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         alone, F.concat(F.lit("["), text, F.lit("]"))
     )
     parsed = with_columns_once(
-        responses, alone=alone, items=F.when(~has_failed(), _items(array_text))
+        on_all_cores(responses), alone=alone, items=F.when(~has_failed(), _items(array_text))
     )
 
     items, alone = F.col("items"), F.col("alone")
@@ -111,6 +112,6 @@ def delivered_readings(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
     """The unpacked objects that name a gauge and a valid time, repeats included."""
     return (
         unpack(responses, zone)
-        .dropna(subset=schemas.READING_KEY)
+        .where(known(*schemas.READING_KEY))
         .select("seq", "item_no", *schemas.READING.names, "landed_date")
     )

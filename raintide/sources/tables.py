@@ -31,6 +31,14 @@ def read_optional_table(spark: SparkSession, path: str, schema: StructType) -> D
     return read_table(spark, path, schema)
 
 
+def read_gauges(spark: SparkSession, path: str) -> DataFrame:
+    """The gauge registry: Parquet, or a ``.csv`` file with the same columns in the same order."""
+    if path.endswith(".csv"):
+        reader = spark.read.schema(schemas.GAUGES).options(escape='"', mode="FAILFAST")
+        return reader.csv(path, header=True, enforceSchema=False)
+    return read_table(spark, path, schemas.GAUGES)
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raintide import schemas, storage
+from raintide.functions.nulls import known
+from raintide.operators.workload import parsing_tasks
 from raintide.sources.tables import read_table, stream_table
 
 LINES_PER_CHUNK = 2_000
@@ -67,7 +69,8 @@ def split_chunks(files: DataFrame, is_noise: Callable[[Column], Column]) -> Data
     skipped = F.col("chunk_no") * LINES_PER_CHUNK
     length = F.least(F.col("n_lines") - skipped, F.lit(LINES_PER_CHUNK))
     return (
-        files.withColumn("pieces", F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"))
+        files.where(known("file_name"))
+        .withColumn("pieces", F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumn("n_lines", F.size(pieces) - ends_empty.cast("int"))
         .withColumn("header_no", F.array_position(is_content, True).cast("int"))
         .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
@@ -77,7 +80,7 @@ def split_chunks(files: DataFrame, is_noise: Callable[[Column], Column]) -> Data
             F.get(pieces, F.col("header_no") - 1).alias("header"),
             F.slice(pieces, skipped + 1, length).alias("lines"),
         )
-        .repartition(*CHUNK_KEY)
+        .repartition(parsing_tasks(files), *CHUNK_KEY)
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from raintide import storage
 from raintide.functions import clock, parsing
-from raintide.operators.projection import with_columns_once
+from raintide.functions.nulls import known
+from raintide.operators.workload import with_columns_once
 from raintide.sources.text_files import split_chunks, split_lines, without_faulty_files
 
 # Header names of the time and height columns; only the tolerant reader knows ``altura``.
@@ -32,7 +33,7 @@ def is_noise(line: Column) -> Column:
 def numbered_lines(files: DataFrame) -> DataFrame:
     """``(file_name, chunk_no, line_no, line_text)`` for every line, noise included."""
     lines = split_lines(split_chunks(files, is_noise), is_noise)
-    return lines.dropna(subset="line_text").select("file_name", "chunk_no", "line_no", "line_text")
+    return lines.where(known("line_text")).select("file_name", "chunk_no", "line_no", "line_text")
 
 
 def _cells(
@@ -61,8 +62,8 @@ def _cells(
 
 
 def _heights(lines: DataFrame, is_fault: Column) -> DataFrame:
-    accepted = without_faulty_files(lines, is_fault)
-    return accepted.dropna(subset="datahora").select("file_name", "line_no", "datahora", "am")
+    accepted = with_columns_once(without_faulty_files(lines, is_fault), datahora=F.col("datahora"))
+    return accepted.where(known("datahora")).select("file_name", "line_no", "datahora", "am")
 
 
 def _strict_lines(files: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def refused_files(files: DataFrame) -> DataFrame:
     """The files that ``load_strict`` refuses, each with its first fault and that line's number."""
     return (
         _strict_lines(files)
-        .dropna(subset="fault")
+        .where(known("fault"))
         .groupBy("file_name")
         .agg(F.min(F.struct("line_no", F.col("fault").alias("reason"))).alias("first"))
         .select("file_name", "first.reason", "first.line_no")
@@ -146,7 +147,7 @@ def published_tide(files: DataFrame) -> DataFrame:
     lines = storage.materialize(
         _strict_lines(files).select("file_name", "line_no", "datahora", "am", "fault")
     )
-    flaw = lines.dropna(subset="fault").orderBy("file_name", "line_no").first()
+    flaw = lines.where(known("fault")).orderBy("file_name", "line_no").first()
     if flaw:
         raise TideError(f"{flaw.file_name}, line {flaw.line_no or 1}: {flaw.fault}")
-    return require_tide(as_tide(lines.dropna(subset="datahora")))
+    return require_tide(as_tide(lines.where(known("datahora"))))

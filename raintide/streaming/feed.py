@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raintide import schemas, storage
+from raintide.analytics import feed_audit
 from raintide.analytics.readings import with_local_date
 from raintide.config import DEFAULT_SCOPE, UNKNOWN, FeedScope
-from raintide.functions.nulls import differ, known
 from raintide.jobs import ingest
 from raintide.operators.days import distinct_days
-from raintide.operators.joins import lookup, stream_lookup
+from raintide.operators.joins import stream_lookup
 from raintide.operators.keyed import keep_last
-from raintide.operators.runs import even_blocks, number_runs
 from raintide.sources import feed
 from raintide.streaming.job import StreamJob
 
@@ -57,35 +56,19 @@ class ReadingChanges(StreamJob):
             "changes", stored, "local_date", [*schemas.READING_KEY, "seq"], by_batch=True
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            feed.delivered_readings(stream, self.scope.zone)
-            .where(F.col("id_sensor") == self.scope.sensor)
-            .select(*self.changes.key, "item_no", "valor")
-        )
-
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        key, columns = schemas.READING_KEY, [*self.changes.key, "valor"]
-        days = distinct_days(batch, F.to_date("datahora"))
-        earlier = self.changes.read(days).where(F.col("batch_id") < batch_id)
-        present = keep_last(earlier, key, ["seq"]).select(
-            *key, F.col("seq").alias("present_seq"), F.struct("valor").alias("present")
+        key = schemas.READING_KEY
+        delivered = feed.delivered_readings(batch, self.scope.zone).where(
+            F.col("id_sensor") == self.scope.sensor
         )
-        observed = keep_last(batch, self.changes.key, ["item_no"]).select(*columns)
-        is_replay = (F.col("seq") <= F.col("present_seq")).eqNullSafe(True)
-        with storage.cached(lookup(observed, present, key, "left").where(~is_replay)) as fresh:
-            changes = (
-                number_runs(fresh, key, "seq", even_blocks(batch, "seq"), ["valor"])
-                .withColumn("before", F.coalesce("previous", "present"))
-                .where(~known("before") | differ("before.valor", "valor"))
-                .select(
-                    *columns,
-                    F.when(known("before"), "corrected").otherwise("new").alias("change_kind"),
-                    F.col("before.valor").alias("old_valor"),
-                    F.lit(batch_id).alias("batch_id"),
-                )
-            )
-            self.changes.overwrite(with_local_date(changes))
+        last_in_response = keep_last(delivered, self.changes.key, ["item_no"])
+        with storage.scratch_tables(self.spark) as save:
+            observed = save(last_in_response.select(*self.changes.key, "valor"))
+            days = distinct_days(observed, F.to_date("datahora"))
+            earlier = self.changes.read(days).where(F.col("batch_id") < batch_id)
+            present = keep_last(earlier, key, ["seq"]).select(*key, "seq", "valor")
+            changes = feed_audit.value_changes(observed, present)
+            self.changes.overwrite(with_local_date(changes).withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         return self.changes.read().select(*self.CHANGE.names)

@@ -37,8 +37,9 @@ class StreamJob(ABC):
     ) -> DayTable:
         """Declare one of the job's tables. ``by_batch`` gives each batch its own partitions."""
         within_day = ["batch_id"] if by_batch else []
-        self._tables.append(DayTable(self.spark, f"{self.path}/{name}", schema, day, key, within_day))
-        return self._tables[-1]
+        table = DayTable(self.spark, f"{self.path}/{name}", schema, day, key, within_day)
+        self._tables.append(table)
+        return table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
