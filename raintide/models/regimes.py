@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raintide.functions.clock import HOURS_PER_DAY
 from raintide.functions.rain import exact, exact_sum
 from raintide.operators.joins import lookup
-from raintide.storage import cached, materialize
+from raintide.storage import materialize
 
 REGIMES = 4
 RESTARTS = 6
@@ -28,28 +28,31 @@ def daily_cycles(readings: DataFrame) -> DataFrame:
     )
 
 
-def _best_model(cycles: DataFrame, groups: int, restarts: int) -> KMeansModel:
-    """The k-means run that fills the most groups and, among those, fits most tightly."""
-    distinct = cycles.groupBy("shares").count().withColumn("vector", array_to_vector("shares"))
-    k_means = KMeans(k=groups, featuresCol="vector", weightCol="count", maxIter=200, tol=0.0)
+def _assign(cycles: DataFrame, groups: int, restarts: int) -> DataFrame:
+    """Add each gauge's group, as ``prediction``, from the best of several k-means runs."""
+    vector = array_to_vector("shares")
+    k_means = KMeans(
+        k=groups, featuresCol="vector", weightCol="count", initSteps=groups, maxIter=200, tol=0.0
+    )
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
-        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
-    with cached(distinct) as training:
-        return min((k_means.setSeed(seed).fit(training) for seed in range(restarts)), key=shortfall)
+    distinct = materialize(cycles.groupBy("shares").count())
+    first_few = sorted(row.shares for row in distinct.take(groups + 1))
+    if len(first_few) <= groups:
+        own_group = F.array_position(F.lit(first_few).cast("array<array<double>>"), cycles.shares)
+        return cycles.withColumn("prediction", own_group.cast("int") - 1)
+    training = distinct.withColumn("vector", vector)
+    model = min((k_means.setSeed(seed).fit(training) for seed in range(restarts)), key=shortfall)
+    return model.transform(cycles.withColumn("vector", vector))
 
 
 def regime_clusters(
     readings: DataFrame, groups: int = REGIMES, restarts: int = RESTARTS
 ) -> DataFrame:
     """Each gauge's group, and the distance of its daily cycle from the group's mean."""
-    cycles = materialize(daily_cycles(readings))
-    if cycles.isEmpty():
-        assigned = cycles.withColumn("prediction", F.lit(0))
-    else:
-        model = _best_model(cycles, groups, restarts)
-        assigned = model.transform(cycles.withColumn("vector", array_to_vector("shares")))
+    assigned = _assign(materialize(daily_cycles(readings)), groups, restarts)
     means = assigned.groupBy("prediction").agg(
         F.array(*(F.avg(F.col("shares")[hour]) for hour in range(HOURS_PER_DAY))).alias("mean")
     )

@@ -28,11 +28,17 @@ def _whole_array(text: Column, element: DataType) -> Column:
     """``text`` as an array, or null unless it is exactly one complete JSON array.
 
     ``from_json`` stops at the end of the first value and ignores the rest. Nesting the text in
-    another array makes it read on to a known end.
+    another array makes it read on to a seal, which the text cannot itself contain.
     """
-    nested = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = F.xxhash64(text).cast("string")
+    nested = F.concat(F.lit("["), text, F.lit(',[{"Info":"'), seal, F.lit('"}]]'))
+
+    def if_sealed(outer: Column) -> Column:
+        ends_in_seal = F.get(outer, 1).cast("string").contains(seal)
+        return F.when((F.size(outer) == 2) & ends_in_seal, outer[0])
+
     parsed = F.from_json(nested, ArrayType(ArrayType(element)), _STRICT_JSON)
-    return F.transform(F.array(parsed), lambda outer: F.when(F.size(outer) == 2, outer[0]))[0]
+    return F.transform(F.array(parsed), if_sealed)[0]
 
 
 def _items(array_text: Column) -> Column:
