@@ -25,7 +25,8 @@ def misfiled(archived: DataFrame) -> DataFrame:
         archived.select("file_name", "line_no", *key, "valor", is_on_file_date().alias("filed"))
     ).withColumn("value", F.struct("valor"))
     strays = lines.where(~F.col("filed")).drop("filed")
-    filed_values = lines.where("filed").select(*key, "value").distinct()
+    also_filed = lookup(lines.where("filed"), strays.select(*key).distinct(), key, "left_semi")
+    filed_values = materialize(also_filed.select(*key, "value")).distinct()
     twins = filed_values.withColumn("twin", F.lit(True))
     rivals = filed_values.select(*key).distinct().withColumn("rival", F.lit(True))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from raintide import schemas
 from raintide.analytics import scoring
+from raintide.analytics.quality import flag_readings
 from raintide.analytics.readings import current_readings
 from raintide.config import ALERT_CLASSES, DEFAULT_RULE, ScoringRule
 from raintide.functions import clock, risk
@@ -16,6 +17,7 @@ from raintide.functions.nulls import differ, known
 from raintide.functions.rain import exact, rain_index
 from raintide.operators.keyed import keep_last
 from raintide.operators.windows import over_neighbours
+from raintide.storage import materialize
 
 SCORE_TOLERANCE = 0.001
 SEA_LEVEL_RISES_CM = (0, 25, 50, 100)
@@ -162,6 +164,30 @@ def provisional_vs_final(
     )
 
 
+def unfounded_alerts(
+    readings: DataFrame, gauges: DataFrame, tide: DataFrame, rule: ScoringRule = DEFAULT_RULE
+) -> DataFrame:
+    """The hours in an alert class that would be in none without the readings that look faulty.
+
+    Only the few station-days with an alert are scored a second time.
+    """
+    alerts = materialize(
+        scoring.flood_risk(readings, gauges, tide, rule)
+        .where(F.col("classificacao_risco").isin(*ALERT_CLASSES))
+        .withColumns({"hour_no": clock.labelled_hour(), "local_date": F.to_date("data")})
+    )
+    sound = flag_readings(readings).where(~known("flag"))
+    sound_index = scoring.station_index(
+        sound, gauges, rule, station_days=alerts.select(*scoring.STATION_DAY)
+    ).select("hour_no", "nomeestacao", F.col("vp").alias("sound_vp"))
+    sound_class = risk.risk_class(risk.history_score(F.col("sound_vp"), F.col("am")), rule)
+    return (
+        alerts.join(sound_index, ["hour_no", "nomeestacao"], "left")
+        .select(*schemas.HISTORY.names, "sound_vp", sound_class.alias("sound_class"))
+        .where(~known("sound_class") | ~F.col("sound_class").isin(*ALERT_CLASSES))
+    )
+
+
 def _tide_segments(tide: DataFrame, widest_gap: timedelta) -> DataFrame:
     """Straight pieces of the tide curve, from ``start`` until before ``end``, listed per hour.
 

@@ -152,8 +152,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:<30}{query.__doc__}")
+        print("\n".join(f"{name:<30}{query.__doc__}" for name, query in named_queries().items()))
         return 0
 
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -77,28 +77,27 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"(?U)\S")
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
 def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a CSV line, quotes still on. A separator inside quotes does not split."""
+    """The unquoted fields of a CSV line. A separator inside quotes does not split."""
     mark = re.escape(separator)
     next_field = rf'{mark}((?:"{_QUOTED_TEXT}"?)?[^{mark}]*+)'
     with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(next_field), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
-
-
-def unquote(field: Column) -> Column:
-    """A CSV field without its enclosing quotes, doubled quotes made single."""
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    unquoted = F.transform(with_quotes, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, mark))
 
 
-def field_place(header_fields: Column, *names: str) -> Column:
+def field_place(titles: Column, *names: str) -> Column:
     """Where the first of ``names`` that a header has stands in it, from 1; null for none."""
-    titles = F.transform(header_fields, unquote)
-    return F.coalesce(*(F.nullif(F.array_position(titles, name), F.lit(0)) for name in names))
+    places = (F.nullifzero(F.array_position(titles, name)) for name in names)
+    return F.coalesce(*places).cast("int")
 
 
 def field_at(fields: Column, place: Column) -> Column:
-    """The unquoted field at ``place``; null if it is empty or the line is too short."""
-    field = F.try_element_at(fields, place.cast("int"))
-    return F.when(~field.isin("", '""'), unquote(field))
+    """The field at ``place``; null if it is empty or the line is too short."""
+    return F.nullif(F.try_element_at(fields, place), F.lit(""))

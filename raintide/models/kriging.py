@@ -17,6 +17,7 @@ from raintide.analytics.network import NEIGHBOUR_KM, STAND_IN_KM, STEPS_PER_DEGR
 from raintide.analytics.readings import gauge_sites, hourly_rain
 from raintide.functions import clock, geo
 from raintide.operators import spatial
+from raintide.operators.workload import before_fan_out
 from raintide.storage import materialize
 
 NEIGHBOURHOOD = 10
@@ -42,7 +43,7 @@ def site_profiles(readings: DataFrame, gauges: DataFrame) -> DataFrame:
 
 def _neighbourhoods(places: DataFrame, profiles: DataFrame, size: int) -> DataFrame:
     sites = profiles.select("site").distinct().withColumn("name", F.col("site"))
-    return spatial.nearest(places, sites, "name", size, STAND_IN_KM).drop("name")
+    return before_fan_out(spatial.nearest(places, sites, "name", size, STAND_IN_KM), "site")
 
 
 def empirical_variogram(profiles: DataFrame) -> DataFrame:

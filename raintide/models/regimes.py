@@ -2,12 +2,11 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raintide.functions.clock import HOURS_PER_DAY
 from raintide.functions.rain import exact, exact_sum
-from raintide.operators.joins import lookup
 from raintide.storage import materialize
 
 REGIMES = 4
@@ -16,15 +15,19 @@ RESTARTS = 6
 
 def daily_cycles(readings: DataFrame) -> DataFrame:
     """Per gauge with any rain, its total and the ``shares`` of it in each hour of the day."""
-    by_hour = [F.sum(F.when(F.col("hour") == hour, F.col("mm"))) for hour in range(HOURS_PER_DAY)]
-    total = exact_sum("mm").cast("double")
-    shares = [F.coalesce(F.try_divide(mm.cast("double"), total), F.lit(0.0)) for mm in by_hour]
+    by_hour = [F.max(F.when(F.col("hour") == hour, F.col("mm"))) for hour in range(HOURS_PER_DAY)]
+
+    def share(mm: Column) -> Column:
+        return F.zeroifnull(F.try_divide(mm, "total_mm"))
+
     return (
         readings.where(F.col("valor") > 0)
         .groupBy("codestacao", F.hour("datahora").alias("hour"))
-        .agg(exact_sum(exact(F.col("valor"))).alias("mm"))
+        .agg(exact_sum(exact(F.col("valor"))).alias("total"))
+        .withColumn("mm", F.col("total").cast("double"))
         .groupBy("codestacao")
-        .agg(total.alias("total_mm"), F.array(*shares).alias("shares"))
+        .agg(exact_sum("total").cast("double").alias("total_mm"), F.array(*by_hour).alias("hours"))
+        .select("codestacao", "total_mm", F.transform("hours", share).alias("shares"))
     )
 
 
@@ -53,11 +56,12 @@ def regime_clusters(
 ) -> DataFrame:
     """Each gauge's group, and the distance of its daily cycle from the group's mean."""
     assigned = _assign(materialize(daily_cycles(readings)), groups, restarts)
+    # One row per group, so it can always be broadcast.
     means = assigned.groupBy("prediction").agg(
         F.array(*(F.avg(F.col("shares")[hour]) for hour in range(HOURS_PER_DAY))).alias("mean")
     )
     squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) ** 2)
-    return lookup(assigned, means, "prediction").select(
+    return assigned.join(F.broadcast(means), "prediction").select(
         "codestacao",
         "total_mm",
         F.col("prediction").alias("cluster_no"),

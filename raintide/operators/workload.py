@@ -16,8 +16,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(computed)))
 
 
-def parsing_tasks(scanned: DataFrame) -> int:
-    """How many tasks should parse raw text: one per input split, but at least one per core.
+def tasks_for_text(scanned: DataFrame) -> int:
+    """How many tasks should handle raw text: one per input split, but at least one per core.
 
     Text compresses so well that Spark, going by bytes, would leave most cores idle.
     """

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raintide.analytics import rescoring, scoring
+from raintide.analytics import diagram, rescoring, scoring
 from raintide.analytics.readings import current_readings
 from raintide.jobs.live import live_board
 from raintide.plans import defaults
@@ -25,6 +25,13 @@ def live_risk_board(spark: SparkSession, data_dir: str, today: date = defaults.T
     return live_board(spark, archive, tide, tables["gauges"], today, tide_name=defaults.DRAFT_TIDE)
 
 
+def live_diagram_points(
+    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+) -> DataFrame:
+    """The labelled points of today's diagrams, as a live dashboard draws them."""
+    return diagram.points(live_risk_board(spark, data_dir, today))
+
+
 def rain_trailing_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its station's rain of the last ten minutes and the last two hours."""
     return scoring.sums_at_readings(current_readings(Tables(spark, data_dir)["rain_readings"]))
@@ -49,3 +56,10 @@ def risk_interpolated_tide(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     readings = current_readings(tables["rain_readings"])
     return rescoring.risk_at_readings(readings, tables["tide_hours"])
+
+
+def alerts_from_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert hours that rest only on spiking or stuck gauges, which scoring takes on trust."""
+    tables = Tables(spark, data_dir)
+    readings = current_readings(tables["rain_readings"])
+    return rescoring.unfounded_alerts(readings, tables["gauges"], tables["tide_hours"])

@@ -1,2 +1,2 @@
--- uses: drawn_points
+-- uses: drawn_history as drawn, drawn_points
 SELECT * FROM drawn_points

@@ -107,7 +107,9 @@ class DayTable:
         return Staging(self.spark, f"{self.path}/_staging", self.schema, self._publish)
 
     def _stored(self, days: Iterable[date] | None) -> list[date]:
-        return self.days() if days is None else sorted(set(days).intersection(self.days()))
+        if days is None:
+            return self.days()
+        return [day for day in sorted(set(days)) if storage.exists(self.spark, self._folder(day))]
 
     def _rewrite(self, content: DataFrame) -> None:
         self._staging().write(self._by_day(content))

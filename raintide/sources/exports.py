@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,17 +56,17 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_history(spark: SparkSession, path: str) -> DataFrame:
     """A history export with ``row_no``, each row's place when the files are read in name order.
 
-    Rows are numbered within their file and shifted by the sizes of the files before, so only one
-    row per file passes through a single task.
+    Rows are numbered within their file and shifted by the sizes of the files before it. Only those
+    sizes, one number per file, are collected.
     """
-    rows = read_history(spark, path).select(
-        "*",
-        F.col("_metadata.file_name").alias("part"),
-        F.monotonically_increasing_id().alias("scan_order"),
+    rows = read_history(spark, path).select("*", F.col("_metadata.file_name").alias("part"))
+    sizes = rows.groupBy("part").count().toArrow().sort_by("part")
+    parts = spark.createDataFrame(sizes.append_column("through", pc.cumulative_sum(sizes["count"])))
+    in_file = F.row_number().over(Window.partitionBy("part").orderBy("scan_order"))
+    row_no = F.col("through") - F.col("count") + F.col("in_file")
+    return (
+        rows.withColumn("scan_order", F.monotonically_increasing_id())
+        .withColumn("in_file", in_file)
+        .join(parts, "part")
+        .select(row_no.alias("row_no"), *schemas.HISTORY.names)
     )
-    in_file = Window.partitionBy("part").orderBy("scan_order")
-    earlier_files = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("count").over(earlier_files), F.lit(0))
-    offsets = rows.groupBy("part").count().select("part", rows_before.alias("rows_before"))
-    row_no = F.col("rows_before") + F.row_number().over(in_file)
-    return rows.join(offsets, "part").select(row_no.alias("row_no"), *schemas.HISTORY.names)

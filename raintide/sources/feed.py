@@ -52,21 +52,19 @@ def _items(array_text: Column) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome``, and as ``items`` the objects of a sound body."""
-    text = F.btrim("body", F.lit(_JSON_SPACE))
-    alone = text.startswith("{")
-    array_text = F.when(text.startswith("["), text).when(
-        alone, F.concat(F.lit("["), text, F.lit("]"))
-    )
-    parsed = with_columns_once(
-        on_all_cores(responses), alone=alone, items=F.when(~has_failed(), _items(array_text))
+    body, items, alone = F.col("body"), F.col("items"), F.col("opening") == "{"
+    opening = F.substring(F.ltrim(body, F.lit(_JSON_SPACE)), 1, 1)
+    array_text = F.when(F.col("opening") == "[", body).when(
+        alone, F.concat(F.lit("["), body, F.lit("]"))
     )
+    opened = on_all_cores(responses).withColumn("opening", opening)
+    parsed = with_columns_once(opened, items=F.when(~has_failed(), _items(array_text)))
 
-    items, alone = F.col("items"), F.col("alone")
     notice = F.when(alone, F.get(items, 0)["Info"])
     outcome = (
         F.when(has_failed(), "failed")
         .when(items.isNull(), "unparseable")
-        .when((F.size(items) == 0) | (alone & ~F.col("body").contains('"')), "empty")
+        .when((F.size(items) == 0) | (alone & ~body.contains('"')), "empty")
         .when(notice.contains(NO_RESULT_TEXT), "no_result")
         .when(notice.isNotNull(), "notice")
         .otherwise("readings")
@@ -74,7 +72,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("items", F.when(~alone | (F.size(items) == 1), items))
         .withColumn("outcome", outcome)
-        .drop("alone")
+        .drop("opening")
     )
 
 

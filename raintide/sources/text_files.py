@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from raintide import schemas, storage
 from raintide.functions.nulls import known
-from raintide.operators.workload import parsing_tasks
+from raintide.operators.workload import tasks_for_text
 from raintide.sources.tables import read_table, stream_table
 
 LINES_PER_CHUNK = 2_000
@@ -80,7 +80,7 @@ def split_chunks(files: DataFrame, is_noise: Callable[[Column], Column]) -> Data
             F.get(pieces, F.col("header_no") - 1).alias("header"),
             F.slice(pieces, skipped + 1, length).alias("lines"),
         )
-        .repartition(parsing_tasks(files), *CHUNK_KEY)
+        .repartition(tasks_for_text(files), *CHUNK_KEY)
     )
 
 

@@ -82,14 +82,18 @@ def temporary_folder(spark: SparkSession, parent: str, keep_on_error: bool) -> I
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet, by default in the shared folder, and read them back.
+    """Write ``rows`` as Parquet and read them back.
 
     This cuts lineage in a way that outlives any executor, and gives the planner true sizes.
+    Without a path, the table goes to the shared folder and lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    target = path or new_folder(spark, "table")
+    rows.write.parquet(target)
+    if path is None:
+        file_system, own_table = _resolve(spark, target)
+        file_system.deleteOnExit(own_table)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 @contextmanager

@@ -66,7 +66,9 @@ class ReadingChanges(StreamJob):
             observed = save(last_in_response.select(*self.changes.key, "valor"))
             days = distinct_days(observed, F.to_date("datahora"))
             earlier = self.changes.read(days).where(F.col("batch_id") < batch_id)
-            present = keep_last(earlier, key, ["seq"]).select(*key, "seq", "valor")
+            present = keep_last(earlier, key, ["seq"]).join(
+                observed.select(*key).distinct(), key, "left_semi"
+            )
             changes = feed_audit.value_changes(observed, present)
             self.changes.overwrite(with_local_date(changes).withColumn("batch_id", F.lit(batch_id)))
 

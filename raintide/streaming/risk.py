@@ -70,7 +70,8 @@ class LiveRisk(StreamJob):
         self.board.replace(whole_day, scoring.live_risk(index, self.tide, self.rule), [today])
 
     def result(self) -> DataFrame:
-        return self.board.read([self.today()])
+        today = self.today()
+        return self.board.read([today] if today else [])
 
 
 class RiskAlerts(StreamJob):

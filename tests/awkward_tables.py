@@ -79,6 +79,10 @@ def _deliveries(rng: random.Random, gauges: list[dict]) -> list[dict]:
     for gauge, repeats in ((gauges[40], 5), (gauges[41], 6), (gauges[42], 9)):
         for step in range(repeats):
             deliver(gauge, START + 13 * step * HOUR, 3.0)
+    for step in range(60):
+        for gauge in (gauges[18], gauges[19], gauges[43]):
+            deliver(gauge, START + step * HOUR, _rain(rng))
+        deliver(gauges[44], START + step * HOUR, 0.1)
     for _ in range(400):
         deliver(gauges[0], START + 50 * HOUR, rng.choice([1.0, 1.0, 1.0, 2.0, None]))
 

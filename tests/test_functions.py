@@ -86,11 +86,8 @@ def test_fields_split_as_the_csv_module_splits_them(apply, separator):
     lines = [separator.join(rng.choices(pieces, k=rng.randint(2, 6))) for _ in range(300)]
     lines += ['"' + 'x""' * 20_000 + '"' + separator, f'a{separator}"never{separator}closed']
 
-    def fields(line):
-        return F.transform(parsing.split_fields(line, separator), parsing.unquote)
-
     expected = [next(csv.reader([line], delimiter=separator)) for line in lines]
-    assert apply(fields, "string", lines) == expected
+    assert apply(lambda line: parsing.split_fields(line, separator), "string", lines) == expected
 
 
 def test_scores_and_classes_at_the_limits(apply):
