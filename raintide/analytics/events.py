@@ -113,7 +113,10 @@ def rain_events(readings: DataFrame) -> DataFrame:
 
 
 def high_tide_hours(tide: DataFrame, level_m: float = HIGH_TIDE_M) -> DataFrame:
-    """Every hour with the tide at or above ``level_m``, with the unbroken spell it belongs to."""
+    """Every hour with the tide at or above ``level_m``, with the unbroken spell it belongs to.
+
+    There is one tide for all gauges; a single task sees one summary row per week of it.
+    """
     high = hourly_tide(tide).where(F.col("am") >= level_m)
     first, last = F.min("hour_no"), F.max("hour_no")
     return (

@@ -15,7 +15,6 @@ from raintide.functions.labels import CAPTIONS
 from raintide.jobs import consolidate, history, ingest, live, maintenance
 from raintide.plans.catalog import named_queries
 from raintide.session import build_session
-from raintide.sinks.exports import write_snapshot
 from raintide.sources.tables import read_gauges, read_table
 from raintide.sources.tide import TideError
 
@@ -43,9 +42,15 @@ def _scope(options: argparse.Namespace) -> FeedScope:
     return FeedScope(uf=options.uf, sensor=options.sensor, zone=options.zone)
 
 
+def _require_new(spark: SparkSession, path: str) -> None:
+    if storage.exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        write_snapshot(result, output)
+        _require_new(result.sparkSession, output)
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -99,6 +104,7 @@ def _repair_tide(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite tide files without their merge-conflict markers."""
     if not storage.exists(spark, options.source):
         raise FileNotFoundError(f"there are no tide files at {options.source}")
+    _require_new(spark, options.destination)
     maintenance.repair_tide_files(spark, options.source, options.destination)
 
 
@@ -139,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     for scoring in (refresh, board):
         scoring.add_argument("--tide-name", help="which file to use, if the location has several")
     for showing in (board, query):
-        showing.add_argument("--output", help="write Parquet here instead of showing some rows")
+        showing.add_argument("--output", help="new folder for Parquet; else some rows are shown")
     refresh.add_argument("--output", help="write the merged history here instead of in place")
     board.add_argument("--diagram", choices=CAPTIONS, help="give chart points in this language")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")

@@ -21,7 +21,10 @@ logger = logging.getLogger(__name__)
 
 
 def repair_tide_files(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """Write the tide files without conflict markers to a new location; return the kept lines."""
+    """Write the tide files without conflict markers to a new location; return the kept lines.
+
+    A file that is left without any line is not written.
+    """
     if not storage.exists(spark, source):
         logger.error("there are no tide files at %s; nothing was repaired", source)
         return tides.without_markers(schemas.empty_table(spark, schemas.TEXT_FILES))
@@ -31,14 +34,17 @@ def repair_tide_files(spark: SparkSession, source: str, destination: str) -> Dat
 
 
 def load_tide_files(files: DataFrame, refusals: str) -> DataFrame:
-    """The heights of the flawless tide files. The others are listed at ``refusals``, with why."""
-    exports.write_snapshot(tide.refused_files(files), refusals)
+    """The heights of the flawless tide files. The others go to the new path ``refusals``."""
+    tide.refused_files(files).write.parquet(refusals)
     logger.info("refused tide files are listed in %s", refusals)
     return tide.load_strict(files)
 
 
 def migrate_archive(files: DataFrame, path: str, refusals: str) -> DayTable:
-    """Load the CSV archive into a typed table by file date; refused lines go to ``refusals``."""
+    """Load the CSV archive into a typed table by file date.
+
+    Refused lines go to the new path ``refusals``, with their file, line number and reason.
+    """
     table = DayTable(
         files.sparkSession, path, archive.ARCHIVED_READING, "file_date", ["file_name", "line_no"]
     )
@@ -50,7 +56,7 @@ def migrate_archive(files: DataFrame, path: str, refusals: str) -> DayTable:
     with storage.cached(judged) as lines:
         table.overwrite(archive.usable_readings(lines))
         refused = lines.where(known("refusal"))
-        exports.write_snapshot(refused.select(*table.key, "refusal", "line_text"), refusals)
+        refused.select(*table.key, "refusal", "line_text").write.parquet(refusals)
     return table
 
 

@@ -1,5 +1,7 @@
 """Groups of gauges whose rain falls at similar times of day."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,9 @@ def _assign(cycles: DataFrame, groups: int, restarts: int) -> DataFrame:
         own_group = F.array_position(F.lit(first_few).cast("array<array<double>>"), cycles.shares)
         return cycles.withColumn("prediction", own_group.cast("int") - 1)
     training = distinct.withColumn("vector", vector)
-    model = min((k_means.setSeed(seed).fit(training) for seed in range(restarts)), key=shortfall)
+    with ThreadPoolExecutor(restarts) as pool:
+        runs = pool.map(lambda seed: k_means.fit(training, {k_means.seed: seed}), range(restarts))
+    model = min(runs, key=shortfall)
     return model.transform(cycles.withColumn("vector", vector))
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from raintide.functions.nulls import known
 from raintide.operators.windows import over_neighbours
+from raintide.operators.workload import full_width
 
 _RUNS_PER_BLOCK = 10_000
-_BLOCKS_PER_CORE = 2
+_BLOCKS_PER_TASK = 2
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -103,10 +104,10 @@ def with_next_run(runs: DataFrame, keys: Sequence[str], value: str, name: str) -
 def even_blocks(rows: DataFrame, order: str) -> Column:
     """A ``block`` for an order with no natural unit, such as a sequence number with gaps.
 
-    One pass over the column finds its quantiles, a few per core. A row finds its block in two
+    One pass over the column finds its quantiles, a few per task. A row finds its block in two
     short searches, first among groups of limits and then within a group.
     """
-    count = rows.sparkSession.sparkContext.defaultParallelism * _BLOCKS_PER_CORE
+    count = full_width(rows) * _BLOCKS_PER_TASK
     shares = [step / count for step in range(1, count)]
     limits = [-math.inf, *sorted(set(rows.approxQuantile(order, shares, 0.25 / count)))]
     width = math.isqrt(len(limits))

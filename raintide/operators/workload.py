@@ -16,20 +16,25 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(computed)))
 
 
+def full_width(rows: DataFrame) -> int:
+    """The tasks of a stage that uses the whole cluster, even if its executors are yet to start."""
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_width, spark.sparkContext.defaultParallelism)
+
+
 def tasks_for_text(scanned: DataFrame) -> int:
     """How many tasks should handle raw text: one per input split, but at least one per core.
 
     Text compresses so well that Spark, going by bytes, would leave most cores idle.
     """
-    spark = scanned.sparkSession
-    widest_shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits = min(scanned.rdd.getNumPartitions(), widest_shuffle)
-    return max(splits, spark.sparkContext.defaultParallelism)
+    splits = min(scanned.rdd.getNumPartitions(), full_width(scanned))
+    return max(splits, scanned.sparkSession.sparkContext.defaultParallelism)
 
 
 def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply, which Spark would pack into a few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(full_width(rows), *keys)
 
 
 def on_all_cores(scanned: DataFrame) -> DataFrame:

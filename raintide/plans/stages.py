@@ -128,7 +128,7 @@ def readings_of_accepted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived readings that remain when faulty files are left out whole."""
     tables = Tables(spark, data_dir)
     audit = archive.audit_files(tables["rain_files"], tables["gauges"])
-    return archive.archived_readings(archive.from_accepted_files(tables["rain_files"], audit))
+    return archive.from_accepted_files(archive.archived_readings(tables["rain_files"]), audit)
 
 
 def rightly_filed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

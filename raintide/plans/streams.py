@@ -36,7 +36,8 @@ def stream_reading_changes(spark: SparkSession, data_dir: str, home: Home = None
     """A change feed holding only the new and the corrected readings of the responses."""
     home = home or new_folder(spark, "reading-changes")
     job = ReadingChanges(spark, home)
-    return job.catch_up(Tables(spark, data_dir).stream("feed_payloads"))
+    # The files of a backlog may be in any order; within one batch, ``seq`` restores it.
+    return job.catch_up(Tables(spark, data_dir).stream("feed_payloads", in_one_batch=True))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:

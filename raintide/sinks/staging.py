@@ -18,7 +18,8 @@ class Staging:
 
     An overwrite drops the old files before the new ones are in place, so a stop at that moment
     would lose stored rows for good. With the staged copy, the next run can finish the write.
-    There must be only one writer at a time.
+    That copy is then marked and left for an operator to remove. There must be only one writer at
+    a time.
     """
 
     spark: SparkSession

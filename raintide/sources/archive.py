@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raintide import schemas
 from raintide.functions import parsing
 from raintide.functions.nulls import known
+from raintide.operators.joins import lookup
 from raintide.operators.workload import with_columns_once
 from raintide.sources.text_files import CHUNK_KEY, split_chunks, split_lines, without_faulty_files
 
@@ -175,7 +176,7 @@ def audit_files(files: DataFrame, gauges: DataFrame) -> DataFrame:
 
 def from_accepted_files(rows: DataFrame, audit: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` passed the audit."""
-    return rows.join(audit.where(F.col("verdict") == "ok"), "file_name", "left_semi")
+    return lookup(rows, audit.where(F.col("verdict") == "ok"), "file_name", "left_semi")
 
 
 def rejected_files(audit: DataFrame) -> DataFrame:

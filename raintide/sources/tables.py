@@ -3,10 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from raintide import schemas, storage
 
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
 SCHEMAS = {
     "gauges": schemas.GAUGES,
     "rain_readings": schemas.DELIVERIES,
@@ -39,18 +42,23 @@ def read_gauges(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.GAUGES)
 
 
+def stream_reader(spark: SparkSession, in_one_batch: bool = False) -> DataStreamReader:
+    """A reader that works off a backlog in batches sized to the cluster, unless told not to."""
+    if in_one_batch:
+        return spark.readStream
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, in_one_batch: bool = False
 ) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, or a single file, as a stream."""
     if storage.is_file(spark, path):
         # A file stream refuses a plain file name, but takes a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return stream_reader(spark, in_one_batch).schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), SCHEMAS[name])
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, in_one_batch: bool = False) -> DataFrame:
         """A table as a stream."""
-        return stream_table(self.spark, self.path(name), SCHEMAS[name])
+        return stream_table(self.spark, self.path(name), SCHEMAS[name], in_one_batch)

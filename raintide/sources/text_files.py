@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from raintide import schemas, storage
 from raintide.functions.nulls import known
 from raintide.operators.workload import tasks_for_text
-from raintide.sources.tables import read_table, stream_table
+from raintide.sources.tables import read_table, stream_reader, stream_table
 
 LINES_PER_CHUNK = 2_000
 CHUNK_KEY = ["file_name", "chunk_no"]
@@ -27,11 +27,14 @@ def _is_table(location: str) -> bool:
 
 
 def _named_contents(texts: DataFrame) -> DataFrame:
-    if "file_name" not in texts.columns:
-        escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        texts = texts.withColumn("file_name", F.url_decode(escaped_name))
+    on_disk = F.col("_metadata.file_name")
+    if "file_name" in texts.columns:
+        # The layout of ``write_text_files``: a folder per file, holding its parts.
+        parts = F.sort_array(F.collect_list(F.struct(on_disk, "value")))
+        return texts.groupBy("file_name").agg(F.array_join(parts["value"], "").alias("content"))
+    name = F.url_decode(F.replace(on_disk, F.lit("+"), F.lit("%2B")))
     without_byte_order_mark = F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    return texts.select("file_name", without_byte_order_mark.alias("content"))
+    return texts.select(name.alias("file_name"), without_byte_order_mark.alias("content"))
 
 
 def read_text_files(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ def stream_text_files(spark: SparkSession, location: str) -> DataFrame:
     """``(file_name, content)`` of the files that arrive at a location, as a stream."""
     if _is_table(location):
         return stream_table(spark, location, schemas.TEXT_FILES)
-    return _named_contents(spark.readStream.text(location, wholetext=True))
+    return _named_contents(stream_reader(spark).text(location, wholetext=True))
 
 
 def split_chunks(files: DataFrame, is_noise: Callable[[Column], Column]) -> DataFrame:

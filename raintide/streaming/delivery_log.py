@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintide import schemas
-from raintide.analytics.readings import current_readings, with_local_date
+from raintide.analytics.readings import current_readings, current_values, with_local_date
 from raintide.operators.days import distinct_days
-from raintide.operators.joins import lookup
+from raintide.operators.joins import fits_broadcast
 from raintide.streaming.job import StreamJob
 
 LOGGED_DELIVERY = schemas.schema(
@@ -49,10 +49,16 @@ class DeliveryLog:
         """The current readings of the given days."""
         return current_readings(self.table.read(days))
 
-    def touched_readings(self, batch: DataFrame, days: Iterable[date]) -> DataFrame:
-        """The current readings of just the gauge-days that ``batch`` has rows for."""
-        touched = batch.select(*GAUGE_DAY).distinct()
-        return current_readings(lookup(self.table.read(days), touched, GAUGE_DAY, "left_semi"))
+    def touched_values(self, batch: DataFrame, days: Iterable[date]) -> DataFrame:
+        """The current values of whole gauge-days, among them all that ``batch`` has rows for.
+
+        A small batch picks out its gauge-days. For a large one, redoing the others as well costs
+        less than the shuffle that it would take to leave them out.
+        """
+        deliveries, touched = self.table.read(days), batch.select(*GAUGE_DAY).distinct()
+        if fits_broadcast(touched):
+            deliveries = deliveries.join(F.broadcast(touched), GAUGE_DAY, "left_semi")
+        return with_local_date(current_values(deliveries))
 
     def touched_stations(self, batch: DataFrame, days: Iterable[date]) -> DataFrame:
         """The ``(nomeestacao, local_date)`` whose rain ``batch`` may have changed.

@@ -16,7 +16,6 @@ from raintide.functions.nulls import known
 from raintide.functions.rain import TOTAL, exact, exact_sum
 from raintide.operators.days import around, distinct_days
 from raintide.operators.joins import lookup
-from raintide.sinks.exports import write_snapshot
 from raintide.sources.tables import read_optional_table
 from raintide.streaming.delivery_log import DeliveryLog, loggable
 from raintide.streaming.job import StreamJob
@@ -71,13 +70,13 @@ class HourlyRain(StreamJob):
         refused = batch.where(~is_accepted).groupBy("fate").count()
         if counts := dict(refused.collect()):
             logger.warning("batch %d: deliveries refused: %s", batch_id, counts)
-            write_snapshot(refused, f"{self.path}/refused/batch_id={batch_id}")
+            refused.write.mode("overwrite").parquet(f"{self.path}/refused/batch_id={batch_id}")
 
         accepted = batch.where(is_accepted)
         days = self.log.add(accepted)
         hour_start = clock.hour_start(F.col("hour_no"))
         totals = (
-            self.log.touched_readings(accepted, days)
+            self.log.touched_values(accepted, days)
             .groupBy("codestacao", clock.hour_number(F.col("datahora")).alias("hour_no"))
             .agg(
                 F.count("*").alias("n_readings"),
@@ -138,7 +137,7 @@ class RainEvents(StreamJob):
             return
         slot_no = clock.slot_number(F.col("datahora"), events.EVENT_GAP).alias("slot_no")
         slots = (
-            self.log.touched_readings(batch, days)
+            self.log.touched_values(batch, days)
             .groupBy("codestacao", "local_date", slot_no)
             .agg(*events.slot_summary(), F.max("datahora").alias("last_heard"))
         )
@@ -225,7 +224,7 @@ class GaugeStatus(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(self._board(batch), self.board_path)
+        self._board(batch).write.mode("overwrite").parquet(self.board_path)
 
     def result(self) -> DataFrame:
         if storage.exists(self.spark, self.board_path):

@@ -150,7 +150,7 @@ class ArchiveToHistory(StreamJob):
     """Adds each closed daily file to a history as it arrives. A bad tide raises at once.
 
     Every row remembers its file, so the greatest name wins whatever the order of arrival. Files
-    that cannot be scored are listed under ``rejected_files``.
+    that cannot be scored are listed in ``batches/<number>/rejected_files``.
     """
 
     def __init__(
@@ -174,7 +174,7 @@ class ArchiveToHistory(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with storage.scratch_tables(self.spark) as save:
             audit = save(archive.audit_files(batch, self.gauges))
-            report_rejected_files(audit, f"{self.path}/rejected_files/batch_id={batch_id}")
+            report_rejected_files(audit, f"{self.path}/batches/{batch_id}")
             scored = score_files(batch, audit, self.gauges, self.tide, self.rule)
             self.history.upsert(scored, order=["file_name"])
 

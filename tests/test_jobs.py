@@ -185,13 +185,18 @@ def test_incremental_refreshes_take_up_where_the_last_one_stopped(make, history,
 
 
 class TestMaintenance:
-    def test_a_repair_keeps_all_but_the_markers_and_can_be_repeated(self, spark, tmp_path):
+    @pytest.mark.parametrize("lines_per_part", [1000, 10_000])
+    def test_a_repair_keeps_all_but_the_markers_and_can_be_repeated(
+        self, spark, tmp_path, monkeypatch, lines_per_part
+    ):
+        monkeypatch.setattr("raintide.sinks.exports.LINES_PER_PART", lines_per_part)
         kept = ["maré", "", "  ==== indented", *map(str, range(5000))]
         damaged = ["<<<<<<< a", *kept[:2500], "=======", *kept[2500:], ">>>>>>> b"]
         (tmp_path / "in.csv").write_text("\r\n".join(damaged), encoding="utf-8")
         for source, destination in pairwise(tmp_path / n for n in ("in.csv", "once", "twice")):
             maintenance.repair_tide_files(spark, str(source), str(destination))
             parts = sorted((destination / "file_name=in.csv").glob("part-*"))
+            assert (len(parts) > 1) == (len(kept) > lines_per_part)
             assert b"".join(part.read_bytes() for part in parts).decode() == "\n".join(kept) + "\n"
 
     def test_a_missing_source_is_reported_and_nothing_written(self, spark, tmp_path, caplog):

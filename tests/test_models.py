@@ -198,7 +198,7 @@ def test_the_kriged_map_has_one_finite_row_per_point_and_hour(spark, awkward_dir
 
 
 def track_showers(make, *paths):
-    """Tracks round showers over a 4 km mesh of gauges; a path has one centre per half hour."""
+    """Tracks small showers over a 4 km mesh of gauges; a path has one centre per half hour."""
     mesh = {f"{x}/{y}": (x, y) for x in range(-40, 81, 4) for y in range(-40, 41, 4)}
     log = {
         (code, f"{at('08:30') + frame * timedelta(minutes=30)}", 5.0)

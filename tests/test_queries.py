@@ -32,6 +32,12 @@ def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
     assert assert_matches_sql(spark, name, awkward_dir).num_rows > 0
 
 
+@pytest.mark.parametrize("query", [stages.readings_in_time_order, stages.history_newest_first])
+def test_sorted_queries_keep_the_stated_order(spark, awkward_dir, query):
+    expected = connect(awkward_dir).sql(result_sql(query)).to_arrow_table()
+    assert query(spark, str(awkward_dir)).toArrow().to_pylist() == expected.to_pylist()
+
+
 def test_only_estimates_and_models_lack_sql():
     assert set(QUERIES) - set(STATED) == {
         "approx_delivery_delay",

@@ -16,7 +16,7 @@ from raintide.sources.tables import SCHEMAS, stream_table
 from raintide.sources.text_files import stream_text_files
 from raintide.sources.tide import TideError
 from raintide.streaming.job import StreamJob
-from raintide.streaming.rain import HourlyRain, RainEvents
+from raintide.streaming.rain import HourlyRain, RainEvents, TimelyDeliveries
 from raintide.streaming.risk import ArchiveToHistory, LiveRisk, RiskAlerts
 from tests.builders import at, values
 from tests.comparison import assert_same_table, connect
@@ -145,6 +145,14 @@ def test_the_running_live_board_is_revised_and_moves_on_at_midnight(spark, make,
         running.stop()
 
 
+def test_a_large_backlog_is_worked_off_in_several_batches(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("raintide.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    job = TimelyDeliveries(spark, str(tmp_path / "job"))
+    deliver(("A", "08:00", 1))
+    job.catch_up(deliver(("A", "09:00", 2)))
+    assert values(job.timely.read(), "batch_id") == [(0,), (1,)]
+
+
 def test_untimely_deliveries_are_counted(spark, deliver, tmp_path):
     job = HourlyRain(spark, str(tmp_path / "job"))
     arrivals = ["2029-12-31 23:59", "2030-01-02 23:59", "2030-01-03 00:00", "2030-01-09 00:00"]
@@ -170,5 +178,5 @@ def test_files_arriving_in_a_folder_are_scored_or_reported(spark, make, tmp_path
     stream = stream_text_files(spark, str(tmp_path / "in"))
     history = job_with("2030-01-01 08:00:00;2").catch_up(stream)
     assert values(history, "nivel_risco_valor", "file_name") == [(14, "chuva_a_2030-01-01.csv")]
-    rejected = spark.read.parquet(str(tmp_path / "job" / "rejected_files"))
+    rejected = spark.read.parquet(str(tmp_path / "job" / "batches" / "*" / "rejected_files"))
     assert values(rejected, "file_name") == [("chuva_b_2030-01-01.csv",)]
