@@ -246,25 +246,24 @@ def _spread_means(site_days: DataFrame, links: DataFrame) -> DataFrame:
     """Breadth-first search from the measured site-days; gives each gap's ``estimate``.
 
     All gauges missing at one site get the same value. Only the values of the latest step are
-    passed on, since an earlier one would have filled its neighbours already.
+    passed on, since an earlier one would have filled its neighbours already. For the same reason,
+    a gap that they reach can only have been filled in the last two steps.
     """
     with scratch_tables(site_days.sparkSession) as save:
-        site_days, links = save(site_days), save(links.drop("distance_km"))
-        frontier = site_days.where(known("mean")).select(*_SITE_DAY, "mean", "n_measured")
+        site_days = save(site_days)
         gaps = site_days.where(F.col("n_missing") > 0).select(*_SITE_DAY, "n_missing")
-        found = []
+        needs = save(gaps.join(links.drop("distance_km"), "site"))
+        frontier = site_days.where(known("mean")).select(*_SITE_DAY, "mean", "n_measured")
+        layers = []
         for steps in count(1):
-            offers = frontier.toDF("local_date", "near", "mean", "n")
-            outcome = save(
-                gaps.join(links, "site")
-                .join(offers, ["local_date", "near"], "left")
+            reached = (
+                needs.join(frontier.toDF("local_date", "near", "mean", "n"), ["local_date", "near"])
                 .groupBy(*gaps.columns)
                 .agg((F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("estimate"))
             )
-            filled = outcome.where(known("estimate"))
-            found.append(filled.select(*_SITE_DAY, "estimate", F.lit(steps).alias("steps")))
-            if filled.isEmpty():
-                break
-            frontier = filled.select(*_SITE_DAY, "estimate", "n_missing")
-            gaps = outcome.where(~known("estimate")).drop("estimate")
-        return materialize(union_batches(found))
+            if layers:
+                reached = reached.join(union_batches(layers[-2:]), _SITE_DAY, "left_anti")
+            layers.append(save(reached.withColumn("steps", F.lit(steps))))
+            frontier = layers[-1].select(*_SITE_DAY, "estimate", "n_missing")
+            if frontier.isEmpty():
+                return materialize(union_batches(layers).drop("n_missing"))

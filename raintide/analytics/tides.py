@@ -8,7 +8,7 @@ from raintide.functions.nulls import differ, known
 from raintide.operators.keyed import keep_last
 from raintide.operators.runs import number_runs
 from raintide.operators.windows import adjacent, over_neighbours
-from raintide.sources.text_files import CHUNK_KEY, LINES_PER_CHUNK
+from raintide.sources.text_files import CHUNK_KEY, LINES_PER_CHUNK, possibly_containing
 from raintide.sources.tide import numbered_lines
 from raintide.storage import materialize
 
@@ -33,8 +33,7 @@ def _sections(files: DataFrame) -> DataFrame:
     """The markers and timed lines of files with conflicts; each marker opens a new ``run_no``."""
     line = F.col("line_text")
     height = parsing.field_at(parsing.split_fields(line, ";"), F.lit(2))
-    lines = numbered_lines(files.where(F.col("content").contains(parsing.CONFLICT_MARKERS[0])))
-    parsed = lines.select(
+    parsed = numbered_lines(possibly_containing(files, parsing.CONFLICT_MARKERS[0])).select(
         *CHUNK_KEY,
         "line_no",
         parsing.conflict_marker(line).alias("marker"),

@@ -15,8 +15,11 @@ from raintide.functions.labels import CAPTIONS
 from raintide.jobs import consolidate, history, ingest, live, maintenance
 from raintide.plans.catalog import named_queries
 from raintide.session import build_session
+from raintide.sinks.exports import export_history
+from raintide.sources.archive import readings_of_day
 from raintide.sources.tables import read_gauges, read_table
-from raintide.sources.tide import TideError
+from raintide.sources.text_files import read_text_files
+from raintide.sources.tide import TideError, published_tide
 
 logger = logging.getLogger(__name__)
 
@@ -26,10 +29,9 @@ _LOCATIONS = {
     "gauges": "gauge registry, as Parquet or CSV",
     "archive": "folder or Parquet table of daily rain files",
     "tide": "tide file, or a folder or Parquet table of them",
-    "tide-table": "Parquet table of tide heights",
     "history": "where the history is kept",
     "source": "tide file, or a folder or Parquet table of them",
-    "destination": "new folder for the repaired files",
+    "destination": "folder to write to",
     "data": "folder of input tables",
 }
 
@@ -42,6 +44,11 @@ def _scope(options: argparse.Namespace) -> FeedScope:
     return FeedScope(uf=options.uf, sensor=options.sensor, zone=options.zone)
 
 
+def _require_present(spark: SparkSession, path: str) -> None:
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
+
+
 def _require_new(spark: SparkSession, path: str) -> None:
     if storage.exists(spark, path):
         raise FileExistsError(f"{path} already exists")
@@ -66,7 +73,7 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     consolidate.run_cycle(
         read_table(spark, options.responses, schemas.RESPONSES),
         read_gauges(spark, options.gauges),
-        read_table(spark, options.tide_table, schemas.TIDE),
+        published_tide(read_text_files(spark, options.tide, options.tide_name)),
         ingest.reading_store(spark, options.store),
         consolidate.history_table(spark, options.history),
         _scope(options),
@@ -88,22 +95,34 @@ def _refresh_history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Score today's daily files."""
-    board = live.live_board(
-        spark,
-        options.archive,
-        options.tide,
-        read_gauges(spark, options.gauges),
-        options.today or local_today(),
-        tide_name=options.tide_name,
-    )
+    """Score today's readings, from the daily files or from the store."""
+    today = options.today or local_today()
+    if options.store:
+        readings = ingest.reading_store(spark, options.store).read([today])
+    else:
+        readings = readings_of_day(read_text_files(spark, options.archive), today)
+    tide_files = read_text_files(spark, options.tide, options.tide_name)
+    board = live.score_live(readings, tide_files, read_gauges(spark, options.gauges))
     _deliver(diagram.points(board, [options.diagram]) if options.diagram else board, options.output)
 
 
+def _export_readings(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the readings store as daily CSV, and show the latest days' control totals."""
+    _require_present(spark, options.store)
+    readings = ingest.reading_store(spark, options.store).read()
+    totals = maintenance.publish_daily_files(readings, options.destination)
+    totals.orderBy("local_date", ascending=False).show()
+
+
+def _export_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish a Parquet history as ordered CSV."""
+    _require_present(spark, options.history)
+    export_history(read_table(spark, options.history, schemas.HISTORY), options.destination)
+
+
 def _repair_tide(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite tide files without their merge-conflict markers."""
-    if not storage.exists(spark, options.source):
-        raise FileNotFoundError(f"there are no tide files at {options.source}")
+    _require_present(spark, options.source)
     _require_new(spark, options.destination)
     maintenance.repair_tide_files(spark, options.source, options.destination)
 
@@ -112,8 +131,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query."""
     query = named_queries()[options.name]
     given = {name: value for name in ("today", "cutoff", "home") if (value := vars(options)[name])}
-    for name in given.keys() - inspect.signature(query).parameters.keys():
-        raise UsageError(f"{options.name} takes no --{name}")
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise UsageError(f"{options.name} takes no --{min(unknown)}")
     _deliver(query(spark, options.data, **given), options.output)
 
 
@@ -130,19 +149,24 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = command("ingest", _ingest, "responses", "store", "gauges")
-    cycle = command("cycle", _cycle, "responses", "store", "gauges", "tide-table", "history")
+    cycle = command("cycle", _cycle, "responses", "store", "gauges", "tide", "history")
     refresh = command("refresh-history", _refresh_history, "archive", "tide", "history", "gauges")
-    board = command("live", _live, "archive", "tide", "gauges")
+    board = command("live", _live, "tide", "gauges")
+    command("export-readings", _export_readings, "store", "destination")
+    command("export-history", _export_history, "history", "destination")
     command("repair-tide", _repair_tide, "source", "destination")
     query = command("query", _query, "data")
 
+    rain_source = board.add_mutually_exclusive_group(required=True)
+    for location in ("archive", "store"):
+        rain_source.add_argument(f"--{location}", help=_LOCATIONS[location])
     for feeding in (load, cycle):
         feeding.add_argument("--uf", default=DEFAULT_SCOPE.uf, help="state to keep")
         feeding.add_argument("--sensor", type=int, default=DEFAULT_SCOPE.sensor, help="sensor kind")
         feeding.add_argument("--zone", default=DEFAULT_SCOPE.zone, help="local time zone")
     for dated in (refresh, board, query):
         dated.add_argument("--today", type=date.fromisoformat, help="the day that is still open")
-    for scoring in (refresh, board):
+    for scoring in (cycle, refresh, board):
         scoring.add_argument("--tide-name", help="which file to use, if the location has several")
     for showing in (board, query):
         showing.add_argument("--output", help="new folder for Parquet; else some rows are shown")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from raintide.analytics import archive_audit
 from raintide.analytics.readings import current_readings
 from raintide.jobs import maintenance
-from raintide.sources.archive import archived_readings, audit_files
+from raintide.sources.archive import archived_readings, audit_files, parse_lines
 from raintide.sources.tables import Tables
 from raintide.storage import new_folder
 
@@ -13,7 +13,7 @@ from raintide.storage import new_folder
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive file with the reason, if any, why the history leaves it out."""
     tables = Tables(spark, data_dir)
-    return audit_files(tables["rain_files"], tables["gauges"])
+    return audit_files(parse_lines(tables["rain_files"]), tables["gauges"])
 
 
 def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:

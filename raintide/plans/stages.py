@@ -127,7 +127,7 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_of_accepted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived readings that remain when faulty files are left out whole."""
     tables = Tables(spark, data_dir)
-    audit = archive.audit_files(tables["rain_files"], tables["gauges"])
+    audit = archive.audit_files(archive.parse_lines(tables["rain_files"]), tables["gauges"])
     return archive.from_accepted_files(archive.archived_readings(tables["rain_files"]), audit)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from raintide import schemas, storage
 from raintide.operators.days import distinct_days
-from raintide.operators.keyed import merge
+from raintide.operators.keyed import keep_last, merge
 from raintide.sinks.staging import Staging
 
 
@@ -96,6 +96,11 @@ class DayTable:
         for day in sorted(emptied):
             nothing.write.mode("overwrite").parquet(self._folder(day))
 
+    def compact(self, days: Sequence[date], key: Sequence[str], order: Sequence[str]) -> None:
+        """Rewrite days that were appended to in few files, keeping each key's last row."""
+        self.recover()
+        self._rewrite(keep_last(self.read(days), key, order))
+
     def recover(self) -> None:
         """Finish an interrupted rewrite, if there is one."""
         self._staging().recover()

@@ -110,6 +110,12 @@ def parse_lines(files: DataFrame, separator: str = ",") -> DataFrame:
     )
 
 
+def lines_to_score(files: DataFrame) -> DataFrame:
+    """Only what auditing and scoring need of each line, so that both can share one parse."""
+    flags = ["is_row", "has_columns", "overlong", "bad_cell"]
+    return parse_lines(files).select("file_name", "file_date", *flags, *REQUIRED_COLUMNS)
+
+
 def judged_lines(files: DataFrame) -> DataFrame:
     """The data lines of the daily files; ``refusal`` says why one is no reading, else is null."""
     refusal = (
@@ -141,20 +147,17 @@ def readings_of_day(files: DataFrame, day: date, separator: str = ",") -> DataFr
     )
 
 
-def audit_files(files: DataFrame, gauges: DataFrame) -> DataFrame:
-    """One row per file, whose ``verdict`` is ``ok`` or why the history leaves the file out.
+def audit_files(lines: DataFrame, gauges: DataFrame) -> DataFrame:
+    """From ``parse_lines``, each file's ``verdict``: ``ok`` or why the history leaves it out.
 
     An overlong line spoils a file; an unreadable time or value only on a scored station's line.
     """
     scored_names = gauges.where("scored").select(F.col("nome").alias("suspect"), "scored")
-    suspects = (
-        parse_lines(files)
-        .groupBy("file_name", F.when(F.col("bad_cell"), F.col("nome")).alias("suspect"))
-        .agg(
-            F.count_if("is_row").alias("n_lines"),
-            F.bool_and("has_columns").alias("has_columns"),
-            F.bool_or("overlong").alias("overlong"),
-        )
+    suspect = F.when(F.col("bad_cell"), F.col("nome"))
+    suspects = lines.groupBy("file_name", suspect.alias("suspect")).agg(
+        F.count_if("is_row").alias("n_lines"),
+        F.bool_and("has_columns").alias("has_columns"),
+        F.bool_or("overlong").alias("overlong"),
     )
     verdict = (
         F.when(~_is_daily_file(), "ignored")

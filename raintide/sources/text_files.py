@@ -2,10 +2,12 @@
 
 Spark's CSV reader binds columns by position, fails line by line and forgets line numbers. The
 exchange files bind columns by name, differ in header and separator, and are accepted or refused
-whole. So they are read as ``(file_name, content)`` and taken apart with column expressions.
+whole. So they are read as plain text and taken apart with column expressions.
 
-Files are cut into chunks that are spread over the cluster before any line is parsed, so one very
-long file does not hold up a task. Every chunk carries its file's header.
+*Files* come in two shapes, both with a ``file_name`` to select them by. A table of files has one
+row per file, with its ``content``. Files on disk have one row per line, so that Spark can split
+them. Either shape is turned into chunks of lines that are spread over the cluster before any line
+is parsed, and every chunk carries its file's header.
 """
 
 from collections.abc import Callable
@@ -21,64 +23,73 @@ from raintide.sources.tables import read_table, stream_reader, stream_table
 LINES_PER_CHUNK = 2_000
 CHUNK_KEY = ["file_name", "chunk_no"]
 
+LineTest = Callable[[Column], Column]
+
 
 def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _named_contents(texts: DataFrame) -> DataFrame:
-    on_disk = F.col("_metadata.file_name")
-    if "file_name" in texts.columns:
-        # The layout of ``write_text_files``: a folder per file, holding its parts.
-        parts = F.sort_array(F.collect_list(F.struct(on_disk, "value")))
-        return texts.groupBy("file_name").agg(F.array_join(parts["value"], "").alias("content"))
-    name = F.url_decode(F.replace(on_disk, F.lit("+"), F.lit("%2B")))
-    without_byte_order_mark = F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    return texts.select(name.alias("file_name"), without_byte_order_mark.alias("content"))
+def _lines_on_disk(scanned: DataFrame) -> DataFrame:
+    """Name each line's file and the ``split`` of it that the line was read from.
+
+    In the layout of ``write_text_files``, a file's name is that of the folder holding its parts.
+    """
+    part = F.col("_metadata.file_name")
+    if "file_name" not in scanned.columns:
+        decoded = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+        scanned = scanned.withColumn("file_name", decoded)
+    split = F.struct(part.alias("part"), "_metadata.file_block_start")
+    line = F.regexp_replace("value", r"\r\z", "")
+    return scanned.select("file_name", split.alias("split"), line.alias("line"))
 
 
 def read_text_files(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:
-    """``(file_name, content)`` of the files at a location, or only of the one called ``name``.
+    """The files at a location, or only the one called ``name``.
 
-    The location is a text file, a folder of them, or a Parquet table of such rows whose path ends
-    in ``.parquet``. A missing location has no files.
+    The location is a text file, a folder of them, or a Parquet table of files whose path ends in
+    ``.parquet``. A missing location has no files.
     """
     if not storage.exists(spark, location):
         files = schemas.empty_table(spark, schemas.TEXT_FILES)
     elif _is_table(location):
         files = read_table(spark, location, schemas.TEXT_FILES)
     else:
-        files = _named_contents(spark.read.text(location, wholetext=True))
+        files = _lines_on_disk(spark.read.text(location, lineSep="\n"))
     return files.where(F.col("file_name") == name) if name else files
 
 
 def stream_text_files(spark: SparkSession, location: str) -> DataFrame:
-    """``(file_name, content)`` of the files that arrive at a location, as a stream."""
+    """The files that arrive at a location, as a stream in which no file spans two batches."""
     if _is_table(location):
         return stream_table(spark, location, schemas.TEXT_FILES)
-    return _named_contents(stream_reader(spark).text(location, wholetext=True))
+    return _lines_on_disk(stream_reader(spark).text(location, lineSep="\n"))
 
 
-def split_chunks(files: DataFrame, is_noise: Callable[[Column], Column]) -> DataFrame:
-    """Cut files into chunks of ``lines``. Even an empty file has one chunk.
+def possibly_containing(files: DataFrame, text: str) -> DataFrame:
+    """Skip the files that are known not to hold ``text``, which only a table tells cheaply."""
+    return files.where(F.col("content").contains(text)) if "content" in files.columns else files
 
-    ``header`` is the file's first line that is no noise and ``header_no`` its line number. Columns
-    derived from the header belong here, where they are worked out once per chunk.
-    """
-    content, pieces = F.col("content"), F.col("pieces")
+
+def _first_content(lines: Column, is_noise: LineTest) -> Column:
+    """The place, from 1, of the first line that is no noise; 0 if all are."""
+    return F.array_position(F.transform(lines, lambda line: ~is_noise(line)), True).cast("int")
+
+
+def _cut_contents(files: DataFrame, is_noise: LineTest) -> DataFrame:
+    content, pieces, skipped = F.col("content"), F.col("pieces"), F.col("lines_before")
     ends_empty = (content == "") | content.endswith("\n")
-    is_content = F.transform(pieces, lambda line: ~is_noise(line))
-    last_chunk = (F.greatest(F.col("n_lines") - 1, F.lit(0)) / LINES_PER_CHUNK).cast("int")
-    skipped = F.col("chunk_no") * LINES_PER_CHUNK
+    last_line = F.greatest(F.col("n_lines") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_line, F.lit(LINES_PER_CHUNK))
     length = F.least(F.col("n_lines") - skipped, F.lit(LINES_PER_CHUNK))
     return (
-        files.where(known("file_name"))
-        .withColumn("pieces", F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"))
+        files.withColumn("pieces", F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumn("n_lines", F.size(pieces) - ends_empty.cast("int"))
-        .withColumn("header_no", F.array_position(is_content, True).cast("int"))
-        .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
+        .withColumn("header_no", _first_content(pieces, is_noise))
+        .select("*", F.posexplode(starts).alias("chunk_no", "lines_before"))
         .select(
             *CHUNK_KEY,
+            "lines_before",
             "header_no",
             F.get(pieces, F.col("header_no") - 1).alias("header"),
             F.slice(pieces, skipped + 1, length).alias("lines"),
@@ -87,17 +98,53 @@ def split_chunks(files: DataFrame, is_noise: Callable[[Column], Column]) -> Data
     )
 
 
-def split_lines(chunks: DataFrame, is_noise: Callable[[Column], Column]) -> DataFrame:
+def _gather_lines(files: DataFrame, is_noise: LineTest) -> DataFrame:
+    """Bundle scanned lines, then number the bundles and find the header from their summaries.
+
+    The order of the scan is only known during the scan, so the bundles are written out once.
+    """
+    key, lines, first = ["file_name", "split", "bundle"], F.col("lines"), F.col("first")
+    bundles = storage.materialize(
+        files.withColumn("scan_order", F.monotonically_increasing_id())
+        .groupBy(*key[:2], F.expr(f"scan_order div {LINES_PER_CHUNK}").alias("bundle"))
+        .agg(F.sort_array(F.collect_list(F.struct("scan_order", "line")))["line"].alias("lines"))
+        .withColumns({"size": F.size(lines), "first": _first_content(lines, is_noise)})
+        .withColumn("first_text", F.get(lines, first - 1))
+    )
+    file = Window.partitionBy("file_name")
+    in_order = file.orderBy("split", "bundle")
+    opening = F.struct(
+        (F.col("lines_before") + first).alias("header_no"), F.col("first_text").alias("header")
+    )
+    summaries = (
+        bundles.withColumn("chunk_no", F.row_number().over(in_order) - 1)
+        .withColumn("lines_before", F.sum("size").over(in_order) - F.col("size"))
+        .withColumn("opening", F.min(F.when(first > 0, opening)).over(file))
+        .select(*key, "chunk_no", "lines_before", "opening.*")
+    )
+    return bundles.select(*key, lines).join(summaries, key, "left").drop("split", "bundle")
+
+
+def split_chunks(files: DataFrame, is_noise: LineTest) -> DataFrame:
+    """Turn files into chunks of ``lines``. Even an empty file in a table has one chunk.
+
+    ``header`` is the file's first line that is no noise and ``header_no`` its line number. Columns
+    derived from the header belong here, where they are worked out once per chunk.
+    """
+    to_chunks = _cut_contents if "content" in files.columns else _gather_lines
+    return to_chunks(files.where(known("file_name")), is_noise)
+
+
+def split_lines(chunks: DataFrame, is_noise: LineTest) -> DataFrame:
     """One row per line, with ``line_no`` from 1, ``line_text`` and its chunk's other columns.
 
     ``is_row`` marks the lines after the header that are no noise. A file without lines keeps one
     row, with null text.
     """
-    line_no = F.col("chunk_no").cast("long") * LINES_PER_CHUNK + F.col("_place") + 1
     after_header = F.col("line_no") > F.col("header_no")
     return (
         chunks.select("*", F.posexplode_outer("lines").alias("_place", "line_text"))
-        .withColumn("line_no", line_no)
+        .withColumn("line_no", F.col("lines_before").cast("long") + F.col("_place") + 1)
         .withColumn("is_row", (after_header & ~is_noise(F.col("line_text"))).eqNullSafe(True))
         .drop("lines", "_place")
     )

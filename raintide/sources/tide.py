@@ -13,7 +13,7 @@ from raintide import storage
 from raintide.functions import clock, parsing
 from raintide.functions.nulls import known
 from raintide.operators.workload import with_columns_once
-from raintide.sources.text_files import split_chunks, split_lines, without_faulty_files
+from raintide.sources.text_files import LineTest, split_chunks, split_lines, without_faulty_files
 
 # Header names of the time and height columns; only the tolerant reader knows ``altura``.
 TIME_TITLES = ("Hora_Exata", "datahora")
@@ -38,7 +38,7 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
 def _cells(
     files: DataFrame,
-    skip: Callable[[Column], Column],
+    skip: LineTest,
     split: Callable[[Column], Column],
     height_titles: Sequence[str],
 ) -> DataFrame:

@@ -21,6 +21,7 @@ LOGGED_DELIVERY = schemas.schema(
     local_date=schemas.DATE,
 )
 GAUGE_DAY = ["codestacao", "local_date"]
+BATCHES_PER_COMPACTION = 24
 
 
 def loggable(deliveries: DataFrame, *extra: str) -> DataFrame:
@@ -29,7 +30,7 @@ def loggable(deliveries: DataFrame, *extra: str) -> DataFrame:
 
 
 class DeliveryLog:
-    """A job's deliveries so far, appended by day and never rewritten.
+    """A job's deliveries so far, appended by day and compacted now and then.
 
     A batch that is repeated leaves copies. They do no harm, since only the highest ``seq`` of a
     reading counts.
@@ -38,11 +39,14 @@ class DeliveryLog:
     def __init__(self, job: StreamJob) -> None:
         self.table = job.table("deliveries", LOGGED_DELIVERY, "local_date", schemas.READING_KEY)
 
-    def add(self, batch: DataFrame) -> list[date]:
+    def add(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Append a batch and return the days it has readings for."""
         days = distinct_days(batch, "local_date")
         if days:
             self.table.append(batch)
+        if days and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            # One delivery per former name stays, for ``touched_stations`` to find.
+            self.table.compact(days, [*schemas.READING_KEY_BY_TIME, "nome"], ["seq"])
         return days
 
     def readings(self, days: Iterable[date]) -> DataFrame:

@@ -73,7 +73,7 @@ class HourlyRain(StreamJob):
             refused.write.mode("overwrite").parquet(f"{self.path}/refused/batch_id={batch_id}")
 
         accepted = batch.where(is_accepted)
-        days = self.log.add(accepted)
+        days = self.log.add(accepted, batch_id)
         hour_start = clock.hour_start(F.col("hour_no"))
         totals = (
             self.log.touched_values(accepted, days)
@@ -132,7 +132,7 @@ class RainEvents(StreamJob):
         return loggable(stream)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.log.add(batch)
+        days = self.log.add(batch, batch_id)
         if not days:
             return
         slot_no = clock.slot_number(F.col("datahora"), events.EVENT_GAP).alias("slot_no")
@@ -262,7 +262,7 @@ class ReportRain(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.where(~known("report_id"))
-        rain_days = self.log.add(deliveries)
+        rain_days = self.log.add(deliveries, batch_id)
         stations = self.log.touched_stations(deliveries, rain_days).select("nomeestacao").distinct()
         candidates = self.matches.read(around(rain_days, after=1))
         outdated = lookup(candidates, stations, "nomeestacao", "left_semi")

@@ -63,7 +63,7 @@ class LiveRisk(StreamJob):
             return
         storage.touch(self.spark, f"{self.path}/days_reached/{reached}")
         today = self.today()
-        self.log.add(batch.where(F.col("local_date") >= today))
+        self.log.add(batch.where(F.col("local_date") >= today), batch_id)
 
         index = scoring.station_index(self.log.readings([today]), self.gauges, self.rule)
         whole_day = self.spark.range(1).select(F.lit(today.isoformat()).alias("data"))
@@ -107,7 +107,7 @@ class RiskAlerts(StreamJob):
         return loggable(stream)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.log.add(batch)
+        days = self.log.add(batch, batch_id)
         if days:
             self._rescore(batch, days)
             # A day's last hour decides whether the next day's first hour is a climb.
@@ -173,9 +173,10 @@ class ArchiveToHistory(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with storage.scratch_tables(self.spark) as save:
-            audit = save(archive.audit_files(batch, self.gauges))
+            lines = save(archive.lines_to_score(batch))
+            audit = save(archive.audit_files(lines, self.gauges))
             report_rejected_files(audit, f"{self.path}/batches/{batch_id}")
-            scored = score_files(batch, audit, self.gauges, self.tide, self.rule)
+            scored = score_files(lines, audit, self.gauges, self.tide, self.rule)
             self.history.upsert(scored, order=["file_name"])
 
     def result(self) -> DataFrame:

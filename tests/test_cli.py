@@ -40,14 +40,26 @@ def test_the_live_diagram_is_shown(run, capsys):
     assert "Diagrama de Risco: Ponte - 01/01/2030" in capsys.readouterr().out
 
 
-def test_ingest_and_cycle(run, data_root, tmp_path):
+def test_from_responses_to_the_live_board_and_both_exports(spark, run, data_root, tmp_path):
+    def days(folder):
+        return sorted(path.name[-10:] for path in (tmp_path / folder).glob("*=*"))
+
     tables = data_root / "sf0.001"
-    feed = f"--responses {tables}/feed_payloads.parquet --gauges {tables}/gauges.parquet"
-    assert run(f"ingest {feed} --store @store") == 0
-    tide = f"--tide-table {tables}/tide_hours.parquet"
-    assert run(f"cycle {feed} --store @store {tide} --history @history") == 0
-    *closed, _ = sorted(path.name[-10:] for path in (tmp_path / "store").glob("local_date=*"))
-    assert sorted(path.name[-10:] for path in (tmp_path / "history").glob("data=*")) == closed
+    common = f"--store @store --gauges {tables}/gauges.parquet"
+    responses = f"--responses {tables}/feed_payloads.parquet"
+    tide = f"--tide {tables}/tide_files.parquet --tide-name mare_publicada.csv"
+    assert run(f"ingest {common} {responses}") == 0
+    assert run(f"cycle {common} {responses} {tide} --history @history") == 0
+    *closed, today = days("store")
+    assert days("history") == closed
+
+    assert run(f"live {common} {tide} --today {today} --output @live") == 0
+    assert set(values(spark.read.parquet(str(tmp_path / "live")), "data")) == {(today,)}
+    assert run("export-readings --store @store --destination @daily") == 0
+    assert days("daily") == days("store")
+    assert run("export-history --history @history --destination @csv") == 0
+    assert run("export-history --history @typo --destination @csv") == 1
+    assert {row.data for row in read_history(spark, str(tmp_path / "csv")).collect()} == set(closed)
 
 
 def test_named_queries_are_listed_and_run(spark, run, data_root, tmp_path, capsys):

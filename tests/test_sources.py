@@ -100,7 +100,7 @@ def test_a_bad_cell_only_spoils_a_file_on_a_scored_line(make):
         "e": header,
     }
     files = make.files({f"chuva_{area}_2030-01-01.csv": text for area, text in contents.items()})
-    audit = values(archive.audit_files(files, make.gauges("A")))
+    audit = values(archive.audit_files(archive.parse_lines(files), make.gauges("A")))
     assert [row[2:] for row in audit] == [
         ("ok", 3),
         ("bad_row", 1),
@@ -117,10 +117,34 @@ def test_a_day_can_be_read_with_another_separator(make):
 
 
 def test_files_on_disk_keep_their_names_and_lose_a_byte_order_mark(spark, tmp_path):
+    def lines(location, name=None):
+        files = read_text_files(spark, str(location), name)
+        return values(tide.numbered_lines(files), "file_name", "line_text")
+
     (tmp_path / "maré a+b 100%.csv").write_text("é\n", encoding="utf-8-sig")
     (tmp_path / "other.csv").write_text("x")
-    expected = [("maré a+b 100%.csv", "é\n"), ("other.csv", "x")]
-    assert values(read_text_files(spark, str(tmp_path))) == expected
-    assert values(read_text_files(spark, str(tmp_path), expected[0][0])) == expected[:1]
-    assert values(read_text_files(spark, str(tmp_path / "other.csv"))) == expected[1:]
-    assert values(read_text_files(spark, str(tmp_path / "missing"))) == []
+    expected = [("maré a+b 100%.csv", "é"), ("other.csv", "x")]
+    assert lines(tmp_path) == expected
+    assert lines(tmp_path, expected[0][0]) == expected[:1]
+    assert lines(tmp_path / "other.csv") == expected[1:]
+    assert lines(tmp_path / "missing") == []
+
+
+@pytest.mark.parametrize(
+    ("table", "load"),
+    [
+        ("rain_files", archive.archived_readings),
+        ("tide_files", tide.load_tolerant),
+        ("tide_files", tides.conflicts),
+        ("tide_files", tides.without_markers),
+    ],
+)
+def test_files_split_across_tasks_read_as_whole_ones_do(
+    spark, awkward_dir, settings, tmp_path, table, load
+):
+    whole = read_text_files(spark, str(awkward_dir / f"{table}.parquet"))
+    for name, content in whole.collect():
+        (tmp_path / name).write_bytes(content.encode())
+    expected = values(load(whole))
+    settings({"spark.sql.files.maxPartitionBytes": "9k", "spark.sql.files.openCostInBytes": "1"})
+    assert values(load(read_text_files(spark, str(tmp_path)))) == expected

@@ -56,7 +56,8 @@ def stopped_before_checkpoint():
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
-def test_shuffled_batches_restarts_and_a_replay(spark, awkward_dir, tmp_path, query):
+def test_shuffled_batches_restarts_and_a_replay(spark, awkward_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr("raintide.streaming.delivery_log.BATCHES_PER_COMPACTION", 2)
     arriving = {}
     for name in SCHEMAS:
         source, landing = awkward_dir / f"{name}.parquet", tmp_path / f"{name}.parquet"
