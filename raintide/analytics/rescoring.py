@@ -120,7 +120,7 @@ def provisional_index(deliveries: DataFrame, rule: ScoringRule = DEFAULT_RULE) -
     A reading counts toward its own hour and the few that the long span reaches. One aggregation
     finds the version of it that each of those hours saw, so the log is replayed in a single pass.
     """
-    reach = math.ceil(rule.long_span / timedelta(hours=1))
+    reach = math.ceil(rule.long_span / clock.HOUR)
     own_hour = clock.hour_number(F.col("datahora"))
     versions = [
         F.max_by(F.struct("nome", "valor"), F.when(F.col("hours_late") <= wait, F.col("seq")))
@@ -135,7 +135,7 @@ def provisional_index(deliveries: DataFrame, rule: ScoringRule = DEFAULT_RULE) -
         .select("datahora", "version.*", (own_hour + F.col("wait")).alias("seen_in"))
     )
     summed = scoring.with_daily_sums(scoring.pool_readings(as_seen, ["seen_in"]), rule, ["seen_in"])
-    in_own_hour = summed.where(own_hour == F.col("seen_in"))
+    in_own_hour = summed.where(scoring.hour_of_instant() == F.col("seen_in"))
     hours = scoring.last_in_hour(in_own_hour, ["seen_in", *scoring.STATION_DAY], rule)
     return hours.select("nomeestacao", "hour_no", "vp")
 
@@ -194,7 +194,6 @@ def _tide_segments(tide: DataFrame, widest_gap: timedelta) -> DataFrame:
     A point whose successor is too far away covers only its own instant.
     """
     reach = clock.span_micros(widest_gap)
-    hour = clock.span_micros(timedelta(hours=1))
     start, end = F.col("start"), F.col("end")
     points = keep_last(tide.where(known("am")), ["datahora"], ["tide_order"]).select(
         clock.micros(F.col("datahora")).alias("start"), F.col("am").alias("start_am")
@@ -208,12 +207,13 @@ def _tide_segments(tide: DataFrame, widest_gap: timedelta) -> DataFrame:
         ahead=reach,
     )
     is_bridged = F.col("following.start") - start <= reach
+    hours = F.sequence(*(clock.slot_of_instant(edge, clock.HOUR) for edge in (start, end - 1)))
     return paired.select(
         "start",
         "start_am",
         F.when(is_bridged, F.col("following.start")).otherwise(start + 1).alias("end"),
         F.coalesce("following.start_am", "start_am").alias("end_am"),
-    ).withColumn("hour_no", F.explode(F.sequence(F.floor(start / hour), F.floor((end - 1) / hour))))
+    ).withColumn("hour_no", F.explode(hours))
 
 
 def risk_at_readings(
@@ -228,7 +228,7 @@ def risk_at_readings(
         "codestacao", time, clock.micros(time).alias("instant"), exact(F.col("valor")).alias("mm")
     )
     in_segment = (
-        (clock.hour_number(time) == F.col("hour_no"))
+        (scoring.hour_of_instant() == F.col("hour_no"))
         & (instant >= F.col("start"))
         & (instant < F.col("end"))
     )

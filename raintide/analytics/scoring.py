@@ -78,13 +78,18 @@ def sums_at_readings(readings: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> D
     )
 
 
+def hour_of_instant() -> Column:
+    """The hour number of a row's ``instant``, which spares carrying its time through a shuffle."""
+    return clock.slot_of_instant(F.col("instant"), clock.HOUR)
+
+
 def last_in_hour(
     summed: DataFrame, keys: Sequence[str], rule: ScoringRule = DEFAULT_RULE
 ) -> DataFrame:
     """Per ``hour_no``, the latest known value of each sum separately, and their index ``vp``."""
     latest = [F.max_by(name, F.when(known(name), F.col("instant"))) for name in RAIN_SUMS]
     return (
-        summed.groupBy(*keys, clock.hour_number(F.col("datahora")).alias("hour_no"))
+        summed.groupBy(*keys, hour_of_instant().alias("hour_no"))
         .agg(*(column.alias(name) for name, column in zip(RAIN_SUMS, latest)))
         .withColumn("vp", rain_index(*map(F.col, RAIN_SUMS), rule))
         .select(*keys, "hour_no", *sums_as_doubles(), "vp")

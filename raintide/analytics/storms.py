@@ -184,7 +184,7 @@ def _with_motion(cells: DataFrame, tracking: Tracking) -> DataFrame:
     """Add the velocity. A major split or merge makes the centre jump, so that step is left out."""
     track = Window.partitionBy("track_id").orderBy("frame")
     recent = track.rowsBetween(1 - tracking.smoothing_frames, Window.currentRow)
-    frames_per_hour = timedelta(hours=1) / tracking.frame
+    frames_per_hour = clock.HOUR / tracking.frame
     before = F.when(F.col("sameness") >= _SAME_BODY_SHARE, F.lag("centre").over(track))
     steps = zip(("east_kmh", "north_kmh"), geo.offset_km(F.col("before"), F.col("centre")))
     return (
@@ -199,7 +199,7 @@ def _with_motion(cells: DataFrame, tracking: Tracking) -> DataFrame:
 def _gauges_ahead(
     moving: DataFrame, members: DataFrame, located: DataFrame, tracking: Tracking
 ) -> DataFrame:
-    hours = tracking.lead / timedelta(hours=1)
+    hours = tracking.lead / clock.HOUR
     projected = geo.moved(F.col("centre"), F.col("east_kmh") * hours, F.col("north_kmh") * hours)
     forecasts = moving.where(known("east_kmh")).select("cluster", projected.alias("site"))
     sites = located.groupBy(F.col("site").alias("near")).agg(

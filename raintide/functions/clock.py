@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from raintide.config import LOCAL_ZONE
 
+HOUR = timedelta(hours=1)
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 MICROS_PER_SECOND = 1_000_000
@@ -93,9 +94,15 @@ def labelled_hour() -> Column:
     return day * HOURS_PER_DAY + F.substring("hora_ref", 1, 2).cast("int")
 
 
+def slot_of_instant(instant: Column, length: timedelta) -> Column:
+    """Microseconds divided by ``length`` and rounded down, without passing through a double."""
+    size = F.lit(span_micros(length))
+    return F.call_function("div", instant - F.pmod(instant, size), size)
+
+
 def slot_number(time: Column, length: timedelta) -> Column:
     """The number of the slot that ``time`` falls in, when time is cut into equal lengths."""
-    return F.floor(micros(time) / span_micros(length))
+    return slot_of_instant(micros(time), length)
 
 
 def slot_start(slot_no: Column, length: timedelta) -> Column:

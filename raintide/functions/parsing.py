@@ -14,6 +14,7 @@ CONFLICT_MARKERS = ("<<<<", "====", ">>>>")
 
 _TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 _NUMBER = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
+_INTEGER = r"\A[+-]?\d++(\.0*+)?\z"
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 
@@ -46,11 +47,6 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def whole(number: Column) -> Column:
-    """``number`` as an integer, or null if it has a fraction or is too large."""
-    return F.when(number == F.rint(number), number.try_cast("int"))
-
-
 def parse_number(text: Column) -> Column:
     """A finite decimal numeral."""
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
@@ -58,7 +54,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """A whole number; ``0004`` and ``4.0`` are both 4."""
-    return F.when(text.rlike(_NUMBER), whole(text.try_cast("double")))
+    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def parse_decimal_comma(text: Column) -> Column:

@@ -60,20 +60,21 @@ READING = schema(schema(codestacao=TEXT, datahora=TIME), READING_DETAILS)
 # Every delivery of a reading; ``seq`` is the order of arrival.
 DELIVERIES = schema(READING, seq=LONG, stored_at=TIME)
 
-# Answers of the gauge service as they landed, and one JSON object within an answer's body.
+# Answers of the gauge service as they landed, and one JSON object within an answer's body. The
+# numbers that a reading stands or falls by are taken as text, so that quoting them loses nothing.
 RESPONSES = schema(seq=LONG, landed_at=TIME, codestacao=TEXT, http_status=INT, body=TEXT)
 RESPONSE_ITEM = schema(
     cidade=TEXT,
     codestacao=TEXT,
     datahora=TEXT,
-    id_sensor=DOUBLE,
+    id_sensor=TEXT,
     latitude=DOUBLE,
     longitude=DOUBLE,
     nome=TEXT,
     offset=DOUBLE,
     qualificacao=TEXT,
     uf=TEXT,
-    valor=DOUBLE,
+    valor=TEXT,
     Info=TEXT,
 )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from raintide import schemas
 from raintide.config import LOCAL_ZONE
@@ -44,8 +44,8 @@ def _whole_array(text: Column, element: DataType) -> Column:
 def _items(array_text: Column) -> Column:
     """The objects of a JSON array. One that holds other values too is read element by element."""
     one_by_one = F.transform(
-        _whole_array(array_text, schemas.TEXT),
-        lambda element: F.from_json(element, schemas.RESPONSE_ITEM, _STRICT_JSON),
+        _whole_array(array_text, VariantType()),
+        lambda element: F.from_json(F.to_json(element), schemas.RESPONSE_ITEM, _STRICT_JSON),
     )
     return F.coalesce(_whole_array(array_text, schemas.RESPONSE_ITEM), one_by_one)
 
@@ -101,14 +101,14 @@ def unpack(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         item["codestacao"].alias("codestacao"),
         "datahora",
         item["cidade"].alias("cidade"),
-        parsing.whole(item["id_sensor"]).alias("id_sensor"),
+        parsing.parse_integer(item["id_sensor"]).alias("id_sensor"),
         parsing.finite(item["latitude"]).alias("latitude"),
         parsing.finite(item["longitude"]).alias("longitude"),
         item["nome"].alias("nome"),
         parsing.finite(item["offset"]).alias("sensor_offset"),
         parsing.parse_integer(item["qualificacao"]).alias("qualificacao"),
         item["uf"].alias("uf"),
-        parsing.finite(item["valor"]).alias("valor"),
+        parsing.parse_number(item["valor"]).alias("valor"),
     )
 
 

@@ -152,6 +152,15 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(apply):
     assert apply(clock.to_local, "timestamp_ntz", [at("2030-01-02 02:40")]) == [at("23:40")]
 
 
+def test_slots_are_exact_where_doubles_are_not(apply):
+    def slot_start(time):
+        return clock.slot_start(clock.slot_number(time, clock.HOUR), clock.HOUR)
+
+    times = [at("2400-12-31 23:59:59.999999"), at("1500-12-31 23:59:59.999999")]
+    expected = [at("2400-12-31 23:00"), at("1500-12-31 23:00")]
+    assert apply(slot_start, "timestamp_ntz", times) == expected
+
+
 def test_distances_across_the_date_line_and_to_the_antipode(apply):
     def from_date_line(longitude):
         return geo.distance_km(geo.site(F.lit(0.0), F.lit(179.5)), geo.site(F.lit(0.0), longitude))

@@ -49,7 +49,8 @@ def test_a_failed_response_gives_no_readings(make, status):
 
 
 def test_a_bad_field_or_element_costs_only_itself(make):
-    body = json.dumps([5, {**READING, "latitude": [1], "valor": 0.2}, {**READING, "datahora": "?"}])
+    damaged, untimed = {**READING, "latitude": [1], "valor": "0.2"}, {**READING, "datahora": "?"}
+    body = json.dumps([5, damaged, untimed, json.dumps(READING)])
     readings = feed.delivered_readings(make.responses(body))
     assert values(readings, "item_no", "datahora", "qualificacao", "latitude", "valor") == [
         (2, at("23:40"), 4, None, 0.2)
