@@ -6,7 +6,7 @@ slot, and only the slots of a gauge, at most 24 a day, are put in order.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raintide.analytics.scoring import hourly_tide
@@ -67,48 +67,52 @@ def _wet_hours(wet: DataFrame) -> DataFrame:
     return with_event_start(hours)
 
 
-def rain_events(readings: DataFrame) -> DataFrame:
-    """One row per gauge and event, with its depth, its peak and when half of it had fallen.
+def _later_total(mm: Column, group: WindowSpec, order: str) -> Column:
+    """The rain of the rows that follow each row in its group."""
+    later = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return exact_total(F.sum(mm).over(later))
 
-    The halfway hour is found among the hourly sums; only that hour's readings are read again.
-    """
-    wet = _wet_readings(readings)
-    event = Window.partitionBy(*EVENT_KEY)
-    later_hours = event.orderBy(F.desc("hour_no")).rowsBetween(Window.unboundedPreceding, -1)
-    later_readings = (
-        Window.partitionBy("codestacao", "hour_no")
-        .orderBy(F.desc("datahora"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
 
-    def is_past_half(still_to_fall: Column) -> Column:
-        return still_to_fall * 2 <= F.col("event_mm")
+def _is_past_half(still_to_fall: Column) -> Column:
+    return still_to_fall * 2 <= F.col("event_mm")
 
-    events = (
-        _wet_hours(wet)
-        .withColumn("later_mm", exact_total(F.sum("mm").over(later_hours)))
+
+def _events_with_halfway_hour(wet_hours: DataFrame) -> DataFrame:
+    """Each event with the ``hour_no`` in which it passes half its rain, and the rain after it."""
+    event = Window.partitionBy(*EVENT_KEY)
+    halfway = F.min(F.when(_is_past_half(F.col("later_mm")), F.struct("hour_no", "later_mm")))
+    dry_seconds = clock.seconds_between(F.min_by("wet_before", "hour_no"), F.col("start_at"))
+    return (
+        wet_hours.withColumn("later_mm", _later_total(F.col("mm"), event, "hour_no"))
         .withColumn("event_mm", exact_total(F.sum("mm").over(event)))
         .groupBy(*EVENT_KEY, "event_mm")
         .agg(
             *event_totals(),
             F.min("peak")["valor"].alias("peak_mm"),
             F.min("peak")["datahora"].alias("peak_at"),
-            F.min_by("wet_before", "hour_no").alias("wet_before"),
-            F.min(F.when(is_past_half(F.col("later_mm")), F.struct("hour_no", "later_mm"))).alias(
-                "halfway"
-            ),
+            dry_seconds.alias("dry_seconds_before"),
+            halfway.alias("halfway"),
         )
         .select("*", "halfway.*")
     )
+
+
+def rain_events(readings: DataFrame) -> DataFrame:
+    """One row per gauge and event, with its depth, its peak and when half of it had fallen.
+
+    The halfway hour is found among the hourly sums; only that hour's readings are read again.
+    """
+    wet = _wet_readings(readings)
+    hour = ["codestacao", "hour_no"]
+    later_in_hour = _later_total(exact(F.col("valor")), Window.partitionBy(*hour), "datahora")
     described = [*EVENT_KEY, "end_at", "n_readings", "total_mm", "peak_mm", "peak_at"]
-    later_in_hour = exact_total(F.sum(exact(F.col("valor"))).over(later_readings))
-    dry_seconds = clock.seconds_between(F.max("wet_before"), F.col("start_at"))
     return (
-        wet.join(events, ["codestacao", "hour_no"])
-        .withColumn("past_half", is_past_half(F.col("later_mm") + later_in_hour))
+        wet.join(_events_with_halfway_hour(_wet_hours(wet)), hour)
+        .withColumn("past_half", _is_past_half(F.col("later_mm") + later_in_hour))
         .where("past_half")
-        .groupBy(*described)
-        .agg(F.min("datahora").alias("half_at"), dry_seconds.alias("dry_seconds_before"))
+        .groupBy(*described, "dry_seconds_before")
+        .agg(F.min("datahora").alias("half_at"))
+        .select(*described, "half_at", "dry_seconds_before")
     )
 
 

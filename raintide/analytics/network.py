@@ -118,7 +118,9 @@ def pair_correlations(
     so the pair-hours are never shuffled. Merge joins keep the multiplying rows spread over tasks.
     """
     days = materialize(day_profiles(hourly_rain(readings), "codestacao"))
-    located = gauge_sites(gauges).join(days.select("codestacao").distinct(), "codestacao")
+    has_enough = F.sum(F.size(F.array_compact("profile"))) >= FEWEST_COMMON_HOURS
+    eligible = days.groupBy("codestacao").agg(has_enough.alias("has_enough")).where("has_enough")
+    located = gauge_sites(gauges).join(eligible, "codestacao", "left_semi")
     pairs = materialize(
         spatial.sites_within(located, located, radius_km)
         .join(located.toDF("gauge_a", "site"), "site")

@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 _LOCATIONS = {
     "responses": "Parquet table of landed responses",
+    "deliveries": "Parquet log of delivered readings",
     "store": "folder of the readings store",
     "gauges": "gauge registry, as Parquet or CSV",
     "archive": "folder or Parquet table of daily rain files",
@@ -44,6 +45,10 @@ def _scope(options: argparse.Namespace) -> FeedScope:
     return FeedScope(uf=options.uf, sensor=options.sensor, zone=options.zone)
 
 
+def _tide_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_text_files(spark, options.tide, options.tide_name)
+
+
 def _require_present(spark: SparkSession, path: str) -> None:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"there is nothing at {path}")
@@ -73,13 +78,24 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     consolidate.run_cycle(
         read_table(spark, options.responses, schemas.RESPONSES),
         read_gauges(spark, options.gauges),
-        published_tide(read_text_files(spark, options.tide, options.tide_name)),
+        published_tide(_tide_files(spark, options)),
         ingest.reading_store(spark, options.store),
         consolidate.history_table(spark, options.history),
         _scope(options),
     )
 
 
+def _rescore_changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rescore into a Parquet history only the station-days that changed since the last run."""
+    consolidate.refresh_incrementally(
+        read_table(spark, options.deliveries, schemas.DELIVERIES),
+        read_gauges(spark, options.gauges),
+        published_tide(_tide_files(spark, options)),
+        consolidate.history_table(spark, options.history),
+        options.today or local_today(),
+    )
+
+
 def _refresh_history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rescore the archive's closed days into the CSV history."""
     history.refresh_history(
@@ -101,8 +117,8 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
         readings = ingest.reading_store(spark, options.store).read([today])
     else:
         readings = readings_of_day(read_text_files(spark, options.archive), today)
-    tide_files = read_text_files(spark, options.tide, options.tide_name)
-    board = live.score_live(readings, tide_files, read_gauges(spark, options.gauges))
+    gauges = read_gauges(spark, options.gauges)
+    board = live.score_live(readings, _tide_files(spark, options), gauges)
     _deliver(diagram.points(board, [options.diagram]) if options.diagram else board, options.output)
 
 
@@ -150,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("ingest", _ingest, "responses", "store", "gauges")
     cycle = command("cycle", _cycle, "responses", "store", "gauges", "tide", "history")
+    delta = command("rescore-changes", _rescore_changes, "deliveries", "gauges", "tide", "history")
     refresh = command("refresh-history", _refresh_history, "archive", "tide", "history", "gauges")
     board = command("live", _live, "tide", "gauges")
     command("export-readings", _export_readings, "store", "destination")
@@ -164,9 +181,9 @@ def _parser() -> argparse.ArgumentParser:
         feeding.add_argument("--uf", default=DEFAULT_SCOPE.uf, help="state to keep")
         feeding.add_argument("--sensor", type=int, default=DEFAULT_SCOPE.sensor, help="sensor kind")
         feeding.add_argument("--zone", default=DEFAULT_SCOPE.zone, help="local time zone")
-    for dated in (refresh, board, query):
+    for dated in (delta, refresh, board, query):
         dated.add_argument("--today", type=date.fromisoformat, help="the day that is still open")
-    for scoring in (cycle, refresh, board):
+    for scoring in (cycle, delta, refresh, board):
         scoring.add_argument("--tide-name", help="which file to use, if the location has several")
     for showing in (board, query):
         showing.add_argument("--output", help="new folder for Parquet; else some rows are shown")
@@ -174,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     board.add_argument("--diagram", choices=CAPTIONS, help="give chart points in this language")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--cutoff", type=date.fromisoformat, help="a model's first held-out day")
-    query.add_argument("--home", help="a stream's folder, to resume from next time")
+    query.add_argument("--home", help="where a stream resumes from or a model is stored")
     return parser
 
 

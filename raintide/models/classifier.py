@@ -4,6 +4,7 @@
 known, and ``known_at``, the time of the latest data that the label rests on.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,6 +16,8 @@ from raintide.functions import clock
 from raintide.functions.nulls import known
 from raintide.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 _RIDGE = 1e-5
 _TOLERANCE = 1e-4
 
@@ -36,15 +39,16 @@ def fit(examples: DataFrame, model_path: str) -> LogisticRegressionModel:
     defined model when there are no examples or only one label.
     """
     labelled = examples.where(known("label")).select("features", "label")
-    width = examples.select(F.size("features")).first() or [1]
+    (width,) = examples.select(F.size("features")).first() or (1,)
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), width[0]), F.col("id") == 1
+        F.array_repeat(F.lit(0.0), width), F.col("id") == 1
     )
     training = labelled.union(blanks).select(
         array_to_vector("features").alias("vector"), F.col("label").cast("double")
     )
     model = LogisticRegression(featuresCol="vector", regParam=_RIDGE, tol=_TOLERANCE).fit(training)
     model.save(model_path)
+    logger.info("stored the fitted model in %s", model_path)
     return model
 
 

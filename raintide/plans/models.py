@@ -1,4 +1,8 @@
-"""Queries that fit a model and return what it predicts."""
+"""Queries that fit a model and return what it predicts.
+
+A classifier learns from the time before its ``cutoff`` and is stored in the new folder ``home``,
+from which ``models.classifier.load`` reads it for later scoring.
+"""
 
 from datetime import date
 
@@ -14,28 +18,37 @@ from raintide.storage import new_folder
 
 
 def risk_nowcast(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.HISTORY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.HISTORY_CUTOFF,
+    home: str | None = None,
 ) -> DataFrame:
     """The chance that a station's risk is raised in the next hour, for the held-out days."""
     hours = examples.next_hour_raised(Tables(spark, data_dir)["risk_history"])
-    return backtest(hours, F.to_date("data"), cutoff, new_folder(spark, "nowcast-model"))
+    return backtest(hours, F.to_date("data"), cutoff, home or new_folder(spark, "nowcast-model"))
 
 
 def flood_report_model(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.HISTORY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.HISTORY_CUTOFF,
+    home: str | None = None,
 ) -> DataFrame:
     """The chance that a flood is reported at a given rain index and tide, for the held-out days."""
     tables = Tables(spark, data_dir)
     hours = examples.flood_reported(tables["risk_history"], tables["flood_reports"])
-    return backtest(hours, F.to_date("data"), cutoff, new_folder(spark, "flood-model"))
+    return backtest(hours, F.to_date("data"), cutoff, home or new_folder(spark, "flood-model"))
 
 
 def suspect_reading_model(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.READINGS_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.READINGS_CUTOFF,
+    home: str | None = None,
 ) -> DataFrame:
     """The chance that the source will doubt a reading, for the held-out days."""
     readings = examples.reading_doubted(current_readings(Tables(spark, data_dir)["rain_readings"]))
-    return backtest(readings, F.col("datahora"), cutoff, new_folder(spark, "suspect-model"))
+    return backtest(readings, F.col("datahora"), cutoff, home or new_folder(spark, "suspect-model"))
 
 
 def risk_escalation_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

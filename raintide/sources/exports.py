@@ -36,7 +36,8 @@ def read_daily_export(spark: SparkSession, path: str) -> DataFrame:
     if not any(name.startswith("local_date=") for name in storage.list_names(spark, path)):
         return schemas.empty_table(spark, schemas.schema(schemas.READING, local_date=schemas.DATE))
     rows = _csv_reader(spark, schemas.DAILY_FILE_HEADER, schemas.READING).csv(path)
-    return rows.withColumnsRenamed(schemas.DAILY_FILE_HEADER)
+    dated = rows.withColumn("local_date", F.to_date("local_date"))
+    return dated.withColumnsRenamed(schemas.DAILY_FILE_HEADER)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -73,7 +73,8 @@ def possibly_containing(files: DataFrame, text: str) -> DataFrame:
 
 def _first_content(lines: Column, is_noise: LineTest) -> Column:
     """The place, from 1, of the first line that is no noise; 0 if all are."""
-    return F.array_position(F.transform(lines, lambda line: ~is_noise(line)), True).cast("int")
+    searched = F.array_position(F.transform(lines, lambda line: ~is_noise(line)), True)
+    return F.when(~is_noise(F.get(lines, 0)), 1).otherwise(searched.cast("int"))
 
 
 def _cut_contents(files: DataFrame, is_noise: LineTest) -> DataFrame:

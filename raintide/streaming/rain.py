@@ -146,16 +146,19 @@ class RainEvents(StreamJob):
         with storage.scratch_tables(self.spark) as save:
             changed = batch.groupBy("codestacao").agg(F.min("datahora").alias("since"))
             outdated = save(self._events_in_reach(changed))
-            redone = save(self._events_since(changed.union(outdated)))
+            times = changed.unionByName(outdated.withColumnRenamed("start_at", "since"))
+            redone = save(self._events_since(times))
             starts = outdated.unionByName(redone.select(*events.EVENT_KEY))
             self.events.replace(outdated, redone, distinct_days(starts, F.to_date("start_at")))
 
     def _events_in_reach(self, changed: DataFrame) -> DataFrame:
+        """The stored events that a change from ``since`` on may extend, split or close."""
         in_reach = F.col("is_open") | (F.col("end_at") >= F.col("since") - events.EVENT_GAP)
         stored = self.events.read().join(changed, "codestacao")
         return stored.where(in_reach).select(*events.EVENT_KEY)
 
     def _events_since(self, times: DataFrame) -> DataFrame:
+        """The events of the given gauges, rebuilt from each one's earliest ``since`` on."""
         horizons = times.groupBy("codestacao").agg(F.min("since").alias("since"))
         first_day = horizons.agg(F.min("since").cast("date")).first()[0]
         slots = (

@@ -62,6 +62,15 @@ def test_from_responses_to_the_live_board_and_both_exports(spark, run, data_root
     assert {row.data for row in read_history(spark, str(tmp_path / "csv")).collect()} == set(closed)
 
 
+def test_a_first_incremental_run_scores_every_closed_day(spark, make, run, tmp_path):
+    log = make.deliveries(("Ponte", "08:00", 1), ("Ponte", "2030-01-02 08:00", 1))
+    log.write.parquet(str(tmp_path / "log"))
+    (tmp_path / "tide.csv").write_text("Hora_Exata;Altura_m\n2030-01-01 08:00:00;2\n")
+    inputs = "--deliveries @log --gauges @gauges.csv --tide @tide.csv"
+    assert run(f"rescore-changes {inputs} --history @history --today 2030-01-02") == 0
+    assert values(spark.read.parquet(str(tmp_path / "history")), "nivel_risco_valor") == [(14,)]
+
+
 def test_named_queries_are_listed_and_run(spark, run, data_root, tmp_path, capsys):
     assert run("list") == 0
     assert "ten worst hours" in capsys.readouterr().out
