@@ -10,6 +10,7 @@ from raintide.config import DEFAULT_RULE, ScoringRule
 from raintide.functions import clock
 from raintide.functions.nulls import known
 from raintide.functions.rain import exact, exact_sum
+from raintide.operators.joins import prefilter
 from raintide.operators.windows import over_neighbours, trailing_sum, trailing_total
 
 THRESHOLDS = tuple(range(10, 151, 10))
@@ -103,6 +104,14 @@ def lead_times(
     )
 
 
+def _near_reports(readings: DataFrame, placed: DataFrame, span: timedelta) -> DataFrame:
+    """Thin out the readings of hours that no report looks back on, which are nearly all."""
+    until = F.col("reported_at")
+    hours = F.explode(F.sequence(clock.hour_number(until - span), clock.hour_number(until)))
+    wanted = placed.select(F.col("nomeestacao").alias("nome"), hours.alias("hour_no")).distinct()
+    return prefilter(readings.withColumn("hour_no", clock.hour_number(F.col("datahora"))), wanted)
+
+
 def rain_before_reports(
     reports: DataFrame, readings: DataFrame, span: timedelta = RAIN_SPAN
 ) -> DataFrame:
@@ -114,7 +123,7 @@ def rain_before_reports(
     reach = clock.span_micros(span)
     placed = placed_reports(reports)
     moment = ["reported_at", "nomeestacao"]
-    rain = readings.where(known("nome", "valor")).select(
+    rain = _near_reports(readings.where(known("nome", "valor")), placed, span).select(
         F.col("datahora").alias("reported_at"), F.col("nome").alias("nomeestacao"), "valor"
     )
     timeline = (

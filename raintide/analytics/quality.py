@@ -10,7 +10,7 @@ from raintide.analytics.readings import current_values
 from raintide.functions import clock
 from raintide.functions.names import folded_name
 from raintide.functions.nulls import known
-from raintide.operators.joins import lookup
+from raintide.operators.joins import lookup, rows_of_groups
 from raintide.operators.runs import even_blocks, number_runs, with_next_run
 from raintide.storage import materialize
 
@@ -26,12 +26,8 @@ def revisions(deliveries: DataFrame) -> DataFrame:
     """Every value that a corrected reading has held, and from when to when it was stored."""
     key = schemas.READING_KEY
     varies = (F.min("valor") < F.max("valor")) | F.count("valor").between(1, F.count("*") - 1)
-    corrected_keys = deliveries.groupBy(*key).agg(varies.alias("varies")).where("varies")
-    corrected = materialize(
-        lookup(deliveries, corrected_keys, key, "left_semi").select(
-            *key, "seq", "stored_at", "valor"
-        )
-    )
+    values = deliveries.select(*key, "seq", "stored_at", "valor")
+    corrected = materialize(rows_of_groups(values, key, varies, spread_by=F.col("seq")))
     versions = (
         number_runs(corrected, key, "seq", even_blocks(corrected, "seq"), ["valor"])
         .groupBy(*key, "run_no")

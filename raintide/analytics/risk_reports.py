@@ -9,7 +9,7 @@ from raintide import schemas
 from raintide.config import ALERT_CLASSES, DEFAULT_RULE, RISK_CLASSES, ScoringRule
 from raintide.functions import clock, risk
 from raintide.functions.nulls import known
-from raintide.operators.joins import lookup
+from raintide.operators.joins import salted_lookup
 from raintide.operators.runs import number_streaks
 from raintide.operators.windows import adjacent, over_neighbours
 
@@ -131,7 +131,7 @@ def city_hours(
     )
     worst_first = F.when(known(SCORE), F.struct(-F.col(SCORE), "nomeestacao"))
     return (
-        lookup(history, cities, "nomeestacao")
+        salted_lookup(history, cities, ["nomeestacao"], spread_by=F.col("data"))
         .groupBy("uf", "cidade", "data", "hora_ref")
         .agg(
             F.count("*").alias("n_stations"),

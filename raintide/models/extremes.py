@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raintide.analytics.readings import daily_rain
 from raintide.functions import clock
 from raintide.functions.nulls import known
+from raintide.operators.joins import salted_lookup
 from raintide.storage import materialize, scratch_tables
 
 FEWEST_MAXIMA = 10
@@ -63,7 +64,7 @@ def _improve(maxima: DataFrame, fits: DataFrame) -> DataFrame:
     in_bounds = newton.between(low, high) & (newton > 0)
     improved = F.when(in_bounds, newton).otherwise((low + high) / 2)
     return (
-        maxima.join(fits.select(*state), _CITY)
+        salted_lookup(maxima, fits.select(*state), _CITY, spread_by=F.col("mm"))
         .groupBy(*state)
         .agg(
             (scale - mean + weighted_mean).alias("error"),

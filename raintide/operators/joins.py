@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+
+# As many as a long has bits.
 SALTS = 64
 
 
@@ -18,6 +20,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match nothing in ``wanted``, if that needs no shuffle; else keep all.
+
+    For callers to whom the other rows are harmless, only a waste of work.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -30,14 +42,44 @@ def lookup(
     return rows.join(table.hint("rebalance"), on, how)
 
 
-def stream_lookup(stream: DataFrame, table: DataFrame, on: str, spread_by: Column) -> DataFrame:
-    """Left-join a stateful stream, which runs without adaptive execution, to a static table.
+def _salt(spread_by: Column) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(SALTS))
+
+
+def _every_salt() -> Column:
+    return F.sequence(F.lit(0), F.lit(SALTS - 1))
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join to a registry without relying on adaptive execution, which stateful streams lack.
 
     A table too large to broadcast is salted, and the rows of one key are dealt out by
     ``spread_by``.
     """
     if fits_broadcast(table):
-        return stream.join(F.broadcast(table), on, "left")
-    salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("shuffle_hash"), [on, "_salt"], "left").drop("_salt")
+        return rows.join(F.broadcast(table), list(on), how)
+    copies = table.withColumn("_salt", F.explode(_every_salt())).hint("merge")
+    salted = rows.withColumn("_salt", _salt(spread_by))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def rows_of_groups(
+    rows: DataFrame, key: Sequence[str], having: Column, spread_by: Column
+) -> DataFrame:
+    """The rows of the groups for which the aggregate ``having`` holds.
+
+    The join back is salted. Each group notes in a bit mask which salts its rows have and is
+    repeated for those alone, so only a large group costs many copies.
+    """
+    salted = rows.withColumn("_salt", _salt(spread_by))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt"))
+    own_salts = F.filter(_every_salt(), lambda salt: F.getbit("_mask", salt) == 1)
+    chosen = (
+        salted.groupBy(*key)
+        .agg(having.alias("_chosen"), F.bit_or(bit).alias("_mask"))
+        .where("_chosen")
+        .select(*key, F.explode(own_salts).alias("_salt"))
+    )
+    return salted.join(chosen, [*key, "_salt"], "left_semi").drop("_salt")

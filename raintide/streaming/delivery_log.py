@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from raintide import schemas
 from raintide.analytics.readings import current_readings, current_values, with_local_date
 from raintide.operators.days import distinct_days
-from raintide.operators.joins import fits_broadcast
+from raintide.operators.joins import prefilter
 from raintide.streaming.job import StreamJob
 
 LOGGED_DELIVERY = schemas.schema(
@@ -54,14 +54,8 @@ class DeliveryLog:
         return current_readings(self.table.read(days))
 
     def touched_values(self, batch: DataFrame, days: Iterable[date]) -> DataFrame:
-        """The current values of whole gauge-days, among them all that ``batch`` has rows for.
-
-        A small batch picks out its gauge-days. For a large one, redoing the others as well costs
-        less than the shuffle that it would take to leave them out.
-        """
-        deliveries, touched = self.table.read(days), batch.select(*GAUGE_DAY).distinct()
-        if fits_broadcast(touched):
-            deliveries = deliveries.join(F.broadcast(touched), GAUGE_DAY, "left_semi")
+        """The current values of whole gauge-days, among them all that ``batch`` has rows for."""
+        deliveries = prefilter(self.table.read(days), batch.select(*GAUGE_DAY).distinct())
         return with_local_date(current_values(deliveries))
 
     def touched_stations(self, batch: DataFrame, days: Iterable[date]) -> DataFrame:

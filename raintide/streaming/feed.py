@@ -9,7 +9,7 @@ from raintide.analytics.readings import with_local_date
 from raintide.config import DEFAULT_SCOPE, UNKNOWN, FeedScope
 from raintide.jobs import ingest
 from raintide.operators.days import distinct_days
-from raintide.operators.joins import stream_lookup
+from raintide.operators.joins import salted_lookup
 from raintide.operators.keyed import keep_last
 from raintide.sources import feed
 from raintide.streaming.job import StreamJob
@@ -109,7 +109,7 @@ class FeedHealth(StreamJob):
             F.col("body").contains(feed.NO_RESULT_TEXT).alias("no_result"),
         )
         return (
-            stream_lookup(answers, self.states, "codestacao", spread_by=F.col("seq"))
+            salted_lookup(answers, self.states, ["codestacao"], spread_by=F.col("seq"), how="left")
             .fillna({"uf": UNKNOWN})
             .groupBy("uf", F.window("landed_at", "3 hours", "1 hour"))
             .agg(

@@ -1,9 +1,9 @@
 """Jobs that keep rain figures current from the stream of deliveries."""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raintide import schemas, storage
@@ -145,17 +145,22 @@ class RainEvents(StreamJob):
 
         with storage.scratch_tables(self.spark) as save:
             changed = batch.groupBy("codestacao").agg(F.min("datahora").alias("since"))
-            outdated = save(self._events_in_reach(changed))
+            outdated = save(self._events_in_reach(changed, min(days)))
             times = changed.unionByName(outdated.withColumnRenamed("start_at", "since"))
             redone = save(self._events_since(times))
             starts = outdated.unionByName(redone.select(*events.EVENT_KEY))
             self.events.replace(outdated, redone, distinct_days(starts, F.to_date("start_at")))
 
-    def _events_in_reach(self, changed: DataFrame) -> DataFrame:
+    def _events_in_reach(self, changed: DataFrame, first_day: date) -> DataFrame:
         """The stored events that a change from ``since`` on may extend, split or close."""
-        in_reach = F.col("is_open") | (F.col("end_at") >= F.col("since") - events.EVENT_GAP)
-        stored = self.events.read().join(changed, "codestacao")
-        return stored.where(in_reach).select(*events.EVENT_KEY)
+
+        def in_reach(since: Column) -> Column:
+            return F.col("is_open") | (F.col("end_at") >= since - events.EVENT_GAP)
+
+        # The first test follows from the second, but lets the scan skip the old events.
+        recent = self.events.read().where(in_reach(clock.wall_time(first_day)))
+        reached = recent.join(changed, "codestacao").where(in_reach(F.col("since")))
+        return reached.select(*events.EVENT_KEY)
 
     def _events_since(self, times: DataFrame) -> DataFrame:
         """The events of the given gauges, rebuilt from each one's earliest ``since`` on."""

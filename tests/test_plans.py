@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from raintide.analytics import scoring
 from raintide.functions import clock
-from raintide.operators.joins import lookup
+from raintide.operators.joins import lookup, rows_of_groups, salted_lookup
 from raintide.plans import feed, quality, rainfall, risk, tide
 from raintide.sources import archive
 
@@ -77,6 +77,18 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark, settings):
     assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("k").count(), "k"))
 
 
+@pytest.mark.usefixtures("no_broadcasts", "unmerged_tasks")
+def test_salted_joins_spread_a_hot_key_and_keep_all_its_rows(spark):
+    rows = spark.range(10_000).withColumn("k", F.greatest(F.col("id") - 8_999, F.lit(0)))
+    registry = spark.range(1).toDF("k")
+    for joined in (
+        salted_lookup(rows, registry, ["k"], spread_by=F.col("id")),
+        rows_of_groups(rows, ["k"], F.count("*") > 1, spread_by=F.col("id")),
+    ):
+        assert joined.count() == 9_000
+        assert largest_share(joined) < 0.5
+
+
 @pytest.mark.usefixtures("unmerged_tasks")
 def test_one_station_is_scored_by_many_tasks(spark, make):
     time = clock.wall_time(datetime(2030, 1, 1)) + F.lit(timedelta(minutes=5)) * F.col("id")
