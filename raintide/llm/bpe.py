@@ -8,8 +8,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -20,15 +20,18 @@ from pyspark.sql import DataFrame
 
 from raintide.llm.arrays import as_lists, bounds_of
 from raintide.llm.tasks import append_columns, share
-from raintide.llm.text_rules import CHUNK, TextRules, token_bytes
+from raintide.llm.text_rules import TextRules, cut_chunks, token_bytes
 from raintide.llm.words import as_strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Each worker remembers the ids of this many recent chunks and as many words, but no long ones.
-CACHE_ENTRIES = 2**18
+# Each worker remembers the ids of up to this many words, but no long ones.
+CACHE_ENTRIES = 680_000
 LONGEST_CACHED = 64
 
+# A chunk is encoded once per piece of the corpus, so larger pieces than usual pay off.
+PIECE_BYTES = 6 * 2**20
+
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -108,10 +111,17 @@ class BytePairTokenizer:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text. A special token written in a text becomes its id."""
-        packed = [b"".join(map(self._encode_part, self._specials.split(text))) for text in texts]
+        parts = list(map(self._specials.split, texts))
+        chunks, part_bounds = cut_chunks([part.encode() for some in parts for part in some])
+        chunks = chunks.dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        packed = self._packed_ids(distinct)
+
         ids = np.frombuffer(b"".join(packed), np.int32)
-        bounds = bounds_of([len(text) for text in packed]) // ids.itemsize
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+        sizes = np.fromiter(map(len, packed), np.int64) // ids.itemsize
+        by_chunk = pa.LargeListArray.from_arrays(bounds_of(sizes), ids).take(chunks.indices)
+        text_bounds = by_chunk.offsets.take(part_bounds[bounds_of(list(map(len, parts)))])
+        return pa.ListArray.from_arrays(text_bounds.cast(pa.int32()), by_chunk.values)
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The vocabulary strings of each list, concatenated as the file's decoder does it."""
@@ -121,16 +131,21 @@ class BytePairTokenizer:
         lists = as_lists(owners, strings.drop_null(), len(id_lists))
         return as_strings(pc.binary_join(lists, self.separator))
 
-    def _encode_part(self, part: str) -> bytes:
-        if part in self.special:
-            return _packed([self.special[part]])
-        return self._encode_chunks(CHUNK.findall(part))
+    def _packed_ids(self, chunks: Sequence[str]) -> list[bytes]:
+        special = {token: array("i", [number]).tobytes() for token, number in self.special.items()}
+        ids_of = self._word_ids.__getitem__
+        return [
+            special[chunk] if chunk in special else b"".join(map(ids_of, words))
+            for chunk, words in zip(chunks, self._text_rules.words(chunks))
+        ]
+
+    @cached_property
+    def _word_ids(self) -> "_Memo":
+        return _Memo(lambda word: array("i", self.merge(word.encode())).tobytes() if word else b"")
 
     @cached_property
-    def _encode_chunks(self) -> Callable[[Iterable[str]], bytes]:
-        rules = TextRules(self.rules)
-        encode_words = _joining_cached(lambda word: _packed(self.merge(word)))
-        return _joining_cached(lambda chunk: encode_words(rules.words(chunk)))
+    def _text_rules(self) -> TextRules:
+        return TextRules(self.rules)
 
     @cached_property
     def _specials(self) -> re.Pattern:
@@ -148,7 +163,7 @@ def encode(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     def compute(texts: pa.Array) -> list:
         return [shared.value.encode(as_strings(texts))]
 
-    return append_columns(documents, "text string", compute, "token_ids array<int>")
+    return append_columns(documents, "text string", compute, "token_ids array<int>", PIECE_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -172,19 +187,23 @@ def round_trip(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         id_lists = shared.value.encode(as_strings(texts))
         return [id_lists, shared.value.decode(id_lists)]
 
-    return append_columns(documents, "text string", compute, "token_ids array<int>, decoded string")
+    outputs = "token_ids array<int>, decoded string"
+    return append_columns(documents, "text string", compute, outputs, PIECE_BYTES)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+class _Memo(dict):
+    """The results of a function for short strings. It starts afresh when it is full."""
 
+    def __init__(self, function: Callable):
+        self.function = function
 
-def _joining_cached(encode_one: Callable) -> Callable[[Iterable], bytes]:
-    """A function that encodes many strings and joins the results, remembering the recent ones."""
-    cached = lru_cache(CACHE_ENTRIES)(encode_one)
-    return lambda strings: b"".join(
-        [cached(one) if len(one) <= LONGEST_CACHED else encode_one(one) for one in strings]
-    )
+    def __missing__(self, key: str) -> bytes:
+        result = self.function(key)
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        if len(key) <= LONGEST_CACHED:
+            self[key] = result
+        return result
 
 
 def _require_supported(spec: dict) -> None:
@@ -193,6 +212,8 @@ def _require_supported(spec: dict) -> None:
     for option in _UNSUPPORTED_TOKEN_OPTIONS:
         if any(token[option] for token in spec["added_tokens"]):
             unsupported.append(f"added tokens with {option}")
+    if any(re.search(r"\s", token["content"]) for token in spec["added_tokens"]):
+        unsupported.append("added tokens with white space")
     if model.get("type", "BPE") != "BPE":
         unsupported.append(f"the model {model['type']}")
     if decoder and decoder["type"] != "ByteLevel":

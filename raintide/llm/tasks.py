@@ -22,19 +22,25 @@ PIECE_SIZE = 2**20
 ROW_OVERHEAD = 64
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into whole rows with about ``PIECE_SIZE`` bytes or elements in ``column``."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: int | str, size: int = PIECE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into whole rows with about ``size`` bytes or elements in ``column``."""
     for batch in batches:
         values = batch.column(column)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD
-        cuts = np.flatnonzero(run_starts(np.cumsum(sizes) // PIECE_SIZE))
+        cuts = np.flatnonzero(run_starts(np.cumsum(sizes) // size))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
 
 
 def append_columns(
-    rows: DataFrame, inputs: str, compute: Callable[..., Sequence], outputs: str
+    rows: DataFrame,
+    inputs: str,
+    compute: Callable[..., Sequence],
+    outputs: str,
+    piece_size: int = PIECE_SIZE,
 ) -> DataFrame:
     """Add columns that ``compute`` derives from others, replacing any with the same names.
 
@@ -42,14 +48,14 @@ def append_columns(
     by piece with one Arrow array per input and returns one sequence per output.
     """
     needed, added = StructType.fromDDL(inputs), StructType.fromDDL(outputs)
-    rows = rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in needed})
+    rows = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in needed})
     names = rows.columns
     sources = [names.index(name) for name in needed.names]
     kept = [place for place, name in enumerate(names) if name.lower() not in added.names]
     new_fields = to_arrow_schema(added)
 
     def append(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, sources[0]):
+        for piece in pieces(batches, sources[0], piece_size):
             result = piece.select(kept)
             computed = compute(*piece.select(sources).columns)
             for field, values in zip(new_fields, computed, strict=True):

@@ -3,15 +3,20 @@
 import json
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import regex
 import tokenizers
 
-# A chunk is a run of Unicode white space with what follows up to the next. Python also counts
-# four control characters as white space, which Unicode does not.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
+from raintide.llm.arrays import bounds_of
+
+# The last two UTF-8 bytes of each white space character beyond ASCII.
+_WIDE_SPACE_ENDINGS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
+]
 
 # The split that a byte-level pre-tokenizer makes unless the file switches it off.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -27,33 +32,76 @@ def token_bytes(token: str) -> bytes:
     return token.translate(_HIDDEN_BYTES).encode("latin-1")
 
 
+def cut_chunks(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut UTF-8 texts before each run of white space that starts with a space or a line feed.
+
+    Returns the chunks of all texts, and the bounds of each text among them.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    borders = bounds_of(list(map(len, texts)))
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    spaces = spaces[data[spaces - 1] > ord(" ")]
+    endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+    return chunks, np.searchsorted(cuts, borders)
+
+
 class TextRules:
-    """A file's normaliser and pre-tokenizer. Raises ``ValueError`` for steps that are not built."""
+    """A file's normaliser and pre-tokenizer. Raises ``ValueError`` for steps that are not built.
+
+    Libraries follow different Unicode versions, and so disagree on the class, case and order of
+    recent characters. The rules here cover those of the basic plane as of Unicode 3.2. A chunk
+    with any other is cut by the far slower ``tokenizers`` package, which defines the file format.
+    """
 
     def __init__(self, spec: dict):
         self.normalisers = [_normaliser(step) for step in _steps(spec["normalizer"], "normalizers")]
-        self.pattern = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        self.pattern = _compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        settled = (c for c in _basic_plane() if unicodedata.ucd_3_2_0.category(c) != "Cn")
+        self.recent = re.compile(f"[^{re.escape(''.join(settled))}]")
         no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self.published = tokenizers.Tokenizer.from_str(json.dumps(spec | no_model))
 
         probe = " One  two.\n\n3 4\tit's,   end. "
-        if self.words(probe) != [w for chunk in CHUNK.findall(probe) for w in self.words(chunk)]:
+        whole, *by_chunk = self.words([probe, *cut_chunks([probe.encode()])[0].to_pylist()])
+        if whole != [word for words in by_chunk for word in words]:
             raise ValueError("unsupported pre-tokenizer: its words run on into white space")
 
-    def words(self, text: str) -> list[bytes]:
-        """The normalised words of a text, which are the words of its chunks, in UTF-8.
-
-        Libraries follow different Unicode versions and so disagree on the class, case and order
-        of recent characters. Text with any of these is cut by the ``tokenizers`` package, which
-        defines the file format but takes eight times as long.
-        """
-        if not text.isascii() and "Cn" in map(unicodedata.ucd_3_2_0.category, text):
-            if self.normalisers:
-                text = self.published.normalizer.normalize_str(text)
-            return [token_bytes(w) for w, _ in self.published.pre_tokenizer.pre_tokenize_str(text)]
+    def words(self, chunks: Sequence[str]) -> Iterator[list[str]]:
+        """The normalised words of each chunk. Those of a text are those of its chunks."""
+        normalised = chunks
         for normalise in self.normalisers:
-            text = normalise(text)
-        return [word.encode() for word in self.pattern.findall(text) if word]
+            normalised = map(normalise, normalised)
+        found = map(self.pattern.findall, normalised)
+        for words, recent in zip(found, map(self.recent.search, chunks)):
+            yield self._published_words(recent.string) if recent else words
+
+    def _published_words(self, chunk: str) -> list[str]:
+        if self.normalisers:
+            chunk = self.published.normalizer.normalize_str(chunk)
+        words = self.published.pre_tokenizer.pre_tokenize_str(chunk)
+        return [token_bytes(word).decode() for word, _ in words]
+
+
+def _basic_plane() -> str:
+    return "".join(map(chr, range(0x10000)))
+
+
+def _compile(pattern: str) -> re.Pattern:
+    """Compile with the character classes written out as ranges, which match four times faster."""
+    characters = _basic_plane()
+
+    def as_ranges(named: re.Match) -> str:
+        runs = regex.findall(f"{named[0]}+", characters)
+        return "[" + "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs) + "]"
+
+    classes = r"\[(?:\\.|[^\]\\])+\]|\\[pP]\{\w+\}|\\[sSdDwW\W]"
+    return re.compile(re.sub(classes, as_ranges, pattern))
 
 
 def _steps(rule: dict | None, sequence_field: str) -> list[dict]:
@@ -72,7 +120,7 @@ def _normaliser(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             return _lower_each
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return partial(regex.compile(pattern).sub, content.replace("\\", r"\\"))
+            return partial(_compile(pattern).sub, content.replace("\\", r"\\"))
     raise ValueError(f"unsupported normaliser: {step['type']}")
 
 
