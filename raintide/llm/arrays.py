@@ -32,6 +32,33 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """As ``argsort`` for integers from 0 up, several times faster.
+
+    Only a plain sort is vectorised, so each value carries its position in its low bits. If that
+    pushes out bits of the value, a second sort puts the few that are out of place right.
+    """
+    position_bits = len(values).bit_length()
+    lost_bits = max(int(values.max()).bit_length() + position_bits - 64, 0)
+    tagged = values.astype(np.uint64)
+    tagged >>= lost_bits
+    tagged <<= position_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= 2**position_bits - 1
+    order = tagged.view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if lost_bits else order
+
+
+def factorise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct integers in ascending order, and each value's place among them."""
+    order = sort_order(values)
+    ascending = values[order]
+    new, places = run_starts(ascending), np.empty(len(values), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ascending[new], places
+
+
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of numbers below 2**31, in order, and their counts."""
     pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 
-from raintide.llm.arrays import bounds_of, extend_hash
+from raintide.llm.arrays import bounds_of, extend_hash, factorise
 
 # The token that ends each text, and so also stands before the first word of the next.
 END = 0
@@ -43,14 +44,14 @@ class NgramTrie:
     """The distinct n-grams of a token stream, numbered by length; node 0 is the empty one.
 
     Attributes:
-        labels: For each node, its parent times the vocabulary size plus its last word; ascending.
+        parents, words: For each node, the node without its last word, and that word.
         suffixes: For each node, the node without its first word.
         counts: How often each node occurs among the counted tokens.
         levels: The nodes of each length from 1 on.
     """
 
-    vocabulary_size: int
-    labels: np.ndarray
+    parents: np.ndarray
+    words: np.ndarray
     suffixes: np.ndarray
     counts: np.ndarray
     levels: list[slice]
@@ -58,32 +59,31 @@ class NgramTrie:
     @classmethod
     def of(cls, tokens: np.ndarray, counted: np.ndarray, order: int) -> "NgramTrie":
         """Index a stream that uses every id up to its highest. No n-gram crosses an ``END``."""
-        size = int(tokens.max()) + 1
-        labels, suffixes, counts = [np.array([-1])], [np.zeros(1, np.int32)], [np.zeros(1, int)]
-        places = np.arange(len(tokens))
-        parents = shorter = np.zeros(len(tokens), np.int64)
-        for length in range(1, order + 1):
-            distinct, found = np.unique(parents * size + tokens[places], return_inverse=True)
-            suffix = np.empty(len(distinct), np.int32)
-            suffix[found] = shorter[places]
-            shorter = np.full(len(tokens), -1)
-            shorter[places] = sum(map(len, labels)) + found
-            labels.append(distinct)
-            suffixes.append(suffix)
-            counts.append(np.bincount(found[counted[places]], minlength=len(distinct)))
+        word_bits = int(tokens.max()).bit_length()
+        levels, sizes = [np.zeros((4, 1), np.int32)], [1]
 
+        # For each token, the n-gram of the previous length that ends before it and that ends in it.
+        before = shorter = np.zeros(len(tokens), np.int32)
+        for length in range(1, order + 1):
+            fits = before >= 0
+            labels, found = factorise((before.astype(np.int64) << word_bits | tokens)[fits])
+            parents, words, suffixes, counts = level = np.empty((4, len(labels)), np.int32)
+            parents[:], words[:] = labels >> word_bits, labels & (2**word_bits - 1)
+            suffixes[found] = shorter[fits]
+            counts[:] = np.bincount(found[counted[fits]], minlength=len(labels))
+
+            shorter = np.full(len(tokens), -1, np.int32)
+            shorter[fits] = found + sum(sizes)
             before = np.roll(shorter if length == 1 else np.where(tokens == END, -1, shorter), 1)
-            places = np.flatnonzero(before >= 0)
-            parents = before[places]
-        levels = [slice(*pair) for pair in pairwise(bounds_of(list(map(len, labels))))][1:]
-        return cls(size, *map(np.concatenate, (labels, suffixes, counts)), levels)
+            levels.append(level)
+            sizes.append(len(labels))
+        return cls(*np.hstack(levels), [slice(*pair) for pair in pairwise(bounds_of(sizes)[1:])])
 
     def hashes(self, word_hashes: np.ndarray) -> np.ndarray:
         """For each node, a hash that is the same in every block."""
-        hashes = np.zeros(len(self.labels), np.uint64)
+        hashes = np.zeros(len(self.words), np.uint64)
         for level in self.levels:
-            parents, words = np.divmod(self.labels[level], self.vocabulary_size)
-            hashes[level] = extend_hash(hashes[parents], word_hashes[words])
+            hashes[level] = extend_hash(hashes[self.parents[level]], word_hashes[self.words[level]])
         return hashes
 
 
@@ -100,19 +100,19 @@ class BackoffAutomaton:
         backoffs = smoothing.backoff(totals[: longest.start])
         chances = np.maximum(totals, 1) / (totals[ROOT] + 1)
         for level in trie.levels[1:]:
-            parents = trie.labels[level] // trie.vocabulary_size
+            parents = trie.parents[level]
             own = totals[level] / np.maximum(totals[parents], 1)
             chances[level] = own + backoffs[parents] * (chances[trie.suffixes[level]] - own)
 
         targets = np.arange(len(totals), dtype=np.int32)
         targets[longest] = trie.suffixes[longest]
-        targets[trie.labels % trie.vocabulary_size == END] = targets[words.start + END]
+        targets[trie.words == END] = targets[words.start + END]
         has_arc = totals > 0
-        has_arc[words] = True
+        has_arc[ROOT], has_arc[words] = False, True
 
-        self.vocabulary_size, self.memory = trie.vocabulary_size, len(trie.levels) - 1
-        self.labels, self.targets = trie.labels[has_arc], targets[has_arc]
-        self.weights = np.log10(chances[has_arc])
+        self.vocabulary_size, self.memory = np.int64(words.stop), len(trie.levels) - 1
+        self.arcs = pd.Index((trie.parents * self.vocabulary_size + trie.words)[has_arc])
+        self.targets, self.weights = targets[has_arc], np.log10(chances[has_arc])
         self.failures, self.failure_weights = trie.suffixes[: longest.start], np.log10(backoffs)
 
     def walk(self, tokens: np.ndarray) -> np.ndarray:
@@ -131,9 +131,8 @@ class BackoffAutomaton:
         """Move each state over its token, failing until there is an arc; return the weights."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            wanted = states[waiting] * self.vocabulary_size + tokens[waiting]
-            arcs = np.searchsorted(self.labels, wanted).clip(max=len(self.labels) - 1)
-            found = self.labels[arcs] == wanted
+            arcs = self.arcs.get_indexer(states[waiting] * self.vocabulary_size + tokens[waiting])
+            found = arcs >= 0
             moved, arcs, waiting = waiting[found], arcs[found], waiting[~found]
             weights[moved] += self.weights[arcs]
             states[moved] = self.targets[arcs]

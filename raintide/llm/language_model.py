@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from raintide.llm.arrays import bounds_of, run_starts
+from raintide.llm.arrays import bounds_of, factorise, run_starts, sort_order
 from raintide.llm.automaton import END, ROOT, BackoffAutomaton, NgramTrie, Smoothing
 from raintide.llm.tasks import pieces
 from raintide.llm.words import AT_WHITESPACE, as_bytes, hash_words, split_words
@@ -123,19 +123,20 @@ def score_corpus(
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, so that unused high bytes cost nothing."""
-    writer = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(values))
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    blocks = [
-        writer.compress(plane.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
-    return b"".join([*blocks, writer.flush()])
+    """Compress integers byte plane by byte plane. The first byte says how many planes they need."""
+    width = max(math.ceil(int(values.max()).bit_length() / 8), 1)
+    writer = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
+    planes = values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
+    blocks = [writer.compress(p) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes]
+    return b"".join([bytes([width]), *blocks, writer.flush()])
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view("<u8").ravel()
 
 
 def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -150,15 +151,18 @@ def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table
 
 
 def _tokenised(texts: pa.Table) -> pa.RecordBatch:
-    """One block, named after its first row. Its words are numbered from 1; 0 is ``END``."""
+    """One block, named after its first row. Words are numbered from 1, frequent ones first."""
     words = split_words(as_bytes(texts["text"]), AT_WHITESPACE)
-    tokens = np.insert(words.ids + 1, words.bounds[1:], END)
+    frequent_first = np.argsort(-np.bincount(words.ids), kind="stable")
+    numbers = np.empty(len(frequent_first), np.int32)
+    numbers[frequent_first] = np.arange(1, len(numbers) + 1)
+    tokens = np.insert(numbers[words.ids], words.bounds[1:], END)
     block = {
         "block": texts["row"][0].as_py(),
         "doc_ids": texts["doc_id"].to_pylist(),
         "trained_on": texts["trained_on"].to_pylist(),
         "tokens": _pack(tokens),
-        "word_hashes": _pack(hash_words([b"", *words.vocabulary])),
+        "word_hashes": _pack(hash_words([b"", *words.vocabulary[frequent_first]])),
         "n_tokens": len(tokens),
         "train_tokens": int((words.counts + 1)[texts["trained_on"].to_numpy()].sum()),
     }
@@ -169,7 +173,7 @@ def _answer(requests: pa.Table) -> pa.Table:
     """For each request to one shard, the corpus totals of its keys in the order it gave them."""
     keys = [np.cumsum(_unpack(steps)) for steps in requests["key_steps"].to_pylist()]
     counts = np.concatenate(list(map(_unpack, requests["counts"].to_pylist())))
-    _, slots = np.unique(np.concatenate(keys), return_inverse=True)
+    _, slots = factorise(np.concatenate(keys))
     totals = np.bincount(slots, counts)[slots]
     answers = np.split(totals, bounds_of(list(map(len, keys)))[1:-1])
     return requests.select(list(_ROUTE)).append_column("totals", pa.array(map(_pack, answers)))
@@ -209,7 +213,7 @@ class _Corpus:
         tokens, starts, counted, trie = self._read(block)
         answers = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
         asked = np.concatenate([nodes for _, nodes in self._sorted_keys(block, trie)])
-        totals = np.empty(len(trie.labels))
+        totals = np.empty(len(trie.counts))
         totals[ROOT] = self.train_tokens
         totals[asked] = np.concatenate(list(map(_unpack, answers["totals"].to_pylist())))
 
@@ -242,5 +246,5 @@ class _Corpus:
         hashes = trie.hashes(_unpack(block["word_hashes"][0].as_py()))
         for length, level in enumerate(trie.levels, 1):
             keys = hashes[level] >> np.uint64(64 - self._key_bits(length))
-            order = np.argsort(keys)
+            order = sort_order(keys)
             yield keys[order], level.start + order
