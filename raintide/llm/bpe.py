@@ -7,6 +7,7 @@ bytes takes O(n log n) steps. The vocabulary is broadcast and the corpus is neve
 import json
 import os
 import re
+import weakref
 from array import array
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -30,7 +31,7 @@ CACHE_ENTRIES = 680_000
 LONGEST_CACHED = 64
 
 # A chunk is encoded once per piece of the corpus, so larger pieces than usual pay off.
-PIECE_BYTES = 6 * 2**20
+PIECE_BYTES = 2 * 2**20
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -141,7 +142,9 @@ class BytePairTokenizer:
 
     @cached_property
     def _word_ids(self) -> "_Memo":
-        return _Memo(lambda word: array("i", self.merge(word.encode())).tobytes() if word else b"")
+        # With no cycle through the cache, a worker frees it as soon as it drops the tokenizer.
+        own = weakref.proxy(self)
+        return _Memo(lambda word: array("i", own.merge(word.encode())).tobytes() if word else b"")
 
     @cached_property
     def _text_rules(self) -> TextRules:

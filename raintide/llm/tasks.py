@@ -33,6 +33,8 @@ def pieces(
         cuts = np.flatnonzero(run_starts(np.cumsum(sizes) // size))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would keep what a piece has freed, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
 
 def append_columns(
