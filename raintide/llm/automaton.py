@@ -26,7 +26,7 @@ _STRETCH = 256
 class Smoothing:
     """Jelinek-Mercer interpolation, with a weight that depends on how often a history was seen.
 
-    After a history seen c times, the next shorter one gets the share ``1 / (1 + c^growth / doubt)``.
+    After a history seen c times, the shorter one gets the share ``1 / (1 + c^growth / doubt)``.
     By Heaps' law, that is about how the chance of a new word after it falls off.
     """
 

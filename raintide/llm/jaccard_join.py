@@ -150,8 +150,8 @@ def _tiles(rows: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each set's text, once for every block with which it shares a node, its own included."""
     placed = nodes.join(blocks.select("set_key", "block"), "set_key")
     present = placed.groupBy("node").agg(F.collect_set("block").alias("partners"))
-    partners = lookup(nodes, present, "node").groupBy("set_key")
-    partners = partners.agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
+    of_all_trees = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
+    partners = lookup(nodes, present, "node").groupBy("set_key").agg(of_all_trees)
 
     texts = prefilter(rows.select("row_key", "text"), blocks.select("row_key"))
     return (

@@ -15,12 +15,12 @@ WITH texts AS (
     FROM worded WHERE NOT is_document AND len(words) > 0
 ), item_windows AS (
     SELECT item_id, width, unnest(list_transform(
-        range(1, len(words) - width + 2), lambda at_: array_to_string(words[at_:at_ + width - 1], ' ')
+        range(1, len(words) - width + 2), lambda n: array_to_string(words[n:n + width - 1], ' ')
     )) AS phrase
     FROM items
 ), document_windows AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start, unnest(list_transform(
-        range(1, len(words) - width + 2), lambda at_: array_to_string(words[at_:at_ + width - 1], ' ')
+        range(1, len(words) - width + 2), lambda n: array_to_string(words[n:n + width - 1], ' ')
     )) AS phrase
     FROM worded JOIN (SELECT DISTINCT width FROM items) ON width <= len(words)
     WHERE is_document

@@ -202,7 +202,7 @@ def _estimate(sample: DataFrame) -> ToxicityModel:
         .agg(
             *(F.count_if(test).alias(name) for test, name in zip(in_class, CLASSES)),
             *(F.count_if(test).alias(name) for test, name in zip(in_class, _TEXTS)),
-            *(F.count_if(test & F.col("new_word")).alias(name) for test, name in zip(in_class, opens)),
+            *(F.count_if(test & F.col("new_word")).alias(n) for test, n in zip(in_class, opens)),
         )
     )
     with scratch_tables(sample.sparkSession) as save:
@@ -227,7 +227,8 @@ def _collect(pairs: DataFrame, words: DataFrame, stems: DataFrame) -> ToxicityMo
     shares = [(F.col(k) / F.greatest(c, F.lit(1))).alias(k) for k, c in zip(_KEPT, CLASSES)]
     telling = pairs.where("telling").select("history", "key", *_KEPT).join(totals, "history")
     telling = telling.select("key", *shares, "history").toArrow().sort_by("key")
-    histories = telling.group_by("history", use_threads=False).aggregate([(k, "sum") for k in _KEPT])
+    sums = [(name, "sum") for name in _KEPT]
+    histories = telling.group_by("history", use_threads=False).aggregate(sums)
 
     word_table = _Table.of(words.select("key", *_KEPT, both(_FREED)).toArrow())
     stem_table = _Table.of(stems.select("key", *_KEPT, both(_FREED), both(CLASSES)).toArrow())

@@ -103,7 +103,7 @@ def test_results_follow_their_calls_and_faults_are_named(spark):
 def test_a_long_conversation_comes_whole_in_bounded_parts(spark):
     rows = [(1, turn, "user", f"turn {turn}") for turn in range(500)]
     events = chat.link_tool_calls(table(spark, rows[::-1], MESSAGES), TOOLS)
-    parts = [text for (text,) in tuples(chat.transcripts(events, 999).orderBy("part"), "transcript")]
+    parts = [row.transcript for row in chat.transcripts(events, 999).orderBy("part").collect()]
     assert all(len(part) < 1100 and part == canonical_json(json.loads(part)) for part in parts)
     assert [m["content"] for part in parts for m in json.loads(part)] == [row[3] for row in rows]
 

@@ -57,7 +57,8 @@ def test_gradients_equal_finite_differences(small_machine):
 def test_the_machine_learns_what_only_an_interaction_explains(spark):
     rows = [(n, f"{('alpha', 'gamma')[n % 2]} {n:03}", ("x", None)[n // 2 % 2]) for n in range(160)]
     truth = {n: (n + n // 2) % 2 for n in range(160)}
-    given = table(spark, rows + [(*row, "x") for row in ODD_ROWS], "doc_id long, text string, label string")
+    rows += [(*row, "x") for row in ODD_ROWS]
+    given = table(spark, rows, "doc_id long, text string, label string")
     labels = table(spark, [(n, truth[n]) for n in range(120)], LABELS)
     model = quality.fit_quality(given, labels, ["label"])
     scored = quality.score_quality(given.withColumn("Score", given["text"]), model)
@@ -68,8 +69,8 @@ def test_the_machine_learns_what_only_an_interaction_explains(spark):
 
 
 def insulting(seed: int) -> str:
-    chance = random.Random(seed)
-    return f"{prose(seed, 30)} {chance.choice(['grublet', 'snarfhead', 'dull oaf'])} {prose(-seed, 30)}"
+    insult = random.Random(seed).choice(["grublet", "snarfhead", "dull oaf"])
+    return f"{prose(seed, 30)} {insult} {prose(-seed, 30)}"
 
 
 @pytest.fixture(scope="module")

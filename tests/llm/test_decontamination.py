@@ -39,9 +39,8 @@ def test_overlaps_match_brute_force_in_one_part_or_several(spark, broadcast_byte
     items = [(n, babble(-n, 3 + n % 5)) for n in range(1, 12)]
     items += [(None, "7 7 7"), (3, "é é"), (12, None), (13, "?!"), (14, "word"), items[0]]
     rows = [(n, babble(n + 100, n)) for n in range(60)] + ODD_ROWS
-    result = decontamination.find_overlaps(
-        documents(spark, rows, "hit_words", "N_Words"), table(spark, items, ITEMS), 4, broadcast_bytes
-    )
+    given = documents(spark, rows, "hit_words", "N_Words")
+    result = decontamination.find_overlaps(given, table(spark, items, ITEMS), 4, broadcast_bytes)
     found = tuples(result, "doc_id", "n_words", "hit_words", "item_ids")
     assert unordered(found) == unordered((n, *brute_force(text, items, 4)) for n, text in rows)
 

@@ -58,7 +58,8 @@ def test_one_document_of_each_class_stays(spark):
 def test_the_query_finds_every_link_in_the_sample(spark, data_root):
     folder = data_root / "sf0.001"
     rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
-    assert unordered(tuples(queries.near_duplicate_classes(spark, str(folder)))) == brute_force(rows)
+    result = queries.near_duplicate_classes(spark, str(folder))
+    assert unordered(tuples(result)) == brute_force(rows)
 
 
 def share_found(forest: Forest, stretch: int) -> float:
@@ -78,7 +79,8 @@ def share_found(forest: Forest, stretch: int) -> float:
 def test_prefixes_are_shortened_until_the_target_recall_and_no_further(stretch):
     for recall, digits in ((0.5, 8), (0.85, 4), (0.98, 2)):
         forest = Forest(trees=4, recall=recall, sparse_node=0)
-        assert share_found(forest, stretch) == pytest.approx(forest.recall_at(0.8, digits), abs=0.05)
+        expected = forest.recall_at(0.8, digits)
+        assert share_found(forest, stretch) == pytest.approx(expected, abs=0.05)
 
 
 def test_sparse_nodes_are_shortened_further():

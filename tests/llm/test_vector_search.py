@@ -48,7 +48,8 @@ def test_bands_and_blocks_give_the_exact_result_with_ties_and_odd_rows(spark):
     rows += [(300 + n, rows[0][1]) for n in range(150)]
     rows += [(500, [0] * 8), (505, []), (510, [3, -4])]
     unusable = [(None, [10**4] * 8), (515, None), (520, [10**4, None]), rows[5], (510, [2, 9])]
-    given = table(spark, rows + unusable, VECTORS).withColumns({"score": F.lit(1), "band": F.lit("")})
+    given = table(spark, rows + unusable, VECTORS)
+    given = given.withColumns({"score": F.lit(1), "band": F.lit("")})
     asked = given.where("vec_id % 5 = 0")
     result = vector_search.top_inner_products(asked, given, 4, skip_own=True, side_bytes=3000)
     assert sorted(tuples(result)) == brute_force([r for r in rows if r[0] % 5 == 0], rows, 4)
