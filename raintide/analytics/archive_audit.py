@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from raintide import schemas
 from raintide.analytics.readings import current_values
 from raintide.functions.nulls import differ, known
-from raintide.functions.rain import exact, exact_sum
+from raintide.functions.rain import exact, total_mm
 from raintide.operators.days import distinct_days, on_days
 from raintide.operators.joins import lookup
 from raintide.operators.keyed import keep_last
@@ -58,7 +58,7 @@ def reconcile(archived: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.count_if(~known("archive")).alias("n_log_only"),
             F.count_if(F.col("archive") == F.col("log")).alias("n_equal"),
             F.count_if(known("archive", "log") & differ("archive", "log")).alias("n_different"),
-            exact_sum(exact(F.col("archive.valor"))).cast("double").alias("archive_mm"),
-            exact_sum(exact(F.col("log.valor"))).cast("double").alias("log_mm"),
+            total_mm(exact(F.col("archive.valor"))).alias("archive_mm"),
+            total_mm(exact(F.col("log.valor"))).alias("log_mm"),
         )
     )

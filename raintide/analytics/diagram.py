@@ -73,7 +73,23 @@ def latest_day(history: DataFrame) -> DataFrame:
 
 
 def surface(risk: DataFrame) -> DataFrame:
-    """The background grid of each station-day's diagram: the score at every rain and tide level.
+    """The background grid of each station-day's diagram: the score at every rain and tide level."""
+    return _cells(risk).drop("lim_x")
+
+
+def captioned_surface(risk: DataFrame, language: str) -> DataFrame:
+    """The ``surface`` with the length of its rain axis and the captions of both axes."""
+    captions = labels.CAPTIONS[language]
+    return _cells(risk).select(
+        *DIAGRAM_KEY,
+        *("x", "y_step", "y", "z", "shade", "lim_x"),
+        F.lit(captions.rain_axis).alias("x_title"),
+        F.lit(captions.tide_axis).alias("y_title"),
+    )
+
+
+def _cells(risk: DataFrame) -> DataFrame:
+    """The cells of each diagram's background.
 
     A diagram has eleven thousand cells or more. They are generated in strips, so that a spike
     that stretches one axis does not all fall to one task.
@@ -86,7 +102,7 @@ def surface(risk: DataFrame) -> DataFrame:
     strip_end = F.least(strip + (_COLUMNS_PER_STRIP - 1), last_x)
     return (
         before_fan_out(strips, *DIAGRAM_KEY, "strip")
-        .select(*DIAGRAM_KEY, F.explode(F.sequence(strip, strip_end)).alias("x"))
+        .select(*DIAGRAM_KEY, "lim_x", F.explode(F.sequence(strip, strip_end)).alias("x"))
         .withColumn("y_step", F.explode(F.sequence(F.lit(0), F.lit(TIDE_LEVELS - 1))))
         .withColumn("y", F.col("y_step") * TIDE_AXIS / (TIDE_LEVELS - 1))
         .withColumn("z", x * F.col("y"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from raintide.analytics.scoring import hourly_tide
 from raintide.functions import clock
 from raintide.functions.nulls import known
-from raintide.functions.rain import exact, exact_sum, exact_total
+from raintide.functions.rain import as_mm, combine, exact, exact_sum, exact_total, total_mm
 from raintide.operators.runs import number_streaks
 from raintide.storage import materialize
 
@@ -49,7 +49,7 @@ def event_totals() -> list[Column]:
     return [
         F.max("last_wet").alias("end_at"),
         F.sum("n_readings").alias("n_readings"),
-        exact_sum("mm").cast("double").alias("total_mm"),
+        total_mm("mm").alias("total_mm"),
     ]
 
 
@@ -70,11 +70,11 @@ def _wet_hours(wet: DataFrame) -> DataFrame:
 def _later_total(mm: Column, group: WindowSpec, order: str) -> Column:
     """The rain of the rows that follow each row in its group."""
     later = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-    return exact_total(F.sum(mm).over(later))
+    return exact_total(mm, later)
 
 
 def _is_past_half(still_to_fall: Column) -> Column:
-    return still_to_fall * 2 <= F.col("event_mm")
+    return as_mm(combine(still_to_fall, -2, "event_mm")) >= 0
 
 
 def _events_with_halfway_hour(wet_hours: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def _events_with_halfway_hour(wet_hours: DataFrame) -> DataFrame:
     dry_seconds = clock.seconds_between(F.min_by("wet_before", "hour_no"), F.col("start_at"))
     return (
         wet_hours.withColumn("later_mm", _later_total(F.col("mm"), event, "hour_no"))
-        .withColumn("event_mm", exact_total(F.sum("mm").over(event)))
+        .withColumn("event_mm", exact_total("mm", event))
         .groupBy(*EVENT_KEY, "event_mm")
         .agg(
             *event_totals(),
@@ -108,7 +108,7 @@ def rain_events(readings: DataFrame) -> DataFrame:
     described = [*EVENT_KEY, "end_at", "n_readings", "total_mm", "peak_mm", "peak_at"]
     return (
         wet.join(_events_with_halfway_hour(_wet_hours(wet)), hour)
-        .withColumn("past_half", _is_past_half(F.col("later_mm") + later_in_hour))
+        .withColumn("past_half", _is_past_half(combine("later_mm", 1, later_in_hour)))
         .where("past_half")
         .groupBy(*described, "dry_seconds_before")
         .agg(F.min("datahora").alias("half_at"))
@@ -153,15 +153,15 @@ def events_at_high_tide(
             "codestacao",
             F.col("start_at").alias("event_start"),
             F.max("last_wet").over(event).alias("event_end"),
-            F.sum("mm").over(event).cast("double").alias("event_mm"),
+            as_mm(exact_total("mm", event)).alias("event_mm"),
             "mm",
             F.sequence(hour_no, until).alias("hours"),
         )
         .select("*", F.posexplode("hours").alias("hours_dry", "hour_no"))
     )
-    overlap = exact_total(F.sum(F.when(F.col("hours_dry") == 0, F.col("mm"))))
+    overlap = F.coalesce(total_mm(F.when(F.col("hours_dry") == 0, F.col("mm"))), F.lit(0.0))
     return (
         event_hours.join(materialize(high_tide_hours(tide, level_m)), "hour_no")
         .groupBy("codestacao", "event_start", "event_end", "spell_start", "spell_end", "peak_am")
-        .agg(overlap.cast("double").alias("overlap_mm"), F.max("event_mm").alias("event_mm"))
+        .agg(overlap.alias("overlap_mm"), F.max("event_mm").alias("event_mm"))
     )

@@ -7,7 +7,6 @@ from raintide import schemas
 from raintide.config import DEFAULT_SCOPE, FeedScope
 from raintide.functions import clock
 from raintide.functions.nulls import differ, known
-from raintide.operators.joins import lookup
 from raintide.operators.runs import even_blocks, number_runs
 from raintide.sources import feed
 
@@ -40,25 +39,17 @@ def lateness_by_gauge(responses: DataFrame, scope: FeedScope = DEFAULT_SCOPE) ->
     )
 
 
-def value_changes(observed: DataFrame, present: DataFrame) -> DataFrame:
-    """The ``observed`` readings that are new or differ from the value before them.
-
-    Both inputs have the reading's key, ``seq`` and ``valor``. ``present`` holds the last change
-    of each reading known so far; observations no later than it are replays and are ignored.
-    """
+def value_changes(observed: DataFrame) -> DataFrame:
+    """The rows of a reading's key, ``seq`` and ``valor`` that are its first or change its value."""
     key = schemas.READING_KEY
-    known_values = present.select(*key, F.struct("seq", "valor").alias("present"))
-    numbered = number_runs(observed, key, "seq", even_blocks(observed, "seq"), ["seq", "valor"])
-    is_replay = (F.col("seq") <= F.col("present.seq")).eqNullSafe(True)
     return (
-        lookup(numbered, known_values, key, "left")
-        .withColumn("before", F.greatest("previous", "present"))
-        .where(~is_replay & (~known("before") | differ("before.valor", "valor")))
+        number_runs(observed, key, "seq", even_blocks(observed, "seq"), ["seq", "valor"])
+        .where(~known("previous") | differ("previous.valor", "valor"))
         .select(
             *key,
             "seq",
-            F.when(known("before"), "corrected").otherwise("new").alias("change_kind"),
-            F.col("before.valor").alias("old_valor"),
+            F.when(known("previous"), "corrected").otherwise("new").alias("change_kind"),
+            F.col("previous.valor").alias("old_valor"),
             "valor",
         )
     )

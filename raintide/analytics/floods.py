@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from raintide.config import DEFAULT_RULE, ScoringRule
 from raintide.functions import clock
 from raintide.functions.nulls import known
-from raintide.functions.rain import exact, exact_sum
+from raintide.functions.rain import as_mm, exact, exact_sum
 from raintide.operators.joins import prefilter
 from raintide.operators.windows import over_neighbours, trailing_sum, trailing_total
 
@@ -142,7 +142,7 @@ def rain_before_reports(
         last_reading = F.max(F.when(F.col("n_here") > 0, F.col("reported_at"))).over(window)
         return {
             "n_readings": count,
-            "rain_mm": trailing_sum("mm", "instant", window, reach).cast("double"),
+            "rain_mm": as_mm(trailing_sum("mm", "instant", window, reach)),
             "last_reading_at": F.when(count > 0, last_reading),
         }
 

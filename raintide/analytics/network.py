@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from raintide.analytics.readings import daily_rain, gauge_sites, hourly_rain
 from raintide.functions import clock
 from raintide.functions.nulls import known
+from raintide.functions.rain import as_mm, combine, total_mm
 from raintide.operators import spatial
 from raintide.operators.joins import lookup
 from raintide.operators.keyed import union_batches
@@ -89,21 +90,27 @@ def neighbour_check(
         )
     )
     # Both sides are doubled, so that the comparisons stay exact.
-    theirs, own = F.col("twice_median"), mm + mm
+    theirs, own = F.col("twice_median"), combine(mm, 1, mm)
+
+    def far_above(wetter: Column, drier: Column) -> Column:
+        excess = as_mm(combine(drier, -SUSPECT_RATIO, wetter))
+        return (as_mm(wetter) >= 2 * SUSPECT_MM) & (excess > 0)
+
+    lower, upper = without_own(F.col("lower")), without_own(F.col("upper"))
     verdict = (
-        F.when((theirs >= 2 * SUSPECT_MM) & (theirs > own * SUSPECT_RATIO), "too_dry")
-        .when((own >= 2 * SUSPECT_MM) & (own > theirs * SUSPECT_RATIO), "too_wet")
+        F.when(far_above(theirs, own), "too_dry")
+        .when(far_above(own, theirs), "too_wet")
         .otherwise("ok")
     )
     return (
         lookup(days, middles, _SITE_DAY)
-        .withColumn("twice_median", without_own(F.col("lower")) + without_own(F.col("upper")))
+        .withColumn("twice_median", combine(lower, 1, upper))
         .select(
             "codestacao",
             "local_date",
-            mm.cast("double").alias("total_mm"),
+            as_mm(mm).alias("total_mm"),
             n_neighbours,
-            (theirs.cast("double") / 2).alias("median_mm"),
+            (as_mm(theirs) / 2).alias("median_mm"),
             verdict.alias("verdict"),
         )
     )
@@ -117,7 +124,8 @@ def pair_correlations(
     A gauge's day travels to its partners as one array and is unpacked only after the last join,
     so the pair-hours are never shuffled. Merge joins keep the multiplying rows spread over tasks.
     """
-    days = materialize(day_profiles(hourly_rain(readings), "codestacao"))
+    hourly = hourly_rain(readings).withColumn("mm", as_mm("mm"))
+    days = materialize(day_profiles(hourly, "codestacao"))
     has_enough = F.sum(F.size(F.array_compact("profile"))) >= FEWEST_COMMON_HOURS
     eligible = days.groupBy("codestacao").agg(has_enough.alias("has_enough")).where("has_enough")
     located = gauge_sites(gauges).join(eligible, "codestacao", "left_semi")
@@ -150,7 +158,7 @@ def day_profiles(hours: DataFrame, key: str) -> DataFrame:
         F.max(F.when(F.col("hour") == hour, F.col("mm"))) for hour in range(clock.HOURS_PER_DAY)
     ]
     return (
-        hours.withColumns({"hour": clock.hour_of_day(hour_no), "mm": F.col("mm").cast("double")})
+        hours.withColumn("hour", clock.hour_of_day(hour_no))
         .groupBy(key, clock.hour_date(hour_no).alias("local_date"))
         .agg(F.array(*slots).alias("profile"))
     )
@@ -164,7 +172,7 @@ def daily_grid(
 ) -> DataFrame:
     """Daily rain on a map lattice, weighting the gauges in reach by inverse squared distance."""
     located = gauge_sites(gauges)
-    weight, mm = F.col("weight"), F.col("mm").cast("double")
+    weight, mm = F.col("weight"), as_mm("mm")
     weights = spatial.lattice_within(
         located.select("site").distinct(), steps_per_degree, radius_km
     ).withColumn("weight", F.pow(F.greatest("distance_km", F.lit(SHORTEST_WEIGHTED_KM)), -2))
@@ -174,7 +182,7 @@ def daily_grid(
         .groupBy(*_SITE_DAY)
         .agg(
             F.count("*").alias("n"),
-            F.sum("mm").cast("double").alias("total"),
+            total_mm("mm").alias("total"),
             F.min(mm).alias("least"),
             F.max(mm).alias("most"),
         )
@@ -217,7 +225,7 @@ def fill_daily_gaps(
     """
     located = spatial.merge_crowds(gauge_sites(gauges), radius_km)
     measured = materialize(
-        daily_rain(readings).select("codestacao", "local_date", F.col("mm").cast("double"))
+        daily_rain(readings).select("codestacao", "local_date", as_mm("mm").alias("mm"))
     )
     calendar = measured.agg(F.collect_set("local_date")).scalar()
     gauge_days = (

@@ -10,28 +10,31 @@ from pyspark.sql import functions as F
 from raintide.analytics.readings import daily_rain, hourly_rain, measured_rain
 from raintide.config import EVERY, UNKNOWN
 from raintide.functions import clock
-from raintide.functions.rain import exact_sum
-from raintide.operators.windows import fill_gaps, over_neighbours, trailing_sum, trailing_total
+from raintide.functions.rain import as_mm, exact_sum, total_mm
+from raintide.operators.windows import fill_gaps, over_neighbours, trailing_sum
 
 HEAVY_DAY_MM = 50
 ACCUMULATION_HOURS = (1, 6, 24, 72)
 DURATIONS_MINUTES = (10, 30, 60, 120, 360, 1440)
 DAILY_RETENTION = 0.9
 
+_HOURS_PER_BLOCK = 10_000
+
 
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Each gauge's rain per day, with its coverage and its wettest hour, the earliest on ties."""
     hour_no = F.col("hour_no")
+    wettest = F.max_by(hour_no, F.struct(as_mm("mm"), -hour_no))
     return (
         hourly_rain(readings)
         .groupBy("codestacao", clock.hour_date(hour_no).alias("local_date"))
         .agg(
-            exact_sum("mm").cast("double").alias("total_mm"),
+            total_mm("mm").alias("total_mm"),
             F.sum("n_readings").alias("n_readings"),
             F.count("*").alias("hours_covered"),
-            F.count_if(F.col("mm") > 0).alias("wet_hours"),
-            clock.hour_of_day(F.max_by(hour_no, F.struct("mm", -hour_no))).alias("peak_hour"),
-            F.max("mm").cast("double").alias("peak_hour_mm"),
+            F.count_if(as_mm("mm") > 0).alias("wet_hours"),
+            clock.hour_of_day(wettest).alias("peak_hour"),
+            F.max(as_mm("mm")).alias("peak_hour_mm"),
         )
     )
 
@@ -43,9 +46,9 @@ def monthly_rollup(readings: DataFrame, gauges: DataFrame) -> DataFrame:
         .groupBy("codestacao", F.trunc("local_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("days"),
-            F.count_if(F.col("mm") >= HEAVY_DAY_MM).alias("heavy_days"),
+            F.count_if(as_mm("mm") >= HEAVY_DAY_MM).alias("heavy_days"),
             exact_sum("mm").alias("total"),
-            F.max("mm").alias("wettest"),
+            F.max(as_mm("mm")).alias("wettest"),
         )
         .join(gauges.select("codestacao", "uf", "cidade"), "codestacao", "left")
         .fillna(UNKNOWN, ["uf", "cidade"])
@@ -56,8 +59,8 @@ def monthly_rollup(readings: DataFrame, gauges: DataFrame) -> DataFrame:
         "n_gauges": F.count("*"),
         "n_gauge_days": F.sum("days"),
         "n_heavy_days": F.sum("heavy_days"),
-        "mean_daily_mm": exact_sum("total").cast("double") / F.sum("days"),
-        "max_daily_mm": F.max("wettest").cast("double"),
+        "mean_daily_mm": total_mm("total") / F.sum("days"),
+        "max_daily_mm": F.max("wettest"),
     }
     return (
         gauge_months.groupingSets([place, place[:2], place[:1]], *place)
@@ -77,15 +80,17 @@ def accumulations(readings: DataFrame, spans: Sequence[int] = ACCUMULATION_HOURS
         .groupBy("codestacao", clock.next_full_hour(F.col("datahora")).alias("hour_no"))
         .agg(exact_sum("mm").alias("mm"))
     )
-    window = Window.partitionBy("codestacao").orderBy("hour_no")
-    return fill_gaps(hours, ["codestacao"], "hour_no").select(
-        "codestacao",
-        clock.hour_start(F.col("hour_no")).alias("as_of"),
-        *(
-            trailing_sum("mm", "hour_no", window, span).cast("double").alias(f"mm_{span}h")
-            for span in spans
-        ),
-    )
+    names = {f"mm_{span}h": span for span in spans}
+    return over_neighbours(
+        fill_gaps(hours, ["codestacao"], "hour_no", spread=True),
+        ["codestacao"],
+        "hour_no",
+        lambda window: {
+            name: as_mm(trailing_sum("mm", "hour_no", window, span)) for name, span in names.items()
+        },
+        block_size=_HOURS_PER_BLOCK,
+        back=max(spans),
+    ).select("codestacao", clock.hour_start(F.col("hour_no")).alias("as_of"), *names)
 
 
 def peak_intensities(
@@ -98,11 +103,11 @@ def peak_intensities(
     """
     rain = measured_rain(readings)
     first_dry = (
-        rain.where(F.col("mm") == 0)
+        rain.where(as_mm("mm") == 0)
         .groupBy("codestacao", "mm")
         .agg(F.min("datahora").alias("datahora"))
     )
-    ends = rain.where(F.col("mm") > 0).unionByName(first_dry)
+    ends = rain.where(as_mm("mm") > 0).unionByName(first_dry)
     spans = {minutes: clock.span_micros(timedelta(minutes=minutes)) for minutes in durations}
     reach = max(spans.values())
     summed = over_neighbours(
@@ -110,7 +115,7 @@ def peak_intensities(
         ["codestacao"],
         "instant",
         lambda window: {
-            f"mm_{minutes}": trailing_total(F.col("mm"), window, span)
+            f"mm_{minutes}": as_mm(trailing_sum("mm", "instant", window, span))
             for minutes, span in spans.items()
         },
         block_size=max(2 * reach, clock.MICROS_PER_DAY),
@@ -157,7 +162,7 @@ def antecedent_index(readings: DataFrame, retention: float = DAILY_RETENTION) ->
     days = daily_rain(readings).select(
         "codestacao",
         F.unix_date("local_date").alias("day_no"),
-        F.col("mm").cast("double").alias("rain_mm"),
+        as_mm("mm").alias("rain_mm"),
     )
     return (
         fill_gaps(days, ["codestacao"], "day_no")

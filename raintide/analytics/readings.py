@@ -87,7 +87,15 @@ def daily_rain(readings: DataFrame) -> DataFrame:
 
 
 def gauge_sites(gauges: DataFrame) -> DataFrame:
-    """``(codestacao, site)`` of the gauges whose coordinates are a place on the globe."""
-    located = gauges.where(known("longitude") & F.col("latitude").between(-90, 90))
-    place = geo.site(F.col("latitude"), F.col("longitude"))
-    return located.select("codestacao", place.alias("site"))
+    """``(codestacao, site)`` of the gauges with both coordinates.
+
+    A latitude beyond 90 degrees runs on over the pole, as it does in the distance formula.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    from_south = F.pmod(latitude + 90, F.lit(360.0))
+    place = (
+        F.when(latitude.between(-90, 90), geo.site(latitude, longitude))
+        .when(from_south <= 180, geo.site(from_south - 90, longitude))
+        .otherwise(geo.site(270 - from_south, geo.wrap_longitude(longitude + 180)))
+    )
+    return gauges.where(known("latitude", "longitude")).select("codestacao", place.alias("site"))

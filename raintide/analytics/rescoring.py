@@ -15,6 +15,7 @@ from raintide.config import ALERT_CLASSES, DEFAULT_RULE, ScoringRule
 from raintide.functions import clock, risk
 from raintide.functions.nulls import differ, known
 from raintide.functions.rain import exact, rain_index
+from raintide.operators.joins import prefilter
 from raintide.operators.keyed import keep_last
 from raintide.operators.windows import over_neighbours
 from raintide.storage import materialize
@@ -167,16 +168,22 @@ def provisional_vs_final(
 def unfounded_alerts(
     readings: DataFrame, gauges: DataFrame, tide: DataFrame, rule: ScoringRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The hours in an alert class that would be in none without the readings that look faulty.
+    """The hours in an alert class that would be in none if spiking and stuck values were missing.
 
-    Only the few station-days with an alert are scored a second time.
+    Only the gauges of stations with an alert are screened, and only its day is scored again.
     """
+    readings = materialize(readings.select(*schemas.READING_KEY, "nome", "valor"))
     alerts = materialize(
         scoring.flood_risk(readings, gauges, tide, rule)
         .where(F.col("classificacao_risco").isin(*ALERT_CLASSES))
         .withColumns({"hour_no": clock.labelled_hour(), "local_date": F.to_date("data")})
     )
-    sound = flag_readings(readings).where(~known("flag"))
+    names = readings.select("codestacao", F.col("nome").alias("nomeestacao")).distinct()
+    feeding = names.join(alerts, "nomeestacao", "left_semi").select("codestacao")
+    is_faulty = F.col("flag").isin("spike", "stuck")
+    sound = flag_readings(prefilter(readings, materialize(feeding))).withColumn(
+        "valor", F.when(is_faulty, None).otherwise(F.col("valor"))
+    )
     sound_index = scoring.station_index(
         sound, gauges, rule, station_days=alerts.select(*scoring.STATION_DAY)
     ).select("hour_no", "nomeestacao", F.col("vp").alias("sound_vp"))

@@ -16,7 +16,7 @@ from raintide import schemas
 from raintide.config import DEFAULT_RULE, ScoringRule
 from raintide.functions import clock, risk
 from raintide.functions.nulls import known
-from raintide.functions.rain import exact, exact_sum, rain_index
+from raintide.functions.rain import as_mm, by_part, exact, exact_sum, has_value, rain_index
 from raintide.operators.joins import fits_broadcast, lookup
 from raintide.operators.keyed import keep_last
 from raintide.operators.windows import fill_gaps, over_neighbours, trailing_sum
@@ -65,7 +65,7 @@ def with_continuous_sums(rain: DataFrame, key: str, rule: ScoringRule = DEFAULT_
 
 def sums_as_doubles() -> list[Column]:
     """The two exact trailing sums as result columns."""
-    return [F.col(name).cast("double").alias(name) for name in RAIN_SUMS]
+    return [as_mm(name).alias(name) for name in RAIN_SUMS]
 
 
 def sums_at_readings(readings: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
@@ -83,14 +83,19 @@ def hour_of_instant() -> Column:
     return clock.slot_of_instant(F.col("instant"), clock.HOUR)
 
 
+def latest_known(name: str) -> Column:
+    """An aggregate giving the depth ``name`` at the last ``instant`` at which it is not missing."""
+    known_at = F.when(has_value(name), F.col("instant"))
+    return by_part(lambda part: F.max_by(part, known_at), name).alias(name)
+
+
 def last_in_hour(
     summed: DataFrame, keys: Sequence[str], rule: ScoringRule = DEFAULT_RULE
 ) -> DataFrame:
     """Per ``hour_no``, the latest known value of each sum separately, and their index ``vp``."""
-    latest = [F.max_by(name, F.when(known(name), F.col("instant"))) for name in RAIN_SUMS]
     return (
         summed.groupBy(*keys, hour_of_instant().alias("hour_no"))
-        .agg(*(column.alias(name) for name, column in zip(RAIN_SUMS, latest)))
+        .agg(*map(latest_known, RAIN_SUMS))
         .withColumn("vp", rain_index(*map(F.col, RAIN_SUMS), rule))
         .select(*keys, "hour_no", *sums_as_doubles(), "vp")
     )
@@ -109,7 +114,7 @@ def scored_names(gauges: DataFrame) -> DataFrame:
     return gauges.where("scored").select("nome")
 
 
-def _for_scored_stations(
+def for_scored_stations(
     readings: DataFrame, gauges: DataFrame, to_hours: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Apply ``to_hours`` to the readings whose name is exactly on the scoring list.
@@ -138,7 +143,7 @@ def station_index(
             pooled = pooled.join(station_days, STATION_DAY, "left_semi")
         return hourly_index(pooled, rule, by)
 
-    return _for_scored_stations(readings, gauges, to_hours)
+    return for_scored_stations(readings, gauges, to_hours)
 
 
 def continuous_index(
@@ -150,7 +155,8 @@ def continuous_index(
         summed = with_continuous_sums(pool_readings(chosen), "nomeestacao", rule)
         return last_in_hour(summed, ["nomeestacao"], rule)
 
-    hours = fill_gaps(_for_scored_stations(readings, gauges, to_hours), ["nomeestacao"], "hour_no")
+    reported = for_scored_stations(readings, gauges, to_hours)
+    hours = fill_gaps(reported, ["nomeestacao"], "hour_no", spread=True)
     hour_start = clock.hour_start(F.col("hour_no")).alias("hour_start")
     return hours.select("nomeestacao", hour_start, *RAIN_SUMS, "vp")
 

@@ -1,5 +1,6 @@
 """Storms: heavy rain at gauges that are close in space and time."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 
 from raintide.analytics.readings import gauge_sites, hourly_rain, measured_rain
 from raintide.functions import clock, geo
-from raintide.functions.nulls import known
-from raintide.functions.rain import exact_sum
+from raintide.functions.rain import as_mm, exact_sum, total_mm
 from raintide.operators import spatial
 from raintide.operators.graph import connected_components
 from raintide.storage import materialize
@@ -20,6 +20,9 @@ STORM_LINK_KM = 10
 # Two cells count as one body if their relation has this share of all that either has.
 _SAME_BODY_SHARE = 0.75
 
+# Keeps the weights of a broken gauge's contacts within what a long can add up.
+_STRONGEST_CONTACT = 1e9
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -27,7 +30,8 @@ class Tracking:
 
     A cell is a set of gauges, linked within ``link_km``, with at least ``frame_mm`` in one
     ``frame``. Its motion is averaged over its track's last ``smoothing_frames`` steps and
-    projected ``lead`` ahead.
+    projected ``lead`` ahead. A cell that has moved clear of its last place is still followed if
+    that takes no more than ``highest_speed_kmh``.
     """
 
     frame: timedelta = timedelta(minutes=30)
@@ -35,6 +39,7 @@ class Tracking:
     link_km: float = STORM_LINK_KM
     smoothing_frames: int = 4
     lead: timedelta = timedelta(hours=1)
+    highest_speed_kmh: float = 70.0
 
 
 def storm_clusters(
@@ -46,7 +51,7 @@ def storm_clusters(
     """One row per storm: heavy gauge-hours chained by nearness in the same or adjacent hours."""
     heavy = materialize(
         hourly_rain(readings)
-        .where(F.col("mm") >= heavy_mm)
+        .where(as_mm("mm") >= heavy_mm)
         .join(gauge_sites(gauges), "codestacao")
         .drop("n_readings")
     )
@@ -60,7 +65,7 @@ def storm_clusters(
             F.max("hour_no").alias("last"),
             F.count("*").alias("hours"),
             exact_sum("mm").alias("total"),
-            F.max("mm").alias("peak"),
+            F.max(as_mm("mm")).alias("peak"),
         )
         .groupBy("cluster")
         .agg(
@@ -69,8 +74,8 @@ def storm_clusters(
             clock.hour_start(F.max("last")).alias("last_hour"),
             F.sum("hours").alias("n_cells"),
             F.count("*").alias("n_gauges"),
-            exact_sum("total").cast("double").alias("total_mm"),
-            F.max("peak").cast("double").alias("peak_mm"),
+            total_mm("total").alias("total_mm"),
+            F.max("peak").alias("peak_mm"),
         )
         .drop("cluster")
     )
@@ -81,30 +86,32 @@ def storm_tracks(
 ) -> DataFrame:
     """One row per rain cell and frame: its track, how it arose, its motion and who is next.
 
-    Cells of consecutive frames are related if they touch. A track follows the pairs that are each
-    other's strongest relation, so at a split or merge the main body keeps the track and the rest
-    begin or end one. ``origin`` is ``new``, ``continued``, ``split`` or ``merged``, and
-    ``parent_cell`` the strongest predecessor. ``heading_deg`` is clockwise from north.
-    ``n_gauges_ahead`` counts the gauges near the projected centre that the cell has not reached,
-    and ``next_gauge`` is the nearest of them.
+    Cells of consecutive frames are related if they touch, or else if they are each other's nearest
+    within reach. A track follows the pairs that are each other's strongest relation, so at a split
+    or merge the main body keeps the track and the rest begin or end one. ``origin`` is ``new``,
+    ``continued``, ``split`` or ``merged``, and ``parent_cell`` the strongest predecessor.
+    ``heading_deg`` is clockwise from north. ``n_gauges_ahead`` counts the unreached gauges in the
+    corridor that the cell will sweep, and ``next_gauge`` is the one it gets to first.
     """
     located = gauge_sites(gauges)
     patches = spatial.Patches(tracking.link_km, step=F.col("frame"))
     members = materialize(patches.cluster(_wet_frames(readings, located, tracking), [0]))
-    lineage = materialize(_lineage(_relations(members, patches)))
+    bodies = materialize(
+        members.groupBy("cluster", "frame").agg(
+            geo.weighted_centre(F.col("site"), F.col("mm")).alias("centre"),
+            F.count("*").alias("n_gauges"),
+            F.max("mm").alias("peak_mm"),
+        )
+    )
+    touching = materialize(_relations(members, patches))
+    lineage = materialize(_lineage(touching.union(_jumps(bodies, touching, tracking))))
     tracks = connected_components(
         lineage.where("keeps_track").select(
             F.col("cluster").alias("node"), F.col("parent_cell").alias("other")
         )
     )
     cells = (
-        members.groupBy("cluster", "frame")
-        .agg(
-            geo.weighted_centre(F.col("site"), F.col("mm")).alias("centre"),
-            F.count("*").alias("n_gauges"),
-            F.max("mm").alias("peak_mm"),
-        )
-        .join(lineage, "cluster", "left")
+        bodies.join(lineage, "cluster", "left")
         .join(tracks.withColumnRenamed("node", "cluster"), "cluster", "left")
         .withColumn("track_id", F.coalesce("component", "cluster"))
     )
@@ -131,9 +138,9 @@ def _wet_frames(readings: DataFrame, located: DataFrame, tracking: Tracking) ->
     fallen_by = F.col("datahora") - timedelta(microseconds=1)
     return materialize(
         measured_rain(readings)
-        .where(F.col("mm") > 0)
+        .where(as_mm("mm") > 0)
         .groupBy("codestacao", clock.slot_number(fallen_by, tracking.frame).alias("frame"))
-        .agg(exact_sum("mm").cast("double").alias("mm"))
+        .agg(total_mm("mm").alias("mm"))
         .where(F.col("mm") >= tracking.frame_mm)
         .join(located, "codestacao")
     )
@@ -144,7 +151,7 @@ def _relations(members: DataFrame, patches: spatial.Patches) -> DataFrame:
     next_patches = members.groupBy(
         F.col("patch").alias("other"), F.col("cluster").alias("child")
     ).agg(F.max("mm").alias("child_mm"))
-    contact = F.ceil(F.col("mm") * F.col("child_mm"))
+    contact = F.ceil(F.least(F.col("mm") * F.col("child_mm"), F.lit(_STRONGEST_CONTACT)))
     return (
         patches.touching(members, [1])
         .join(next_patches, "other")
@@ -153,6 +160,28 @@ def _relations(members: DataFrame, patches: spatial.Patches) -> DataFrame:
     )
 
 
+def _jumps(bodies: DataFrame, touching: DataFrame, tracking: Tracking) -> DataFrame:
+    """Relations between a cell that touches no later one and a cell that touches no earlier one."""
+    ended = bodies.select(
+        F.col("cluster").alias("parent"), (F.col("frame") + 1).alias("frame"), "centre"
+    ).join(touching, "parent", "left_anti")
+    begun = bodies.withColumnRenamed("cluster", "child").join(touching, "child", "left_anti")
+    ended, begun = (cells.withColumnRenamed("centre", "site") for cells in (ended, begun))
+
+    def is_nearest_of(own: str, other: str) -> Column:
+        return F.row_number().over(Window.partitionBy(own).orderBy("distance_km", other)) == 1
+
+    reach_km = tracking.highest_speed_kmh * (tracking.frame / clock.HOUR)
+    return (
+        spatial.sites_within(ended, begun, reach_km, by=["frame"])
+        .join(ended, ["frame", "site"])
+        .join(begun.withColumnRenamed("site", "near"), ["frame", "near"])
+        .withColumn("mutual", is_nearest_of("parent", "child") & is_nearest_of("child", "parent"))
+        .where("mutual")
+        .select("parent", "child", F.lit(1).alias("strength"))
+    )
+
+
 def _lineage(relations: DataFrame) -> DataFrame:
     """For each cell with a predecessor: its origin, its parent and whether it keeps its track."""
 
@@ -199,20 +228,40 @@ def _with_motion(cells: DataFrame, tracking: Tracking) -> DataFrame:
 def _gauges_ahead(
     moving: DataFrame, members: DataFrame, located: DataFrame, tracking: Tracking
 ) -> DataFrame:
-    hours = tracking.lead / clock.HOUR
-    projected = geo.moved(F.col("centre"), F.col("east_kmh") * hours, F.col("north_kmh") * hours)
-    forecasts = moving.where(known("east_kmh")).select("cluster", projected.alias("site"))
+    """The rain at each wet gauge moves on with its cell, along a lane as wide as ``link_km``."""
+    width, east, north = tracking.link_km, F.col("east"), F.col("north")
+    speed = F.hypot("east_kmh", "north_kmh")
+    courses = moving.where(speed > 0).select(
+        "cluster",
+        "centre",
+        (F.col("east_kmh") / speed).alias("east"),
+        (F.col("north_kmh") / speed).alias("north"),
+        (speed * (tracking.lead / clock.HOUR)).alias("path_km"),
+    )
+    wet = members.select("cluster", F.col("site").alias("wet")).distinct()
+    ahead_km = F.col("step") * width
+    waypoints = (
+        wet.join(courses, "cluster")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.ceil(F.col("path_km") / width))))
+        .withColumn("site", geo.moved(F.col("wet"), east * ahead_km, north * ahead_km))
+    )
+    to_east, to_north = geo.offset_km(F.col("wet"), F.col("near"))
+    along, across = to_east * east + to_north * north, to_east * north - to_north * east
+
+    def km_from(place: str) -> Column:
+        return F.round(geo.distance_km(F.col(place), F.col("near")), 2)
+
     sites = located.groupBy(F.col("site").alias("near")).agg(
         F.count("*").alias("gauges"), F.min("codestacao").alias("codestacao")
     )
-    reached = members.select("cluster", F.col("site").alias("near"))
+    first_hit = F.min(F.struct("to_go_km", km_from("centre"), "codestacao"))["codestacao"]
     return (
-        forecasts.join(spatial.sites_within(forecasts, located, tracking.link_km), "site")
-        .join(reached, ["cluster", "near"], "left_anti")
+        waypoints.join(spatial.sites_within(waypoints, located, width / math.sqrt(2)), "site")
+        .where((F.round(along, 2) > 0) & (along <= F.col("path_km")) & (F.abs(across) <= width / 2))
+        .groupBy("cluster", "centre", "near")
+        .agg(F.min(km_from("wet")).alias("to_go_km"))
+        .join(wet.withColumnRenamed("wet", "near"), ["cluster", "near"], "left_anti")
         .join(sites, "near")
         .groupBy("cluster")
-        .agg(
-            F.sum("gauges").alias("n_gauges_ahead"),
-            F.min(F.struct("distance_km", "codestacao"))["codestacao"].alias("next_gauge"),
-        )
+        .agg(F.sum("gauges").alias("n_gauges_ahead"), first_hit.alias("next_gauge"))
     )

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +12,16 @@ from raintide import schemas, storage
 from raintide.analytics import diagram
 from raintide.config import DEFAULT_SCOPE, FeedScope, local_today
 from raintide.functions.labels import CAPTIONS
-from raintide.jobs import consolidate, history, ingest, live, maintenance
+from raintide.jobs import consolidate, daily_files, history, ingest, live, maintenance
 from raintide.plans.catalog import named_queries
 from raintide.session import build_session
-from raintide.sinks.exports import export_history
-from raintide.sources.archive import readings_of_day
-from raintide.sources.tables import read_gauges, read_table
+from raintide.sinks.exports import ARCHIVE_AREAS, export_archive, export_history
+from raintide.sources.archive import readings_of_day, warn_if_no_daily_files
+from raintide.sources.tables import read_gauges, read_table, stream_table
 from raintide.sources.text_files import read_text_files
-from raintide.sources.tide import TideError, published_tide
+from raintide.sources.tide import TideError, as_tide, load_tolerant, published_tide
+from raintide.streaming.job import REFRESH_INTERVAL
+from raintide.streaming.risk import LiveRisk
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +35,7 @@ _LOCATIONS = {
     "history": "where the history is kept",
     "source": "tide file, or a folder or Parquet table of them",
     "destination": "folder to write to",
+    "home": "folder for the job's tables and checkpoint",
     "data": "folder of input tables",
 }
 
@@ -116,18 +119,45 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.store:
         readings = ingest.reading_store(spark, options.store).read([today])
     else:
-        readings = readings_of_day(read_text_files(spark, options.archive), today)
+        files = read_text_files(spark, options.archive)
+        warn_if_no_daily_files(files, options.archive)
+        readings = readings_of_day(files, today)
     gauges = read_gauges(spark, options.gauges)
     board = live.score_live(readings, _tide_files(spark, options), gauges)
-    _deliver(diagram.points(board, [options.diagram]) if options.diagram else board, options.output)
+    if options.diagram:
+        board = diagram.points(board, [options.diagram])
+    elif options.surface:
+        board = diagram.captioned_surface(board, options.surface)
+    _deliver(board, options.output)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep today's risk current in <home>/board as deliveries land, until stopped."""
+    tide = as_tide(storage.materialize(load_tolerant(_tide_files(spark, options))))
+    job = LiveRisk(spark, options.home, read_gauges(spark, options.gauges), tide)
+    deliveries = stream_table(spark, options.deliveries, schemas.DELIVERIES)
+    job.start(deliveries, timedelta(seconds=options.every)).awaitTermination()
+
+
+def _file_cycle(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest responses, publish daily files, and score the CSV history and today from them."""
+    locations = daily_files.Locations(
+        *(options.responses, options.store, options.archive, options.tide, options.history),
+        history_tide_name=options.tide_name,
+        live_tide_name=options.tide_name,
+    )
+    gauges, today = read_gauges(spark, options.gauges), options.today or local_today(options.zone)
+    report = daily_files.run_file_cycle(spark, locations, gauges, today, _scope(options))
+    _deliver(report.board, options.output)
 
 
 def _export_readings(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the readings store as daily CSV, and show the latest days' control totals."""
+    """Publish the readings store as an archive of daily CSV files."""
     _require_present(spark, options.store)
-    readings = ingest.reading_store(spark, options.store).read()
-    totals = maintenance.publish_daily_files(readings, options.destination)
-    totals.orderBy("local_date", ascending=False).show()
+    store = ingest.reading_store(spark, options.store)
+    export_archive(store.read(), options.destination, options.areas)
+    for day, total in store.totals().items():
+        logger.info("%s: %d readings published", day, total)
 
 
 def _export_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -169,7 +199,11 @@ def _parser() -> argparse.ArgumentParser:
     delta = command("rescore-changes", _rescore_changes, "deliveries", "gauges", "tide", "history")
     refresh = command("refresh-history", _refresh_history, "archive", "tide", "history", "gauges")
     board = command("live", _live, "tide", "gauges")
-    command("export-readings", _export_readings, "store", "destination")
+    watch = command("watch", _watch, "deliveries", "tide", "gauges", "home")
+    loop = command(
+        "file-cycle", _file_cycle, "responses", "store", "archive", "tide", "history", "gauges"
+    )
+    publish = command("export-readings", _export_readings, "store", "destination")
     command("export-history", _export_history, "history", "destination")
     command("repair-tide", _repair_tide, "source", "destination")
     query = command("query", _query, "data")
@@ -177,18 +211,23 @@ def _parser() -> argparse.ArgumentParser:
     rain_source = board.add_mutually_exclusive_group(required=True)
     for location in ("archive", "store"):
         rain_source.add_argument(f"--{location}", help=_LOCATIONS[location])
-    for feeding in (load, cycle):
+    for feeding in (load, cycle, loop):
         feeding.add_argument("--uf", default=DEFAULT_SCOPE.uf, help="state to keep")
         feeding.add_argument("--sensor", type=int, default=DEFAULT_SCOPE.sensor, help="sensor kind")
         feeding.add_argument("--zone", default=DEFAULT_SCOPE.zone, help="local time zone")
-    for dated in (delta, refresh, board, query):
+    for dated in (delta, refresh, board, loop, query):
         dated.add_argument("--today", type=date.fromisoformat, help="the day that is still open")
-    for scoring in (cycle, delta, refresh, board):
+    for scoring in (cycle, delta, refresh, board, watch, loop):
         scoring.add_argument("--tide-name", help="which file to use, if the location has several")
-    for showing in (board, query):
+    for showing in (board, loop, query):
         showing.add_argument("--output", help="new folder for Parquet; else some rows are shown")
     refresh.add_argument("--output", help="write the merged history here instead of in place")
-    board.add_argument("--diagram", choices=CAPTIONS, help="give chart points in this language")
+    chart = board.add_mutually_exclusive_group()
+    chart.add_argument("--diagram", choices=CAPTIONS, help="give chart points in this language")
+    chart.add_argument("--surface", choices=CAPTIONS, help="give the background in this language")
+    seconds = REFRESH_INTERVAL.total_seconds()
+    watch.add_argument("--every", type=float, default=seconds, help="seconds between refreshes")
+    publish.add_argument("--areas", type=int, default=ARCHIVE_AREAS, help="files per day")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--cutoff", type=date.fromisoformat, help="a model's first held-out day")
     query.add_argument("--home", help="where a stream resumes from or a model is stored")

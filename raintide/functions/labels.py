@@ -26,12 +26,18 @@ class Captions:
     risk: str
     rain: str
     tide: str
+    rain_axis: str
+    tide_axis: str
 
 
 # Diagram wording by language code. Class names are never translated.
 CAPTIONS = {
-    "pt": Captions("Diagrama de Risco", "dd/MM/yyyy", "Hora", "Risco", "VP", "AM"),
-    "en": Captions("Risk Diagram", "yyyy-MM-dd", "Time", "Risk", "RVI", "THI"),
+    "pt": Captions(
+        "Diagrama de Risco", "dd/MM/yyyy", "Hora", "Risco", "VP", "AM", "Chuva (mm)", "Maré (m)"
+    ),
+    "en": Captions(
+        "Risk Diagram", "yyyy-MM-dd", "Time", "Risk", "RVI", "THI", "Rainfall (mm)", "Tide (m)"
+    ),
 }
 
 

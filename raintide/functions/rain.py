@@ -1,37 +1,79 @@
 """Exact arithmetic on rain depths.
 
 A sum of doubles depends on the order of its terms, so it would change with the partitioning and
-could tip a score over a class limit. Rain is therefore added up as decimals with ten places and
-becomes a double only in results.
+could tip a score over a class limit. A depth is therefore held in two parts that are added up
+apart. ``fine`` is a decimal with ten places, for every value below 1e14 mm. ``vast`` is a double
+for what a broken gauge may send beyond that. They are only joined, as a double, in results.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, StructType
 
 from raintide.config import DEFAULT_RULE, ScoringRule
 
 # Totals stay four digits short of Spark's limit, so that weighting and subtracting them never
 # costs decimal places.
-DEPTH = DecimalType(24, 10)
-TOTAL = DecimalType(34, 10)
+_FINE_VALUE = DecimalType(24, 10)
+FINE_TOTAL = DecimalType(34, 10)
+
+DEPTH = StructType().add("vast", DoubleType()).add("fine", FINE_TOTAL)
+
+
+def depth(vast: Column, fine: Column) -> Column:
+    """A depth from its parts."""
+    return F.struct(vast.alias("vast"), fine.cast(FINE_TOTAL).alias("fine"))
+
+
+def _column(rain: Column | str) -> Column:
+    return F.col(rain) if isinstance(rain, str) else rain
 
 
 def exact(valor: Column) -> Column:
-    """A measured depth as a decimal. A value of 1e14 mm or more is no depth and gives null."""
-    return valor.try_cast(DEPTH)
+    """A measured value as a depth. Both parts of a missing one are null."""
+    fine = valor.try_cast(_FINE_VALUE)
+    vast = F.when(fine.isNull(), valor).otherwise(0.0)
+    return depth(vast, F.coalesce(fine, F.when(valor.isNotNull(), 0)))
+
+
+def by_part(function: Callable[[Column], Column], rain: Column | str) -> Column:
+    """The depth that results from applying an aggregate or window function to each part."""
+    return depth(function(_column(rain)["vast"]), function(_column(rain)["fine"]))
+
+
+def has_value(rain: Column | str) -> Column:
+    """Whether a depth is not missing."""
+    return _column(rain)["fine"].isNotNull()
+
+
+def as_mm(rain: Column | str) -> Column:
+    """A depth as a double."""
+    return _column(rain)["vast"] + _column(rain)["fine"].cast("double")
+
+
+def exact_sum(rain: Column | str) -> Column:
+    """The sum of depths; missing without values."""
+    return by_part(F.sum, rain)
+
+
+def total_mm(rain: Column | str) -> Column:
+    """The sum of depths as a double; null without values."""
+    return as_mm(exact_sum(rain))
 
 
-def exact_sum(depth: Column | str) -> Column:
-    """The sum of exact depths or totals; null without values."""
-    return F.sum(depth).cast(TOTAL)
+def exact_total(rain: Column | str, frame: WindowSpec) -> Column:
+    """The sum of depths over a window; 0 without values."""
+    return by_part(lambda part: F.coalesce(F.sum(part).over(frame), F.lit(0)), rain)
 
 
-def exact_total(summed: Column) -> Column:
-    """A finished sum, such as one over a window, as a total that is 0 without values."""
-    return F.coalesce(summed, F.lit(0)).cast(TOTAL)
+def combine(first: Column | str, weight: Column | int, second: Column | str) -> Column:
+    """The depth ``first * weight + second``; missing if either is."""
+    first, second = _column(first), _column(second)
+    return depth(*(first[part] * weight + second[part] for part in DEPTH.names))
 
 
 def rain_index(short_sum: Column, long_sum: Column, rule: ScoringRule = DEFAULT_RULE) -> Column:
-    """The rain index ``vp`` from the two exact trailing sums; null if either is."""
-    return (short_sum * rule.short_weight + long_sum).cast("double")
+    """The rain index ``vp`` from the two exact trailing sums; null if either is missing."""
+    return as_mm(combine(short_sum, rule.short_weight, long_sum))

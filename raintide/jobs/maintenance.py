@@ -9,13 +9,13 @@ from raintide import schemas, storage
 from raintide.analytics import estimates, quality, tides
 from raintide.analytics.readings import counted_readings, with_local_date
 from raintide.functions.nulls import known
-from raintide.functions.rain import exact, exact_sum
+from raintide.functions.rain import exact, exact_sum, total_mm
 from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
 from raintide.sources import archive, tide
 from raintide.sources.exports import read_daily_export
 from raintide.sources.tables import read_table
-from raintide.sources.text_files import read_text_files
+from raintide.sources.text_files import file_names, read_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -23,13 +23,13 @@ logger = logging.getLogger(__name__)
 def repair_tide_files(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Write the tide files without conflict markers to a new location; return the kept lines.
 
-    A file that is left without any line is not written.
+    A file that is left without any line is written empty.
     """
     if not storage.exists(spark, source):
         logger.error("there are no tide files at %s; nothing was repaired", source)
         return tides.without_markers(schemas.empty_table(spark, schemas.TEXT_FILES))
     lines = storage.materialize(tides.without_markers(read_text_files(spark, source)))
-    exports.write_text_files(lines, destination)
+    exports.write_text_files(lines, file_names(spark, source), destination)
     return lines
 
 
@@ -98,7 +98,7 @@ def publish_daily_files(readings: DataFrame, path: str) -> DataFrame:
             F.count_distinct("codestacao").alias("n_gauges"),
             F.count_distinct("name").alias("n_names"),
             F.sum("missing").alias("n_missing"),
-            exact_sum("mm").cast("double").alias("total_mm"),
+            total_mm("mm").alias("total_mm"),
         )
     )
 

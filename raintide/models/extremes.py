@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raintide.analytics.readings import daily_rain
 from raintide.functions import clock
 from raintide.functions.nulls import known
+from raintide.functions.rain import as_mm
 from raintide.operators.joins import salted_lookup
 from raintide.storage import materialize, scratch_tables
 
@@ -23,7 +24,7 @@ def weekly_maxima(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     return (
         daily_rain(readings)
         .groupBy("codestacao", clock.week_start(F.col("local_date")))
-        .agg(F.max("mm").cast("double").alias("mm"))
+        .agg(F.max(as_mm("mm")).alias("mm"))
         .join(gauges.where(known(*_CITY)), "codestacao")
         .groupBy(*_CITY, "mm")
         .agg(F.count("*").alias("n"))

@@ -2,20 +2,22 @@
 
 The variogram says how fast rain becomes different with distance and so sets the weights. Its
 height is estimated afresh at every point and hour from how much the gauges around disagree, since
-a storm is far more uneven than a drizzle.
+a storm is far more uneven than a drizzle. It never falls below a learned floor, because dry gauges
+do not prove that it is dry between them.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from raintide.analytics.network import NEIGHBOUR_KM, STAND_IN_KM, STEPS_PER_DEGREE, day_profiles
 from raintide.analytics.readings import gauge_sites, hourly_rain
 from raintide.functions import clock, geo
+from raintide.functions.rain import as_mm
 from raintide.operators import spatial
 from raintide.operators.workload import before_fan_out
 from raintide.storage import materialize
@@ -24,47 +26,68 @@ NEIGHBOURHOOD = 10
 
 _LAG_KM = 1.0
 _SMALLEST_NUGGET = 0.01
+_PLACE_DAYS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
 class Variogram:
-    """An exponential variogram scaled to level off at 1; ``nugget`` is its jump at distance 0."""
+    """An exponential variogram scaled to level off at 1; ``nugget`` is its jump at distance 0.
+
+    ``least_height``, in square millimetres, is the lowest that it is scaled to in any hour.
+    """
 
     nugget: float = 0.1
     range_km: float = 10.0
+    least_height: float = 0.01
 
 
 def site_profiles(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """Each site's hourly rain, averaged over its gauges, as one ``profile`` per day."""
     hours = hourly_rain(readings).join(gauge_sites(gauges), "codestacao")
-    means = hours.groupBy("hour_no", "site").agg(F.avg(F.col("mm").cast("double")).alias("mm"))
+    means = hours.groupBy("hour_no", "site").agg(F.avg(as_mm("mm")).alias("mm"))
     return day_profiles(means, "site")
 
 
 def _neighbourhoods(places: DataFrame, profiles: DataFrame, size: int) -> DataFrame:
-    sites = profiles.select("site").distinct().withColumn("name", F.col("site"))
-    return before_fan_out(spatial.nearest(places, sites, "name", size, STAND_IN_KM), "site")
+    """Per place and day, the profiles of the sites among the nearest to report in an hour."""
+    outwards = Window.partitionBy("local_date", "site").orderBy("distance_km", "near")
+    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = [F.col("profile")[hour] for hour in range(clock.HOURS_PER_DAY)]
+    best_rank = F.least(*(F.when(mm.isNotNull(), F.count(mm).over(so_far)) for mm in hours))
+    return (
+        before_fan_out(spatial.sites_within(places, profiles, STAND_IN_KM), "site")
+        .join(profiles.withColumnRenamed("site", "near"), "near")
+        .withColumn("best_rank", best_rank)
+        .where(F.col("best_rank") <= size)
+    )
 
 
 def empirical_variogram(profiles: DataFrame) -> DataFrame:
     """Semivariance per kilometre of distance, over hours in which either of two sites had rain.
 
-    It uses the estimator of Cressie and Hawkins (1980), which a spiking gauge cannot inflate.
+    It uses every pair of sites in reach, and the estimator of Cressie and Hawkins (1980), which a
+    spiking gauge cannot inflate. ``n_dry`` counts how often one of the two was dry, and
+    ``n_missed`` how often the other then had rain.
     """
     here, there = F.col("here"), F.col("there")
+    is_wet = here + there > 0
+    roughness = F.avg(F.when(is_wet, F.sqrt(F.abs(here - there))))
+    pairs = spatial.sites_within(profiles, profiles, STAND_IN_KM)
     return (
-        _neighbourhoods(profiles, profiles, 2 * NEIGHBOURHOOD)
-        .where(F.col("site") < F.col("near"))
+        before_fan_out(pairs.where(F.col("site") < F.col("near")), "site")
         .join(profiles.toDF("site", "local_date", "here"), "site")
         .join(profiles.toDF("near", "local_date", "there"), ["local_date", "near"])
-        .select((F.col("distance_m") / 1000).alias("km"), F.inline(F.arrays_zip(here, there)))
-        .where(here + there > 0)
+        .select(F.col("distance_km").alias("km"), F.inline(F.arrays_zip(here, there)))
+        .where((here + there).isNotNull())
         .groupBy(F.floor(F.col("km") / _LAG_KM).alias("lag"))
         .agg(
-            F.avg("km").alias("distance_km"),
-            F.count("*").alias("n_pairs"),
-            (F.avg(F.sqrt(F.abs(here - there))) ** 4 / (2 * 0.457)).alias("semivariance"),
+            F.avg(F.when(is_wet, F.col("km"))).alias("distance_km"),
+            F.count_if(is_wet).alias("n_pairs"),
+            (roughness**4 / (2 * 0.457)).alias("semivariance"),
+            (F.count_if(here == 0) + F.count_if(there == 0)).alias("n_dry"),
+            F.count_if(is_wet & (F.least(here, there) == 0)).alias("n_missed"),
         )
+        .where(F.col("n_pairs") > 0)
     )
 
 
@@ -85,59 +108,66 @@ def fit_variogram(lags: Sequence[Row]) -> Variogram:
         for nugget in np.geomspace(_SMALLEST_NUGGET, 1, 25)
         for range_km in np.geomspace(_LAG_KM, 4 * STAND_IN_KM, 40)
     )
-    return min(candidates, key=misfit)
+    missed = (sum(lag.n_missed for lag in lags) + 1) / (sum(lag.n_dry for lag in lags) + 1)
+    least_height = float(missed * np.average(observed, weights=weight))
+    return replace(min(candidates, key=misfit), least_height=least_height)
 
 
-def krige(places: DataFrame, profiles: DataFrame, variogram: Variogram) -> DataFrame:
+def krige(
+    places: DataFrame, profiles: DataFrame, variogram: Variogram, size: int = NEIGHBOURHOOD
+) -> DataFrame:
     """Estimate ``rain_mm`` and its standard error ``sd_mm`` at each place's ``site``, hourly.
 
-    An hour gets a row if any of the place's nearest sites reported in it; ``n_sites`` counts them.
-    Each place-day is one row of fixed size, and a batch of them is solved at once.
+    An hour gets a row if any site in reach reported in it. The ``size`` nearest of those are used,
+    and ``n_sites`` counts them. Each place-day is one bounded row, and many are solved at once.
     """
-    nugget, range_km = astuple(variogram)
-    size, hours = NEIGHBOURHOOD, clock.HOURS_PER_DAY
+    nugget, range_km, least_height = astuple(variogram)
+    hours, at_once = clock.HOURS_PER_DAY, _PLACE_DAYS_AT_ONCE
 
     def covariance(km: np.ndarray) -> np.ndarray:
         return (1 - nugget) * np.exp(-km / range_km)
 
+    def estimate(batch: pd.DataFrame) -> pd.DataFrame:
+        around = np.full((len(batch), batch["around"].map(len).max()), np.nan)
+        for row, values in zip(around, batch["around"]):
+            row[: len(values)] = values
+        around = around.reshape(len(batch), -1, 2 + hours)
+        silent = np.isnan(around[..., 2:])
+        day, hour = np.nonzero(~silent.all(axis=1))
+        nearest = day[:, None], np.argsort(silent[day, :, hour], axis=1, kind="stable")[:, :size]
+        seen = ~silent[*nearest, hour[:, None]]
+        rain = np.nan_to_num(around[*nearest, 2 + hour[:, None]])
+        offsets = np.nan_to_num(around[*nearest, 0] + 1j * around[*nearest, 1])
+
+        # Where too few sites reported, the rest are left uncorrelated, so they have no weight.
+        matrices = covariance(np.abs(offsets[:, :, None] - offsets[:, None, :]))
+        matrices *= seen[:, :, None] & seen[:, None, :]
+        matrices[:, *np.diag_indices(seen.shape[1])] = 1
+        sides = np.stack([seen, rain, covariance(np.abs(offsets)) * seen], axis=2)
+        forms = sides.transpose(0, 2, 1) @ np.linalg.solve(matrices, sides)
+
+        mean = forms[:, 0, 1] / forms[:, 0, 0]
+        left_to_mean = 1 - forms[:, 0, 2]
+        variance = 1 - forms[:, 2, 2] + left_to_mean**2 / forms[:, 0, 0]
+        others = seen.sum(axis=1) - 1
+        scatter = (forms[:, 1, 1] - mean * forms[:, 0, 1]) / np.maximum(others, 1)
+        height = np.maximum(np.where(others > 0, scatter, mean**2), least_height)
+        return batch.drop(columns="around").iloc[day].assign(
+            hour=hour,
+            n_sites=others + 1,
+            rain_mm=np.maximum(forms[:, 1, 2] + left_to_mean * mean, 0),
+            sd_mm=np.sqrt(np.maximum(variance * height, 0)),
+        )
+
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            around = np.full((len(batch), size * (2 + hours)), np.nan)
-            for row, values in zip(around, batch.pop("around")):
-                row[: len(values)] = values
-            around = around.reshape(len(batch), size, 2 + hours)
-            offsets = np.nan_to_num(around[..., 0] + 1j * around[..., 1])
-            between = covariance(np.abs(offsets[:, :, None] - offsets[:, None, :]))
-
-            day, hour = np.nonzero(~np.isnan(around[..., 2:]).all(axis=1))
-            seen = ~np.isnan(around[day, :, 2 + hour])
-            rain = np.nan_to_num(around[day, :, 2 + hour])
-            result = batch.iloc[day].assign(hour=hour, n_sites=seen.sum(axis=1))
-            result = result.assign(rain_mm=0.0, sd_mm=0.0)
-
-            # Dry hours need no solving. A silent site is left uncorrelated, so it has no weight.
-            wet = rain.any(axis=1)
-            day, seen, rain = day[wet], seen[wet], rain[wet]
-            matrices = between[day] * seen[:, :, None] * seen[:, None, :]
-            matrices[:, range(size), range(size)] = 1
-            sides = np.stack([seen, rain, covariance(np.abs(offsets))[day] * seen], axis=2)
-            forms = sides.transpose(0, 2, 1) @ np.linalg.solve(matrices, sides)
-
-            mean = forms[:, 0, 1] / forms[:, 0, 0]
-            left_to_mean = 1 - forms[:, 0, 2]
-            variance = 1 - forms[:, 2, 2] + left_to_mean**2 / forms[:, 0, 0]
-            others = seen.sum(axis=1) - 1
-            scatter = (forms[:, 1, 1] - mean * forms[:, 0, 1]) / np.maximum(others, 1)
-            height = np.where(others > 0, scatter, mean**2)
-            result.loc[wet, "rain_mm"] = np.maximum(forms[:, 1, 2] + left_to_mean * mean, 0)
-            result.loc[wet, "sd_mm"] = np.sqrt(np.maximum(variance * height, 0))
-            yield result
+            for start in range(0, len(batch), at_once):
+                yield estimate(batch.iloc[start : start + at_once])
 
     offset = F.array(*geo.offset_km(F.col("site"), F.col("near")))
-    ranked = F.struct("rank_no", F.concat(offset, "profile").alias("values"))
+    ranked = F.struct("distance_km", "near", F.concat(offset, "profile").alias("values"))
     place_days = (
         _neighbourhoods(places, profiles, size)
-        .join(profiles.withColumnRenamed("site", "near"), "near")
         .groupBy("local_date", "site")
         .agg(F.flatten(F.sort_array(F.collect_list(ranked))["values"]).alias("around"))
         .select("site.*", F.unix_date("local_date").alias("day_no"), "around")
@@ -155,14 +185,18 @@ def krige(places: DataFrame, profiles: DataFrame, variogram: Variogram) -> DataF
 
 
 def kriged_map(
-    readings: DataFrame, gauges: DataFrame, steps_per_degree: int = STEPS_PER_DEGREE
+    readings: DataFrame,
+    gauges: DataFrame,
+    steps_per_degree: int = STEPS_PER_DEGREE,
+    neighbourhood: int = NEIGHBOURHOOD,
 ) -> DataFrame:
     """Learn the variogram and map every hour on a lattice over the land that the gauges cover."""
     profiles = materialize(site_profiles(readings, gauges))
     variogram = fit_variogram(empirical_variogram(profiles).collect())
     sites = profiles.select("site").distinct()
     lattice = spatial.lattice_within(sites, steps_per_degree, NEIGHBOUR_KM)
-    return krige(lattice.select(F.col("near").alias("site")), profiles, variogram).select(
+    points = lattice.select(F.col("near").alias("site"))
+    return krige(points, profiles, variogram, neighbourhood).select(
         "hour_start",
         F.round(F.col("site.latitude") * steps_per_degree).cast("int").alias("lat_step"),
         F.round(F.col("site.longitude") * steps_per_degree).cast("int").alias("lon_step"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raintide.functions.clock import HOURS_PER_DAY
-from raintide.functions.rain import exact, exact_sum
+from raintide.functions.rain import as_mm, exact, exact_sum, total_mm
 from raintide.storage import materialize
 
 REGIMES = 4
@@ -26,9 +26,9 @@ def daily_cycles(readings: DataFrame) -> DataFrame:
         readings.where(F.col("valor") > 0)
         .groupBy("codestacao", F.hour("datahora").alias("hour"))
         .agg(exact_sum(exact(F.col("valor"))).alias("total"))
-        .withColumn("mm", F.col("total").cast("double"))
+        .withColumn("mm", as_mm("total"))
         .groupBy("codestacao")
-        .agg(exact_sum("total").cast("double").alias("total_mm"), F.array(*by_hour).alias("hours"))
+        .agg(total_mm("total").alias("total_mm"), F.array(*by_hour).alias("hours"))
         .select("codestacao", "total_mm", F.transform("hours", share).alias("shares"))
     )
 

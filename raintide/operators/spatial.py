@@ -9,6 +9,7 @@ first, so a crowd of gauges on one spot costs no more than one gauge.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,15 +73,20 @@ def _apart_km() -> Column:
     return geo.distance_km(F.col("site"), F.col("near"))
 
 
-def sites_within(origins: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
-    """``(site, near, distance_km)`` for each origin site and target site within the radius."""
+def sites_within(
+    origins: DataFrame, targets: DataFrame, radius_km: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """``(site, near, distance_km)`` for each origin site and target site within the radius.
+
+    ``by`` names columns, such as a time step, in which the two must also agree.
+    """
     radius = F.lit(float(radius_km))
     grid = _Grid(radius)
-    probes = grid.probe(before_fan_out(origins.select("site").distinct(), "site"), radius)
-    placed = grid.place(targets.select("site").distinct()).withColumnRenamed("site", "near")
+    probes = grid.probe(before_fan_out(origins.select("site", *by).distinct(), "site"), radius)
+    placed = grid.place(targets.select("site", *by).distinct()).withColumnRenamed("site", "near")
     return (
-        probes.join(placed, "cell")
-        .select("site", "near", _apart_km().alias("distance_km"))
+        probes.join(placed, ["cell", *by])
+        .select("site", "near", _apart_km().alias("distance_km"), *by)
         .where(F.col("distance_km") <= radius)
     )
 

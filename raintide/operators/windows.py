@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from raintide.functions.rain import TOTAL, exact_total
+from raintide.functions.rain import FINE_TOTAL, depth, has_value
+from raintide.operators.workload import before_fan_out
 
 _BLOCK = "_block"
 _LONGEST_SEQUENCE = 10_000
@@ -48,7 +49,7 @@ def adjacent(value: str, position: str, window: WindowSpec, step: int) -> Column
 
 
 def trailing_total(value: Column, window: WindowSpec, span: int) -> Column:
-    """The sum of an exact ``value`` over positions in (p - span, p]; 0 without values.
+    """The sum of a whole or decimal ``value`` over positions in (p - span, p]; 0 without values.
 
     Spark adds up a sliding frame afresh for every row, which is quadratic for a gauge that
     reports every second. The difference of two running totals is linear, and as exact.
@@ -56,32 +57,48 @@ def trailing_total(value: Column, window: WindowSpec, span: int) -> Column:
 
     def total_up_to(offset: int) -> Column:
         frame = window.rangeBetween(Window.unboundedPreceding, offset)
-        return exact_total(F.sum(value).over(frame))
+        return F.coalesce(F.sum(value).over(frame), F.lit(0)).cast(FINE_TOTAL)
 
-    return (total_up_to(0) - total_up_to(-span)).cast(TOTAL)
+    return (total_up_to(0) - total_up_to(-span)).cast(FINE_TOTAL)
 
 
-def trailing_sum(value: str, position: str, window: WindowSpec, span: int) -> Column:
-    """As ``trailing_total``, but null if the span holds no value."""
+def trailing_sum(rain: str, position: str, window: WindowSpec, span: int) -> Column:
+    """The depth of ``rain`` over positions in (p - span, p]; missing if the span holds no value.
+
+    In a running total of doubles, one vast value would swallow all lesser ones after it. They are
+    rare, so the window's are listed, and each row adds up those in its own span.
+    """
+    place, vast = F.col(position), F.col(rain)["vast"]
     so_far = window.rangeBetween(Window.unboundedPreceding, 0)
-    last_value_at = F.max(F.when(F.col(value).isNotNull(), F.col(position))).over(so_far)
-    has_value = last_value_at > F.col(position) - span
-    return F.when(has_value, trailing_total(F.col(value), window, span))
+    is_known = F.max(F.when(has_value(rain), place)).over(so_far) > place - span
+
+    def add_in_span(total: Column, entry: Column) -> Column:
+        in_span = entry["at"].between(place - span + 1, place)
+        return total + F.when(in_span, entry["mm"]).otherwise(0)
 
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = F.collect_list(F.when(vast != 0, F.struct(place.alias("at"), vast.alias("mm"))))
+    vast_total = F.aggregate(listed.over(whole), F.lit(0.0), add_in_span)
+    return depth(vast_total, F.when(is_known, trailing_total(F.col(rain)["fine"], window, span)))
 
-def fill_gaps(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+
+def fill_gaps(
+    rows: DataFrame, keys: Sequence[str], position: str, spread: bool = False
+) -> DataFrame:
     """Add a row of nulls for each missing position between a key's first and last.
 
-    Meant for rows already reduced to one per hour or day, so the calendar bounds a key's rows.
+    Meant for rows already reduced to one per hour or day. Where a gap can be very long, ``spread``
+    deals its stretches out over the tasks before they are filled, at the cost of a shuffle.
     """
     place = F.col(position)
     following = F.lead(position).over(Window.partitionBy(*keys).orderBy(position))
     stretches = F.sequence(place, F.col("_last"), F.lit(_LONGEST_SEQUENCE))
     stretch_end = F.least(F.col("_stretch") + (_LONGEST_SEQUENCE - 1), F.col("_last"))
     values = [name for name in rows.columns if name not in (*keys, position)]
+    ended = rows.withColumn("_last", F.coalesce(following - 1, place))
+    stretched = ended.withColumn("_stretch", F.explode(stretches))
     return (
-        rows.withColumn("_last", F.coalesce(following - 1, place))
-        .withColumn("_stretch", F.explode(stretches))
+        (before_fan_out(stretched, *keys, "_stretch") if spread else stretched)
         .withColumn("_filled", F.explode(F.sequence(F.col("_stretch"), stretch_end)))
         .select(
             *keys,

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 TODAY = date(2024, 6, 16)
+LAST_LANDING_DAY = date(2024, 6, 18)
 LAST_REFRESH = datetime(2024, 6, 13)
 
 # Models learn from the time before these dates and are judged on the time from them on.

@@ -1,8 +1,12 @@
 """Queries that summarise and chart the stored history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from raintide.analytics import diagram, estimates, floods, rescoring, risk_reports
+from raintide.analytics import diagram, estimates, floods, planning, rescoring, risk_reports
+from raintide.analytics.readings import current_readings
+from raintide.plans import defaults
 from raintide.sources.tables import Tables
 
 
@@ -67,3 +71,22 @@ def flood_report_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reported flood, the last risk known beforehand and how much warning there was."""
     tables = Tables(spark, data_dir)
     return floods.lead_times(tables["flood_reports"], tables["risk_history"])
+
+
+def rain_index_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well other spans and weights of the rain index would have singled out reported floods."""
+    tables = Tables(spark, data_dir)
+    readings = current_readings(tables["rain_readings"])
+    return planning.backtest_formulas(
+        readings, tables["gauges"], tables["tide_hours"], tables["flood_reports"]
+    )
+
+
+def tide_risk_calendar(
+    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+) -> DataFrame:
+    """Per station and coming hour, the rain that raises an alert and the odds of each class."""
+    tables = Tables(spark, data_dir)
+    return planning.tide_calendar(
+        tables["risk_history"], tables["gauges"], tables["tide_hours"], today
+    )

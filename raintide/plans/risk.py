@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raintide.analytics import diagram, rescoring, scoring
 from raintide.analytics.readings import current_readings, current_values
-from raintide.jobs.live import live_board
+from raintide.jobs.live import live_board, live_surface
 from raintide.plans import defaults
 from raintide.sources.tables import Tables
 
@@ -32,6 +32,17 @@ def live_diagram_points(
     return diagram.points(live_risk_board(spark, data_dir, today))
 
 
+def live_diagram_surface(
+    spark: SparkSession, data_dir: str, today: date = defaults.TODAY, language: str = "pt"
+) -> DataFrame:
+    """The captioned background behind today's points, on the same axes."""
+    tables = Tables(spark, data_dir)
+    archive, tide, gauges = tables.path("rain_files"), tables.path("tide_files"), tables["gauges"]
+    return live_surface(
+        spark, archive, tide, gauges, today, language, tide_name=defaults.DRAFT_TIDE
+    )
+
+
 def rain_trailing_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its station's rain of the last ten minutes and the last two hours."""
     return scoring.sums_at_readings(current_readings(Tables(spark, data_dir)["rain_readings"]))

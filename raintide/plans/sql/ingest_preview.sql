@@ -9,7 +9,7 @@ SELECT CAST(landed_at - INTERVAL 3 HOUR AS DATE) AS landed_date,
     WHEN s.age > 1 THEN 'too_old'
     ELSE 'accepted'
   END AS fate,
-  count(*) AS n_items
+  count(DISTINCT seq) AS n_responses, count(i.item_no) AS n_items
 FROM feed_payloads
 JOIN triaged USING (seq)
 LEFT JOIN feed_items i USING (seq)

@@ -1,2 +1,5 @@
 -- uses: initial_store
-SELECT * EXCLUDE (local_date) FROM initial_store ORDER BY nome NULLS FIRST, datahora, codestacao
+SELECT row_number() OVER (ORDER BY nome NULLS FIRST, datahora, codestacao) AS position,
+  * EXCLUDE (local_date)
+FROM initial_store
+ORDER BY 1

@@ -1,2 +1,2 @@
 -- uses: triaged
-SELECT seq, codestacao, n_items FROM triaged WHERE outcome = 'readings'
+SELECT seq, codestacao, outcome, n_items FROM triaged WHERE outcome IN ('readings', 'notice')

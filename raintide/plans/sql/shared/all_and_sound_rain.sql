@@ -1,4 +1,4 @@
 -- uses: scored_readings, flagged_readings
 SELECT * FROM scored_readings
 UNION ALL
-SELECT 'sound', nome, datahora, valor FROM flagged_readings WHERE flag IS NULL
+SELECT 'sound', nome, datahora, if(flag IN ('spike', 'stuck'), NULL, valor) FROM flagged_readings

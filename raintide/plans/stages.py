@@ -3,7 +3,7 @@
 They follow the data: responses, the store, the archive, the tide, scoring, merging and the diagram.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +17,21 @@ from raintide.functions.rain import rain_index
 from raintide.jobs import ingest
 from raintide.operators import keyed
 from raintide.operators.days import around, on_days
+from raintide.operators.joins import salted_lookup
+from raintide.operators.ranks import with_position
 from raintide.plans import defaults
 from raintide.plans.risk import flood_risk_hourly
-from raintide.sinks.exports import newest_first
+from raintide.sinks.exports import export_history, newest_first
 from raintide.sources import archive, feed, tide
 from raintide.sources.exports import read_history
 from raintide.sources.tables import Tables
-from raintide.storage import new_folder
+from raintide.storage import materialize, new_folder
 
 
 def responses_with_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses left once failed, unparseable, empty and no-result ones are dropped."""
     outcomes = feed_audit.triage(Tables(spark, data_dir)["feed_payloads"])
-    return outcomes.where(F.col("outcome") == "readings").drop("outcome")
+    return outcomes.where(F.col("outcome").isin("readings", "notice"))
 
 
 def response_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,8 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current readings sorted by station and time."""
-    return latest_readings(spark, data_dir).orderBy("nome", "datahora", "codestacao")
+    """The current readings sorted by station and time, with their positions."""
+    return with_position(latest_readings(spark, data_dir), "nome", "datahora", "codestacao")
 
 
 def readings_of_open_days(
@@ -77,16 +79,24 @@ def readings_of_open_days(
     return latest_readings(spark, data_dir).where(is_open)
 
 
-def readings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many current readings each day has."""
+def row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current readings each day has, and how many rows the history has."""
     readings = with_local_date(latest_readings(spark, data_dir))
-    return readings.groupBy("local_date").agg(F.count("*").alias("n_rows"))
+    rows = F.count("*").alias("n_rows")
+    per_day = readings.groupBy(F.lit("readings").alias("counted"), "local_date").agg(rows)
+    history = _history(spark, data_dir).agg(F.lit("history").alias("counted"), rows)
+    return keyed.union_batches([per_day, history])
 
 
-def imported_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings store after the delivery log has been upserted into it."""
+def imported_store(
+    spark: SparkSession, data_dir: str, last_run: datetime = defaults.LAST_REFRESH
+) -> DataFrame:
+    """The store of the deliveries before the last run, after the later ones are merged into it."""
+    deliveries = Tables(spark, data_dir)["rain_readings"]
     store = ingest.reading_store(spark, new_folder(spark, "readings"))
-    ingest.import_deliveries(Tables(spark, data_dir)["rain_readings"], store)
+    is_earlier = F.col("stored_at") < clock.wall_time(last_run)
+    for batch in (deliveries.where(is_earlier), deliveries.where(~is_earlier)):
+        store.upsert(with_local_date(current_readings(batch)), order=["seq"])
     return store.read().drop("seq")
 
 
@@ -125,10 +135,14 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_of_accepted_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived readings that remain when faulty files are left out whole."""
+    """The archived readings of sound files, and one row for each file that is left out whole."""
     tables = Tables(spark, data_dir)
-    audit = archive.audit_files(archive.parse_lines(tables["rain_files"]), tables["gauges"])
-    return archive.from_accepted_files(archive.archived_readings(tables["rain_files"]), audit)
+    lines = archive.parse_lines(archive.daily_files(tables["rain_files"]))
+    lines = materialize(lines.drop("line_text"))
+    audit = archive.audit_files(lines, tables["gauges"])
+    readings = archive.from_accepted_files(archive.usable_readings(archive.judge(lines)), audit)
+    rejected = archive.rejected_files(audit).drop("n_lines")
+    return keyed.union_batches([readings.withColumn("verdict", F.lit("ok")), rejected])
 
 
 def rightly_filed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +179,14 @@ def timed_tide_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     return tide.load_tolerant(Tables(spark, data_dir)["tide_files"])
 
 
+def canonical_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rain and tide files under the library's column names, whatever their headers say."""
+    tables = Tables(spark, data_dir)
+    rain = archive.archived_readings(tables["rain_files"]).withColumnRenamed("nome", "nomeestacao")
+    both = keyed.union_batches([rain, tide.load_tolerant(tables["tide_files"])])
+    return both.select("file_name", "line_no", "datahora", "nomeestacao", "valor", "am")
+
+
 def station_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current readings cut down to what scoring uses, under the history's column name."""
     station = F.col("nome").alias("nomeestacao")
@@ -174,7 +196,8 @@ def station_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_station_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements whose station name is exactly on the scoring list."""
     names = scoring.scored_names(Tables(spark, data_dir)["gauges"]).toDF("nomeestacao")
-    return station_measurements(spark, data_dir).join(names, "nomeestacao", "left_semi")
+    measurements = station_measurements(spark, data_dir)
+    return salted_lookup(measurements, names, ["nomeestacao"], F.col("datahora"), "left_semi")
 
 
 def reading_hour_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,75 +266,81 @@ def rain_index_with_tide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_label(joined, "tide_no", "vp", "am")
 
 
-def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that a refresh starts from; empty if there is none."""
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, Tables(spark, data_dir).path("risk_history"))
 
 
+def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as a refresh reads it back from the published CSV; empty if there is none."""
+    published = new_folder(spark, "history-csv")
+    export_history(_history(spark, data_dir), published)
+    return read_history(spark, published)
+
+
 def history_hour_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time at which each stored hour begins. A damaged key fails the query."""
     start = parsing.require_time(F.concat_ws(" ", "data", "hora_ref"))
-    return stored_history(spark, data_dir).select(*schemas.HISTORY_KEY, start.alias("hour_start"))
+    return _history(spark, data_dir).select(*schemas.HISTORY_KEY, start.alias("hour_start"))
 
 
 def history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounded score that each stored rain index and tide give."""
     score = risk.history_score(F.col("vp"), F.col("am")).alias("score")
-    return stored_history(spark, data_dir).select(*schemas.HISTORY_KEY, score)
+    return _history(spark, data_dir).select(*schemas.HISTORY_KEY, score)
 
 
 def live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded score that the live view gives each stored rain index and tide."""
     score = risk.live_score(F.col("vp"), F.col("am")).alias("score")
-    return stored_history(spark, data_dir).select(*schemas.HISTORY_KEY, score)
+    return _history(spark, data_dir).select(*schemas.HISTORY_KEY, score)
 
 
 def score_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each stored score."""
     label = risk.risk_class(F.col("nivel_risco_valor")).alias("score_class")
-    return stored_history(spark, data_dir).select(*schemas.HISTORY_KEY, label)
+    return _history(spark, data_dir).select(*schemas.HISTORY_KEY, label)
 
 
 def stored_and_rescored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history and a full rescore together, before either wins."""
-    return keyed.stack(stored_history(spark, data_dir), flood_risk_hourly(spark, data_dir))
+    return keyed.stack(_history(spark, data_dir), flood_risk_hourly(spark, data_dir))
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as it would be after a full rescore, without writing it."""
     rescored = flood_risk_hourly(spark, data_dir)
-    return keyed.merge(stored_history(spark, data_dir), rescored, schemas.HISTORY_KEY)
+    return keyed.merge(_history(spark, data_dir), rescored, schemas.HISTORY_KEY)
 
 
 def history_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history in the order of its export."""
-    return newest_first(stored_history(spark, data_dir))
+    """The stored history in the order of its export, with each row's position."""
+    return with_position(_history(spark, data_dir), *newest_first())
 
 
 def diagram_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The axis limits of every station-day's diagram."""
-    return diagram.axis_extents(stored_history(spark, data_dir))
+    return diagram.axis_extents(_history(spark, data_dir))
 
 
 def diagram_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every diagram, numbered in the order the line joins them."""
-    path = diagram.trajectory(stored_history(spark, data_dir))
+    path = diagram.trajectory(_history(spark, data_dir))
     return path.select(*diagram.DIAGRAM_KEY, "step", "vp", "am")
 
 
 def diagram_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marker colour of every stored hour."""
     colour = labels.class_colour(F.col("classificacao_risco")).alias("colour")
-    return stored_history(spark, data_dir).select(*schemas.HISTORY_KEY, colour)
+    return _history(spark, data_dir).select(*schemas.HISTORY_KEY, colour)
 
 
 def diagram_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heading of every diagram in each language."""
-    points = diagram.points(stored_history(spark, data_dir))
+    points = diagram.points(_history(spark, data_dir))
     return points.where(F.col("step") == 1).select(*diagram.DIAGRAM_KEY, "lang", "title")
 
 
 def diagram_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hover text of every point in each language."""
-    points = diagram.points(stored_history(spark, data_dir))
+    points = diagram.points(_history(spark, data_dir))
     return points.select(*schemas.HISTORY_KEY, "lang", "label")

@@ -1,18 +1,19 @@
-"""Parquet tables partitioned by day, where a write touches only the days it has rows for."""
+"""Parquet tables partitioned by day, where a write touches only the partitions that it changes."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from raintide import schemas, storage
-from raintide.operators.days import distinct_days
 from raintide.operators.keyed import keep_last, merge
 from raintide.sinks.staging import Staging
 
+HOUR = "hour_of_day"
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -20,6 +21,9 @@ class DayTable:
 
     ``key`` identifies a row and is also the order of rows in each file. A key never spans two
     days. ``within_day`` names further partition columns.
+
+    A table that is updated all day names as ``hourly_by`` the key column that holds its time of
+    day. Each hour then has a partition of its own, and one late row costs an hour, not a day.
     """
 
     spark: SparkSession
@@ -28,6 +32,7 @@ class DayTable:
     day: str
     key: Sequence[str]
     within_day: Sequence[str] = ()
+    hourly_by: str | None = None
 
     def days(self) -> list[date]:
         """The days that have a partition."""
@@ -39,11 +44,14 @@ class DayTable:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. A missing day or table has no rows."""
         present = self._stored(days)
-        if not present:
-            return schemas.empty_table(self.spark, self.schema)
-        folders = [self.path] if days is None else [self._folder(day) for day in present]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._read([self.path] if days is None and present else map(self._folder, present))
+
+    def has_hours(self) -> bool | None:
+        """Whether the stored days are partitioned by hour; None as long as there are none."""
+        for day in self.days()[:1]:
+            names = storage.list_names(self.spark, self._folder(day))
+            return any(name.startswith(HOUR) for name in names)
+        return None
 
     def totals(self, days: Iterable[date] | None = None) -> dict[date, int]:
         """The number of rows of each of the given days, or of all."""
@@ -63,7 +71,8 @@ class DayTable:
     ) -> None:
         """Merge in rows with unique keys: the last by ``order`` wins whole, on a tie the new one.
 
-        A caller that already knows the days of ``rows`` saves a pass by naming them.
+        A partition in which no row changes is left alone. A caller that already knows the days
+        of ``rows`` may save a pass by naming them.
         """
         self.recover()
         if days is not None and not days:
@@ -73,8 +82,11 @@ class DayTable:
             self.overwrite(new)
             return
         with storage.cached(new):
-            stored = self.read(distinct_days(new, self.day) if days is None else days)
-            self._rewrite(merge(stored, new, self.key, order))
+            is_named = days is not None and not self.hourly_by
+            touched = map(self._folder, days) if is_named else self._partitions_of(new)
+            with storage.cached(self._changes(new, self._read_present(touched), order)) as changes:
+                if changed := self._partitions_of(changes):
+                    self._rewrite(merge(self._read_present(changed), changes, self.key))
 
     def replace(self, scope: DataFrame, rows: DataFrame, days: Sequence[date]) -> None:
         """Within ``days``, swap the stored rows that match a row of ``scope`` for ``rows``.
@@ -83,18 +95,26 @@ class DayTable:
         """
         self.recover()
         new = rows.select(*self.schema.names)
-        stored_days = self._stored(days)
-        if not stored_days:
+        if not self._stored(days):
             self.overwrite(new)
             return
-        others = self.read(days).join(scope, scope.columns, "left_anti")
-        with storage.cached(others.unionByName(new)) as content:
-            emptied = set(stored_days).difference(distinct_days(content, self.day))
-            self._rewrite(content)
-        # An overwrite by partition skips the days that it has no rows for.
+        outdated = self.read(days).join(scope, scope.columns, "left_semi").select(*new.columns)
+        both = outdated.withColumn("_step", F.lit(-1)).union(new.withColumn("_step", F.lit(1)))
+        steps = both.groupBy(*new.columns).agg(F.sum("_step").alias("_step"))
+        with storage.scratch_tables(self.spark) as save:
+            changes = save(steps.where(F.col("_step") != 0))
+            changed = self._partitions_of(changes)
+            if not changed:
+                return
+            kept = self._read_present(changed).join(changes, list(self.key), "left_anti")
+            added = changes.where(F.col("_step") > 0).drop("_step")
+            with storage.cached(kept.unionByName(added)) as content:
+                emptied = set(changed).difference(self._partitions_of(content))
+                self._rewrite(content)
+        # An overwrite by partition skips the partitions that it has no rows for.
         nothing = schemas.empty_table(self.spark, self.schema).drop(self.day)
-        for day in sorted(emptied):
-            nothing.write.mode("overwrite").parquet(self._folder(day))
+        for folder in sorted(emptied):
+            nothing.write.mode("overwrite").parquet(folder)
 
     def compact(self, days: Sequence[date], key: Sequence[str], order: Sequence[str]) -> None:
         """Rewrite days that were appended to in few files, keeping each key's last row."""
@@ -108,6 +128,34 @@ class DayTable:
     def _folder(self, day: str) -> str:
         return f"{self.path}/{self.day}={day}"
 
+    def _hour(self) -> Column:
+        return F.regexp_extract(F.col(self.hourly_by).cast("string"), r"(\d+):", 1).cast("int")
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders that ``rows`` belong in. The calendar bounds their number."""
+        name = F.col(self.day).cast("string")
+        if self.hourly_by:
+            name = F.concat(name, F.lit(f"/{HOUR}="), self._hour())
+        return sorted(self._folder(found) for (found,) in rows.select(name).distinct().collect())
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
+            return schemas.empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _read_present(self, folders: Iterable[str]) -> DataFrame:
+        return self._read(folder for folder in folders if storage.exists(self.spark, folder))
+
+    def _changes(self, new: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The new rows that differ from the stored row of their key and are not behind it."""
+        old = stored.select(*self.key, F.struct("*").alias("_old"))
+        paired = new.join(old, list(self.key), "left")
+        paired = paired.where(~F.struct(*new.columns).eqNullSafe(F.col("_old")))
+        if order:
+            paired = paired.where(F.struct(*order) >= F.struct(*(f"_old.{n}" for n in order)))
+        return paired.select(*new.columns)
+
     def _staging(self) -> Staging:
         return Staging(self.spark, f"{self.path}/_staging", self.schema, self._publish)
 
@@ -121,10 +169,16 @@ class DayTable:
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small days into few files and splits a large day over many tasks.
-        return rows.select(*self.schema.names).hint("rebalance", self.day)
+        chosen = rows.select(*self.schema.names)
+        if self.hourly_by:
+            hourly = chosen.withColumn(HOUR, self._hour())
+            return hourly.hint("rebalance", self.day, HOUR).drop(HOUR)
+        return chosen.hint("rebalance", self.day)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = [self.day, *self.within_day]
+        if self.hourly_by:
+            rows, partitions = rows.withColumn(HOUR, self._hour()), [*partitions, HOUR]
         order = dict.fromkeys([*partitions, *self.key])
         return rows.sortWithinPartitions(*order).write.partitionBy(*partitions)
 

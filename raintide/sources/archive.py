@@ -1,5 +1,6 @@
 """The archive of daily rain files, named ``chuva_<area>_<yyyy-MM-dd>.csv``."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,16 @@ from raintide.functions import parsing
 from raintide.functions.nulls import known
 from raintide.operators.joins import lookup
 from raintide.operators.workload import with_columns_once
-from raintide.sources.text_files import CHUNK_KEY, split_chunks, split_lines, without_faulty_files
+from raintide.sources.text_files import (
+    CHUNK_KEY,
+    Save,
+    split_chunks,
+    split_lines,
+    without_faulty_files,
+)
+from raintide.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 # Without these columns a file cannot be scored.
 REQUIRED_COLUMNS = ("nome", "datahora", "valor")
@@ -42,6 +52,12 @@ def daily_files(files: DataFrame) -> DataFrame:
     return files.where(_is_daily_file())
 
 
+def warn_if_no_daily_files(files: DataFrame, location: str) -> None:
+    """Say so if nothing at a location is named as a daily file, which would score nothing."""
+    if daily_files(files).isEmpty():
+        logger.warning("%s holds no file named chuva_<area>_<yyyy-MM-dd>.csv", location)
+
+
 def closed_files(files: DataFrame, today: date) -> DataFrame:
     """The daily files that are no longer growing: all but today's, so future dates pass."""
     return daily_files(files).where(file_date() != today)
@@ -61,7 +77,7 @@ def _is_empty(line: Column) -> Column:
     return line == ""
 
 
-def parse_lines(files: DataFrame, separator: str = ",") -> DataFrame:
+def parse_lines(files: DataFrame, separator: str = ",", save: Save = materialize) -> DataFrame:
     """Every line with its fields typed as in ``schemas.READING``, bound by header name.
 
     Unreadable fields are null. ``is_row`` marks data lines, ``overlong`` those with more fields
@@ -74,7 +90,7 @@ def parse_lines(files: DataFrame, separator: str = ",") -> DataFrame:
         for title, name in schemas.DAILY_FILE_HEADER.items()
     ]
     chunks = with_columns_once(
-        split_chunks(files, _is_empty).withColumn(
+        split_chunks(files, _is_empty, save).withColumn(
             "titles", parsing.split_fields(F.col("header"), separator)
         ),
         file_date=file_date(),
@@ -110,20 +126,26 @@ def parse_lines(files: DataFrame, separator: str = ",") -> DataFrame:
     )
 
 
-def lines_to_score(files: DataFrame) -> DataFrame:
+def lines_to_score(files: DataFrame, save: Save = materialize) -> DataFrame:
     """Only what auditing and scoring need of each line, so that both can share one parse."""
     flags = ["is_row", "has_columns", "overlong", "bad_cell"]
-    return parse_lines(files).select("file_name", "file_date", *flags, *REQUIRED_COLUMNS)
+    lines = parse_lines(files, save=save)
+    return lines.select("file_name", "file_date", *flags, *REQUIRED_COLUMNS)
 
 
 def judged_lines(files: DataFrame) -> DataFrame:
     """The data lines of the daily files; ``refusal`` says why one is no reading, else is null."""
+    return judge(parse_lines(daily_files(files)))
+
+
+def judge(lines: DataFrame) -> DataFrame:
+    """As ``judged_lines``, for lines that are already parsed."""
     refusal = (
         F.when(F.col("overlong"), "overlong")
         .when(F.col("codestacao").isNull(), "no_gauge")
         .when(F.col("datahora").isNull(), "no_valid_time")
     )
-    return parse_lines(daily_files(files)).where("is_row").withColumn("refusal", refusal)
+    return lines.where("is_row").withColumn("refusal", refusal)
 
 
 def usable_readings(judged: DataFrame) -> DataFrame:

@@ -40,17 +40,21 @@ def read_daily_export(spark: SparkSession, path: str) -> DataFrame:
     return dated.withColumnsRenamed(schemas.DAILY_FILE_HEADER)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A stored history: Parquet if the path ends in ``.parquet``, else a CSV file or export.
 
     Only a missing history counts as empty. An unreadable one raises, because writing over it
     would lose the days whose readings are gone.
+
+    An export's parts are small, so each is read whole. A single file may be of any size and is
+    split over tasks, unless ``multi_line`` says that its names hold line breaks.
     """
     if not storage.exists(spark, path):
         return schemas.empty_table(spark, schemas.HISTORY)
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, schemas.HISTORY).select(*schemas.HISTORY.names)
-    rows = _csv_reader(spark, schemas.HISTORY_FILE_HEADER, schemas.HISTORY).csv(path)
+    reader = _csv_reader(spark, schemas.HISTORY_FILE_HEADER, schemas.HISTORY)
+    rows = reader.csv(path, multiLine=multi_line or not storage.is_file(spark, path))
     return rows.withColumnsRenamed(schemas.HISTORY_FILE_HEADER)
 
 

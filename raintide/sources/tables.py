@@ -42,23 +42,19 @@ def read_gauges(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.GAUGES)
 
 
-def stream_reader(spark: SparkSession, in_one_batch: bool = False) -> DataStreamReader:
-    """A reader that works off a backlog in batches sized to the cluster, unless told not to."""
-    if in_one_batch:
-        return spark.readStream
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in batches sized to the cluster."""
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, in_one_batch: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, or a single file, as a stream."""
     if storage.is_file(spark, path):
         # A file stream refuses a plain file name, but takes a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return stream_reader(spark, in_one_batch).schema(schema).parquet(path)
+    return stream_reader(spark).schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -75,6 +71,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), SCHEMAS[name])
 
-    def stream(self, name: str, in_one_batch: bool = False) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream."""
-        return stream_table(self.spark, self.path(name), SCHEMAS[name], in_one_batch)
+        return stream_table(self.spark, self.path(name), SCHEMAS[name])

@@ -11,7 +11,9 @@ is parsed, and every chunk carries its file's header.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ LINES_PER_CHUNK = 2_000
 CHUNK_KEY = ["file_name", "chunk_no"]
 
 LineTest = Callable[[Column], Column]
+Save = Callable[[DataFrame], DataFrame]
 
 
 def _is_table(location: str) -> bool:
@@ -59,6 +62,18 @@ def read_text_files(spark: SparkSession, location: str, name: str | None = None)
     return files.where(F.col("file_name") == name) if name else files
 
 
+def file_names(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name`` of every file at a location, also of the empty ones that no scan finds."""
+    if _is_table(location):
+        return read_text_files(spark, location).select("file_name").where(known("file_name"))
+    names = [
+        unquote(name.removeprefix("file_name=")) if name.startswith("file_name=") else name
+        for name in storage.list_names(spark, location)
+        if not name.startswith(("_", "."))
+    ]
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+
 def stream_text_files(spark: SparkSession, location: str) -> DataFrame:
     """The files that arrive at a location, as a stream in which no file spans two batches."""
     if _is_table(location):
@@ -99,13 +114,13 @@ def _cut_contents(files: DataFrame, is_noise: LineTest) -> DataFrame:
     )
 
 
-def _gather_lines(files: DataFrame, is_noise: LineTest) -> DataFrame:
+def _gather_lines(files: DataFrame, is_noise: LineTest, save: Save) -> DataFrame:
     """Bundle scanned lines, then number the bundles and find the header from their summaries.
 
     The order of the scan is only known during the scan, so the bundles are written out once.
     """
     key, lines, first = ["file_name", "split", "bundle"], F.col("lines"), F.col("first")
-    bundles = storage.materialize(
+    bundles = save(
         files.withColumn("scan_order", F.monotonically_increasing_id())
         .groupBy(*key[:2], F.expr(f"scan_order div {LINES_PER_CHUNK}").alias("bundle"))
         .agg(F.sort_array(F.collect_list(F.struct("scan_order", "line")))["line"].alias("lines"))
@@ -126,14 +141,19 @@ def _gather_lines(files: DataFrame, is_noise: LineTest) -> DataFrame:
     return bundles.select(*key, lines).join(summaries, key, "left").drop("split", "bundle")
 
 
-def split_chunks(files: DataFrame, is_noise: LineTest) -> DataFrame:
+def split_chunks(
+    files: DataFrame, is_noise: LineTest, save: Save = storage.materialize
+) -> DataFrame:
     """Turn files into chunks of ``lines``. Even an empty file in a table has one chunk.
 
     ``header`` is the file's first line that is no noise and ``header_no`` its line number. Columns
-    derived from the header belong here, where they are worked out once per chunk.
+    derived from the header belong here, where they are worked out once per chunk. Files on disk
+    need an intermediate table; a job that keeps running passes a ``save`` that frees it again.
     """
-    to_chunks = _cut_contents if "content" in files.columns else _gather_lines
-    return to_chunks(files.where(known("file_name")), is_noise)
+    named = files.where(known("file_name"))
+    if "content" in files.columns:
+        return _cut_contents(named, is_noise)
+    return _gather_lines(named, is_noise, save)
 
 
 def split_lines(chunks: DataFrame, is_noise: LineTest) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on the stream of responses from the gauge service."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,16 @@ from raintide import schemas, storage
 from raintide.analytics import feed_audit
 from raintide.analytics.readings import with_local_date
 from raintide.config import DEFAULT_SCOPE, UNKNOWN, FeedScope
+from raintide.functions.nulls import differ, known
 from raintide.jobs import ingest
 from raintide.operators.days import distinct_days
-from raintide.operators.joins import salted_lookup
+from raintide.operators.joins import lookup, salted_lookup
 from raintide.operators.keyed import keep_last
 from raintide.sources import feed
 from raintide.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class IngestStream(StreamJob):
     """Keeps a readings store current. Each batch goes through the batch ingest, rejects and all."""
@@ -24,7 +29,7 @@ class IngestStream(StreamJob):
         super().__init__(spark, path)
         self.gauges = gauges
         self.scope = scope
-        self.store = ingest.reading_store(spark, f"{path}/readings")
+        self.store = ingest.reading_store(spark, f"{path}/readings", hourly=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         ingest.load_responses(batch, self.gauges, self.store, self.scope)
@@ -34,9 +39,11 @@ class IngestStream(StreamJob):
 
 
 class ReadingChanges(StreamJob):
-    """Passes on only the new and the corrected readings of responses that arrive in order.
+    """Passes on only the new and the corrected readings of the responses, in the order of ``seq``.
 
-    The changes so far are also the job's memory: a reading's last change is its present value.
+    Each change is appended once. A response that comes after a later one is logged, and the changes
+    that it overturns get a further entry, which corrects them or marks them as ``withdrawn``. So a
+    backlog can be worked off in bounded batches, in whatever order its files are.
     """
 
     CHANGE = schemas.schema(
@@ -51,29 +58,53 @@ class ReadingChanges(StreamJob):
     def __init__(self, spark: SparkSession, path: str, scope: FeedScope = DEFAULT_SCOPE) -> None:
         super().__init__(spark, path)
         self.scope = scope
-        stored = schemas.schema(self.CHANGE, local_date=schemas.DATE, batch_id=schemas.LONG)
-        self.changes = self.table(
-            "changes", stored, "local_date", [*schemas.READING_KEY, "seq"], by_batch=True
-        )
+        key = [*schemas.READING_KEY, "seq"]
+        batched = schemas.schema(local_date=schemas.DATE, batch_id=schemas.LONG)
+        value = schemas.schema(**{name: self.CHANGE[name].dataType for name in (*key, "valor")})
+        entry = schemas.schema(self.CHANGE, batched, withdrawn=schemas.FLAG)
+        self.seen = self.table("seen", schemas.schema(value, batched), "local_date", key, True)
+        self.changes = self.table("changes", entry, "local_date", key, by_batch=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        key = schemas.READING_KEY
+        def stamped(rows: DataFrame) -> DataFrame:
+            return with_local_date(rows).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
         delivered = feed.delivered_readings(batch, self.scope.zone).where(
             F.col("id_sensor") == self.scope.sensor
         )
-        last_in_response = keep_last(delivered, self.changes.key, ["item_no"])
+        last_in_response = stamped(keep_last(delivered, self.seen.key, ["item_no"]))
         with storage.scratch_tables(self.spark) as save:
-            observed = save(last_in_response.select(*self.changes.key, "valor"))
-            days = distinct_days(observed, F.to_date("datahora"))
-            earlier = self.changes.read(days).where(F.col("batch_id") < batch_id)
-            present = keep_last(earlier, key, ["seq"]).join(
-                observed.select(*key).distinct(), key, "left_semi"
+            observed = save(last_in_response.select(*self.seen.schema.names))
+            days = distinct_days(observed, "local_date")
+            touched = observed.select(*schemas.READING_KEY).distinct()
+            seen, passed_on = (
+                lookup(rows.where(F.col("batch_id") < batch_id), touched, touched.columns, "semi")
+                for rows in (self.seen.read(days), self.changes.read(days))
             )
-            changes = feed_audit.value_changes(observed, present)
-            self.changes.overwrite(with_local_date(changes).withColumn("batch_id", F.lit(batch_id)))
+            due = feed_audit.value_changes(seen.union(observed))
+            entries = save(self._differences(due, self._standing(passed_on)))
+            if overturned := entries.where("overturns").count():
+                logger.warning("batch %d: late responses overturn %d changes", batch_id, overturned)
+            self.seen.overwrite(observed)
+            self.changes.overwrite(stamped(entries))
+
+    def _differences(self, due: DataFrame, standing: DataFrame) -> DataFrame:
+        key, details = list(self.changes.key), F.struct("change_kind", "old_valor", "valor")
+        return (
+            due.select(*key, details.alias("due"))
+            .join(standing.select(*key, details.alias("standing")), key, "full")
+            .where(differ("due", "standing"))
+            .withColumns({"withdrawn": ~known("due"), "overturns": known("standing")})
+            .withColumn("details", F.coalesce("due", "standing"))
+            .select(*key, "details.*", "withdrawn", "overturns")
+        )
+
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        last = keep_last(entries, self.changes.key, ["batch_id"])
+        return last.where(~F.col("withdrawn")).select(*self.CHANGE.names)
 
     def result(self) -> DataFrame:
-        return self.changes.read().select(*self.CHANGE.names)
+        return self._standing(self.changes.read())
 
 
 class FeedHealth(StreamJob):

@@ -33,11 +33,17 @@ class StreamJob(ABC):
         self._tables: list[DayTable] = []
 
     def table(
-        self, name: str, schema: StructType, day: str, key: Sequence[str], by_batch: bool = False
+        self,
+        name: str,
+        schema: StructType,
+        day: str,
+        key: Sequence[str],
+        by_batch: bool = False,
+        hourly_by: str | None = None,
     ) -> DayTable:
         """Declare one of the job's tables. ``by_batch`` gives each batch its own partitions."""
         within_day = ["batch_id"] if by_batch else []
-        table = DayTable(self.spark, f"{self.path}/{name}", schema, day, key, within_day)
+        table = DayTable(self.spark, f"{self.path}/{name}", schema, day, key, within_day, hourly_by)
         self._tables.append(table)
         return table
 

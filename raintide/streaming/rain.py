@@ -3,7 +3,7 @@
 import logging
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raintide import schemas, storage
@@ -13,7 +13,7 @@ from raintide.analytics.readings import timeliness, with_local_date
 from raintide.config import DEFAULT_SCOPE, FeedScope
 from raintide.functions import clock
 from raintide.functions.nulls import known
-from raintide.functions.rain import TOTAL, exact, exact_sum
+from raintide.functions.rain import DEPTH, exact, total_mm
 from raintide.operators.days import around, distinct_days
 from raintide.operators.joins import lookup
 from raintide.sources.tables import read_optional_table
@@ -59,7 +59,8 @@ class HourlyRain(StreamJob):
         self.scope = scope
         self.log = DeliveryLog(self)
         stored = schemas.schema(self.HOUR, local_date=schemas.DATE)
-        self.hours = self.table("hours", stored, "local_date", ["codestacao", "hour_start"])
+        key = ["codestacao", "hour_start"]
+        self.hours = self.table("hours", stored, "local_date", key, hourly_by="hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         judged = stream.withColumn("fate", timeliness(F.col("stored_at"), self.scope))
@@ -80,7 +81,7 @@ class HourlyRain(StreamJob):
             .groupBy("codestacao", clock.hour_number(F.col("datahora")).alias("hour_no"))
             .agg(
                 F.count("*").alias("n_readings"),
-                exact_sum(exact(F.col("valor"))).cast("double").alias("total_mm"),
+                total_mm(exact(F.col("valor"))).alias("total_mm"),
                 F.max("valor").alias("max_mm"),
             )
             .withColumns({"hour_start": hour_start, "local_date": F.to_date(hour_start)})
@@ -99,7 +100,9 @@ class RainEvents(StreamJob):
     """Each gauge's rain events, joined or split as late readings and corrections arrive.
 
     Readings are kept summed up in slots as long as the gap between events. A batch redoes its own
-    slots, and then each of its gauges' events from the earliest one that it can affect.
+    slots, and then each of its gauges' events from the earliest one that it can affect. Events are
+    filed under the day they ended, and open ones under the last day of the calendar, so those in
+    reach are found by partition.
     """
 
     SLOT = schemas.schema(
@@ -108,7 +111,7 @@ class RainEvents(StreamJob):
         first_wet=schemas.TIME,
         last_wet=schemas.TIME,
         n_readings=schemas.LONG,
-        mm=TOTAL,
+        mm=DEPTH,
         last_heard=schemas.TIME,
         local_date=schemas.DATE,
     )
@@ -125,8 +128,8 @@ class RainEvents(StreamJob):
         super().__init__(spark, path)
         self.log = DeliveryLog(self)
         self.slots = self.table("slots", self.SLOT, "local_date", ["codestacao", "slot_no"])
-        stored = schemas.schema(self.EVENT, start_date=schemas.DATE)
-        self.events = self.table("events", stored, "start_date", events.EVENT_KEY)
+        stored = schemas.schema(self.EVENT, closed_on=schemas.DATE)
+        self.events = self.table("events", stored, "closed_on", events.EVENT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return loggable(stream)
@@ -146,38 +149,41 @@ class RainEvents(StreamJob):
         with storage.scratch_tables(self.spark) as save:
             changed = batch.groupBy("codestacao").agg(F.min("datahora").alias("since"))
             outdated = save(self._events_in_reach(changed, min(days)))
-            times = changed.unionByName(outdated.withColumnRenamed("start_at", "since"))
-            redone = save(self._events_since(times))
-            starts = outdated.unionByName(redone.select(*events.EVENT_KEY))
-            self.events.replace(outdated, redone, distinct_days(starts, F.to_date("start_at")))
+            redone = save(self._events_since(changed, outdated, min(days)))
+            filed = outdated.select("closed_on").union(redone.select("closed_on"))
+            scope = outdated.select(*events.EVENT_KEY)
+            self.events.replace(scope, redone, distinct_days(filed, "closed_on"))
 
     def _events_in_reach(self, changed: DataFrame, first_day: date) -> DataFrame:
         """The stored events that a change from ``since`` on may extend, split or close."""
-
-        def in_reach(since: Column) -> Column:
-            return F.col("is_open") | (F.col("end_at") >= since - events.EVENT_GAP)
-
-        # The first test follows from the second, but lets the scan skip the old events.
-        recent = self.events.read().where(in_reach(clock.wall_time(first_day)))
-        reached = recent.join(changed, "codestacao").where(in_reach(F.col("since")))
-        return reached.select(*events.EVENT_KEY)
-
-    def _events_since(self, times: DataFrame) -> DataFrame:
-        """The events of the given gauges, rebuilt from each one's earliest ``since`` on."""
+        earliest = around([first_day], before=1)[0]
+        recent = self.events.read(day for day in self.events.days() if day >= earliest)
+        in_reach = F.col("is_open") | (F.col("end_at") >= F.col("since") - events.EVENT_GAP)
+        return recent.join(changed, "codestacao").where(in_reach).drop("since")
+
+    def _events_since(self, changed: DataFrame, outdated: DataFrame, first_day: date) -> DataFrame:
+        """The events of the changed gauges, rebuilt from each one's first outdated event on.
+
+        Before the batch's first day, only the days of those events are read, so a gauge that comes
+        back after years does not pull in the years between.
+        """
+        times = changed.union(outdated.select(*events.EVENT_KEY))
         horizons = times.groupBy("codestacao").agg(F.min("since").alias("since"))
-        first_day = horizons.agg(F.min("since").cast("date")).first()[0]
+        spanned = F.explode(F.sequence(F.to_date("start_at"), F.to_date("end_at")))
+        earlier = set(distinct_days(outdated, spanned))
         slots = (
-            self.slots.read(day for day in self.slots.days() if day >= first_day)
+            self.slots.read(day for day in self.slots.days() if day >= first_day or day in earlier)
             .join(horizons, "codestacao")
             .where(F.col("last_heard") >= F.col("since"))
             .withColumn("last_heard", F.max("last_heard").over(Window.partitionBy("codestacao")))
         )
         is_open = F.max("last_heard") - F.max("last_wet") <= events.EVENT_GAP
+        closed_on = F.when(F.col("is_open"), F.lit(date.max)).otherwise(F.to_date("end_at"))
         return (
             events.with_event_start(slots.where(known("first_wet")))
             .groupBy(*events.EVENT_KEY)
             .agg(*events.event_totals(), is_open.alias("is_open"))
-            .withColumn("start_date", F.to_date("start_at"))
+            .withColumn("closed_on", closed_on)
         )
 
     def result(self) -> DataFrame:

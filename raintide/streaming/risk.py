@@ -21,7 +21,8 @@ from raintide.streaming.job import StreamJob
 class LiveRisk(StreamJob):
     """Today's live risk, where today is the date of the latest arrival so far.
 
-    Each batch rescores the day, so hours already shown are revised. Readings of past days are not
+    The first batch of a run or a day scores the whole day. Later ones rescore only the stations
+    they have readings for, and rewrite only the hours that change. Readings of past days are not
     kept; those dated ahead are, until their day comes.
     """
 
@@ -47,7 +48,9 @@ class LiveRisk(StreamJob):
         super().__init__(spark, path)
         self.gauges, self.tide, self.rule = gauges, tide, rule
         self.log = DeliveryLog(self)
-        self.board = self.table("board", self.BOARD, "data", [*schemas.HISTORY_KEY, "tide_no"])
+        key = [*schemas.HISTORY_KEY, "tide_no"]
+        self.board = self.table("board", self.BOARD, "data", key, hourly_by="hora_ref")
+        self._scored_day: date | None = None
 
     def today(self) -> date | None:
         """The day on show; none before the first delivery."""
@@ -63,11 +66,19 @@ class LiveRisk(StreamJob):
             return
         storage.touch(self.spark, f"{self.path}/days_reached/{reached}")
         today = self.today()
-        self.log.add(batch.where(F.col("local_date") >= today), batch_id)
-
-        index = scoring.station_index(self.log.readings([today]), self.gauges, self.rule)
-        whole_day = self.spark.range(1).select(F.lit(today.isoformat()).alias("data"))
-        self.board.replace(whole_day, scoring.live_risk(index, self.tide, self.rule), [today])
+        days = self.log.add(batch.where(F.col("local_date") >= today), batch_id)
+        if today != self._scored_day:
+            whole_day = self.spark.range(1).select(F.lit(today.isoformat()).alias("data"))
+            self._rescore(today, whole_day)
+            self._scored_day = today
+        elif today in days:
+            with storage.cached(self.log.touched_stations(batch, [today])) as touched:
+                self._rescore(today, touched.select("nomeestacao"), touched)
+
+    def _rescore(self, today: date, scope: DataFrame, touched: DataFrame | None = None) -> None:
+        readings = self.log.readings([today])
+        index = scoring.station_index(readings, self.gauges, self.rule, station_days=touched)
+        self.board.replace(scope, scoring.live_risk(index, self.tide, self.rule), [today])
 
     def result(self) -> DataFrame:
         today = self.today()
@@ -98,7 +109,9 @@ class RiskAlerts(StreamJob):
         super().__init__(spark, path)
         self.gauges, self.tide, self.rule = gauges, tide, rule
         self.log = DeliveryLog(self)
-        self.scores = self.table("scores", schemas.HISTORY, "data", schemas.HISTORY_KEY)
+        self.scores = self.table(
+            "scores", schemas.HISTORY, "data", schemas.HISTORY_KEY, hourly_by="hora_ref"
+        )
         key = schemas.schema(**dict.fromkeys(schemas.HISTORY_KEY, schemas.TEXT))
         entry = schemas.schema(key, self.DETAILS, action=schemas.TEXT, batch_id=schemas.LONG)
         self.journal = self.table("journal", entry, "data", key.names, by_batch=True)
@@ -130,7 +143,7 @@ class RiskAlerts(StreamJob):
         standing = self._standing(self.journal.read(days).where(F.col("batch_id") < batch_id))
         action = F.when(~known("due"), "withdrawn").when(known("standing"), "revised")
         entries = (
-            side(due.where(F.to_date("data").isin(days)), "due")
+            side(due.where(F.col("data").isin(list(map(str, days)))), "due")
             .join(side(standing, "standing"), schemas.HISTORY_KEY, "full")
             .where(differ("due", "standing"))
             .withColumn("details", F.coalesce("due", "standing"))
@@ -173,7 +186,7 @@ class ArchiveToHistory(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with storage.scratch_tables(self.spark) as save:
-            lines = save(archive.lines_to_score(batch))
+            lines = save(archive.lines_to_score(batch, save))
             audit = save(archive.audit_files(lines, self.gauges))
             report_rejected_files(audit, f"{self.path}/batches/{batch_id}")
             scored = score_files(lines, audit, self.gauges, self.tide, self.rule)

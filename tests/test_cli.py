@@ -1,10 +1,12 @@
 """The command line, on plain files."""
 
+import json
+
 import pytest
 
 from raintide.cli import main
 from raintide.sources.exports import read_history
-from tests.builders import values
+from tests.builders import files_under, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,7 +44,7 @@ def test_the_live_diagram_is_shown(run, capsys):
 
 def test_from_responses_to_the_live_board_and_both_exports(spark, run, data_root, tmp_path):
     def days(folder):
-        return sorted(path.name[-10:] for path in (tmp_path / folder).glob("*=*"))
+        return sorted({path.stem[-10:] for path in (tmp_path / folder).glob("*=*")})
 
     tables = data_root / "sf0.001"
     common = f"--store @store --gauges {tables}/gauges.parquet"
@@ -79,3 +81,48 @@ def test_named_queries_are_listed_and_run(spark, run, data_root, tmp_path, capsy
     assert spark.read.parquet(str(tmp_path / "top")).count() > 0
     assert run(f"{query} --today 2030-01-01") == 1
     assert run(f"{query} --output @rain") == 1
+
+
+def test_published_daily_files_feed_the_history_and_the_live_view(spark, make, run, tmp_path):
+    def land(folder, first_seq, *readings):
+        gauge = {"codestacao": "1", "nome": "Ponte", "uf": "PE", "id_sensor": 10}
+        body = json.dumps([{**gauge, "datahora": time, "valor": mm} for time, mm in readings])
+        responses = make.responses(body, landed="2030-01-02 15:00", first_seq=first_seq)
+        responses.write.parquet(str(tmp_path / folder))
+
+    def scores(table):
+        return values(table, "data", "nivel_risco_valor")
+
+    (tmp_path / "tide.csv").write_text("datahora;AM\n2030-01-01 08:00:00;2\n2030-01-02 08:00:00;3")
+    land("first", 1, ("2030-01-01 11:00:00", 1), ("2030-01-02 11:00:00", 2))
+    inputs = "--archive @daily --gauges @gauges.csv --tide @tide.csv --today 2030-01-02"
+    assert run("ingest --responses @first --store @store --gauges @gauges.csv") == 0
+    assert run("export-readings --store @store --destination @daily") == 0
+    assert run(f"refresh-history {inputs} --history @history") == 0
+    assert run(f"live {inputs} --output @live") == 0
+    assert scores(spark.read.parquet(str(tmp_path / "live"))) == [("2030-01-02", 42)]
+
+    land("second", 2, ("2030-01-02 11:00:00", 4))
+    before = files_under(tmp_path / "daily")
+    cycle = f"file-cycle --responses @second --store @store {inputs} --history @history"
+    assert run(f"{cycle} --output @later") == 0
+    assert scores(spark.read.parquet(str(tmp_path / "later"))) == [("2030-01-02", 84)]
+    assert scores(read_history(spark, str(tmp_path / "history"))) == [("2030-01-01", 14)]
+    assert all("2030-01-02" in path for path in before.keys() ^ files_under(tmp_path / "daily"))
+
+
+def test_an_archive_without_a_usable_name_is_reported(run, caplog):
+    assert run("live --archive @gauges.csv --gauges @gauges.csv --tide @tide.csv") == 0
+    assert "holds no file named chuva_" in caplog.text
+
+
+def test_watching_keeps_a_board(spark, make, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        "pyspark.sql.streaming.StreamingQuery.awaitTermination",
+        lambda query: (query.processAllAvailable(), query.stop()),
+    )
+    make.deliveries(("Ponte", "08:00", 2)).write.parquet(str(tmp_path / "log"))
+    inputs = "--deliveries @log --gauges @gauges.csv --tide @tide.csv"
+    assert run(f"watch {inputs} --home @home --every 0.1") == 0
+    board = spark.read.parquet(str(tmp_path / "home" / "board"))
+    assert values(board, "nivel_risco_valor") == [(21,)]

@@ -165,7 +165,26 @@ def test_kriging_solves_the_textbook_system_and_skips_silent_sites(make):
     system = np.block([[gamma[:3, :3], np.ones((3, 1))], [np.ones(3), 0]])
     weights = np.linalg.solve(system, [*gamma[:3, 3], 1])
     assert wet[:3] == (at("08:00"), 3, pytest.approx(weights[:3] @ rain)) and wet[3] > 0
-    assert dry == (at("09:00"), 1, 0, 0)
+    assert dry[:3] == (at("09:00"), 1, 0) and 0 < dry[3] < wet[3]
+
+
+def test_silent_sites_hide_no_gauge_and_the_error_grows_with_distance_when_dry(make):
+    silent = {f"S{n}": (0, n / 10) for n in range(12)}
+    log = [("A", "08:10", 30.0), ("A", "10:10", 0.0), *((code, "09:10", 1.0) for code in silent)]
+    gauges = placed_gauges(make, {"A": (2, 0), **silent})
+    profiles = kriging.site_profiles(make.deliveries(*log), gauges)
+    points = kriging.gauge_sites(placed_gauges(make, {"near": (0, 0), "far": (12, 0)}))
+    estimates = kriging.krige(points, profiles, kriging.Variogram())
+    rows = values(estimates, "hour_start", "site.longitude", "n_sites", "rain_mm", "sd_mm")
+    assert [(row[2], round(row[3], 9)) for row in rows[::2]] == [(1, 30), (10, 1), (1, 0)]
+    assert 0 < rows[4][4] < rows[5][4]
+
+
+def test_the_variogram_uses_every_pair_in_reach(make):
+    places = {f"G{n}": (n / 5, 0) for n in range(40)}
+    log = make.deliveries(*((code, "08:10", 1.0) for code in places))
+    lags = kriging.empirical_variogram(kriging.site_profiles(log, placed_gauges(make, places)))
+    assert sum(lag.n_pairs for lag in lags.collect()) == 40 * 39 // 2
 
 
 def test_kriging_predicts_held_out_gauges_with_honest_errors(spark, sample):
@@ -199,7 +218,7 @@ def test_the_kriged_map_has_one_finite_row_per_point_and_hour(spark, awkward_dir
 
 def track_showers(make, *paths):
     """Tracks small showers over a 4 km mesh of gauges; a path has one centre per half hour."""
-    mesh = {f"{x}/{y}": (x, y) for x in range(-40, 81, 4) for y in range(-40, 41, 4)}
+    mesh = {f"{x}/{y}": (x, y) for x in range(-40, 81, 4) for y in range(-56, 57, 4)}
     log = {
         (code, f"{at('08:30') + frame * timedelta(minutes=30)}", 5.0)
         for path in paths
@@ -211,13 +230,17 @@ def track_showers(make, *paths):
     return tracks.orderBy("frame_start", "cell_id").collect()
 
 
-def test_a_moving_shower_gives_its_speed_heading_and_next_gauge(make):
-    first, *later = track_showers(make, [(8 * frame, 0) for frame in range(5)])
-    assert (first.frame_start, first.origin, first.speed_kmh) == (at("08:00"), "new", None)
-    assert {(cell.track_id, cell.origin) for cell in later} == {(first.cell_id, "continued")}
-    for frame, cell in enumerate(later, 1):
-        assert (cell.speed_kmh, cell.heading_deg) == pytest.approx((16, 90), abs=0.01)
-        assert cell.next_gauge == f"{8 * frame + 16}/0" and cell.n_gauges_ahead > 10
+def test_slow_and_fast_showers_give_their_speed_heading_and_next_gauge(make):
+    lanes = {16: -48, 40: 0, 64: 48}
+    paths = [[(speed // 2 * frame - 32, y) for frame in range(4)] for speed, y in lanes.items()]
+    cells = track_showers(make, *paths)
+    for (speed, y), path in zip(lanes.items(), paths):
+        first, *later = (cell for cell in cells if abs(cell.latitude * KM_PER_DEGREE - y) < 1)
+        assert (first.frame_start, first.origin, first.speed_kmh) == (at("08:00"), "new", None)
+        assert {(cell.track_id, cell.origin) for cell in later} == {(first.cell_id, "continued")}
+        for (x, _), cell in zip(path[1:], later, strict=True):
+            assert (cell.speed_kmh, cell.heading_deg) == pytest.approx((speed, 90), abs=0.01)
+            assert cell.next_gauge == f"{x + 8}/{y}" and cell.n_gauges_ahead > 10
 
 
 def test_showers_that_cross_merge_and_split(make):

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from raintide.functions.rain import exact
 from raintide.operators import keyed
 from raintide.operators.dominance import dominating_totals
 from raintide.operators.graph import connected_components
@@ -54,15 +55,16 @@ def test_trailing_sums_do_not_depend_on_the_block_size(make, block_size):
         inside = [mm for _, k, p, mm in rows if k == key and place - span < p <= place and mm]
         return sum(inside) if inside else None
 
+    given = make.table("id int, k int, p long, mm decimal(24,10)", rows)
     summed = over_neighbours(
-        make.table("id int, k int, p long, mm decimal(24,10)", rows),
+        given.withColumn("mm", exact(F.col("mm").cast("double"))),
         ["k"],
         "p",
         lambda window: {"total": trailing_sum("mm", "p", window, span)},
         block_size=block_size,
         back=span,
     )
-    assert values(summed, "id", "total") == [(n, by_hand(k, p)) for n, k, p, _ in rows]
+    assert values(summed, "id", "total.fine") == [(n, by_hand(k, p)) for n, k, p, _ in rows]
 
 
 def test_gaps_of_any_length_are_filled_with_nulls(make):

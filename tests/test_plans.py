@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raintide.analytics import scoring
+from raintide.analytics.rainfall import accumulations
 from raintide.functions import clock
 from raintide.operators.joins import lookup, rows_of_groups, salted_lookup
 from raintide.plans import feed, quality, rainfall, risk, tide
@@ -102,3 +103,10 @@ def test_one_long_file_is_parsed_by_many_tasks(make):
     content = "codestacao,datahora\n" + "A,2030-01-01 08:00:00\n" * 100_000
     readings = archive.archived_readings(make.files({"chuva_a_2030-01-01.csv": content}))
     assert largest_share(readings) < 0.5
+
+
+@pytest.mark.usefixtures("unmerged_tasks")
+def test_a_long_gap_is_filled_by_many_tasks(make):
+    readings = make.deliveries(("A", "08:00", 1), ("A", "2060-01-01 08:00", 1))
+    assert largest_share(scoring.continuous_index(readings, make.gauges("A"))) < 0.5
+    assert largest_share(accumulations(readings)) < 0.5

@@ -3,22 +3,23 @@
 import random
 from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from raintide import schemas
+from raintide import schemas, storage
 from raintide.plans import streams
 from raintide.plans.catalog import result_sql
 from raintide.sources.tables import SCHEMAS, stream_table
 from raintide.sources.text_files import stream_text_files
 from raintide.sources.tide import TideError
 from raintide.streaming.job import StreamJob
-from raintide.streaming.rain import HourlyRain, RainEvents, TimelyDeliveries
+from raintide.streaming.rain import HourlyRain, RainEvents, ReportRain, TimelyDeliveries
 from raintide.streaming.risk import ArchiveToHistory, LiveRisk, RiskAlerts
-from tests.builders import at, values
+from tests.builders import at, files_under, values
 from tests.comparison import assert_same_table, connect
 from tests.faults import Stopped
 
@@ -66,9 +67,7 @@ def test_shuffled_batches_restarts_and_a_replay(spark, awkward_dir, tmp_path, mo
             continue
         landing.mkdir()
         rows = pq.read_table(source)
-        in_order = query is streams.stream_reading_changes
-        shuffled = rows.take(random.Random(6).sample(range(len(rows)), len(rows)))
-        arriving[landing] = rows if in_order else shuffled
+        arriving[landing] = rows.take(random.Random(6).sample(range(len(rows)), len(rows)))
 
     for batch in range(BATCHES):
         for landing, rows in arriving.items():
@@ -154,6 +153,37 @@ def test_a_large_backlog_is_worked_off_in_several_batches(spark, deliver, tmp_pa
     assert values(job.timely.read(), "batch_id") == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("table", ["hours", "board", "scores"])
+def test_a_batch_of_one_row_rewrites_only_its_hour(spark, make, deliver, tmp_path, table):
+    scoring = make.gauges("A", "B"), make.tide(("20:00", 1.0))
+    kind, inputs = {
+        "hours": (HourlyRain, ()),
+        "board": (LiveRisk, scoring),
+        "scores": (RiskAlerts, scoring),
+    }[table]
+    job = kind(spark, str(tmp_path / "job"), *inputs)
+    job.catch_up(deliver(*((gauge, f"{hour}:10", 1) for gauge in "AB" for hour in (18, 19, 20))))
+    before = files_under(tmp_path / "job" / table)
+    job.catch_up(deliver(("A", "20:20", 5)))
+    rewritten = files_under(tmp_path / "job" / table).keys() ^ before.keys()
+    assert {Path(path).parent.name for path in rewritten} == {"hour_of_day=20"}
+
+
+def test_readings_at_the_ends_of_the_calendar_stop_no_stream(spark, make, tmp_path):
+    times = [at("0001-01-01 00:10"), at("9999-12-31 23:50")]
+    ends = make.deliveries(*(("A", str(time), 30) for time in times))
+    tide = make.tide(*((str(time), 1.0) for time in times))
+    reports = [{"report_id": t.year, "reported_at": t, "nomeestacao": "A"} for t in times]
+    both = ReportRain.both(make.records(reports, schemas.FLOOD_REPORTS), ends)
+    for job, batch in (
+        (RiskAlerts(spark, str(tmp_path / "alerts"), make.gauges("A"), tide), ends),
+        (RainEvents(spark, str(tmp_path / "events")), ends),
+        (ReportRain(spark, str(tmp_path / "reports")), both),
+    ):
+        job.update(job.prepare(batch), 0)
+        assert job.result().count() == 2
+
+
 def test_untimely_deliveries_are_counted(spark, deliver, tmp_path):
     job = HourlyRain(spark, str(tmp_path / "job"))
     arrivals = ["2029-12-31 23:59", "2030-01-02 23:59", "2030-01-03 00:00", "2030-01-09 00:00"]
@@ -177,7 +207,10 @@ def test_files_arriving_in_a_folder_are_scored_or_reported(spark, make, tmp_path
     assert not (tmp_path / "job").exists()
 
     stream = stream_text_files(spark, str(tmp_path / "in"))
-    history = job_with("2030-01-01 08:00:00;2").catch_up(stream)
+    job = job_with("2030-01-01 08:00:00;2")
+    scratch = storage.list_names(spark, storage.shared_folder(spark))
+    history = job.catch_up(stream)
+    assert storage.list_names(spark, storage.shared_folder(spark)) == scratch
     assert values(history, "nivel_risco_valor", "file_name") == [(14, "chuva_a_2030-01-01.csv")]
     rejected = spark.read.parquet(str(tmp_path / "job" / "batches" / "*" / "rejected_files"))
     assert values(rejected, "file_name") == [("chuva_b_2030-01-01.csv",)]
