@@ -39,7 +39,7 @@ def sort_order(values: np.ndarray) -> np.ndarray:
     pushes out bits of the value, a second sort puts the few that are out of place right.
     """
     position_bits = len(values).bit_length()
-    lost_bits = max(int(values.max()).bit_length() + position_bits - 64, 0)
+    lost_bits = max(int(values.max(initial=0)).bit_length() + position_bits - 64, 0)
     tagged = values.astype(np.uint64)
     tagged >>= lost_bits
     tagged <<= position_bits
