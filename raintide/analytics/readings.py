@@ -8,6 +8,7 @@ from raintide.config import DEFAULT_SCOPE, FeedScope
 from raintide.functions import clock, geo
 from raintide.functions.nulls import known
 from raintide.functions.rain import exact, exact_sum
+from raintide.operators.joins import salted_lookup
 from raintide.operators.keyed import keep_last
 
 
@@ -55,13 +56,15 @@ def timeliness(arrival: Column, scope: FeedScope = DEFAULT_SCOPE) -> Column:
 def with_scope_flag(
     readings: DataFrame, gauges: DataFrame, scope: FeedScope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Add ``in_scope``: the reading is from a polled gauge and the wanted state and sensor."""
+    """Add ``in_scope``: the reading is from a polled gauge and the wanted state and sensor.
+
+    Against a large registry, the objects of a busy gauge, and those that name none, are dealt out
+    by their ``seq`` and ``item_no``.
+    """
     wanted = F.col("polled") & (F.col("uf") == scope.uf) & (F.col("id_sensor") == scope.sensor)
-    return (
-        readings.join(gauges.where("polled").select("codestacao", "polled"), "codestacao", "left")
-        .withColumn("in_scope", wanted.eqNullSafe(True))
-        .drop("polled")
-    )
+    polled = gauges.where("polled").select("codestacao", "polled")
+    listed = salted_lookup(readings, polled, ["codestacao"], F.struct("seq", "item_no"), "left")
+    return listed.withColumn("in_scope", wanted.eqNullSafe(True)).drop("polled")
 
 
 def measured_rain(readings: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from raintide.analytics import scoring
 from raintide.analytics.rainfall import accumulations
+from raintide.analytics.readings import with_scope_flag
+from raintide.config import DEFAULT_SCOPE
 from raintide.functions import clock
 from raintide.operators.joins import lookup, rows_of_groups, salted_lookup
 from raintide.plans import feed, quality, rainfall, risk, tide
@@ -90,6 +92,18 @@ def test_salted_joins_spread_a_hot_key_and_keep_all_its_rows(spark):
         assert largest_share(joined) < 0.5
 
 
+@pytest.mark.usefixtures("no_broadcasts", "unmerged_tasks")
+@pytest.mark.parametrize("code", ["A", None])
+def test_the_objects_of_one_gauge_are_checked_for_scope_by_many_tasks(spark, make, code):
+    details = {"item_no": 1, "uf": DEFAULT_SCOPE.uf, "id_sensor": DEFAULT_SCOPE.sensor}
+    items = spark.range(10_000).toDF("seq").withColumn("codestacao", F.lit(code).cast("string"))
+    items = items.withColumns({name: F.lit(value) for name, value in details.items()})
+    flagged = with_scope_flag(items, make.gauges("A"))
+    as_expected = flagged.where(F.col("in_scope") == (code == "A"))
+    assert as_expected.count() == 10_000
+    assert largest_share(as_expected) < 0.5
+
+
 @pytest.mark.usefixtures("unmerged_tasks")
 def test_one_station_is_scored_by_many_tasks(spark, make):
     time = clock.wall_time(datetime(2030, 1, 1)) + F.lit(timedelta(minutes=5)) * F.col("id")
