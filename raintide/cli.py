@@ -123,7 +123,7 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
         warn_if_no_daily_files(files, options.archive)
         readings = readings_of_day(files, today)
     gauges = read_gauges(spark, options.gauges)
-    board = live.score_live(readings, _tide_files(spark, options), gauges)
+    board = live.score_live(readings, _tide_files(spark, options), gauges, today)
     if options.diagram:
         board = diagram.points(board, [options.diagram])
     elif options.surface:

@@ -139,6 +139,22 @@ def test_the_live_board_is_empty_without_rain_or_tide(spark, make, tmp_path, mis
     assert values(board) == []
 
 
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        ("2030-01-02 08:00:00;3,0\n", [(3, 21)]),
+        ("", [(None, 0)]),
+        ("2030-01-02 08:00:00;3,0\n2030-01-09 08:00:00;1;2\n", []),
+    ],
+    ids=["has the day", "lacks the day", "overlong line on another day"],
+)
+def test_the_live_board_judges_the_tide_whole(spark, make, tmp_path, lines, expected):
+    (tmp_path / "chuva_a_2030-01-02.csv").write_text("nome,datahora,valor\nA,2030-01-02 08:00:00,1")
+    (tmp_path / "tide.csv").write_text(TIDE + lines)
+    board = live_board(spark, str(tmp_path), str(tmp_path / "tide.csv"), make.gauges("A"), day(2))
+    assert values(board, "am", "nivel_risco_valor") == expected
+
+
 class TestCycle:
     @pytest.fixture
     def cycle(self, make, store, history):
