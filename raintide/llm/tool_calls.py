@@ -24,8 +24,10 @@ _LIMITS = {
     str: ("minLength", "maxLength"),
     list: ("minItems", "maxItems"),
 }
-_KEYWORDS = {"type", "enum", "required", "properties", "additionalProperties", "items"}
+_COMBINATIONS = {"allOf": all, "anyOf": any, "oneOf": lambda fits: sum(fits) == 1}
+_KEYWORDS = {"type", "enum", "const", "required", "properties", "additionalProperties", "items"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_KNOWN = _KEYWORDS.union({"$ref", "$defs"}, _COMBINATIONS, _ANNOTATIONS, *_LIMITS.values())
 
 
 class Event(NamedTuple):
@@ -50,40 +52,72 @@ def canonical_json(value: object) -> str:
     )
 
 
-def require_supported(schema: Mapping | bool) -> None:
-    """Raise ``ValueError`` for a JSON Schema keyword that ``conforms`` would not enforce."""
+def require_supported(schema: Mapping | bool, root: Mapping | None = None) -> None:
+    """Raise ``ValueError`` for anything in a JSON Schema that ``conforms`` would not enforce."""
     if isinstance(schema, bool):
         return
-    if unknown := set(schema).difference(_KEYWORDS, _ANNOTATIONS, *_LIMITS.values()):
-        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+    root = root or schema
+    if unknown := (set(schema) - _KNOWN) | set(_type_names(schema)).difference(_TYPES):
+        raise ValueError(f"unsupported schema keywords or types: {', '.join(sorted(unknown))}")
+    if _referenced(schema, root) is None:
+        raise ValueError(f"{schema['$ref']} is not among the schema's own $defs")
+    named = (inner for key in ("properties", "$defs") for inner in schema.get(key, {}).values())
+    combined = (inner for key in _COMBINATIONS for inner in schema.get(key, ()))
     others = (schema.get("items", True), schema.get("additionalProperties", True))
-    for inner in (*schema.get("properties", {}).values(), *others):
-        require_supported(inner)
+    for inner in (*named, *combined, *others):
+        require_supported(inner, root)
 
 
-def conforms(value: object, schema: Mapping | bool) -> bool:
-    """Whether a parsed JSON value is valid under a JSON Schema."""
+def conforms(value: object, schema: Mapping | bool, root: Mapping | None = None) -> bool:
+    """Whether a parsed JSON value is valid under a JSON Schema, or under a part of ``root``."""
     if isinstance(schema, bool):
         return schema
-    types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if type(types) is str else types)):
+    root = root or schema
+    if not (_is_allowed(value, schema) and conforms(value, _referenced(schema, root), root)):
         return False
-    if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
-        return False
-    if type(value) in _LIMITS:
-        size = len(value) if isinstance(value, (str, list)) else value
-        lowest, highest = (schema.get(keyword, size) for keyword in _LIMITS[type(value)])
-        if not lowest <= size <= highest:
+    for key, enough in _COMBINATIONS.items():
+        if key in schema and not enough(conforms(value, inner, root) for inner in schema[key]):
             return False
     if isinstance(value, list):
-        return all(conforms(item, schema.get("items", True)) for item in value)
+        return all(conforms(item, schema.get("items", True), root) for item in value)
     if isinstance(value, dict):
         named, other = schema.get("properties", {}), schema.get("additionalProperties", True)
         complete = all(name in value for name in schema.get("required", ()))
-        return complete and all(conforms(v, named.get(name, other)) for name, v in value.items())
+        return complete and all(conforms(v, named.get(k, other), root) for k, v in value.items())
     return True
 
 
+def _type_names(schema: Mapping) -> list[str]:
+    names = schema.get("type", list(_TYPES))
+    return [names] if isinstance(names, str) else names
+
+
+def _referenced(schema: Mapping, root: Mapping) -> Mapping | bool | None:
+    if "$ref" not in schema:
+        return True
+    return root.get("$defs", {}).get(schema["$ref"].removeprefix("#/$defs/"))
+
+
+def _is_allowed(value: object, schema: Mapping) -> bool:
+    """Whether a value keeps to a schema's types, choices and limits, whatever lies inside it."""
+    if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
+        return False
+    if "enum" in schema and not _is_among(value, schema["enum"]):
+        return False
+    if "const" in schema and not _is_among(value, [schema["const"]]):
+        return False
+    if type(value) not in _LIMITS:
+        return True
+    size = len(value) if isinstance(value, (str, list)) else value
+    lowest, highest = (schema.get(keyword, size) for keyword in _LIMITS[type(value)])
+    return lowest <= size <= highest
+
+
+def _is_among(value: object, choices: list) -> bool:
+    """Equality as JSON has it: 1 is 1.0, but it is not true."""
+    return canonical_json(value) in map(canonical_json, _parse(json.dumps(choices)))
+
+
 def read_message(role: str | None, text: str | None, tools: Mapping[str, Mapping]) -> list[Event]:
     """The events of one message. A call or result that cannot be read stays a plain message."""
     problems = [] if role is not None else ["missing_role"]

@@ -35,8 +35,35 @@ def test_arguments_are_checked_against_the_schema():
     wrong = [{}, [], {"terms": [-1]}, {"terms": [1.5]}, {"terms": [True]}, {"terms": [1, 2, 3]}]
     wrong += [{"terms": [], "unit": True}, {"terms": [], "other": 1}, {"terms": None}]
     assert not any(conforms(arguments, ADD) for arguments in wrong)
-    with pytest.raises(ValueError, match="oneOf"):
-        require_supported({"items": {"oneOf": []}})
+    with pytest.raises(ValueError, match="prefixItems"):
+        require_supported({"items": {"prefixItems": []}})
+
+
+def test_alternatives_and_recursive_definitions_are_enforced():
+    child = {"anyOf": [{"$ref": "#/$defs/Node"}, {"type": "null"}]}
+    node = {"type": "object", "properties": {"kind": {"const": "node"}, "next": child}}
+    chain = {"$ref": "#/$defs/Node", "$defs": {"Node": node}}
+    require_supported(chain)
+    assert conforms({"kind": "node", "next": {"next": None}}, chain)
+    assert not any(conforms(v, chain) for v in [None, {"next": 1}, {"next": {"kind": "leaf"}}])
+
+    limits = [{"minimum": 2}, {"maximum": 4}]
+    assert [conforms(n, {"oneOf": limits}) for n in (1, 3, 5)] == [True, False, True]
+    assert [conforms(n, {"allOf": limits}) for n in (1, 3, 5)] == [False, True, False]
+
+
+@pytest.mark.parametrize(
+    "schema", [{"type": "str"}, {"$ref": "#/$defs/Gone"}, {"$defs": {"A": {"anyOf": [{"if": {}}]}}}]
+)
+def test_a_faulty_schema_is_refused_before_any_task_runs(schema):
+    with pytest.raises(ValueError):
+        require_supported(schema)
+
+
+def test_a_whole_number_matches_a_choice_written_with_a_fraction():
+    tools = {"speed": {"properties": {"factor": {"enum": [0.5, 1.0]}}}}
+    call = '{"id": "a", "name": "speed", "arguments": {"factor": 1.0}}'
+    assert [event.problems for event in read_message("tool_call", call, tools)] == [[]]
 
 
 def test_spellings_of_one_call_have_one_canonical_form():
