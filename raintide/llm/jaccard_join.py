@@ -2,13 +2,15 @@
 
 1. Documents with the same shingles are one *set*, so copies cost nothing from here on.
 2. The LSH forest says in which of its nodes sets meet.
-3. Sets that meet are packed into *blocks* of bounded size, neighbours together where possible.
-4. Two blocks that share a node make a *tile*, which verifies its pairs exactly. Every pair lies in
-   one tile only, and a tile returns a count and a spanning link per set, never the pairs.
-5. The connected components of those links are the classes.
-
-A crowd of near copies is thus spread over many tiles, and no candidate is capped. Shingles, sets
-and rows are told apart by 64-bit hashes.
+3. Sets that meet are gathered in *groups* of neighbours, cut into *blocks* of bounded size.
+4. A group of several blocks is a *crowd*. Those of its sets that are proven to be all linked become
+   a group of their own, a *clique*, whose inner links are counted by a sum.
+5. Any other two blocks whose groups share a node make a *tile*, which verifies its pairs exactly.
+   Every pair lies in one tile only, and a tile returns a count and a spanning link per set.
+6. The connected components of those links are the classes.
+
+So a tight crowd of near copies takes linear work, a loose one is spread over many tiles, no pair is
+emitted and no candidate is capped. Shingles, sets and rows are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raintide.llm.arrays import bounds_of, owners_of
+from raintide.llm.cliques import clique_members
 from raintide.llm.forest import Forest, shingle_sets
 from raintide.llm.tasks import broadcast_if_small, pieces
 from raintide.llm.words import as_bytes, hash_words
@@ -96,8 +99,14 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
             first.alias("first"), F.count("*").alias("copies"), F.min("shingles").alias("shingles")
         )
         sets = save(sets)
-        blocks = save(_blocks(nodes, sets, similarity))
-        verified = save(_verified(_tiles(rows, nodes, blocks), similarity))
+        blocks = save(_in_blocks(_anchored(nodes, sets), similarity))
+        crowds = blocks.where(F.col("group.splits") > 1)
+        if not crowds.isEmpty():
+            crowds = save(_texts_of(crowds, rows).join(crowds, "row_key"))
+            close = save(clique_members(crowds, similarity.shingle_words, similarity.threshold))
+            blocks = save(_cliques_apart(blocks, close, similarity))
+        tiles = _tiles(rows, nodes, blocks)
+        verified = save(_verified(tiles, similarity).union(_clique_links(blocks)))
         return materialize(
             lookup(sketches.drop("signature"), _classes(sets, verified), "set_key").select(
                 "doc_id", "row_key", "class_id", "first_key", "class_size", "n_links"
@@ -123,43 +132,76 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.mapInArrow(sketch, schema)
 
 
-def _blocks(nodes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A block for each set that meets another.
+def _anchored(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set that meets another, with the smallest key that it meets as its ``anchor``.
 
-    Any packing gives the same links. This one gathers the sets around the smallest key that they
-    meet, so that a small group is shipped once, and splits such an anchor's crowd at random.
+    Any grouping gives the same links. This one ships a small group of near copies only once.
     """
     smallest = nodes.groupBy("node").agg(F.min("set_key").alias("anchor"), F.count("*").alias("n"))
-    anchored = (
+    return (
         lookup(nodes, smallest.where(F.col("n") > 1), "node")
         .groupBy("set_key")
         .agg(F.min("anchor").alias("anchor"))
         .join(sets, "set_key")
+        .select("set_key", "first.row_key", "copies", "shingles", "anchor")
+        .withColumn("is_clique", F.lit(False))
     )
+
+
+def _block(group: str, number: str) -> Column:
+    return F.xxhash64(group, F.pmod(number, f"{group}.splits"))
+
+
+def _in_blocks(anchored: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each set's ``group``, which knows its number of blocks, and a random ``block`` of it."""
     load = F.greatest(
         F.count("*") / similarity.block_sets, F.sum("shingles") / similarity.block_shingles
     )
-    splits = anchored.groupBy("anchor").agg(F.ceil(load).alias("splits"))
-    block = F.xxhash64("anchor", F.pmod("set_key", "splits"))
-    return lookup(anchored, splits, "anchor").select(
-        "set_key", "first.row_key", "copies", block.alias("block")
+    key = ["anchor", "is_clique"]
+    splits = anchored.groupBy(*key).agg(F.ceil(load).alias("splits"))
+    grouped = lookup(anchored, splits, key).withColumn("group", F.struct(*key, "splits"))
+    return grouped.withColumn("block", _block("group", "set_key")).drop("is_clique", "splits")
+
+
+def _texts_of(sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """One ``(row_key, text)`` for the first row of each set, and perhaps for other rows."""
+    texts = prefilter(rows.select("row_key", "text"), sets.select("row_key"))
+    return texts.dropDuplicates(["row_key"])
+
+
+def _cliques_apart(blocks: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The blocks packed anew, with the ``members`` of each crowd's clique in their own group."""
+    marked = blocks.join(members.withColumn("is_clique", F.lit(True)), "set_key", "left")
+    return _in_blocks(marked.fillna({"is_clique": False}), similarity)
+
+
+def _clique_links(blocks: DataFrame) -> DataFrame:
+    """What ``_verified`` would find if each clique were one tile."""
+    members = blocks.where(F.col("group.is_clique"))
+    cliques = members.groupBy("anchor").agg(
+        F.min("set_key").alias("root"), F.sum("copies").alias("documents")
     )
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return lookup(members, cliques, "anchor").select("set_key", "root", links)
 
 
 def _tiles(rows: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each set's text, once for every block with which it shares a node, its own included."""
-    placed = nodes.join(blocks.select("set_key", "block"), "set_key")
-    present = placed.groupBy("node").agg(F.collect_set("block").alias("partners"))
-    of_all_trees = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    partners = lookup(nodes, present, "node").groupBy("set_key").agg(of_all_trees)
-
-    texts = prefilter(rows.select("row_key", "text"), blocks.select("row_key"))
+    """Each set's text, once for every block of every group that it meets, but its own clique."""
+    placed = nodes.join(blocks.select("set_key", "group"), "set_key")
+    present = placed.groupBy("node").agg(F.collect_set("group").alias("groups"))
+    of_all_trees = F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups")
+    meetings = lookup(nodes, present, "node").groupBy("set_key").agg(of_all_trees)
+
+    unproven = F.filter("groups", lambda met: ~met["is_clique"] | (met != F.col("group")))
+    routes = blocks.join(meetings, "set_key").withColumn("groups", unproven)
+    partner = _block("met", "split")
+    low, high = F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high")
     return (
-        texts.dropDuplicates(["row_key"])
-        .join(blocks.join(partners, "set_key"), "row_key")
-        .select("set_key", "copies", "text", "block", F.explode("partners").alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner")
+        _texts_of(blocks, rows)
+        .join(routes, "row_key")
+        .withColumn("met", F.explode("groups"))
+        .withColumn("split", F.explode(F.sequence(F.lit(0), F.col("met.splits") - 1)))
+        .select("set_key", "copies", "text", "block", low, high)
     )
 
 

@@ -1,10 +1,13 @@
 import random
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from raintide.llm import jaccard_join as join_module
 from raintide.llm import queries
+from raintide.llm.cliques import close_to, consensus
 from raintide.llm.forest import Forest
 from raintide.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples, unordered
@@ -48,6 +51,35 @@ def test_a_crowd_split_over_tiles_keeps_every_link(spark, no_broadcasts):
     assert unordered(tuples(result)) == brute_force(rows)
 
 
+def test_a_tight_crowd_meets_only_its_fringe_in_tiles(spark, monkeypatch):
+    rows = [(n, f"{numbered(0, 100)} visit{n % 300}") for n in range(330)]
+    rows += [(400, numbered(10, 110)), (401, numbered(14, 114))]
+    shipped, verified = [], join_module._verified
+
+    def counting(tiles, similarity):
+        shipped.append(tiles.count())
+        return verified(tiles, similarity)
+
+    monkeypatch.setattr(join_module, "_verified", counting)
+    result = jaccard_join(documents(spark, rows), replace(Similarity(), block_sets=10))
+    assert unordered(tuples(result)) == brute_force(rows)
+    # Tiling the crowd's 30 blocks with each other would ship each of its 300 sets 30 times.
+    assert shipped[0] < 3 * 300
+
+
+def test_every_two_sets_that_are_close_to_a_pivot_are_linked():
+    chance = np.random.default_rng(0)
+    sets = [
+        np.union1d(chance.permutation(90)[chance.integers(9) :], 1000 * n + np.arange(n % 13))
+        for n in range(1, 300)
+    ]
+    assert consensus(sets).tolist() == list(range(90))
+    for pivot, least in ((consensus(sets), 100), (sets[0], 1), (np.empty(0), 0)):
+        close = [set(sets[n]) for n in np.flatnonzero(close_to(pivot, sets, 0.8))]
+        assert least <= len(close) < len(sets)
+        assert all(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(close, 2))
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 0, 1)), (None, prose(1, 200)), *ODD_ROWS]
     result = drop_near_duplicates(documents(spark, rows, "row_key", "document"))
