@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With isolation, every stream gets a class loader of its own, and so compiles its generated
+    # code anew. The jobs add no artifacts that would have to be kept apart.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Room for all the generated classes of a job, so that its next batch or cycle finds them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
