@@ -72,7 +72,7 @@ class DayTable:
         """Merge in rows with unique keys: the last by ``order`` wins whole, on a tie the new one.
 
         A partition in which no row changes is left alone. A caller that already knows the days
-        of ``rows`` may save a pass by naming them.
+        of ``rows`` may name them; the rows are then read once, and only the changed ones are held.
         """
         self.recover()
         if days is not None and not days:
@@ -80,13 +80,11 @@ class DayTable:
         new = rows.select(*self.schema.names)
         if not self._stored(days):
             self.overwrite(new)
-            return
-        with storage.cached(new):
-            is_named = days is not None and not self.hourly_by
-            touched = map(self._folder, days) if is_named else self._partitions_of(new)
-            with storage.cached(self._changes(new, self._read_present(touched), order)) as changes:
-                if changed := self._partitions_of(changes):
-                    self._rewrite(merge(self._read_present(changed), changes, self.key))
+        elif days is not None and not self.hourly_by:
+            self._merge_into(map(self._folder, days), new, order)
+        else:
+            with storage.cached(new):
+                self._merge_into(self._partitions_of(new), new, order)
 
     def replace(self, scope: DataFrame, rows: DataFrame, days: Sequence[date]) -> None:
         """Within ``days``, swap the stored rows that match a row of ``scope`` for ``rows``.
@@ -147,6 +145,11 @@ class DayTable:
     def _read_present(self, folders: Iterable[str]) -> DataFrame:
         return self._read(folder for folder in folders if storage.exists(self.spark, folder))
 
+    def _merge_into(self, folders: Iterable[str], new: DataFrame, order: Sequence[str]) -> None:
+        with storage.cached(self._changes(new, self._read_present(folders), order)) as changes:
+            if changed := self._partitions_of(changes):
+                self._rewrite(merge(self._read_present(changed), changes, self.key))
+
     def _changes(self, new: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
         """The new rows that differ from the stored row of their key and are not behind it."""
         old = stored.select(*self.key, F.struct("*").alias("_old"))
