@@ -19,7 +19,7 @@ from raintide.analytics.readings import gauge_sites, hourly_rain
 from raintide.functions import clock, geo
 from raintide.functions.rain import as_mm
 from raintide.operators import spatial
-from raintide.operators.workload import before_fan_out
+from raintide.operators.workload import tasks_for_rows
 from raintide.storage import materialize
 
 NEIGHBOURHOOD = 10
@@ -27,6 +27,11 @@ NEIGHBOURHOOD = 10
 _LAG_KM = 1.0
 _SMALLEST_NUGGET = 0.01
 _PLACE_DAYS_AT_ONCE = 500
+_TILE_DEGREES = 0.5
+_PLACES_PER_TILE = 128
+
+# A row with a profile takes the memory of about this many plain rows.
+_PROFILE_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -48,18 +53,41 @@ def site_profiles(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     return day_profiles(means, "site")
 
 
+def _in_reach(places: DataFrame, profiles: DataFrame, own_days: bool = False) -> DataFrame:
+    """Repeat each place for the daily ``profile`` of every site ``near`` it, with ``distance_km``.
+
+    With ``own_days``, a place keeps its columns and meets only the profiles of its ``local_date``.
+    Nearby places form a ``tile`` of bounded size, and a profile is sent once to each tile that it
+    reaches. The pairs arise after that shuffle, and stay together by tile and day.
+    """
+    square = [F.floor(F.col("site")[axis] / _TILE_DEGREES) for axis in ("latitude", "longitude")]
+    place_no = F.row_number().over(Window.partitionBy(*square).orderBy("site"))
+    tile = F.xxhash64(*square, F.ceil(place_no / _PLACES_PER_TILE))
+    tiled = materialize(places.select("site").distinct().withColumn("tile", tile))
+    pairs = spatial.sites_within(tiled, profiles, STAND_IN_KM)
+    reached = materialize(pairs.join(tiled, "site").groupBy("tile", "near").count())
+    sent = profiles.withColumnRenamed("site", "near").join(reached.hint("shuffle_hash"), "near")
+
+    key = ["tile", "local_date"]
+    loads = materialize(sent.groupBy(*key).agg(F.sum("count").alias("n_pairs")))
+    tasks = tasks_for_rows(loads, _PROFILE_WEIGHT * (loads.agg(F.sum("n_pairs")).first()[0] or 0))
+    asking = places.join(tiled, "site") if own_days else loads.select(*key).join(tiled, "tile")
+    return (
+        asking.repartition(tasks, *key)
+        .join(sent.select(*key, "near", "profile").repartition(tasks, *key).hint("merge"), key)
+        .withColumn("distance_km", geo.distance_km(F.col("site"), F.col("near")))
+        .where(F.col("distance_km") <= STAND_IN_KM)
+    )
+
+
 def _neighbourhoods(places: DataFrame, profiles: DataFrame, size: int) -> DataFrame:
     """Per place and day, the profiles of the sites among the nearest to report in an hour."""
-    outwards = Window.partitionBy("local_date", "site").orderBy("distance_km", "near")
+    outwards = Window.partitionBy("tile", "local_date", "site").orderBy("distance_km", "near")
     so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hours = [F.col("profile")[hour] for hour in range(clock.HOURS_PER_DAY)]
     best_rank = F.least(*(F.when(mm.isNotNull(), F.count(mm).over(so_far)) for mm in hours))
-    return (
-        before_fan_out(spatial.sites_within(places, profiles, STAND_IN_KM), "site")
-        .join(profiles.withColumnRenamed("site", "near"), "near")
-        .withColumn("best_rank", best_rank)
-        .where(F.col("best_rank") <= size)
-    )
+    ranked = _in_reach(places, profiles).withColumn("best_rank", best_rank)
+    return ranked.where(F.col("best_rank") <= size)
 
 
 def empirical_variogram(profiles: DataFrame) -> DataFrame:
@@ -72,11 +100,10 @@ def empirical_variogram(profiles: DataFrame) -> DataFrame:
     here, there = F.col("here"), F.col("there")
     is_wet = here + there > 0
     roughness = F.avg(F.when(is_wet, F.sqrt(F.abs(here - there))))
-    pairs = spatial.sites_within(profiles, profiles, STAND_IN_KM)
     return (
-        before_fan_out(pairs.where(F.col("site") < F.col("near")), "site")
-        .join(profiles.toDF("site", "local_date", "here"), "site")
-        .join(profiles.toDF("near", "local_date", "there"), ["local_date", "near"])
+        _in_reach(profiles.withColumnRenamed("profile", "here"), profiles, own_days=True)
+        .where(F.col("site") < F.col("near"))
+        .withColumnRenamed("profile", "there")
         .select(F.col("distance_km").alias("km"), F.inline(F.arrays_zip(here, there)))
         .where((here + there).isNotNull())
         .groupBy(F.floor(F.col("km") / _LAG_KM).alias("lag"))
@@ -168,7 +195,7 @@ def krige(
     ranked = F.struct("distance_km", "near", F.concat(offset, "profile").alias("values"))
     place_days = (
         _neighbourhoods(places, profiles, size)
-        .groupBy("local_date", "site")
+        .groupBy("tile", "local_date", "site")
         .agg(F.flatten(F.sort_array(F.collect_list(ranked))["values"]).alias("around"))
         .select("site.*", F.unix_date("local_date").alias("day_no"), "around")
     )

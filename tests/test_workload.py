@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from raintide import storage
+from raintide.models import kriging
 from raintide.operators import keyed
 from raintide.sinks.day_table import DayTable
 from tests.builders import at, values
@@ -60,3 +61,17 @@ def test_an_upsert_does_not_gather_stored_days_on_the_driver(spark, make, writte
     table.upsert(make.table(columns, [(day, 1, 4), (day, 2, 6), (day, 3, 1)]), order=["seq"])
     assert values(table.read(), "k", "seq") == [(1, 5), (2, 6), (3, 1)]
     assert "Broadcast" not in "".join(written)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_profiles_meet_places_after_the_shuffle_whatever_the_tiles(make, monkeypatch):
+    rows = [(f"G{n}", 0.04 * n - 0.1, 0.45 + 0.03 * n) for n in range(6)]
+    gauges = make.table("codestacao string, latitude double, longitude double", rows)
+    log = make.deliveries(*((f"G{n}", "08:10", n) for n in range(6)))
+    profiles = storage.materialize(kriging.site_profiles(log, gauges))
+    estimates = kriging.krige(profiles, profiles, kriging.Variogram(), size=3)
+    assert not shuffles(plan_of(estimates).partition("Join")[0])
+    monkeypatch.setattr(kriging, "_PLACES_PER_TILE", 1)
+    one_by_one = values(kriging.krige(profiles, profiles, kriging.Variogram(), size=3))
+    assert len(one_by_one) == 6
+    assert values(estimates) == one_by_one
