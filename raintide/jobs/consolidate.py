@@ -60,8 +60,8 @@ def consolidate(
     """Score every day of the store but ``today`` into the history. An empty tide raises."""
     require_tide(tide)
     closed_days = [day for day in store.days() if day != today]
-    scored = scoring.flood_risk(store.read(closed_days), gauges, tide, rule)
-    history.upsert(scored, days=closed_days)
+    index = scoring.stored_index(store.read(closed_days), gauges, rule)
+    history.upsert(scoring.history_risk(index, tide, rule), days=closed_days)
 
 
 def run_cycle(

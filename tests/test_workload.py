@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from raintide import storage
+from raintide.analytics import readings, scoring
+from raintide.jobs import ingest
 from raintide.models import kriging
 from raintide.operators import keyed
 from raintide.sinks.day_table import DayTable
@@ -75,3 +77,30 @@ def test_profiles_meet_places_after_the_shuffle_whatever_the_tiles(make, monkeyp
     one_by_one = values(kriging.krige(profiles, profiles, kriging.Variogram(), size=3))
     assert len(one_by_one) == 6
     assert values(estimates) == one_by_one
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_log_is_imported_with_one_shuffle(spark, make, written, tmp_path):
+    store = ingest.reading_store(spark, str(tmp_path))
+    log = make.deliveries(*(("A", "08:00", valor) for valor in (1, 2, 3, None)))
+    ingest.import_deliveries(log, store)
+    assert len(shuffles("".join(written))) == 1
+    assert values(store.read(), "codestacao", "valor") == [("A", None)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_crowded_reading_is_thinned_before_it_is_dealt_out(make):
+    log = make.deliveries(*(("A", "08:00", n) for n in range(300)), ("B", "08:00", 1))
+    current = readings.current_by_day(log)
+    assert re.search(SORTS_A_SPLIT, plan_of(current))
+    assert values(current, "codestacao", "valor") == [("A", 299), ("B", 1)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize(("n_gauges", "n_shuffles"), [(10, 1), (300, 2)])
+def test_only_a_crowded_station_day_is_pooled_in_a_shuffle_of_its_own(make, n_gauges, n_shuffles):
+    rows = [(f"G{n}", f"{2 * n % 24:02d}:00", 1, {"nome": "A"}) for n in range(n_gauges)]
+    log, gauges = make.deliveries(*rows), make.gauges("A")
+    index = scoring.stored_index(log, gauges).drop("day")
+    assert len(shuffles(plan_of(index))) == n_shuffles
+    assert values(index) == values(scoring.station_index(log, gauges))
