@@ -4,20 +4,20 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raintide import schemas
 from raintide.analytics import scoring
 from raintide.analytics.quality import flag_readings
-from raintide.analytics.readings import current_readings
 from raintide.config import ALERT_CLASSES, DEFAULT_RULE, ScoringRule
 from raintide.functions import clock, risk
 from raintide.functions.nulls import differ, known
 from raintide.functions.rain import exact, rain_index
 from raintide.operators.joins import prefilter
 from raintide.operators.keyed import keep_last
-from raintide.operators.windows import over_neighbours
+from raintide.operators.windows import fill_gaps, over_neighbours
+from raintide.operators.workload import gatherer
 from raintide.storage import materialize
 
 SCORE_TOLERANCE = 0.001
@@ -115,40 +115,67 @@ def sea_level_sensitivity(
     )
 
 
-def provisional_index(deliveries: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
-    """Each station-hour's index from only the deliveries stored before that hour ended.
+def _versions_seen(deliveries: DataFrame, rule: ScoringRule) -> DataFrame:
+    """Each reading as stored when the hour ``seen_in`` ended, and with a null there as it is now.
 
     A reading counts toward its own hour and the few that the long span reaches. One aggregation
     finds the version of it that each of those hours saw, so the log is replayed in a single pass.
     """
-    reach = math.ceil(rule.long_span / clock.HOUR)
-    own_hour = clock.hour_number(F.col("datahora"))
-    versions = [
-        F.max_by(F.struct("nome", "valor"), F.when(F.col("hours_late") <= wait, F.col("seq")))
-        for wait in range(reach + 1)
-    ]
-    as_seen = (
-        deliveries.withColumn("hours_late", clock.hour_number(F.col("stored_at")) - own_hour)
-        .where(F.col("hours_late") <= reach)
-        .groupBy(*schemas.READING_KEY)
+    waits = range(math.ceil(rule.long_span / clock.HOUR) + 1)
+    own_hour, wait = clock.hour_number(F.col("datahora")), F.col("wait")
+    orders = [F.when(F.col("hours_late") <= hours, F.col("seq")) for hours in waits]
+    orders.append(F.when(known("codestacao"), F.struct("seq")))
+    versions = [F.max_by(F.struct("nome", "valor"), order) for order in orders]
+    hours_late = clock.hour_number(F.col("stored_at")) - own_hour
+    log = deliveries.where(known("datahora")).withColumns(
+        {"day": F.to_date("datahora"), "hours_late": hours_late}
+    )
+    by_gauge_day = gatherer(log, ["day", "codestacao"])
+    weight = len(versions) * scoring.ROWS_HELD
+    by_station_day = gatherer(log.where(known("nome")), ["day", "nome"], weight)
+    return by_station_day(
+        by_gauge_day(log)
+        .groupBy(*schemas.READING_KEY, "day")
         .agg(F.array(*versions).alias("versions"))
-        .select("datahora", F.posexplode("versions").alias("wait", "version"))
-        .select("datahora", "version.*", (own_hour + F.col("wait")).alias("seen_in"))
+        .select("day", "datahora", F.posexplode("versions").alias("wait", "version"))
+        .withColumn("seen_in", F.when(wait < len(waits), own_hour + wait))
+        .select("day", "datahora", "version.*", "seen_in")
     )
-    summed = scoring.with_daily_sums(scoring.pool_readings(as_seen, ["seen_in"]), rule, ["seen_in"])
-    in_own_hour = summed.where(scoring.hour_of_instant() == F.col("seen_in"))
-    hours = scoring.last_in_hour(in_own_hour, ["seen_in", *scoring.STATION_DAY], rule)
-    return hours.select("nomeestacao", "hour_no", "vp")
+
+
+def provisional_index(
+    deliveries: DataFrame, gauges: DataFrame, rule: ScoringRule = DEFAULT_RULE
+) -> DataFrame:
+    """Each scored hour's ``vp``, and ``early_vp`` from the deliveries stored before it ended."""
+    station_day, hour = ["day", *scoring.STATION_DAY], F.col("hour_no")
+    is_current, whole_day = ~known("seen_in"), Window.partitionBy(*station_day)
+    first, last = (edge(F.when(F.col("reported"), hour)).over(whole_day) for edge in (F.min, F.max))
+
+    def to_hours(chosen: DataFrame) -> DataFrame:
+        by = ["day", "seen_in"]
+        summed = scoring.with_daily_sums(scoring.pool_readings(chosen, by), rule, by)
+        counting = summed.where(is_current | (scoring.hour_of_instant() == F.col("seen_in")))
+        hours = (
+            scoring.last_in_hour(counting, ["seen_in", *station_day], rule)
+            .groupBy(*station_day, hour)
+            .agg(
+                F.max(F.when(is_current, F.col("vp"))).alias("vp"),
+                F.max(F.when(~is_current, F.col("vp"))).alias("early_vp"),
+                F.bool_or(is_current).alias("reported"),
+            )
+        )
+        filled = fill_gaps(hours, station_day, "hour_no")
+        return filled.withColumn("is_scored", hour.between(first, last)).where("is_scored")
+
+    index = scoring.for_scored_stations(_versions_seen(deliveries, rule), gauges, to_hours)
+    return index.select("nomeestacao", "hour_no", "vp", "early_vp")
 
 
 def provisional_vs_final(
     deliveries: DataFrame, gauges: DataFrame, tide: DataFrame, rule: ScoringRule = DEFAULT_RULE
 ) -> DataFrame:
     """Every scored hour as it looked when it ended and as it looks now, and the alert's fate."""
-    early = provisional_index(deliveries, rule).withColumnRenamed("vp", "early_vp")
-    both = scoring.station_index(current_readings(deliveries), gauges, rule).join(
-        early, ["hour_no", "nomeestacao"], "left"
-    )
+    both = provisional_index(deliveries, gauges, rule)
     early_class = risk.risk_class(risk.history_score(F.col("early_vp"), F.col("am")), rule)
     warned, due = (F.col(name).isin(*ALERT_CLASSES) for name in ("early_class", "final_class"))
     outcome = F.when(warned & due, "confirmed").when(due, "missed").when(warned, "withdrawn")

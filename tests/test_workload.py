@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from raintide import storage
-from raintide.analytics import readings, scoring
+from raintide.analytics import readings, rescoring, scoring
 from raintide.jobs import ingest
 from raintide.models import kriging
 from raintide.operators import keyed
@@ -104,3 +104,19 @@ def test_only_a_crowded_station_day_is_pooled_in_a_shuffle_of_its_own(make, n_ga
     index = scoring.stored_index(log, gauges).drop("day")
     assert len(shuffles(plan_of(index))) == n_shuffles
     assert values(index) == values(scoring.station_index(log, gauges))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_early_and_final_scores_share_two_shuffles(make):
+    late = {"stored_at": at("12:00")}
+    log = make.deliveries(
+        *(("A", time, 1) for time in ("07:30", "08:30", "09:30", "10:30")),
+        *(("A", time, 1, late | {"nome": "B"}) for time in ("07:30", "09:30")),
+    )
+    hours = rescoring.provisional_vs_final(log, make.gauges("A"), make.tide(("08:00", 1)))
+    assert len(shuffles(plan_of(hours))) == 2
+    assert values(hours, "hora_ref", "early_vp", "final_vp") == [
+        ("08:00:00", 8, 7),
+        ("09:00:00", 8, None),
+        ("10:00:00", 8, 7),
+    ]
