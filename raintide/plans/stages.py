@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from raintide import schemas
 from raintide.analytics import diagram, feed_audit, scoring
-from raintide.analytics.readings import current_readings, with_local_date, with_scope_flag
+from raintide.analytics.readings import (
+    current_by_day,
+    current_readings,
+    with_local_date,
+    with_scope_flag,
+)
 from raintide.functions import clock, labels, parsing, risk
 from raintide.functions.nulls import known
 from raintide.functions.rain import rain_index
@@ -96,7 +101,7 @@ def imported_store(
     store = ingest.reading_store(spark, new_folder(spark, "readings"))
     is_earlier = F.col("stored_at") < clock.wall_time(last_run)
     for batch in (deliveries.where(is_earlier), deliveries.where(~is_earlier)):
-        store.upsert(with_local_date(current_readings(batch)), order=["seq"])
+        store.upsert(current_by_day(batch), order=["seq"], arranged=True)
     return store.read().drop("seq")
 
 

@@ -10,6 +10,7 @@ from raintide.analytics import readings, rescoring, scoring
 from raintide.jobs import ingest
 from raintide.models import kriging
 from raintide.operators import keyed
+from raintide.plans import stages
 from raintide.sinks.day_table import DayTable
 from tests.builders import at, values
 
@@ -120,3 +121,9 @@ def test_early_and_final_scores_share_two_shuffles(make):
         ("09:00:00", 8, None),
         ("10:00:00", 8, 7),
     ]
+
+
+def test_batches_are_upserted_without_sorting_whole_splits(spark, awkward_dir, written):
+    result = stages.imported_store(spark, str(awkward_dir))
+    assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
+    assert "REBALANCE" not in "".join(written)
