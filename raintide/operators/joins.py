@@ -10,6 +10,9 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 # As many as a long has bits.
 SALTS = 64
 
+# The most 64-bit words in the summary of a table that is too large to broadcast.
+SUMMARY_WORDS = 2**19
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table``, measured as text, is small enough to send to every executor.
@@ -20,14 +23,24 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows that match nothing in ``wanted``, if that needs no shuffle; else keep all.
+    """Drop rows that match nothing in ``wanted``, without a shuffle. Some such keys may stay.
 
-    For callers to whom the other rows are harmless, only a waste of work.
+    For callers to whom the other rows are harmless, only a waste of work. A table too large to
+    broadcast is sent as a summary of fixed size, in which each key sets two bits of one word.
     """
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return rows
+    key = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in wanted.schema))
+    word = F.pmod(key, F.lit(SUMMARY_WORDS))
+    bits = _bit(_salt(key)).bitwiseOR(_bit(_salt(F.bitwise_not(key))))
+    summary = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_noted = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(summary), is_noted, "left_semi")
 
 
 def lookup(
@@ -74,7 +87,7 @@ def rows_of_groups(
     repeated for those alone, so only a large group costs many copies.
     """
     salted = rows.withColumn("_salt", _salt(spread_by))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt"))
+    bit = _bit(F.col("_salt"))
     own_salts = F.filter(_every_salt(), lambda salt: F.getbit("_mask", salt) == 1)
     chosen = (
         salted.groupBy(*key)

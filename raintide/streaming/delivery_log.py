@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raintide import schemas
-from raintide.analytics.readings import current_readings, current_values, with_local_date
+from raintide.analytics.readings import current_by_day, current_values, with_local_date
 from raintide.operators.days import distinct_days
 from raintide.operators.joins import prefilter
 from raintide.streaming.job import StreamJob
@@ -51,7 +51,7 @@ class DeliveryLog:
 
     def readings(self, days: Iterable[date]) -> DataFrame:
         """The current readings of the given days."""
-        return current_readings(self.table.read(days))
+        return current_by_day(self.table.read(days))
 
     def touched_values(self, batch: DataFrame, days: Iterable[date]) -> DataFrame:
         """The current values of whole gauge-days, among them all that ``batch`` has rows for."""

@@ -4,12 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from raintide import storage
 from raintide.analytics import readings, rescoring, scoring
 from raintide.jobs import ingest
 from raintide.models import kriging
 from raintide.operators import keyed
+from raintide.operators.joins import prefilter
 from raintide.plans import stages
 from raintide.sinks.day_table import DayTable
 from tests.builders import at, values
@@ -127,3 +129,11 @@ def test_batches_are_upserted_without_sorting_whole_splits(spark, awkward_dir, w
     result = stages.imported_store(spark, str(awkward_dir))
     assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
     assert "REBALANCE" not in "".join(written)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_table_too_large_to_broadcast_still_thins_rows_out(spark):
+    wanted = spark.range(0, 10_000, 100).select(F.col("id").cast("int"))
+    kept = values(prefilter(spark.range(10_000), wanted))
+    assert set(values(wanted)) <= set(kept)
+    assert len(kept) < 110
