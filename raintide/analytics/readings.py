@@ -60,13 +60,18 @@ def current_values(deliveries: DataFrame) -> DataFrame:
 
 
 def counted_readings(deliveries: DataFrame) -> DataFrame:
-    """The current readings, each with ``n_deliveries``, the number of times it was delivered."""
-    delivery = F.struct("seq", "stored_at", *schemas.READING_DETAILS.names)
-    return (
-        deliveries.groupBy(*schemas.READING_KEY_BY_TIME)
-        .agg(F.max_by(delivery, "seq").alias("latest"), F.count("*").alias("n_deliveries"))
-        .select(*schemas.READING_KEY, "latest.*", "n_deliveries")
-    )
+    """As ``current_by_day``, each with ``n_deliveries``, the number of times it was delivered."""
+    latest = F.max_by(F.struct("seq", "stored_at", *schemas.READING_DETAILS.names), "seq")
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*_DATED_KEY)
+            .agg(latest.alias("latest"), F.sum("n_deliveries").alias("n_deliveries"))
+            .select(*schemas.READING_KEY, "latest.*", "n_deliveries", "local_date")
+        )
+
+    once = F.lit(1).cast("long").alias("n_deliveries")
+    return _reduce_by_day(deliveries.select(*schemas.DELIVERIES.names, once), reduce)
 
 
 def with_local_date(readings: DataFrame) -> DataFrame:

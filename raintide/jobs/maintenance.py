@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raintide import schemas, storage
 from raintide.analytics import estimates, quality, tides
-from raintide.analytics.readings import counted_readings, with_local_date
+from raintide.analytics.readings import counted_readings
 from raintide.functions.nulls import known
 from raintide.functions.rain import exact, exact_sum, total_mm
 from raintide.sinks import exports
@@ -62,9 +62,9 @@ def migrate_archive(files: DataFrame, path: str, refusals: str) -> DayTable:
 
 def compact_deliveries(deliveries: DataFrame, path: str) -> DayTable:
     """Write the current readings by local date, each gauge's in time order, counting repeats."""
-    dated = with_local_date(counted_readings(deliveries))
+    dated = counted_readings(deliveries)
     table = DayTable(dated.sparkSession, path, dated.schema, "local_date", schemas.READING_KEY)
-    table.overwrite(dated)
+    table.overwrite(dated, arranged=True)
     return table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from raintide import storage
 from raintide.analytics import readings, rescoring, scoring
-from raintide.jobs import ingest
+from raintide.jobs import ingest, maintenance
 from raintide.models import kriging
 from raintide.operators import keyed
 from raintide.operators.joins import prefilter
@@ -137,3 +137,17 @@ def test_a_table_too_large_to_broadcast_still_thins_rows_out(spark):
     kept = values(prefilter(spark.range(10_000), wanted))
     assert set(values(wanted)) <= set(kept)
     assert len(kept) < 110
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_log_is_compacted_with_one_shuffle(make, written, tmp_path):
+    log = make.deliveries(*(("A", "08:00", n) for n in range(9)))
+    table = maintenance.compact_deliveries(log, str(tmp_path))
+    assert len(shuffles("".join(written))) == 1
+    assert values(table.read(), "valor", "n_deliveries") == [(8, 9)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_every_delivery_of_a_crowded_reading_is_counted(make):
+    log = make.deliveries(*(("A", "08:00", n) for n in range(300)), ("B", "08:00", 1))
+    assert values(readings.counted_readings(log), "valor", "n_deliveries") == [(1, 1), (299, 300)]
