@@ -12,7 +12,8 @@ from raintide.functions.names import folded_name
 from raintide.functions.nulls import known
 from raintide.operators.joins import lookup, rows_of_groups
 from raintide.operators.runs import even_blocks, number_runs, with_next_run
-from raintide.storage import materialize
+from raintide.operators.workload import tasks_for_rows
+from raintide.storage import materialize, scratch_tables
 
 LONGEST_SILENCE = timedelta(hours=2)
 
@@ -143,9 +144,9 @@ def _stuck_readings(readings: DataFrame) -> DataFrame:
         return previous["valor"].eqNullSafe(current["valor"])
 
     watched = ["datahora", "valor"]
-    numbered = number_runs(
-        readings, ["codestacao"], "datahora", F.to_date("datahora"), watched, repeats_value
-    )
+    day = F.to_date("datahora")
+    gathered = readings.repartition(tasks_for_rows(readings, readings.count()), "codestacao", day)
+    numbered = number_runs(gathered, ["codestacao"], "datahora", day, watched, repeats_value)
     repeats = materialize(
         numbered.where((F.col("valor") >= STUCK_MM) & (F.col("valor") == F.col("previous.valor")))
         .withColumn("both_times", F.array("previous.datahora", "datahora"))
@@ -160,14 +161,21 @@ def _stuck_readings(readings: DataFrame) -> DataFrame:
 
 
 def flag_readings(readings: DataFrame) -> DataFrame:
-    """Add a ``flag`` of missing, negative, spike or stuck; null for a sound reading."""
+    """Add a ``flag`` of missing, negative, spike or stuck; null for a sound reading.
+
+    Runs are found among the bare values, and joined only to the readings heavy enough to be stuck.
+    """
     valor = F.col("valor")
-    stuck = _stuck_readings(readings).withColumn("is_stuck", F.lit(True))
+    with scratch_tables(readings.sparkSession) as save:
+        values = save(readings.select(*schemas.READING_KEY, valor))
+        stuck = _stuck_readings(values).withColumn("is_stuck", F.lit(True))
     flag = (
         F.when(valor.isNull(), "missing")
         .when(valor < 0, "negative")
         .when(valor > SPIKE_MM, "spike")
         .when(F.col("is_stuck"), "stuck")
     )
-    marked = readings.join(stuck, schemas.READING_KEY, "left")
+    is_heavy = (valor >= STUCK_MM).eqNullSafe(True)
+    heavy = readings.where(is_heavy).join(stuck.hint("merge"), schemas.READING_KEY, "left")
+    marked = heavy.unionByName(readings.where(~is_heavy), allowMissingColumns=True)
     return marked.withColumn("flag", flag).drop("is_stuck")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from raintide.analytics import estimates, quality
-from raintide.analytics.readings import current_readings
+from raintide.analytics.readings import current_by_day, current_readings
 from raintide.jobs import maintenance
 from raintide.sources.tables import Tables
 from raintide.storage import new_folder
@@ -23,7 +23,7 @@ def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, negative, spiking and stuck readings, after splitting them from the rest."""
-    readings = current_readings(Tables(spark, data_dir)["rain_readings"])
+    readings = current_by_day(Tables(spark, data_dir)["rain_readings"]).drop("local_date")
     flagged = maintenance.screen_readings(readings, new_folder(spark, "screened"))
     return flagged.select("codestacao", "datahora", "valor", "qualificacao", "flag")
 

@@ -12,7 +12,7 @@ from raintide.jobs import ingest, maintenance
 from raintide.models import kriging
 from raintide.operators import keyed
 from raintide.operators.joins import prefilter
-from raintide.plans import stages
+from raintide.plans import quality, stages
 from raintide.sinks.day_table import DayTable
 from tests.builders import at, values
 
@@ -151,3 +151,8 @@ def test_a_log_is_compacted_with_one_shuffle(make, written, tmp_path):
 def test_every_delivery_of_a_crowded_reading_is_counted(make):
     log = make.deliveries(*(("A", "08:00", n) for n in range(300)), ("B", "08:00", 1))
     assert values(readings.counted_readings(log), "valor", "n_deliveries") == [(1, 1), (299, 300)]
+
+
+def test_readings_are_screened_without_sorting_whole_splits(spark, awkward_dir, written):
+    result = quality.reading_quality_flags(spark, str(awkward_dir))
+    assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
