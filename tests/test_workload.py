@@ -12,7 +12,7 @@ from raintide.jobs import ingest, maintenance
 from raintide.models import kriging
 from raintide.operators import keyed
 from raintide.operators.joins import prefilter
-from raintide.plans import quality, stages
+from raintide.plans import feed, quality, stages
 from raintide.sinks.day_table import DayTable
 from tests.builders import at, values
 
@@ -156,3 +156,8 @@ def test_every_delivery_of_a_crowded_reading_is_counted(make):
 def test_readings_are_screened_without_sorting_whole_splits(spark, awkward_dir, written):
     result = quality.reading_quality_flags(spark, str(awkward_dir))
     assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
+
+
+def test_responses_are_ingested_without_sorting_whole_splits(spark, awkward_dir, written):
+    result = feed.ingest_feed_batch(spark, str(awkward_dir))
+    assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
