@@ -10,6 +10,7 @@ from raintide.config import ALERT_CLASSES, DEFAULT_RULE, RISK_CLASSES, ScoringRu
 from raintide.functions import clock, risk
 from raintide.functions.nulls import known
 from raintide.operators.joins import salted_lookup
+from raintide.operators.joins import prefilter
 from raintide.operators.runs import number_streaks
 from raintide.operators.windows import adjacent, over_neighbours
 
@@ -107,6 +108,14 @@ def class_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def around_alerts(history: DataFrame) -> DataFrame:
+    """Thin a stored history out to what ``alerts`` needs: hours of alert, and those just before."""
+    hours = history.withColumn("hour_no", clock.labelled_hour())
+    needed = F.explode(F.array(F.col("hour_no") - 1, "hour_no")).alias("hour_no")
+    wanted = hours.where(F.col(CLASS).isin(*ALERT_CLASSES)).select("nomeestacao", needed)
+    return prefilter(hours, wanted).select(*history.columns)
+
+
 def alerts(history: DataFrame) -> DataFrame:
     """The hours in which a station climbs into an alert class, with the class it came from."""
     climbs = risk.class_rank(F.col(CLASS)) > risk.class_rank(F.col("previous_class"))

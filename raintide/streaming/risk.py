@@ -11,6 +11,7 @@ from raintide.config import DEFAULT_RULE, ScoringRule
 from raintide.functions.nulls import differ, known
 from raintide.jobs.history import report_rejected_files, score_files
 from raintide.operators.days import around
+from raintide.operators.joins import prefilter
 from raintide.operators.keyed import keep_last
 from raintide.sources import archive
 from raintide.sources.tide import published_tide
@@ -129,8 +130,10 @@ class RiskAlerts(StreamJob):
     def _rescore(self, batch: DataFrame, days: list[date]) -> None:
         with storage.scratch_tables(self.spark) as save:
             touched = save(self.log.touched_stations(batch, days))
-            index = scoring.station_index(
-                self.log.readings(days), self.gauges, self.rule, station_days=touched
+            readings = prefilter(self.log.readings(days), touched.toDF("nome", "local_date"))
+            readings = save(readings.select("nome", "datahora", "valor"))
+            index = scoring.stored_index(readings, self.gauges, self.rule).join(
+                touched.toDF("nomeestacao", "day").hint("shuffle_hash"), ["day", "nomeestacao"]
             )
             scope = touched.select("nomeestacao", F.col("local_date").cast("string").alias("data"))
             self.scores.replace(scope, scoring.history_risk(index, self.tide, self.rule), days)
@@ -139,7 +142,8 @@ class RiskAlerts(StreamJob):
         def side(alerts: DataFrame, name: str) -> DataFrame:
             return alerts.select(*schemas.HISTORY_KEY, F.struct(*self.DETAILS.names).alias(name))
 
-        due = risk_reports.alerts(self.scores.read(around(days, before=1)))
+        scores = self.scores.read(around(days, before=1))
+        due = risk_reports.alerts(risk_reports.around_alerts(scores))
         standing = self._standing(self.journal.read(days).where(F.col("batch_id") < batch_id))
         action = F.when(~known("due"), "withdrawn").when(known("standing"), "revised")
         entries = (

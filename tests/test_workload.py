@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from raintide import storage
-from raintide.analytics import readings, rescoring, scoring
+from raintide.analytics import readings, rescoring, risk_reports, scoring
 from raintide.jobs import ingest, maintenance
 from raintide.models import kriging
 from raintide.operators import keyed
@@ -161,3 +161,11 @@ def test_readings_are_screened_without_sorting_whole_splits(spark, awkward_dir,
 def test_responses_are_ingested_without_sorting_whole_splits(spark, awkward_dir, written):
     result = feed.ingest_feed_batch(spark, str(awkward_dir))
     assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
+
+
+def test_alerts_are_found_among_few_hours_also_across_midnight(make):
+    calm = [("2030-01-01", f"{hour:02d}:00:00", "A", 1.0, 1.0, 1.0, "Baixo") for hour in range(24)]
+    history = make.history(*calm, ("2030-01-02", "00:00:00", "A", 200.0, 1.0, 200.0, "Alto"))
+    needed = risk_reports.around_alerts(history)
+    assert values(needed, "hora_ref") == [("00:00:00",), ("23:00:00",)]
+    assert values(risk_reports.alerts(needed)) == values(risk_reports.alerts(history))
