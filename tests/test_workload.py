@@ -13,7 +13,9 @@ from raintide.models import kriging
 from raintide.operators import keyed
 from raintide.operators.joins import prefilter
 from raintide.plans import feed, quality, stages
+from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
+from raintide.sources.exports import read_numbered_history
 from tests.builders import at, values
 
 # The sort of a whole input split, as in ``keep_last`` on rows that were not dealt out first.
@@ -169,3 +171,14 @@ def test_alerts_are_found_among_few_hours_also_across_midnight(make):
     needed = risk_reports.around_alerts(history)
     assert values(needed, "hora_ref") == [("00:00:00",), ("23:00:00",)]
     assert values(risk_reports.alerts(needed)) == values(risk_reports.alerts(history))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_an_export_has_bounded_parts_and_is_numbered_without_a_sort(spark, make, tmp_path):
+    names = [f"S{n:04d}" for n in range(1_000)]
+    history = make.history(*(("2030-01-01", "08:00:00", name) for name in reversed(names)))
+    exports.export_history(history, str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 10
+    numbered = read_numbered_history(spark, str(tmp_path))
+    assert "Sort" not in plan_of(numbered)
+    assert values(numbered, "row_no", "nomeestacao") == list(enumerate(names, 1))
