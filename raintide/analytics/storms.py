@@ -12,6 +12,7 @@ from raintide.functions import clock, geo
 from raintide.functions.rain import as_mm, exact_sum, total_mm
 from raintide.operators import spatial
 from raintide.operators.graph import connected_components
+from raintide.operators.workload import before_fan_out, with_columns_once
 from raintide.storage import materialize
 
 HEAVY_HOUR_MM = 5
@@ -241,11 +242,14 @@ def _gauges_ahead(
     wet = members.select("cluster", F.col("site").alias("wet")).distinct()
     ahead_km = F.col("step") * width
     waypoints = (
-        wet.join(courses, "cluster")
+        before_fan_out(wet, "cluster")
+        .join(courses, "cluster")
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.ceil(F.col("path_km") / width))))
         .withColumn("site", geo.moved(F.col("wet"), east * ahead_km, north * ahead_km))
     )
-    to_east, to_north = geo.offset_km(F.col("wet"), F.col("near"))
+    passed = spatial.with_sites_within(waypoints, located, width / math.sqrt(2))
+    offset = geo.offset_km(F.col("wet"), F.col("near"))
+    to_east, to_north = F.col("to_east"), F.col("to_north")
     along, across = to_east * east + to_north * north, to_east * north - to_north * east
 
     def km_from(place: str) -> Column:
@@ -256,7 +260,7 @@ def _gauges_ahead(
     )
     first_hit = F.min(F.struct("to_go_km", km_from("centre"), "codestacao"))["codestacao"]
     return (
-        waypoints.join(spatial.sites_within(waypoints, located, width / math.sqrt(2)), "site")
+        with_columns_once(passed, to_east=offset[0], to_north=offset[1])
         .where((F.round(along, 2) > 0) & (along <= F.col("path_km")) & (F.abs(across) <= width / 2))
         .groupBy("cluster", "centre", "near")
         .agg(F.min(km_from("wet")).alias("to_go_km"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from raintide.functions import geo
 from raintide.operators.graph import connected_components
 from raintide.operators.joins import lookup
-from raintide.operators.workload import before_fan_out
+from raintide.operators.workload import before_fan_out, with_columns_once
 from raintide.storage import materialize
 
 CROWD = 50
@@ -91,6 +91,19 @@ def sites_within(
     )
 
 
+def with_sites_within(rows: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
+    """Repeat each row for every target site ``near`` its own, within the radius.
+
+    For rows that far outnumber the targets: those are copied to the cells around them, so a row
+    is shuffled at most once, and its pairs can be filtered where they arise.
+    """
+    radius = F.lit(float(radius_km))
+    grid = _Grid(radius)
+    copies = grid.probe(targets.select("site").distinct(), radius).withColumnRenamed("site", "near")
+    placed = grid.place(with_columns_once(rows, site=F.col("site")))
+    return placed.join(copies, "cell").where(_apart_km() <= radius).drop("cell")
+
+
 def merge_crowds(rows: DataFrame, radius_km: float, crowd: int = CROWD) -> DataFrame:
     """Move sites that have exactly the same sites within the radius onto one of them.
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from raintide import storage
 from raintide.analytics import readings, rescoring, risk_reports, scoring
+from raintide.functions import geo
 from raintide.jobs import ingest, maintenance
 from raintide.models import kriging
-from raintide.operators import keyed
+from raintide.operators import keyed, spatial
 from raintide.operators.joins import prefilter
 from raintide.plans import feed, quality, stages
 from raintide.sinks import exports
@@ -182,3 +183,14 @@ def test_an_export_has_bounded_parts_and_is_numbered_without_a_sort(spark, make,
     numbered = read_numbered_history(spark, str(tmp_path))
     assert "Sort" not in plan_of(numbered)
     assert values(numbered, "row_no", "nomeestacao") == list(enumerate(names, 1))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("latitude", [-8.0, 89.8])
+def test_rows_meet_their_sites_in_one_join_also_across_the_meridian(spark, latitude):
+    east = geo.wrap_longitude(179.9 + F.col("id") / 200)
+    sites = spark.range(40).select(geo.site(latitude + F.col("id") % 7 / 35, east).alias("site"))
+    pairs = spatial.with_sites_within(sites, sites, 7)
+    assert plan_of(pairs).count("Join") == 1
+    expected = values(spatial.sites_within(sites, sites, 7), "site", "near")
+    assert values(pairs, "site", "near") == expected
