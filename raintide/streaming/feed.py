@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 class IngestStream(StreamJob):
     """Keeps a readings store current. Each batch goes through the batch ingest, rejects and all."""
 
+    reads_batch_once = True
+
     def __init__(
         self, spark: SparkSession, path: str, gauges: DataFrame, scope: FeedScope = DEFAULT_SCOPE
     ) -> None:

@@ -27,6 +27,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # A job that reads each batch only once needs no copy of it, which for raw text is large.
+    reads_batch_once = False
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -82,7 +85,9 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # ``update`` may read its batch several times. The batch of an aggregation is written
         # out instead of cached, so that the state store behind it is advanced exactly once.
-        if self.output_mode == "append":
+        if self.reads_batch_once:
+            self.update(batch, batch_id)
+        elif self.output_mode == "append":
             with storage.cached(batch):
                 self.update(batch, batch_id)
         else:

@@ -13,7 +13,7 @@ from raintide.jobs import ingest, maintenance
 from raintide.models import kriging
 from raintide.operators import keyed, spatial
 from raintide.operators.joins import prefilter
-from raintide.plans import feed, quality, stages
+from raintide.plans import feed, quality, stages, streams
 from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
 from raintide.sources.exports import read_numbered_history
@@ -194,3 +194,8 @@ def test_rows_meet_their_sites_in_one_join_also_across_the_meridian(spark, latit
     assert plan_of(pairs).count("Join") == 1
     expected = values(spatial.sites_within(sites, sites, 7), "site", "near")
     assert values(pairs, "site", "near") == expected
+
+
+def test_the_ingest_stream_keeps_no_copy_of_the_raw_responses(spark, awkward_dir, written):
+    assert not streams.stream_ingest_upsert(spark, str(awkward_dir)).isEmpty()
+    assert not re.search(r"InMemoryRelation .*body#", "".join(written))
