@@ -199,3 +199,8 @@ def test_rows_meet_their_sites_in_one_join_also_across_the_meridian(spark, latit
 def test_the_ingest_stream_keeps_no_copy_of_the_raw_responses(spark, awkward_dir, written):
     assert not streams.stream_ingest_upsert(spark, str(awkward_dir)).isEmpty()
     assert not re.search(r"InMemoryRelation .*body#", "".join(written))
+
+
+def test_the_change_feed_keeps_no_copy_of_the_raw_responses(spark, awkward_dir, written):
+    assert not streams.stream_reading_changes(spark, str(awkward_dir)).isEmpty()
+    assert not re.search(r"InMemoryRelation .*body#", "".join(written))
