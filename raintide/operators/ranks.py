@@ -4,7 +4,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raintide.storage import materialize
+from raintide.operators.workload import in_ranges
+from raintide.storage import materialize, scratch_tables
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -12,15 +13,14 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
 
     Rows are numbered within sorted ranges, and only the size of each range is collected.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_no": F.monotonically_increasing_id()}
-    numbered = materialize(ranged.withColumns(marks))
+    with scratch_tables(rows.sparkSession) as save:
+        ranged = in_ranges(save(rows), *order).sortWithinPartitions(*order)
+        numbered = materialize(ranged.withColumns(marks))
     ranges = numbered.groupBy("_range").agg(F.count("*").alias("_n"), F.max("_no").alias("_last"))
     ranges = ranges.toArrow().sort_by("_range")
     ends = ranges.append_column("_through", pc.cumulative_sum(ranges["_n"]))
     position = F.col("_through") - F.col("_last") + F.col("_no")
-    return (
-        numbered.join(F.broadcast(rows.sparkSession.createDataFrame(ends)), "_range")
-        .select(position.alias("position"), *rows.columns)
-        .orderBy("position")
-    )
+    placed = numbered.join(F.broadcast(rows.sparkSession.createDataFrame(ends)), "_range")
+    placed = placed.select(position.alias("position"), *rows.columns)
+    return in_ranges(placed, "position", count=numbered.count()).sortWithinPartitions("position")

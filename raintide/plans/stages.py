@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 from raintide import schemas
 from raintide.analytics import diagram, feed_audit, scoring
-from raintide.analytics.readings import (
-    current_by_day,
-    current_readings,
-    with_local_date,
-    with_scope_flag,
-)
+from raintide.analytics.readings import current_by_day, with_local_date, with_scope_flag
 from raintide.functions import clock, labels, parsing, risk
 from raintide.functions.nulls import known
 from raintide.functions.rain import rain_index
@@ -68,7 +63,7 @@ def readings_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last delivery of each gauge and time."""
-    return current_readings(Tables(spark, data_dir)["rain_readings"]).select(*schemas.READING.names)
+    return current_by_day(Tables(spark, data_dir)["rain_readings"]).select(*schemas.READING.names)
 
 
 def readings_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:

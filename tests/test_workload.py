@@ -13,6 +13,7 @@ from raintide.jobs import ingest, maintenance
 from raintide.models import kriging
 from raintide.operators import keyed, spatial
 from raintide.operators.joins import prefilter
+from raintide.operators.ranks import with_position
 from raintide.plans import feed, quality, stages, streams
 from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
@@ -204,3 +205,10 @@ def test_the_ingest_stream_keeps_no_copy_of_the_raw_responses(spark, awkward_dir
 def test_the_change_feed_keeps_no_copy_of_the_raw_responses(spark, awkward_dir, written):
     assert not streams.stream_reading_changes(spark, str(awkward_dir)).isEmpty()
     assert not re.search(r"InMemoryRelation .*body#", "".join(written))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_positions_are_sorted_in_as_many_tasks_as_the_rows_need(spark):
+    placed = with_position(spark.range(1_000), F.desc("id"))
+    assert placed.rdd.getNumPartitions() == 10
+    assert [tuple(row) for row in placed.collect()] == list(enumerate(range(999, -1, -1), 1))
