@@ -81,9 +81,9 @@ def screen_readings(readings: DataFrame, path: str) -> DataFrame:
     return written.where(F.col("screen") == "quarantine").drop("screen")
 
 
-def publish_daily_files(readings: DataFrame, path: str) -> DataFrame:
+def publish_daily_files(readings: DataFrame, path: str, arranged: bool = False) -> DataFrame:
     """Export readings as daily CSV and return control totals taken from the written files."""
-    exports.export_daily_files(readings, path)
+    exports.export_daily_files(readings, path, arranged)
     return (
         read_daily_export(readings.sparkSession, path)
         .groupBy("local_date", "codestacao", F.nullif("nome", F.lit("")).alias("name"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from raintide.analytics import archive_audit
-from raintide.analytics.readings import current_readings
+from raintide.analytics.readings import current_by_day
 from raintide.jobs import maintenance
 from raintide.sources.archive import archived_readings, audit_files, parse_lines
 from raintide.sources.tables import Tables
@@ -35,5 +35,6 @@ def archive_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per day of the current readings, after publishing them as daily CSV."""
-    readings = current_readings(Tables(spark, data_dir)["rain_readings"])
-    return maintenance.publish_daily_files(readings, new_folder(spark, "daily-files"))
+    readings = current_by_day(Tables(spark, data_dir)["rain_readings"])
+    path = new_folder(spark, "daily-files")
+    return maintenance.publish_daily_files(readings, path, arranged=True)

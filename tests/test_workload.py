@@ -14,7 +14,7 @@ from raintide.models import kriging
 from raintide.operators import keyed, spatial
 from raintide.operators.joins import prefilter
 from raintide.operators.ranks import with_position
-from raintide.plans import feed, quality, stages, streams
+from raintide.plans import archive, feed, quality, stages, streams
 from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
 from raintide.sources.exports import read_numbered_history
@@ -212,3 +212,9 @@ def test_positions_are_sorted_in_as_many_tasks_as_the_rows_need(spark):
     placed = with_position(spark.range(1_000), F.desc("id"))
     assert placed.rdd.getNumPartitions() == 10
     assert [tuple(row) for row in placed.collect()] == list(enumerate(range(999, -1, -1), 1))
+
+
+def test_daily_files_are_exported_without_a_second_shuffle(spark, awkward_dir, written):
+    result = archive.daily_files_export(spark, str(awkward_dir))
+    assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
+    assert "".join(written).count("Exchange") == 1
