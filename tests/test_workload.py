@@ -218,3 +218,13 @@ def test_daily_files_are_exported_without_a_second_shuffle(spark, awkward_dir, w
     result = archive.daily_files_export(spark, str(awkward_dir))
     assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
     assert "".join(written).count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_latest_readings_are_sorted_in_as_many_tasks_as_the_rows_need(spark, make, tmp_path):
+    log = make.deliveries(*((f"G{n % 500:03d}", "08:00", n) for n in range(1_000)))
+    log.write.parquet(str(tmp_path / "rain_readings.parquet"))
+    latest = stages.latest_readings(spark, str(tmp_path))
+    assert not re.search(SORTS_A_SPLIT, plan_of(latest))
+    assert latest.rdd.getNumPartitions() == 10
+    assert values(latest, "valor") == [(n,) for n in range(500, 1_000)]
