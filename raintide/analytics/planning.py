@@ -15,6 +15,7 @@ from raintide.functions.nulls import known
 from raintide.functions.rain import as_mm, combine
 from raintide.operators.joins import lookup
 from raintide.operators.windows import trailing_sum
+from raintide.operators.workload import tasks_for_rows
 from raintide.storage import materialize
 
 LONG_HOURS = (1, 2, 3, 6)
@@ -125,14 +126,17 @@ def tide_calendar(
         .join(scoring.hourly_tide(tide), "hour_no", "left")
         .select(*clock.hour_labels(F.col("hour_no")), "am")
     )
-    precedents = history.where(known("vp")).groupBy("nomeestacao", "hora_ref", "vp").count()
+    names = scoring.scored_names(gauges).toDF("nomeestacao")
+    # One shuffle serves both aggregations. A task holds its precedents and its calendar rows.
+    tasks = tasks_for_rows(history, history.count() + names.count() * days * clock.HOURS_PER_DAY)
+    gathered = history.where(known("vp")).repartition(tasks, "nomeestacao", "hora_ref")
+    precedents = gathered.groupBy("nomeestacao", "hora_ref", "vp").count()
     am, label = F.col("am"), F.col("label")
 
     def chance(name: str) -> Column:
         share = F.sum((label == name).cast("long") * F.col("count")) / F.sum("count")
         return share.alias("p_" + name.lower().replace(" ", "_"))
 
-    names = scoring.scored_names(gauges).toDF("nomeestacao")
     alert_above = rule.class_limits[-len(ALERT_CLASSES)]
     return (
         precedents.join(names, "nomeestacao", "left_semi")

@@ -14,7 +14,7 @@ from raintide.models import kriging
 from raintide.operators import keyed, spatial
 from raintide.operators.joins import prefilter
 from raintide.operators.ranks import with_position
-from raintide.plans import archive, feed, quality, stages, streams
+from raintide.plans import archive, feed, quality, reports, stages, streams
 from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
 from raintide.sources.exports import read_numbered_history
@@ -228,3 +228,9 @@ def test_latest_readings_are_sorted_in_as_many_tasks_as_the_rows_need(spark, mak
     assert not re.search(SORTS_A_SPLIT, plan_of(latest))
     assert latest.rdd.getNumPartitions() == 10
     assert values(latest, "valor") == [(n,) for n in range(500, 1_000)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_calendar_rows_are_added_up_where_they_arise(spark, awkward_dir):
+    plan = plan_of(reports.tide_risk_calendar(spark, str(awkward_dir)))
+    assert "Exchange" not in plan.partition("Join")[0]
