@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from raintide import schemas
 from raintide.analytics import scoring
 from raintide.analytics.quality import flag_readings
+from raintide.analytics.readings import with_local_date
 from raintide.config import ALERT_CLASSES, DEFAULT_RULE, ScoringRule
 from raintide.functions import clock, risk
 from raintide.functions.nulls import differ, known
@@ -201,7 +202,7 @@ def unfounded_alerts(
     """
     readings = materialize(readings.select(*schemas.READING_KEY, "nome", "valor"))
     alerts = materialize(
-        scoring.flood_risk(readings, gauges, tide, rule)
+        scoring.history_risk(scoring.stored_index(readings, gauges, rule), tide, rule)
         .where(F.col("classificacao_risco").isin(*ALERT_CLASSES))
         .withColumns({"hour_no": clock.labelled_hour(), "local_date": F.to_date("data")})
     )
@@ -211,9 +212,11 @@ def unfounded_alerts(
     sound = flag_readings(prefilter(readings, materialize(feeding))).withColumn(
         "valor", F.when(is_faulty, None).otherwise(F.col("valor"))
     )
-    sound_index = scoring.station_index(
-        sound, gauges, rule, station_days=alerts.select(*scoring.STATION_DAY)
-    ).select("hour_no", "nomeestacao", F.col("vp").alias("sound_vp"))
+    alert_days = alerts.select(*scoring.STATION_DAY).distinct()
+    sound = prefilter(with_local_date(sound), alert_days.toDF("nome", "local_date"))
+    sound_index = scoring.station_index(sound, gauges, rule, station_days=alert_days).select(
+        "hour_no", "nomeestacao", F.col("vp").alias("sound_vp")
+    )
     sound_class = risk.risk_class(risk.history_score(F.col("sound_vp"), F.col("am")), rule)
     return (
         alerts.join(sound_index, ["hour_no", "nomeestacao"], "left")

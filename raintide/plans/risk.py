@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from raintide.analytics import diagram, rescoring, scoring
-from raintide.analytics.readings import current_readings, current_values
+from raintide.analytics.readings import current_by_day, current_readings, current_values
 from raintide.jobs.live import live_board, live_surface
 from raintide.plans import defaults
 from raintide.sources.tables import Tables
@@ -72,5 +72,5 @@ def risk_interpolated_tide(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_from_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert hours that rest only on spiking or stuck gauges, which scoring takes on trust."""
     tables = Tables(spark, data_dir)
-    readings = current_readings(tables["rain_readings"])
+    readings = current_by_day(tables["rain_readings"])
     return rescoring.unfounded_alerts(readings, tables["gauges"], tables["tide_hours"])

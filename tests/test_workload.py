@@ -14,7 +14,7 @@ from raintide.models import kriging
 from raintide.operators import keyed, spatial
 from raintide.operators.joins import prefilter
 from raintide.operators.ranks import with_position
-from raintide.plans import archive, feed, quality, reports, stages, streams
+from raintide.plans import archive, feed, quality, reports, risk, stages, streams
 from raintide.sinks import exports
 from raintide.sinks.day_table import DayTable
 from raintide.sources.exports import read_numbered_history
@@ -234,3 +234,8 @@ def test_latest_readings_are_sorted_in_as_many_tasks_as_the_rows_need(spark, mak
 def test_calendar_rows_are_added_up_where_they_arise(spark, awkward_dir):
     plan = plan_of(reports.tide_risk_calendar(spark, str(awkward_dir)))
     assert "Exchange" not in plan.partition("Join")[0]
+
+
+def test_faulty_alerts_are_traced_without_sorting_whole_splits(spark, awkward_dir, written):
+    result = risk.alerts_from_faulty_readings(spark, str(awkward_dir))
+    assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
