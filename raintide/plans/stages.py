@@ -308,7 +308,7 @@ def stored_and_rescored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as it would be after a full rescore, without writing it."""
-    rescored = flood_risk_hourly(spark, data_dir)
+    rescored = materialize(flood_risk_hourly(spark, data_dir))
     return keyed.merge(_history(spark, data_dir), rescored, schemas.HISTORY_KEY)
 
 

@@ -239,3 +239,9 @@ def test_calendar_rows_are_added_up_where_they_arise(spark, awkward_dir):
 def test_faulty_alerts_are_traced_without_sorting_whole_splits(spark, awkward_dir, written):
     result = risk.alerts_from_faulty_readings(spark, str(awkward_dir))
     assert not re.search(SORTS_A_SPLIT, "".join([*written, plan_of(result)]))
+
+
+def test_a_merged_history_is_scored_once(spark, awkward_dir, written):
+    merged = stages.merged_history(spark, str(awkward_dir))
+    plans = "".join([*written, plan_of(merged)])
+    assert len(re.findall(r"FileScan parquet \[\S*seq#", plans)) == 1
