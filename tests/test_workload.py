@@ -245,3 +245,13 @@ def test_a_merged_history_is_scored_once(spark, awkward_dir, written):
     merged = stages.merged_history(spark, str(awkward_dir))
     plans = "".join([*written, plan_of(merged)])
     assert len(re.findall(r"FileScan parquet \[\S*seq#", plans)) == 1
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_day_is_rewritten_by_as_many_tasks_as_its_rows_need(spark, make, tmp_path):
+    store = ingest.reading_store(spark, str(tmp_path))
+    ingest.import_deliveries(make.deliveries(*((f"G{n}", "08:00", 0) for n in range(999))), store)
+    body = '{"codestacao":"A","datahora":"2030-01-01 12:00:00","uf":"PE","id_sensor":10}'
+    report = ingest.load_responses(make.responses(body), make.gauges("A"), store)
+    assert list(report.day_totals.values()) == [1_000]
+    assert len(list(tmp_path.glob("local_date=*/part-*"))) == 10
